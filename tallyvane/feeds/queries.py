@@ -5,16 +5,17 @@ can be traced back to the response that brought it.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.feeds import statements
 from tallyvane.feeds.companies import landed_catalog
-from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT, Feed
+from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT, Feed, Field
 from tallyvane.feeds.responses import accepted, screen, with_status
 from tallyvane.operators.dedup import latest
 from tallyvane.operators.union import stack
-from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.sources.reports import Reports
 from tallyvane.sources.schemas import STATEMENT_KEY
 from tallyvane.universe.companies import distinct_companies, only_companies
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _screened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return screen(Dataset(spark, data_dir).landed(feed.table), feed)
+    return screen(open_dataset(spark, data_dir).landed(feed.table), feed)
 
 
 def _records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -35,13 +36,30 @@ def _ok(responses: DataFrame, feed: Feed) -> DataFrame:
     return with_status(responses, feed).where("status = 'ok'")
 
 
-def statement_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten years of annual balance-sheet and income lines for every ticker on a watchlist."""
-    data = Dataset(spark, data_dir)
+def statement_table(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None = None,
+    fiscal_years: Sequence[int] = StatementRequests.fiscal_years,
+    period_types: Sequence[str] = StatementRequests.period_types,
+    statement_types: Sequence[str] = StatementRequests.statement_types,
+    extra_fields: Sequence[str] = (),
+    reports_dir: str | None = None,
+) -> DataFrame:
+    """The long table of statement lines; by default ten years for every ticker on a watchlist.
+
+    Requests that have no usable response go to the report ``unanswered``.
+    """
+    data = open_dataset(spark, data_dir)
     found = statements.statement_table(
-        data.landed(STATEMENT.table), data["ticker_catalog"], data["watchlists"]
+        data.landed(STATEMENT.table),
+        data["ticker_catalog"],
+        data["watchlists"] if tickers is None else tickers,
+        StatementRequests(fiscal_years, period_types, statement_types),
+        [Field(key, column=key) for key in extra_fields],
     )
-    unanswered = Reports.new(spark, "statement-table").write("unanswered", found.unanswered)
+    reports = Reports.open(spark, reports_dir, "statement-table")
+    unanswered = reports.write("unanswered", found.unanswered)
     log.info("%d statement requests have no usable response", unanswered.count())
     return found.lines
 
@@ -59,7 +77,7 @@ def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that answers each annual request for the catalog, and how many lines it has."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     companies = distinct_companies(data["ticker_catalog"])
     usable = _ok(StatementRequests().matching(data.landed(STATEMENT.table), companies), STATEMENT)
     return latest(usable.select(*STATEMENT_KEY, "seq", "record_count"), STATEMENT_KEY, ["seq"])
@@ -67,19 +85,19 @@ def ingest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable price responses of known companies, and how many prices each has."""
-    known = distinct_companies(Dataset(spark, data_dir)["companies"])
+    known = distinct_companies(open_dataset(spark, data_dir)["companies"])
     return only_companies(filter_price_errors(spark, data_dir), known)
 
 
 def filter_statement_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement responses left once errors and broken bodies are skipped."""
-    usable = _ok(Dataset(spark, data_dir).landed(STATEMENT.table), STATEMENT)
+    usable = _ok(open_dataset(spark, data_dir).landed(STATEMENT.table), STATEMENT)
     return usable.select("seq", *STATEMENT_KEY, "record_count")
 
 
 def filter_price_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price responses left once errors and broken bodies are skipped."""
-    usable = _ok(Dataset(spark, data_dir).landed(PRICE.table), PRICE)
+    usable = _ok(open_dataset(spark, data_dir).landed(PRICE.table), PRICE)
     return usable.select("seq", "company_id", "start_date", "end_date", "record_count")
 
 
@@ -120,6 +138,6 @@ def line_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and newly landed lines in one table. Only the landed ones have a ``source_seq``."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     landed = statements.staged_lines(_screened(spark, data_dir, STATEMENT), data["ticker_catalog"])
     return stack([data["statement_lines"], landed])

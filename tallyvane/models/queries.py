@@ -17,24 +17,20 @@ from tallyvane.prices.series import daily_returns
 from tallyvane.research.backtest import published_roic
 from tallyvane.research.relation import finite_returns
 from tallyvane.research.study import StudyInputs, has_positive_capital, screened_study
-from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.sources.reports import Reports
 from tallyvane.statements.reshape import SHARES, common_size_statements, latest_shares
 from tallyvane.statements.roic import decomposed_roic, roic_panel
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> StudyInputs:
-    return StudyInputs.stored(Dataset(spark, data_dir))
+    return StudyInputs.stored(open_dataset(spark, data_dir))
 
 
 def _market(inputs: StudyInputs) -> DataFrame:
     return finite_returns(screened_study(inputs))
 
 
-def _reports(spark: SparkSession, reports_dir: str | None, job: str) -> Reports:
-    return Reports(reports_dir) if reports_dir else Reports.new(spark, job)
-
-
 def robust_roic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's line of the next return on ROIC, fitted so that extremes cannot dominate."""
     return huber_lines(_market(_inputs(spark, data_dir)))
@@ -49,7 +45,7 @@ def walk_forward_returns(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
     """Each year's returns as predicted from ROIC and size by a fit to the earlier years."""
-    reports = _reports(spark, reports_dir, "walk-forward")
+    reports = Reports.open(spark, reports_dir, "walk-forward")
     return walk_forward.walk_forward_returns(_market(_inputs(spark, data_dir)), reports)
 
 
@@ -59,15 +55,15 @@ def outperformer_classifier(
     """Each company's chance of beating the median return in the held-out years."""
     inputs = _inputs(spark, data_dir)
     decomposed = decomposed_roic(inputs.lines, inputs.weights, inputs.companies)
-    reports = _reports(spark, reports_dir, "outperformers")
+    reports = Reports.open(spark, reports_dir, "outperformers")
     return predictions.score_outperformers(_market(inputs), decomposed, reports)
 
 
 def roic_forecast(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Each company's ROIC for the next year, in the held-out years."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     panel = roic_panel(data["statement_lines"], data["line_weights"], data["companies"])
-    reports = _reports(spark, reports_dir, "roic-forecast")
+    reports = Reports.open(spark, reports_dir, "roic-forecast")
     return predictions.forecast_roic(panel.where(has_positive_capital()), reports)
 
 
@@ -75,7 +71,7 @@ def similar_companies(
     spark: SparkSession, data_dir: str, peers: int = 5, seed: int = 0
 ) -> DataFrame:
     """Each company's closest peers in the whole market, by the make-up of its latest statements."""
-    shares = latest_shares(Dataset(spark, data_dir)["statement_lines"])
+    shares = latest_shares(open_dataset(spark, data_dir)["statement_lines"])
     found = nearest_neighbours(shares, "company_id", list(SHARES), peers, seed)
     return found.toDF("company_id", "peer_rank", "peer_id", "distance")
 
@@ -88,16 +84,16 @@ def company_clusters(
     seed: int = 0,
 ) -> DataFrame:
     """Peer groups by the make-up of each company's latest statements."""
-    shares = latest_shares(Dataset(spark, data_dir)["statement_lines"])
-    return cluster_companies(shares, _reports(spark, reports_dir, "clusters"), clusters, seed)
+    shares = latest_shares(open_dataset(spark, data_dir)["statement_lines"])
+    return cluster_companies(shares, Reports.open(spark, reports_dir, "clusters"), clusters, seed)
 
 
 def sector_imputation(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """A sector for the companies that lack one, and a held-out prediction for the others."""
-    data = Dataset(spark, data_dir)
-    reports = _reports(spark, reports_dir, "sectors")
+    data = open_dataset(spark, data_dir)
+    reports = Reports.open(spark, reports_dir, "sectors")
     common_size = common_size_statements(data["statement_lines"])
     return impute_sectors(common_size, data["companies"], reports, seed=seed)
 
@@ -106,8 +102,8 @@ def statement_anomalies(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
     """Stored lines that are probably unit errors or zero-filled gaps, most probable first."""
-    data = Dataset(spark, data_dir)
-    reports = _reports(spark, reports_dir, "anomalies")
+    data = open_dataset(spark, data_dir)
+    reports = Reports.open(spark, reports_dir, "anomalies")
     return rank_anomalies(data["statement_lines"], data["companies"], reports)
 
 
@@ -116,6 +112,6 @@ def return_factors(
 ) -> DataFrame:
     """The return of each ROIC portfolio, split into what hidden factors explain and the rest."""
     inputs = _inputs(spark, data_dir)
-    reports = _reports(spark, reports_dir, "factors")
+    reports = Reports.open(spark, reports_dir, "factors")
     split = factors.split_returns(daily_returns(inputs.quotes), reports, seed=seed)
     return factors.roic_alpha(split, published_roic(inputs.panel(), inputs.filings))

@@ -42,7 +42,11 @@ def huber_lines(study: DataFrame, threshold: float = 0.25, min_rows: int = 10) -
                 "mean_loss",
             )
         trials = _with_step(lines, _CAUTIONS).selectExpr(
-            "sector_name", "centre", "level + level_step as level", "slope + slope_step as slope"
+            "sector_name",
+            "centre",
+            "caution",
+            "level + level_step as level",
+            "slope + slope_step as slope",
         )
     raise RuntimeError(f"the robust fit did not converge in {_MAX_PASSES} passes")
 

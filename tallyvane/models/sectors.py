@@ -19,9 +19,9 @@ def impute_sectors(
 ) -> DataFrame:
     """A predicted sector for every profiled company, beside its known one.
 
-    The companies are dealt into folds, and each fold is predicted by a model of the others, so no
-    model sees the label that it predicts. Writes the reports ``predicted_sectors`` and
-    ``accuracy``; the stored profiles are left alone.
+    The companies with a known sector are dealt into folds, and the rest form one more. Each fold is
+    predicted by a model of the others, so no model sees the label that it predicts. Writes the
+    reports ``predicted_sectors`` and ``accuracy``; the stored profiles are left alone.
     """
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
@@ -36,10 +36,10 @@ def impute_sectors(
             "company_id",
             "known_sector",
             array_to_vector(F.col("shares")).alias("features"),
-            F.expr(f"position * {folds:d} div group_size").alias("fold"),
+            F.expr(f"if(unknown, -1, position * {folds:d} div group_size)").alias("fold"),
         )
     )
-    in_fold = [F.col("fold") == fold for fold in range(folds)]
+    in_fold = [F.col("fold") == fold for fold in range(-1, folds)]
     predictions = stack(_predict(dealt.where(~held), dealt.where(held)) for held in in_fold)
     predicted = reports.write("predicted_sectors", predictions)
     accuracy = (

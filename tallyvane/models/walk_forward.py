@@ -1,76 +1,77 @@
 """Returns predicted from ROIC and size, by a model refitted each year on earlier years only."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.sources.reports import Reports
 
-_VARIABLES = {"r": "roic", "s": "ln(avg_invested_capital)", "y": "pct_change_fwd"}
-_PRODUCTS = ["rr", "rs", "ss", "ry", "sy"]
-# ROIC and size that are correlated to within this of 1 have no unique fit.
+# The two predictors, then the return that they predict.
+_VARIABLES = ("roic", "log_size", "pct_change_fwd")
+_COEFFICIENTS = ("intercept", "roic_coefficient", "size_coefficient")
+_FITS = pa.schema(
+    {"fiscal_year": pa.int32(), "training_rows": pa.int64()}
+    | dict.fromkeys(_COEFFICIENTS, pa.float64())
+)
+# Predictors whose squared correlation is within this of 1 have no unique fit.
 _COLLINEAR = 1e-10
 
 
-def yearly_coefficients(study: DataFrame, min_rows: int = 30) -> DataFrame:
-    """For each year, the least-squares fit to all earlier years, if it has a unique one.
+def walk_forward_returns(study: DataFrame, reports: Reports, min_rows: int = 30) -> DataFrame:
+    """Predict each row's next return by least squares; writes the report ``coefficients``.
 
-    One pass gives each year's means and covariances. Pooling those of the earlier years then
-    yields every fit from a table with one row per year.
+    One pass gives each year's means and covariances, and pooling those of the earlier years yields
+    every fit. A year with too few earlier rows, or without a unique fit, gets no predictions.
     """
-    rows = study.selectExpr("fiscal_year", *[f"{term} as {v}" for v, term in _VARIABLES.items()])
-    years = rows.groupBy("fiscal_year").agg(
-        F.count("*").alias("n"),
-        *[F.avg(v).alias(v) for v in _VARIABLES],
-        *[F.covar_pop(a, b).alias(a + b) for a, b in _PRODUCTS],
-        *[F.expr(f"{end}({v}) as {end}_{v}") for end in ("min", "max") for v in "rs"],
-    )
-    in_order = Window.orderBy("fiscal_year")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # Measured from the first year's means, the sums of products lose no digits to cancellation.
-    centred = years.withColumns({f"d{v}": F.col(v) - F.first(v).over(in_order) for v in _VARIABLES})
-
-    def mean(term: str):
-        return F.sum(F.expr(f"n * ({term})")).over(earlier) / F.sum("n").over(earlier)
-
-    pooled = centred.select(
-        "fiscal_year",
-        F.sum("n").over(earlier).alias("training_rows"),
-        *[mean(v).alias(v) for v in _VARIABLES],
-        *[
-            (mean(f"{a}{b} + d{a} * d{b}") - mean(f"d{a}") * mean(f"d{b}")).alias(a + b)
-            for a, b in _PRODUCTS
-        ],
-        *[
-            (F.min(f"min_{v}").over(earlier) < F.max(f"max_{v}").over(earlier)).alias(f"{v}_varies")
-            for v in "rs"
-        ],
-    )
-    return (
-        pooled.withColumn("determinant", F.expr("rr * ss - rs * rs"))
-        .where(F.col("training_rows") >= min_rows)
-        .where(f"r_varies and s_varies and determinant > {_COLLINEAR} * rr * ss")
-        .selectExpr(
-            "fiscal_year",
-            "training_rows",
-            "(ss * ry - rs * sy) / determinant as roic_coefficient",
-            "(rr * sy - rs * ry) / determinant as size_coefficient",
-            "y - roic_coefficient * r - size_coefficient * s as intercept",
-        )
-    )
-
-
-def walk_forward_returns(study: DataFrame, reports: Reports) -> DataFrame:
-    """Predict each row's next return with its year's fit; writes the report ``coefficients``."""
     rows = scratch.checkpoint(
-        study.select("company_id", "fiscal_year", "roic", "avg_invested_capital", "pct_change_fwd")
+        study.withColumn("log_size", F.log("avg_invested_capital")).select(
+            "company_id", "fiscal_year", *_VARIABLES
+        )
     )
-    coefficients = reports.write("coefficients", yearly_coefficients(rows))
-    return rows.join(coefficients, "fiscal_year").selectExpr(
+    years = sorted(_yearly_moments(rows).collect())
+    fits = [
+        {"fiscal_year": year.fiscal_year} | fit
+        for place, year in enumerate(years)
+        if (fit := _pooled_fit(years[:place], min_rows))
+    ]
+    table = study.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _FITS))
+    # There is one fit per fiscal year, however many companies there are.
+    return rows.join(F.broadcast(reports.write("coefficients", table)), "fiscal_year").selectExpr(
         "company_id",
         "fiscal_year",
         "training_rows",
-        "intercept + roic_coefficient * roic + size_coefficient * ln(avg_invested_capital)"
-        " as predicted_return",
+        "intercept + roic_coefficient * roic + size_coefficient * log_size as predicted_return",
         "pct_change_fwd",
     )
+
+
+def _yearly_moments(rows: DataFrame) -> DataFrame:
+    covariances = [F.array(*[F.covar_pop(a, b) for b in _VARIABLES]) for a in _VARIABLES]
+    return rows.groupBy("fiscal_year").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, _VARIABLES)).alias("means"),
+        F.array(*covariances).alias("covariances"),
+        F.array(*map(F.min, _VARIABLES[:2])).alias("lows"),
+        F.array(*map(F.max, _VARIABLES[:2])).alias("highs"),
+    )
+
+
+def _pooled_fit(years: Sequence[Row], min_rows: int) -> dict | None:
+    training_rows = sum(year.size for year in years)
+    if training_rows < max(min_rows, 1):
+        return None
+    _, sizes, means, covariances, lows, highs = map(np.array, zip(*years))
+    mean = np.average(means, axis=0, weights=sizes)
+    between_years = np.einsum("yi,yj->yij", means - mean, means - mean)
+    covariance = np.average(covariances + between_years, axis=0, weights=sizes)
+    predictors = covariance[:2, :2]
+    is_constant = (lows.min(axis=0) == highs.max(axis=0)).any()
+    if is_constant or np.linalg.det(predictors) <= _COLLINEAR * predictors.diagonal().prod():
+        return None
+    slopes = np.linalg.solve(predictors, covariance[:2, 2])
+    coefficients = [mean[2] - slopes @ mean[:2], *slopes]
+    return {"training_rows": training_rows} | dict(zip(_COEFFICIENTS, coefficients))

@@ -1,7 +1,5 @@
 """Loads of daily prices."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tallyvane.feeds.formats import PRICE
 from tallyvane.feeds.prices import landed_prices
 from tallyvane.feeds.responses import screen
 from tallyvane.plans.load import Load, quarantining
-from tallyvane.prices.quotes import DEFAULT_DATES, DateRange, current_prices
+from tallyvane.prices.quotes import DateRange, current_prices
 from tallyvane.sources.tables import KeyedTable, Step
 from tallyvane.sources.warehouse import company_bucket
 from tallyvane.universe.companies import Companies, distinct_companies, only_companies
@@ -23,15 +21,6 @@ def parse_company_id(company_id: int | str) -> int:
         raise ValueError(f"the company id must be an integer, not {company_id!r}") from None
 
 
-def parse_date_range(start: dt.date | str | None, end: dt.date | str | None) -> DateRange:
-    """A caller's date range. Both ends are needed, or neither for the default range."""
-    if start is None and end is None:
-        return DEFAULT_DATES
-    if start is None or end is None:
-        raise ValueError("give both a start date and an end date, or neither")
-    return DateRange(dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)))
-
-
 def load_prices(load: Load, companies: Companies, dates: DateRange | None) -> DataFrame:
     """Upsert the landed prices of ``companies`` in ``dates`` (None for all); return the table."""
     prices = load.warehouse.prices

@@ -14,6 +14,7 @@ from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import staged_lines
 from tallyvane.plans import companies, prices, statements, study
 from tallyvane.plans.load import Load
+from tallyvane.prices.quotes import DateRange
 from tallyvane.research.study import StudyInputs
 from tallyvane.universe.companies import company_ids, distinct_companies
 from tallyvane.universe.requests import StatementRequests
@@ -106,12 +107,12 @@ def statement_backfill_round(
     data_dir: str,
     warehouse_dir: str | None = None,
     load_id: str | None = None,
-    tickers: int = 1,
+    size: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw unloaded tickers at random, load their statements and report what arrived."""
+    """Draw ``size`` unloaded tickers at random, load their statements and report what arrived."""
     load = Load.open(spark, data_dir, warehouse_dir, load_id)
-    return statements.backfill_sample(load, tickers, seed)
+    return statements.backfill_sample(load, size, seed)
 
 
 def price_load(
@@ -124,7 +125,7 @@ def price_load(
     end_date: dt.date | str | None = None,
 ) -> DataFrame:
     """Upsert landed prices for one company or all known ones; by default for January 2017."""
-    dates = prices.parse_date_range(start_date, end_date)
+    dates = DateRange.parse(start_date, end_date)
     chosen = None if company_id is None else [prices.parse_company_id(company_id)]
     load = Load.open(spark, data_dir, warehouse_dir, load_id)
     wanted = chosen or distinct_companies(load.data["companies"])

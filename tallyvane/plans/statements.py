@@ -46,19 +46,19 @@ def backfill_statements(load: Load, requests: StatementRequests = StatementReque
 
 
 def backfill_sample(
-    load: Load, tickers: int = 1, seed: int = 0, requests: StatementRequests = StatementRequests()
+    load: Load, size: int = 1, seed: int = 0, requests: StatementRequests = StatementRequests()
 ) -> DataFrame:
     """Backfill a random draw of unloaded tickers, and report what arrived for each.
 
     The report has a row per drawn ticker, fiscal year and statement type. Fails if there are
-    fewer candidates than ``tickers``.
+    fewer candidates than ``size``.
     """
     statements = load.warehouse.statements
     statements.seed(load.data["statement_lines"])
     catalog = load.data["ticker_catalog"].where("ticker is not null")
     work_list = load.warehouse.work_list(load.load_id, "ticker string, candidates bigint")
     if not work_list.exists():
-        sample = sample_missing_tickers(catalog, statements.read(), "bs", tickers, seed)
+        sample = sample_missing_tickers(catalog, statements.read(), "bs", size, seed)
         work_list.overwrite(sample.select("ticker", "candidates").distinct())
     drawn = work_list.read()
     holders = skew_join(listings(catalog), drawn, ["ticker"], "left_semi")

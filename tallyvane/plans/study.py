@@ -1,13 +1,13 @@
 """Publishing the study, from the stored tables or after loading everything that has landed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyvane.plans.companies import upsert_profiles
 from tallyvane.plans.load import Load
 from tallyvane.plans.prices import load_prices
 from tallyvane.plans.statements import refresh_statements
 from tallyvane.research.study import Screens, StudyInputs, screened_study
+from tallyvane.sources.loaded import LoadedDataset
 
 
 def publish_study(load: Load, inputs: StudyInputs, screens: Screens = Screens()) -> DataFrame:
@@ -19,14 +19,6 @@ def publish_study(load: Load, inputs: StudyInputs, screens: Screens = Screens())
 def refresh_and_study(load: Load) -> DataFrame:
     """Merge the landed profiles, statements and prices; only then publish the study of them."""
     profiles = upsert_profiles(load)
-    lines = refresh_statements(load)
-    prices = load_prices(load, profiles, dates=None)
-    inputs = StudyInputs(
-        lines=lines,
-        weights=load.data["line_weights"],
-        companies=profiles,
-        filings=load.data["filings"],
-        # The merged table has one row per company and date, so no row outranks another.
-        quotes=prices.withColumn("seq", F.lit(0)),
-    )
-    return publish_study(load, inputs)
+    refresh_statements(load)
+    load_prices(load, profiles, dates=None)
+    return publish_study(load, StudyInputs.stored(LoadedDataset(load.warehouse, load.data.root)))

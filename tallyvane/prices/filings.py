@@ -28,7 +28,10 @@ def with_price_in_force(reports: DataFrame, quotes: DataFrame) -> DataFrame:
     never sorted by company, and only the wanted days' deliveries are compared.
     """
     days = with_last_quoted_day(reports, quotes, "filing_date")
-    deliveries = days.join(quotes.select(*PRICE_KEY, "close_adj", "seq"), PRICE_KEY)
+    # One row per report, spread evenly, is the side to hash; the quotes stream past it unsorted.
+    deliveries = quotes.select(*PRICE_KEY, "close_adj", "seq").join(
+        days.hint("shuffle_hash"), PRICE_KEY
+    )
     return latest(deliveries, COMPANY_YEAR, ["seq"]).select(
         *reports.columns, "price_date", nan_to_null("close_adj").alias("close_adj")
     )

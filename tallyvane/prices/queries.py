@@ -1,47 +1,53 @@
 """Queries over the price history."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.prices import filings, series, sketches
 from tallyvane.prices.calendar import probe_ranges
-from tallyvane.prices.quotes import DEFAULT_DATES, DateRange, current_prices
-from tallyvane.sources.dataset import Dataset
+from tallyvane.prices.quotes import DateRange, current_prices
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.universe.tickers import watchlist_members
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir)["price_quotes"]
+    return open_dataset(spark, data_dir)["price_quotes"]
 
 
 def filter_date_range(
-    spark: SparkSession, data_dir: str, dates: DateRange = DEFAULT_DATES
+    spark: SparkSession,
+    data_dir: str,
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
 ) -> DataFrame:
     """The current prices in a date range; by default, the one that a price load covers."""
+    dates = DateRange.parse(start_date, end_date)
     return current_prices(_quotes(spark, data_dir)).where(dates.holds("price_date"))
 
 
 def price_range_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price request, whether nothing is stored in its date range yet."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     ranges = data["price_responses"].select("seq", "company_id", "start_date", "end_date")
     return probe_ranges(ranges, data["price_quotes"])
 
 
 def price_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each annual report with the share price in force on its filing date."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return filings.price_at_filing(data["filings"], data["price_quotes"], data["companies"])
 
 
 def price_known_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filing-date price as known then and as known now, to expose hindsight in the study."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return filings.price_known_at_filing(data["filings"], data["price_quotes"])
 
 
 def calendar_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """True one-, two- and three-year returns after each filing."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return filings.calendar_forward_returns(data["filings"], data["price_quotes"])
 
 
@@ -67,7 +73,7 @@ def unadjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted monthly index for each sector."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return series.sector_index(series.monthly_bars(data["price_quotes"]), data["companies"])
 
 
@@ -78,7 +84,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each company on a watchlist moves with the rest of that list."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     members = watchlist_members(data["watchlists"], data["ticker_catalog"])
     return series.list_comovement(members, series.daily_returns(data["price_quotes"]))
 

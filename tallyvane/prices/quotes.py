@@ -14,17 +14,23 @@ from tallyvane.sources.schemas import PRICE_KEY
 class DateRange(NamedTuple):
     """The days from ``start`` to ``end``, both included."""
 
-    start: dt.date
-    end: dt.date
+    start: dt.date = dt.date(2017, 1, 1)
+    end: dt.date = dt.date(2017, 1, 31)
+
+    @classmethod
+    def parse(cls, start: dt.date | str | None, end: dt.date | str | None) -> "DateRange":
+        """A caller's range. Both ends are needed, or neither for the default range."""
+        if start is None and end is None:
+            return cls()
+        if start is None or end is None:
+            raise ValueError("give both a start date and an end date, or neither")
+        return cls(dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)))
 
     def holds(self, day: str) -> Column:
         """True where the named date column lies in the range."""
         return F.col(day).between(*[F.lit(end.isoformat()).cast("date") for end in self])
 
 
-DEFAULT_DATES = DateRange(dt.date(2017, 1, 1), dt.date(2017, 1, 31))
-
-
 def without_nan(quotes: DataFrame) -> DataFrame:
     """Quotes in which a missing close or split is always null."""
     return quotes.withColumns({name: nan_to_null(name) for name in ("close_adj", "split_coef")})

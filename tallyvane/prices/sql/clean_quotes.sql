@@ -1,3 +1,5 @@
 -- The quotes with NaN as null.
-SELECT * REPLACE (nullif(close_adj, 'nan') AS close_adj, nullif(split_coef, 'nan') AS split_coef)
+SELECT * REPLACE (
+    if(isnan(close_adj), NULL, close_adj) AS close_adj,
+    if(isnan(split_coef), NULL, split_coef) AS split_coef)
 FROM price_quotes

@@ -7,7 +7,7 @@ from tallyvane.feeds.formats import CATALOG, STATEMENT
 from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import landed_lines, zero_filled
 from tallyvane.quality import changes, coverage, prices, responses, statements
-from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.sources.warehouse import Warehouse
 from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
@@ -19,7 +19,7 @@ def response_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write the unusable responses of all feeds to a rejects table, and list them."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     rejects = Warehouse.for_dataset(data, warehouse_dir).rejects
     rejects.overwrite(responses.response_rejects(data))
     return rejects.read().drop("body")
@@ -27,62 +27,62 @@ def response_rejects(
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the service really sends, and how often."""
-    return responses.payload_fields(Dataset(spark, data_dir))
+    return responses.payload_fields(open_dataset(spark, data_dir))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newly downloaded company list differs from the stored one."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     downloaded = landed_catalog(screen(data.landed(CATALOG.table), CATALOG))
     return changes.catalog_changes(data["ticker_catalog"], downloaded)
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each company's ticker, name and sector."""
-    return changes.profile_history(Dataset(spark, data_dir)["companies"])
+    return changes.profile_history(open_dataset(spark, data_dir)["companies"])
 
 
 def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that the landed responses would change."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     staged = zero_filled(landed_lines(screen(data.landed(STATEMENT.table), STATEMENT)))
     return changes.restatements(data["statement_lines"], staged)
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the price table."""
-    return changes.price_revisions(Dataset(spark, data_dir)["price_quotes"])
+    return changes.price_revisions(open_dataset(spark, data_dir)["price_quotes"])
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges missing inside each company's history, ready to be requested again."""
-    return prices.price_gaps(Dataset(spark, data_dir)["price_quotes"])
+    return prices.price_gaps(open_dataset(spark, data_dir)["price_quotes"])
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated closes that would distort returns."""
-    return prices.price_spikes(Dataset(spark, data_dir)["price_quotes"])
+    return prices.price_spikes(open_dataset(spark, data_dir)["price_quotes"])
 
 
 def subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals that do not equal the sum of their lines."""
-    return statements.subtotal_mismatches(Dataset(spark, data_dir)["statement_lines"])
+    return statements.subtotal_mismatches(open_dataset(spark, data_dir)["statement_lines"])
 
 
 def line_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every total recomputed from its lowest lines, to any depth."""
-    return statements.line_tree_rollup(Dataset(spark, data_dir)["statement_lines"])
+    return statements.line_tree_rollup(open_dataset(spark, data_dir)["statement_lines"])
 
 
 def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored for each company, which explains why one is absent from the study."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return coverage.company_coverage(*[data[name] for name in _COMPANY_TABLES])
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the stored tables and the metric views, as a check after loading."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     views = {
         metric: metric_view(data["statement_lines"], data["line_weights"], data["companies"], metric)
         for metric in ROIC_METRICS

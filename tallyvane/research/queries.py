@@ -14,16 +14,17 @@ from tallyvane.prices.series import monthly_bars
 from tallyvane.research import backtest, peers, relation, study, views
 from tallyvane.research.study import Screens, StudyInputs, has_positive_capital
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements.roic import roic_panel
-from tallyvane.universe.companies import DEFAULT_SECTOR, only_companies, sector_members
+from tallyvane.universe.companies import DEFAULT_SECTOR, Companies, only_companies, sector_members
 from tallyvane.universe.tickers import companies_listed_as, watchlist_members
 
 log = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> StudyInputs:
-    return StudyInputs.stored(Dataset(spark, data_dir))
+    return StudyInputs.stored(open_dataset(spark, data_dir))
 
 
 def _market(inputs: StudyInputs) -> DataFrame:
@@ -40,11 +41,16 @@ def _published(inputs: StudyInputs) -> DataFrame:
 
 
 def roic_study(
-    spark: SparkSession, data_dir: str, sector: str | None = None, screens: Screens = Screens()
+    spark: SparkSession,
+    data_dir: str,
+    company_ids: Companies = None,
+    roic_band: Sequence[float] = (Screens.roic_min, Screens.roic_max),
+    return_cap: float = Screens.return_cap,
 ) -> DataFrame:
     """ROIC against later returns, highest ROIC first; by default for companies with no sector."""
     inputs = _inputs(spark, data_dir)
-    run = study.run_study(inputs, sector_members(inputs.companies, sector), screens)
+    universe = sector_members(inputs.companies, None) if company_ids is None else company_ids
+    run = study.run_study(inputs, universe, Screens(*roic_band, return_cap))
     for name, (rows, columns) in run.shapes.items():
         log.info("%s has %d rows and %d columns", name, rows, columns)
     return run.rows
@@ -60,14 +66,14 @@ def roic_study_sector(
 
 def watchlist_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study for every watchlist at once, ranked within each list."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     members = watchlist_members(data["watchlists"], data["ticker_catalog"])
     return peers.study_per_list(members, study.screened_study(StudyInputs.stored(data)))
 
 
 def filter_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study for a given set of companies: all those on any watchlist."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     watched = companies_listed_as(data["ticker_catalog"], data["watchlists"])
     return study.screened_study(StudyInputs.stored(data), watched)
 
@@ -161,11 +167,13 @@ def study_head(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
 def sql_query(
     spark: SparkSession,
     data_dir: str,
-    text: str = views.SECTOR_TOTALS_SQL,
-    parameters: Mapping[str, Any] | Sequence = (2008, 2017),
+    text: str | None = None,
+    parameters: Mapping[str, Any] | Sequence = (),
 ) -> DataFrame:
     """A caller's SQL over the tables and views; by default, capital and EBIT by sector and year."""
-    return views.run_sql(Dataset(spark, data_dir), text, parameters)
+    if text is None:
+        text, parameters = views.SECTOR_TOTALS_SQL, parameters or (2008, 2017)
+    return views.run_sql(open_dataset(spark, data_dir), text, parameters)
 
 
 def roic_return_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,25 +210,25 @@ def screen_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_roic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROIC by sector and year, with totals."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return peers.sector_summary(peers.with_sector(_positive_panel(data), data["companies"]))
 
 
 def sector_roic_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The companies with the highest plausible ROIC in each sector and year."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     plausible = _positive_panel(data).where(Screens().roic_in_band())
     return peers.sector_leaders(peers.with_sector(plausible, data["companies"]), top)
 
 
 def roic_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lasting ROIC is: moves between quintiles over one, three and five years."""
-    return peers.quintile_transitions(_positive_panel(Dataset(spark, data_dir)))
+    return peers.quintile_transitions(_positive_panel(open_dataset(spark, data_dir)))
 
 
 def roic_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that earned a ROIC of at least 15% for three or more years running."""
-    return peers.streaks(_positive_panel(Dataset(spark, data_dir)))
+    return peers.streaks(_positive_panel(open_dataset(spark, data_dir)))
 
 
 def point_in_time_roic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tallyvane.sources import schemas
 from tallyvane.sources.files import Folder
 
-# Stored types that Parquet reads as the declared type without changing a value.
+# Stored types that may stand in for a declared one. A time without a zone is in the session's.
 _READS_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
 
 # With less input than this per core, a scan leaves cores without a row group to read.
@@ -45,10 +45,9 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            path = f"{self.root}/{name}.parquet"
-            table = self.spark.read.schema(schemas.INPUTS[name]).parquet(path)
-            check_columns(self.spark.read.parquet(path).schema, table.schema, path)
-            self._opened[name] = table
+            table, declared = self._read(name), schemas.parse(schemas.INPUTS[name])
+            check_columns(table.schema, declared, name)
+            self._opened[name] = table.to(declared)
         return self._opened[name]
 
     def landed(self, name: str) -> DataFrame:
@@ -69,7 +68,15 @@ class Dataset:
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk; 0 if it is absent."""
-        return self._folder.size(f"{name}.parquet") if self.has(name) else 0
+        return self._folder.size(f"{name}.parquet")
+
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which holds from any working directory."""
+        return self._folder.uri
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     @cached_property
     def _folder(self) -> Folder:

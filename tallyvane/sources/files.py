@@ -15,13 +15,18 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
     def size(self, name: str) -> int:
-        """The bytes stored in or below ``name``."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+        """The bytes stored in or below ``name``; 0 if it is absent."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted and relative to this folder."""
@@ -30,6 +35,11 @@ class Folder:
         paths = [match.getPath().toString() for match in matches]
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
+    def last(self, pattern: str) -> str | None:
+        """The matching name that sorts last, without fetching the others from the JVM."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))

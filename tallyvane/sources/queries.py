@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "statement_lines") -> DataFrame:
     """A whole input table, after checking it against its declared columns."""
-    return Dataset(spark, data_dir)[table]
+    return open_dataset(spark, data_dir)[table]

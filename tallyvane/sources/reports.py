@@ -17,9 +17,9 @@ class Reports:
     root: str
 
     @classmethod
-    def new(cls, spark: SparkSession, job: str) -> "Reports":
-        """Reports in a new folder, named after ``job``, in the session's shared folder."""
-        return cls(scratch.new_folder(spark, job))
+    def open(cls, spark: SparkSession, root: str | None, job: str) -> "Reports":
+        """Reports in ``root``, or else in a new folder for ``job`` in the shared folder."""
+        return cls(root or scratch.new_folder(spark, job))
 
     def path(self, name: str) -> str:
         """Where the report of this name lies."""

@@ -1,5 +1,9 @@
 """The declared columns of every input table, and the keys that jobs share."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 COMPANY_YEAR = ["company_id", "fiscal_year"]
 PRICE_KEY = ["company_id", "price_date"]
 STATEMENT_KEY = ["statement_type", "company_id", "fiscal_year", "period_type"]
@@ -37,3 +41,9 @@ STORED = {
 }
 
 INPUTS = LANDED | STORED
+
+
+@cache
+def parse(columns: str) -> StructType:
+    """The schema that a list of column definitions describes."""
+    return StructType.fromDDL(columns)

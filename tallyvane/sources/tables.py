@@ -16,9 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyvane.operators.merge import merge
+from tallyvane.sources import schemas
 from tallyvane.sources.dataset import check_columns
 from tallyvane.sources.files import Folder
 
@@ -30,6 +30,9 @@ class Step(NamedTuple):
     number: int = 0
 
 
+_SEED = Step("seed")
+
+
 class _Version(NamedTuple):
     number: int
     folders: list[str]
@@ -63,7 +66,7 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path)
-        self.schema = StructType.fromDDL(columns).toNullable()
+        self.schema = schemas.parse(columns)
         self.partition_by = dict(partition_by or {})
         self._file_order = list(dict.fromkeys([*self.partition_by, *sort_by]))
         self._cluster_by = list(cluster_by)
@@ -116,9 +119,12 @@ class Table:
             self._commit(self._current(), self._laid_out(rows), (), step)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the table from rows stored elsewhere, unless it has been written before."""
-        if not self.exists():
-            self.overwrite(rows)
+        """Take in the rows that the table starts from. Only the first call does anything."""
+        self.append(rows, _SEED)
+
+    def compact(self) -> None:
+        """Rewrite the small files of many appends as few large ones."""
+        self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, for a retention job to clear."""
@@ -126,8 +132,8 @@ class Table:
         return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
     def _current(self) -> _Version:
-        names = self._versions.glob("*.json")
-        return _Version(**self._versions.read_json(names[-1])) if names else _Version(0, [], {})
+        name = self._versions.last("*.json")
+        return _Version(**self._versions.read_json(name)) if name else _Version(0, [], {})
 
     def _leaves(self, write: str) -> str:
         return "/".join([write, *[f"{name}=*" for name in self.partition_by]])
@@ -190,10 +196,10 @@ class KeyedTable(Table):
         return Table(self.spark, f"{self.path}/stage/{name}", self._columns, self.partition_by)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start from stored rows, one per key. Any loaded row counts as newer than these."""
-        unknown = ["load_id", "merge_action", *([self._newest_by] if self._newest_by else [])]
-        nulls = {name: F.lit(None).cast(self.schema[name].dataType) for name in unknown}
-        super().seed(rows.withColumns(nulls))
+        """Take in stored rows, one per key, once. Any loaded row counts as newer than these."""
+        if name := self._newest_by:
+            rows = rows.withColumn(name, F.lit(None).cast(self.schema[name].dataType))
+        self.upsert(rows, _SEED)
 
     def upsert(
         self,

@@ -11,6 +11,8 @@ from tallyvane.sources.files import Folder
 from tallyvane.sources.schemas import COMPANY_YEAR, LINE_KEY, PRICE_KEY, STORED
 from tallyvane.sources.tables import KeyedTable, Table
 
+SETTINGS_FILE = "warehouse.json"
+
 # Where the lines of each statement type are kept.
 STATEMENT_TARGETS = {"bs": "balance_sheets", "pl": "income_statements", "cf": "cash_flows"}
 
@@ -38,23 +40,29 @@ class Warehouse:
     """A folder of written tables.
 
     The large tables are partitioned by year and by company bucket, so that loading one month,
-    or one company, rewrites only a small part. The number of buckets is fixed when the
-    warehouse is created; later values of ``company_buckets`` are ignored.
+    or one company, rewrites only a small part.
     """
 
-    def __init__(self, spark: SparkSession, root: str, company_buckets: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        layout = Folder(spark, self.root).setdefault_json(
-            "layout.json", {"company_buckets": company_buckets}
-        )
-        self.by_company = {"company_bucket": company_bucket(layout["company_buckets"])}
+        settings = Folder(spark, self.root).read_json(SETTINGS_FILE)
+        self.data_dir = settings["data_dir"]
+        self.by_company = {"company_bucket": company_bucket(settings["company_buckets"])}
 
     @classmethod
-    def for_dataset(cls, data: Dataset, root: str | None = None) -> "Warehouse":
-        """A warehouse sized for ``data``; without ``root``, a new one in the shared folder."""
-        buckets = buckets_for(max(data.size(name) for name in _LARGE_INPUTS))
-        return cls(data.spark, root or scratch.new_folder(data.spark, "warehouse"), buckets)
+    def for_dataset(
+        cls, data: Dataset, root: str | None = None, company_buckets: int | None = None
+    ) -> "Warehouse":
+        """Open or create the warehouse of ``data``; without ``root``, in the shared folder.
+
+        The number of buckets is fixed at creation. By default it suits the size of ``data``.
+        """
+        folder = Folder(data.spark, root or scratch.new_folder(data.spark, "warehouse"))
+        if not folder.exists(SETTINGS_FILE):
+            buckets = company_buckets or buckets_for(max(map(data.size, _LARGE_INPUTS)))
+            folder.create_json(SETTINGS_FILE, {"data_dir": data.uri, "company_buckets": buckets})
+        return cls(data.spark, folder.path)
 
     @cached_property
     def catalog(self) -> Table:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements import reshape, roic
 from tallyvane.statements.metrics import annual_metrics, metric_view
@@ -19,17 +20,17 @@ def _capital_and_ebit(data: Dataset) -> list[DataFrame]:
 
 def invested_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's yearly invested capital."""
-    return _view(Dataset(spark, data_dir), "invested_capital")
+    return _view(open_dataset(spark, data_dir), "invested_capital")
 
 
 def ebit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's yearly earnings before interest and tax."""
-    return _view(Dataset(spark, data_dir), "ebit")
+    return _view(open_dataset(spark, data_dir), "ebit")
 
 
 def debt_and_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net debt and free cash flow per unit of positive EBIT: is a return borrowed, and is it cash?"""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     names = ["ebit", "net_debt", "free_cash_flow"]
     return annual_metrics(data["statement_lines"], data["line_weights"], names).selectExpr(
         *COMPANY_YEAR,
@@ -41,7 +42,7 @@ def debt_and_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roic_panel(spark: SparkSession, data_dir: str, company_ids: Companies = None) -> DataFrame:
     """ROIC for every company and fiscal year, or for the given companies."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return roic.roic_panel(
         data["statement_lines"], data["line_weights"], data["companies"], company_ids
     )
@@ -60,39 +61,39 @@ def avg_invested_capital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_capital_ebit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-years that have both invested capital and EBIT."""
-    return roic.join_on_shared_columns(*_capital_and_ebit(Dataset(spark, data_dir)))
+    return roic.join_on_shared_columns(*_capital_and_ebit(open_dataset(spark, data_dir)))
 
 
 def roic_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROIC before incomplete years are dropped, which shows why a year is not in the panel."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     metrics = annual_metrics(data["statement_lines"], data["line_weights"], roic.ROIC_METRICS)
     return roic.roic_candidates(metrics, data["companies"]).select(*roic.PANEL_COLUMNS)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years with no missing column, when ROIC is computed from the two metric views."""
-    complete = roic.roic_from_views(*_capital_and_ebit(Dataset(spark, data_dir)))
+    complete = roic.roic_from_views(*_capital_and_ebit(open_dataset(spark, data_dir)))
     return complete.select(*roic.PANEL_COLUMNS)
 
 
 def roic_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ROIC figure as margin times capital turnover, and the return on added capital."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     parts = roic.decomposed_roic(data["statement_lines"], data["line_weights"], data["companies"])
     return parts.select(*COMPANY_YEAR, "roic", "revenue", "margin", "turnover", "incremental_roic")
 
 
 def pivot_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance sheets in wide form, with one column per item."""
-    return reshape.pivot_statements(Dataset(spark, data_dir)["statement_lines"])
+    return reshape.pivot_statements(open_dataset(spark, data_dir)["statement_lines"])
 
 
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key items as shares of assets or revenue, so that companies of any size compare."""
-    return reshape.common_size_statements(Dataset(spark, data_dir)["statement_lines"])
+    return reshape.common_size_statements(open_dataset(spark, data_dir)["statement_lines"])
 
 
 def trailing_year_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing twelve-month income lines, reconciled with the annual report."""
-    return reshape.trailing_year_lines(Dataset(spark, data_dir)["statement_lines"])
+    return reshape.trailing_year_lines(open_dataset(spark, data_dir)["statement_lines"])

@@ -32,7 +32,7 @@ def watch_request_health(streams: Streams) -> StreamingQuery:
         .withColumn("failed_calls", F.expr("calls - ok_calls - no_data_calls"))
         .withColumn("alert", F.expr("failed_calls >= 3 and 5 * failed_calls > calls"))
     )
-    return streams.start("request_health", hours, streams.warehouse.request_health.upsert)
+    return streams.keep("request_health", hours, streams.warehouse.request_health)
 
 
 def pair_statements(streams: Streams) -> StreamingQuery:
@@ -55,4 +55,4 @@ def pair_statements(streams: Streams) -> StreamingQuery:
         .withColumn("waiting_for", F.when(F.isnull("bs_at"), "bs").when(F.isnull("pl_at"), "pl"))
         .withColumn("complete_at", F.when(F.isnull("waiting_for"), F.greatest("bs_at", "pl_at")))
     )
-    return streams.start("statement_pairs", pairs, streams.warehouse.statement_pairs.upsert)
+    return streams.keep("statement_pairs", pairs, streams.warehouse.statement_pairs)

@@ -25,7 +25,7 @@ def keep_latest_prices(streams: Streams) -> StreamingQuery:
         .agg(F.max(quote).alias("newest"), F.count("*").alias("quotes_seen"))
         .select("company_id", "newest.*", "quotes_seen")
     )
-    return streams.start("latest_prices", board, streams.warehouse.latest_prices.upsert)
+    return streams.keep("latest_prices", board, streams.warehouse.latest_prices)
 
 
 def keep_weekly_bars(streams: Streams, max_delay_days: int = 7) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
-from tallyvane.sources.tables import Step, new_load_id
+from tallyvane.sources.tables import KeyedTable, Step, new_load_id
 from tallyvane.sources.warehouse import Warehouse
 
 
@@ -56,3 +56,14 @@ class Streams:
             .foreachBatch(lambda batch, number: write_batch(batch, Step(load_id, number)))
             .start()
         )
+
+    def keep(self, name: str, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Keep ``table`` equal to a running aggregation, by upserting the groups that change."""
+
+        def write_batch(changed: DataFrame, step: Step) -> None:
+            if table.has_taken(step):
+                # The table has the batch, but the state advances only if the batch is computed.
+                changed.write.format("noop").mode("append").save()
+            table.upsert(changed, step)
+
+        return self.start(name, totals, write_batch)

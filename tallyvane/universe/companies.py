@@ -1,6 +1,6 @@
 """Sets of companies, chosen from the stored profiles."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyvane.operators.skew import skew_join
 DEFAULT_SECTOR = "Oil & Gas - E&P"
 
 # A frame with a company_id column, a few ids, or None for all companies.
-Companies = DataFrame | Iterable[int] | None
+Companies = DataFrame | Collection[int] | None
 
 
 def company_ids(rows: DataFrame) -> DataFrame:

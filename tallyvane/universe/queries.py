@@ -2,34 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset
 from tallyvane.universe import companies, requests, tickers
 from tallyvane.universe.companies import DEFAULT_SECTOR
 
 
 def project_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile load's work list: the company of every stored profile, repeats included."""
-    return companies.company_ids(Dataset(spark, data_dir)["companies"])
+    return companies.company_ids(open_dataset(spark, data_dir)["companies"])
 
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market: each company with a profile, once."""
-    return companies.distinct_companies(Dataset(spark, data_dir)["companies"])
+    return companies.distinct_companies(open_dataset(spark, data_dir)["companies"])
 
 
 def filter_sector(spark: SparkSession, data_dir: str, sector: str = DEFAULT_SECTOR) -> DataFrame:
     """The stored profiles that name one sector."""
-    return companies.profiles_in_sector(Dataset(spark, data_dir)["companies"], sector)
+    return companies.profiles_in_sector(open_dataset(spark, data_dir)["companies"], sector)
 
 
 def filter_null_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles that name no sector."""
-    return companies.profiles_in_sector(Dataset(spark, data_dir)["companies"], None)
+    return companies.profiles_in_sector(open_dataset(spark, data_dir)["companies"], None)
 
 
 def resolve_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that each watchlist's tickers stand for."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     members = tickers.watchlist_members(data["watchlists"], data["ticker_catalog"])
     return tickers.with_ticker(members, data["ticker_catalog"]).select(
         "list_id", "company_id", "ticker", "matched_tickers"
@@ -38,26 +38,26 @@ def resolve_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker with which the lines of each statement response would be labelled."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     asked = data["statement_responses"].select("seq", "company_id")
     return tickers.with_ticker(asked, data["ticker_catalog"])
 
 
 def ticker_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that a ticker lookup could mix up."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return tickers.identity_groups(data["ticker_catalog"], data["companies"])
 
 
 def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annual statement wanted for the companies in the catalog."""
-    listed = companies.distinct_companies(Dataset(spark, data_dir)["ticker_catalog"])
+    listed = companies.distinct_companies(open_dataset(spark, data_dir)["ticker_catalog"])
     return requests.StatementRequests().grid(listed)
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the request grid that still need a call."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return requests.pending_requests(
         data["ticker_catalog"], data["statement_lines"], data.landed("statement_responses")
     )
@@ -65,7 +65,7 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries with no stored balance sheet, or no stored income statement."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return requests.missing_companies(data["ticker_catalog"], data["statement_lines"])
 
 
@@ -73,7 +73,7 @@ def sample_missing_tickers(
     spark: SparkSession, data_dir: str, statement_type: str = "bs", size: int = 5, seed: int = 0
 ) -> DataFrame:
     """A seeded random sample of the catalog entries whose statements are not loaded yet."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return requests.sample_missing_tickers(
         data["ticker_catalog"], data["statement_lines"], statement_type, size, seed
     )
@@ -81,4 +81,4 @@ def sample_missing_tickers(
 
 def request_batches(spark: SparkSession, data_dir: str, batch_size: int = 25) -> DataFrame:
     """The known companies in consecutive batches for the price requests."""
-    return requests.request_batches(Dataset(spark, data_dir)["companies"], batch_size)
+    return requests.request_batches(open_dataset(spark, data_dir)["companies"], batch_size)

@@ -27,6 +27,11 @@ def defined_result(name: str, data_dir: Path) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text: the final one, if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     found = frame.select(*columns or ["*"]).collect()

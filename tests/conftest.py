@@ -1,4 +1,4 @@
-"""The Spark session and the sample data that all tests share."""
+"""The Spark session and the data that all tests share."""
 
 import os
 from pathlib import Path
@@ -6,19 +6,32 @@ from pathlib import Path
 import pytest
 
 from tallyvane.session import build_session
+from tallyvane.sources.tables import Table
+from tests.crashes import Commits
+from tests.messy_market import MessyMarket
+from tests.tables import write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        f" -Dderby.system.home={folder}"
+    )
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "tables"),
+            # Far from UTC, so that any result which depends on the session's zone comes out wrong.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,3 +43,39 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    """The folder of a small dataset that is full of odd rows."""
+    return write_dataset(tmp_path_factory.mktemp("messy"), **MessyMarket().tables())
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def commits(monkeypatch):
+    """Records the commits to all tables, and can stop a job just before or after one."""
+    log, commit = Commits(), Table._commit
+
+    def watched_commit(table, *arguments):
+        log.check("before", table.path)
+        commit(table, *arguments)
+        log.made.append(table.path)
+        log.check("after", table.path)
+
+    monkeypatch.setattr(Table, "_commit", watched_commit)
+    return log
