@@ -28,6 +28,8 @@ _OPTIONS = {
     "extra_fields": {"nargs": "+", "help": "further payload keys to carry as text"},
     "roic_band": {"type": float, "nargs": 2, "metavar": ("MIN", "MAX")},
     "return_cap": {"type": float, "help": "the largest next return that is kept"},
+    "target": {"help": "the name of the table in the warehouse"},
+    "keys": {"nargs": "+", "help": "the target's key columns"},
     "table": {"help": "the name of an input table"},
     "text": {"help": "SQL with ? or :name markers"},
     "parameters": {"type": json.loads, "help": "their values as a JSON array or object"},

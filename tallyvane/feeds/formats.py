@@ -28,15 +28,15 @@ class Feed:
     """One kind of response.
 
     Attributes:
-        records_at: JSON path of the array of records; None if the body is the one record.
-        identified_by: for such a body, the keys of which at least one must be filled.
+        records_key: the key that holds the array of records, unless the body is that array.
+        identified_by: if the body is itself one record, the keys of which it must fill one.
         strict: whether an unreadable optional field rejects its record or is read as null.
         request_fault: SQL giving a reason to reject a sound response for what it answers.
     """
 
     name: str
-    records_at: str | None
     fields: tuple[Field, ...]
+    records_key: str | None = None
     identified_by: tuple[str, ...] = ()
     strict: bool = True
     request_fault: str = "null"
@@ -46,6 +46,16 @@ class Feed:
         """The input table in which the responses land."""
         return f"{self.name}_responses"
 
+    @property
+    def is_one_record(self) -> bool:
+        """Whether a body is a single record and not an array of them."""
+        return bool(self.identified_by)
+
+    @property
+    def keys(self) -> list[str]:
+        """The payload's names for the fields."""
+        return [field.key for field in self.fields]
+
     @property
     def columns(self) -> list[str]:
         """The columns that the fields feed."""
@@ -54,7 +64,6 @@ class Feed:
 
 CATALOG = Feed(
     "catalog",
-    records_at="$",
     fields=(
         Field("simId", "company_id", "bigint", required=True),
         Field("ticker", "ticker"),
@@ -64,7 +73,6 @@ CATALOG = Feed(
 
 PROFILE = Feed(
     "profile",
-    records_at=None,
     fields=(
         Field("ticker", "ticker"),
         Field("name", "company_name"),
@@ -78,7 +86,7 @@ PROFILE = Feed(
 
 STATEMENT = Feed(
     "statement",
-    records_at="$.values",
+    records_key="values",
     fields=(
         Field("tid", "tid", "bigint", required=True),
         Field("standardisedName", "standardised_name"),
@@ -95,7 +103,7 @@ STATEMENT = Feed(
 
 PRICE = Feed(
     "price",
-    records_at="$.priceData",
+    records_key="priceData",
     fields=(
         Field("date", "price_date", "date", required=True),
         Field("closeAdj", "close_adj", "double"),

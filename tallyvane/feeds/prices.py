@@ -1,7 +1,6 @@
 """Daily prices from their screened responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyvane.feeds.formats import PRICE
 from tallyvane.feeds.responses import accepted
@@ -11,9 +10,6 @@ from tallyvane.sources.schemas import PRICE_KEY
 
 def landed_prices(screened: DataFrame) -> DataFrame:
     """One price per company and date: from the latest response, and the last one in it."""
-    # Two orders packed into one number keep the choice in a hash aggregation.
-    arrival = F.col("seq").cast("decimal(19, 0)") * 2**31 + F.col("record_pos")
-    prices = accepted(screened).select(
-        "company_id", *PRICE.columns, F.col("seq").alias("source_seq"), arrival.alias("arrival")
-    )
-    return latest(prices, PRICE_KEY, ["arrival"]).drop("arrival")
+    prices = accepted(screened).select("company_id", *PRICE.columns, "seq", "record_pos")
+    chosen = latest(prices, PRICE_KEY, ["seq", "record_pos"])
+    return chosen.drop("record_pos").withColumnRenamed("seq", "source_seq")

@@ -1,48 +1,27 @@
 """Parse response bodies and screen their records. Nothing here shuffles, and all of it streams."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.feeds.bodies import body_contents
 from tallyvane.feeds.formats import NO_DATA_ERRORS, Feed
 from tallyvane.functions.parsing import is_unreadable, read_as
 
-ANY_KEYS = "map<string, string>"
 
-
-def decode(responses: DataFrame, feed: Feed, record_type: str | None = None) -> DataFrame:
-    """Parse each body once, and add four columns.
+def decode(responses: DataFrame, feed: Feed, keys: Sequence[str] | None) -> DataFrame:
+    """Parse the bodies, and add four columns.
 
     - ``status``: ``no_body``, ``error`` (the service said so), ``ok`` or ``malformed``.
     - ``error_text``: the service's message.
     - ``reason``: why the response is of no use; null if it is usable.
-    - ``records``: those of an ok response, with the feed's fields as text. Pass ``ANY_KEYS`` as
-      ``record_type`` to get whatever keys they have instead.
-
-    Bodies are parsed as variants because ``from_json`` accepts text that is not JSON, and turns
-    a bare 123456789.5 into "1.234567895E8".
+    - ``records``: those of an ok response, with the text of ``keys``, or of all keys if None.
     """
-    record_type = record_type or _record_type(feed, [field.key for field in feed.fields])
-    # The parser stops after the first value. Followed by its own hash in an array, a body with
-    # anything after that value no longer parses to the same two elements.
-    seal = F.xxhash64("body")
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
-
-    def contents(parsed: Column) -> Column:
-        if feed.records_at is None:
-            records = F.array(F.try_variant_get(parsed, "$[0]", record_type))
-        else:
-            path = feed.records_at.replace("$", "$[0]")
-            records = F.try_variant_get(parsed, path, f"array<{record_type}>")
-        error_text = F.try_variant_get(parsed, "$[0].error", "string")
-        return F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.struct(error_text.alias("error_text"), records.alias("records")),
-        )
 
     def is_record(record: Column) -> Column:
-        return F.coalesce(*[record[key] for key in feed.identified_by] or [record]).isNotNull()
+        marks = [record[key] for key in feed.identified_by]
+        return (F.coalesce(*marks) if marks else record).isNotNull()
 
     status = (
         F.when(F.isnull("body"), "no_body")
@@ -52,7 +31,7 @@ def decode(responses: DataFrame, feed: Feed, record_type: str | None = None) ->
     )
     # Filters cannot be pushed through a generator, so none of them repeats the parse.
     return (
-        responses.select("*", F.inline(F.transform(F.array(document), contents)))
+        responses.select("*", F.inline(F.array(body_contents(F.col("body"), feed, keys))))
         .withColumn("status", status)
         .withColumns(
             {"records": F.expr("if(status = 'ok', records, null)"), "reason": _fault(feed)}
@@ -62,7 +41,7 @@ def decode(responses: DataFrame, feed: Feed, record_type: str | None = None) ->
 
 def with_status(responses: DataFrame, feed: Feed) -> DataFrame:
     """Like :func:`decode`, but cheaper: it gives a ``record_count`` and reads no fields."""
-    decoded = decode(responses, feed, _record_type(feed, ["_unread"]))
+    decoded = decode(responses, feed, keys=[])
     return decoded.withColumn("record_count", F.array_size("records")).drop("records")
 
 
@@ -96,7 +75,7 @@ def flatten(decoded: DataFrame, feed: Feed) -> DataFrame:
 
 def screen(responses: DataFrame, feed: Feed) -> DataFrame:
     """Decode and flatten: every response ends up as accepted rows, rejected rows or both."""
-    return flatten(decode(responses, feed), feed)
+    return flatten(decode(responses, feed, feed.keys), feed)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -111,11 +90,6 @@ def rejected(screened: DataFrame) -> DataFrame:
     )
 
 
-def _record_type(feed: Feed, keys: Iterable[str]) -> str:
-    fields = [f"`{key}`: string" for key in dict.fromkeys([*feed.identified_by, *keys])]
-    return f"struct<{', '.join(fields)}>"
-
-
 def _fault(feed: Feed) -> Column:
     known = F.create_map(*[F.lit(text) for pair in NO_DATA_ERRORS.items() for text in pair])
     error = F.coalesce(F.try_element_at(known, "error_text"), F.lit("other_error"))

@@ -70,7 +70,7 @@ def statement_table(
     feed = replace(STATEMENT, fields=(*as_sent, *extra_fields), strict=False)
     companies = companies_listed_as(catalog, tickers)
     usable = (
-        decode(requests.matching(responses, companies), feed)
+        decode(requests.matching(responses, companies), feed, feed.keys)
         .where("reason is null")
         .withColumn("body", F.lit(None).cast("string"))
     )

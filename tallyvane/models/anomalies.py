@@ -33,7 +33,7 @@ def rank_anomalies(
     norms = reports.write("norms", _learn_norms(sized))
     # Most items are never truly zero, so the typical item's rate of empty lines is the gap rate.
     gap_rate = norms.agg(F.expr("percentile(round(empty_lines / lines, 4), 0.5, lines)")).scalar()
-    suspects = (
+    suspects = scratch.checkpoint(
         skew_join(sized, norms, _PEERS)
         .withColumn("expected", F.expr("coalesce(own_size, statement_size + usual_offset)"))
         .select(
@@ -62,9 +62,12 @@ def _with_sizes(lines: DataFrame, companies: DataFrame) -> DataFrame:
         "value_chosen",
         "log10(abs(double(nullif(value_chosen, 0)))) as size",
     )
+    # Without its largest and smallest line, a statement's mean size ignores a single unit error.
+    trimmed_mean = """
+        if(count(size) > 2, (sum(size) - max(size) - min(size)) / (count(size) - 2), min(size))"""
     statements = (
         sized.groupBy(*STATEMENT_KEY)
-        .agg(_quantile("size", 0.5).alias("statement_size"))
+        .agg(F.expr(trimmed_mean).alias("statement_size"))
         .transform(skew_join, latest_profiles(companies, "sector_name"), ["company_id"], "left")
     )
     own_years = Window.partitionBy("company_id", "statement_type", "period_type", "tid")
@@ -79,21 +82,22 @@ def _with_sizes(lines: DataFrame, companies: DataFrame) -> DataFrame:
 
 def _learn_norms(sized: DataFrame) -> DataFrame:
     """Per sector and item: how often it is empty, how large it is and how much that varies."""
-    offset = "size - statement_size"
-    return sized.groupBy(*_PEERS).agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.isnull("size")).alias("empty_lines"),
-        _quantile(offset, 0.5).alias("usual_offset"),
-        ((_quantile(offset, 0.84) - _quantile(offset, 0.16)) / 2).alias("spread_among_peers"),
-        _quantile("abs(size - own_size)", 0.68).alias("spread_over_years"),
+    # Rounded, the sizes fall into a bounded number of cells, from which the quantiles are read.
+    cells = sized.groupBy(
+        *_PEERS,
+        F.expr("rint((size - statement_size) * 20) / 20 as offset"),
+        F.expr("rint(abs(size - own_size) * 20) / 20 as drift"),
+    ).count()
+    offsets = F.percentile("offset", [0.16, 0.5, 0.84], F.col("count"))
+    return cells.groupBy(*_PEERS).agg(
+        F.sum("count").alias("lines"),
+        F.expr("sum(if(offset is null, count, 0))").alias("empty_lines"),
+        offsets[1].alias("usual_offset"),
+        ((offsets[2] - offsets[0]) / 2).alias("spread_among_peers"),
+        F.percentile("drift", 0.68, F.col("count")).alias("spread_over_years"),
     )
 
 
-def _quantile(size: str, probability: float) -> Column:
-    """Rounded sizes take a few thousand values at most, which bounds the aggregate's state."""
-    return F.expr(f"percentile(round({size}, 2), {probability})")
-
-
 def _unit_error_probability() -> Column:
     """Bayes' rule between "as expected" and "a thousand times off", with heavy-tailed errors."""
     usual_spread = F.expr("if(own_size is null, spread_among_peers, spread_over_years)")

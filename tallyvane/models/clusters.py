@@ -25,11 +25,12 @@ def cluster_companies(
     # Equal points are fitted once, with a weight, so a mass of them cannot take several centres.
     distinct = points.groupBy(*SHARES).agg(F.count("*").cast("double").alias("weight"))
     distinct_count = distinct.count()
-    if min(clusters, distinct_count) < 2:
+    clusters = min(clusters, distinct_count)
+    if clusters < 2:
         members = points.withColumn("prediction", F.lit(0))
     else:
         training = fixed_layout(distinct, list(SHARES), distinct_count)
-        model = _fit(training.withColumn("features", as_vector), min(clusters, distinct_count), seed)
+        model = _fit(training.withColumn("features", as_vector), clusters, seed)
         members = model.transform(points.withColumn("features", as_vector))
 
     means = members.groupBy("prediction").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.functions.numeric import clip
+from tallyvane.operators.union import stack
 from tallyvane.prices.series import TRADING_DAYS_PER_YEAR
 from tallyvane.research.backtest import monthly_portfolios
 from tallyvane.sources.reports import Reports
@@ -72,7 +73,8 @@ def roic_alpha(split: DataFrame, published: DataFrame) -> DataFrame:
     """Annualised returns of the five ROIC portfolios, and of the top less the bottom.
 
     ``alpha`` is the part that the factors leave unexplained. A ``t_statistic`` beyond about 2
-    says that it is unlikely to be chance.
+    says that it is unlikely to be chance. A month counts in proportion to the daily returns behind
+    it, so the thinly covered early years cannot drown the later ones.
     """
     months = scratch.checkpoint(
         split.groupBy("company_id", F.trunc("price_date", "month").alias("month_start")).agg(
@@ -82,33 +84,50 @@ def roic_alpha(split: DataFrame, published: DataFrame) -> DataFrame:
             F.sum("shared").alias("shared"),
         )
     )
-    annual = {name: F.sum(name) / F.sum("days") * TRADING_DAYS_PER_YEAR for name in ("total", "shared")}
-    quintiles = (
+    years_held = F.sum("days") / TRADING_DAYS_PER_YEAR
+    quintiles = scratch.checkpoint(
         monthly_portfolios(months.select("company_id", "price_date"), published)
         .join(months, ["company_id", "month_start"])
         .groupBy("month_start", "quintile")
-        .agg(*[rate.alias(name) for name, rate in annual.items()])
-    )
-    legs = quintiles.selectExpr(
-        "*",
-        "stack(2, concat('quintile_', quintile), 1, 1, 'high_minus_low', 2,"
-        " case quintile when 5 then 1 when 1 then -1 end) as (portfolio, legs, sign)",
+        .agg(
+            F.sum("days").alias("days"),
+            (F.sum("total") / years_held).alias("total"),
+            (F.sum(F.expr("total - shared")) / years_held).alias("own"),
+        )
     )
-    return (
-        legs.groupBy("portfolio", "legs", "month_start")
+    spread = (
+        quintiles.where("quintile in (1, 5)")
+        .groupBy("month_start")
         .agg(
-            F.count("sign").alias("legs_held"),
-            F.expr("sum(sign * total)").alias("total"),
-            F.expr("sum(sign * (total - shared))").alias("own"),
+            F.count("*").alias("legs"),
+            F.expr("1 / sum(1 / days)").alias("days"),
+            F.expr("sum(if(quintile = 5, total, -total))").alias("total"),
+            F.expr("sum(if(quintile = 5, own, -own))").alias("own"),
         )
-        .where("legs_held = legs")
-        .groupBy("portfolio")
+        .where("legs = 2")
+    )
+    portfolios = stack(
+        [
+            quintiles.withColumn("portfolio", F.expr("concat('quintile_', quintile)")),
+            spread.withColumn("portfolio", F.lit("high_minus_low")),
+        ]
+    )
+    return (
+        portfolios.groupBy("portfolio")
         .agg(
             F.count("*").alias("months"),
-            F.avg("total").alias("annual_return"),
-            F.expr("avg(total - own)").alias("factor_return"),
-            F.avg("own").alias("alpha"),
-            F.expr("try_divide(avg(own) * sqrt(count(*)), stddev_samp(own))").alias("t_statistic"),
+            F.expr("sum(days * total) / sum(days)").alias("annual_return"),
+            F.expr("sum(days * own) / sum(days)").alias("alpha"),
+            F.expr("sum(days * own * own) / sum(days)").alias("square"),
+        )
+        .selectExpr(
+            "portfolio",
+            "months",
+            "annual_return",
+            "annual_return - alpha as factor_return",
+            "alpha",
+            "alpha * sqrt(try_divide(nullif(months - 1, 0), abs(square - alpha * alpha)))"
+            " as t_statistic",
         )
     )
 

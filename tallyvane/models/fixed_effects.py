@@ -27,8 +27,9 @@ def fixed_effects(study: DataFrame) -> DataFrame:
             F.collect_list("fiscal_year").over(Window.partitionBy("company_id")).alias("years"),
         )
     )
+    levels = _year_levels(rows)
     residuals = rows.withColumns(
-        {name: F.col(name) - _less_company_mean(level) for name, level in _year_levels(rows).items()}
+        {name: F.col(name) - _less_company_mean(level) for name, level in levels.items()}
     )
     xx, xy, yy = (F.sum(F.expr(product)) for product in ("x * x", "x * y", "y * y"))
     slope = F.when(xx > _NOISE * F.sum(F.expr("roic * roic")), F.try_divide(xy, xx))

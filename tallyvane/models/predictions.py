@@ -40,7 +40,8 @@ def score_outperformers(
     placed = with_position(
         study.select(*COMPANY_YEAR, "pct_change_fwd"), ["fiscal_year"], ["pct_change_fwd"]
     )
-    medians = placed.groupBy("fiscal_year").agg(median_by_position("pct_change_fwd").alias("median"))
+    median = median_by_position("pct_change_fwd").alias("median")
+    medians = placed.groupBy("fiscal_year").agg(median)
     outcomes = skew_join(placed, medians, ["fiscal_year"]).selectExpr(
         *COMPANY_YEAR, "pct_change_fwd > median as outperformed", "double(outperformed) as label"
     )
@@ -129,7 +130,9 @@ def _predict(
 
 def _area_under_curve(scored: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of each score, from the ranks of the outperformers."""
-    scores = scored.unpivot([*COMPANY_YEAR, "outperformed"], ["probability", "roic"], "score", "value")
+    scores = scored.unpivot(
+        [*COMPANY_YEAR, "outperformed"], ["probability", "roic"], "score", "value"
+    )
     return (
         with_mean_rank(scores, ["score"], "value")
         .groupBy("score")

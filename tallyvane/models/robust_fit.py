@@ -24,7 +24,9 @@ def huber_lines(study: DataFrame, threshold: float = 0.25, min_rows: int = 10) -
     points = scratch.checkpoint(study.selectExpr("sector_name", "roic", "pct_change_fwd as y"))
     trials = (
         points.groupBy("sector_name")
-        .agg(F.count("*").alias("rows"), F.avg("roic").alias("centre"), varies("roic").alias("fits"))
+        .agg(
+            F.count("*").alias("rows"), F.avg("roic").alias("centre"), varies("roic").alias("fits")
+        )
         .where(F.col("fits") & (F.col("rows") >= min_rows))
         .selectExpr("sector_name", "centre", "0d as level", "0d as slope")
     )

@@ -15,6 +15,6 @@ _MIN_PARTITIONS = 4
 
 
 def fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """The rows in partitions and an order that follow from their unique ``key`` and their number."""
+    """The rows in partitions and an order that follow from their number and unique ``key``."""
     partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
     return scratch.checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))

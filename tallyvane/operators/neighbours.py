@@ -25,7 +25,7 @@ def nearest_neighbours(
     axes: Sequence[str],
     count: int,
     seed: int = 0,
-    curves: int = 12,
+    curves: int = 8,
     block_rows: int = 1024,
 ) -> DataFrame:
     """The ``count`` nearest other points found for each bigint ``key``.
@@ -46,13 +46,12 @@ def nearest_neighbours(
         np.fill_diagonal(remoteness, np.inf)
         nearest = np.argpartition(remoteness, found, axis=1)[:, :found]
         distance = np.linalg.norm(places[nearest] - places[:, None], axis=2)
-        return pd.DataFrame(
-            {key: keys.repeat(found), "neighbour": keys[nearest].ravel(), "distance": distance.ravel()}
-        )
+        pairs = {key: keys.repeat(found), "neighbour": keys[nearest].ravel()}
+        return pd.DataFrame(pairs | {"distance": distance.ravel()})
 
     on_curves = _with_curve_codes(points.select(key, *axes), axes, curves, seed)
     blocks = f"((group_size + {block_rows - 1:d}) div {block_rows:d})"
-    closest_first = Window.partitionBy(key).orderBy("distance", "neighbour")
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
     return (
         with_position(on_curves, ["curve"], ["code", key])
         .selectExpr(key, *axes, "curve", f"position * {blocks} div group_size as block")
@@ -60,7 +59,7 @@ def nearest_neighbours(
         .applyInPandas(search_block, f"{key} bigint, neighbour bigint, distance double")
         .repartition(key)
         .dropDuplicates([key, "neighbour"])
-        .select(key, F.row_number().over(closest_first).alias("neighbour_rank"), "neighbour", "distance")
+        .select(key, rank.alias("neighbour_rank"), "neighbour", "distance")
         .where(F.col("neighbour_rank") <= count)
     )
 

@@ -47,7 +47,8 @@ def with_position(
         (last_position - F.col("_last_row")).alias("_offset"),
         F.sum("_rows").over(whole_group).alias("group_size"),
     )
-    return numbered.join(offsets, ["_slice", "_group"]).select(
+    # Written out, the offsets have a known size, and Spark broadcasts them if they are few.
+    return numbered.join(scratch.written(offsets), ["_slice", "_group"]).select(
         *rows.columns, F.expr("_row + _offset").alias("position"), "group_size"
     )
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyvane.feeds.formats import PRICE
 from tallyvane.feeds.prices import landed_prices
 from tallyvane.feeds.responses import screen
+from tallyvane.operators.dedup import latest
 from tallyvane.plans.load import Load, quarantining
-from tallyvane.prices.quotes import DateRange, current_prices
+from tallyvane.prices.quotes import DateRange, current_prices, without_nan
 from tallyvane.sources.tables import KeyedTable, Step
 from tallyvane.sources.warehouse import company_bucket
 from tallyvane.universe.companies import Companies, distinct_companies, only_companies
@@ -55,11 +56,12 @@ def upsert_quotes(quotes: DataFrame, target: KeyedTable, load_id: str, deliverie
     first, last = quotes.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return
+    rows = without_nan(quotes).withColumnRenamed("seq", "source_seq")
     for number in range(deliveries):
         low, high = (first + (last + 1 - first) * n // deliveries for n in (number, number + 1))
-        delivery = quotes.where(F.col("seq").between(low, high - 1))
+        delivery = rows.where(F.col("source_seq").between(low, high - 1))
         # Numbered by its last seq, a delivery is skipped only if all of it was applied before.
-        target.upsert(current_prices(delivery), Step(load_id, high - 1))
+        target.upsert(latest(delivery, target.keys, ["source_seq"]), Step(load_id, high - 1))
 
 
 def _upsert_responses(
@@ -97,4 +99,5 @@ def _load_log(load: Load, companies: DataFrame) -> DataFrame:
             F.count_if(F.isnull("record_pos")).alias("responses_failed"),
         )
     )
-    return companies.join(stored, "company_id", "left").join(set_aside, "company_id", "left").fillna(0)
+    log = companies.join(stored, "company_id", "left").join(set_aside, "company_id", "left")
+    return log.fillna(0)

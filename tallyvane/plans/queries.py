@@ -16,6 +16,7 @@ from tallyvane.plans import companies, prices, statements, study
 from tallyvane.plans.load import Load
 from tallyvane.prices.quotes import DateRange
 from tallyvane.research.study import StudyInputs
+from tallyvane.sources.schemas import PRICE_KEY
 from tallyvane.universe.companies import company_ids, distinct_companies
 from tallyvane.universe.requests import StatementRequests
 
@@ -148,13 +149,15 @@ def upsert_prices(
     data_dir: str,
     warehouse_dir: str | None = None,
     load_id: str | None = None,
+    target: str = "quoted_prices",
+    keys: Sequence[str] = tuple(PRICE_KEY),
     deliveries: int = 2,
 ) -> DataFrame:
     """Keep a price table current by upserting the flat quotes, delivery by delivery."""
     load = Load.open(spark, data_dir, warehouse_dir, load_id)
-    target = load.warehouse.quoted_prices
-    prices.upsert_quotes(load.data["price_quotes"], target, load.load_id, deliveries)
-    return target.rows()
+    table = load.warehouse.quoted_prices(target, keys)
+    prices.upsert_quotes(load.data["price_quotes"], table, load.load_id, deliveries)
+    return table.rows()
 
 
 def roic_study_market(

@@ -6,7 +6,8 @@ SELECT c.company_id,
        (SELECT count(reason) FROM explode_prices e WHERE e.company_id = c.company_id)
            AS elements_rejected,
        (SELECT count(*) FROM decoded_responses r
-        WHERE r.company_id = c.company_id AND feed = 'price' AND status <> 'ok') AS responses_failed,
+        WHERE r.company_id = c.company_id AND feed = 'price' AND status <> 'ok')
+           AS responses_failed,
        count(price_date) AS rows_after, min(price_date) AS first_date, max(price_date) AS last_date
 FROM winning_prices n
 FULL JOIN current_prices o USING (company_id, price_date)

@@ -68,7 +68,7 @@ def backfill_sample(
     counts = (
         requests.matching(statements.rows_after(load.load_id), holders)
         .groupBy("company_id", *cell)
-        .agg(F.expr("count_if(merge_action != 'kept')").alias("staged"), F.count("*").alias("after"))
+        .agg(F.expr("count_if(merge_action != 'kept') as staged"), F.expr("count(*) as after"))
         .join(holders, "company_id")
     )
     return (

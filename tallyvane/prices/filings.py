@@ -10,9 +10,9 @@ from tallyvane.functions.numeric import nan_to_null
 from tallyvane.operators.asof import asof_join
 from tallyvane.operators.dedup import latest
 from tallyvane.prices.calendar import with_last_quoted_day
-from tallyvane.prices.quotes import valid_prices
+from tallyvane.prices.quotes import current_prices, valid_prices
 from tallyvane.sources.schemas import COMPANY_YEAR, PRICE_KEY
-from tallyvane.universe.companies import Companies, latest_profiles, only_companies
+from tallyvane.universe.companies import latest_profiles
 
 
 def filing_dates(filings: DataFrame) -> DataFrame:
@@ -24,27 +24,21 @@ def filing_dates(filings: DataFrame) -> DataFrame:
 def with_price_in_force(reports: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add the latest current price up to ``filing_date``, and drop reports that have none.
 
-    The day is found first, in the bitmaps; only then is its close fetched. So the quotes are
-    never sorted by company, and only the wanted days' deliveries are compared.
+    The day is found first, in the bitmaps, and its close is fetched where the deliveries are
+    reduced. So the quotes are shuffled once and never sorted.
     """
     days = with_last_quoted_day(reports, quotes, "filing_date")
-    # One row per report, spread evenly, is the side to hash; the quotes stream past it unsorted.
-    deliveries = quotes.select(*PRICE_KEY, "close_adj", "seq").join(
-        days.hint("shuffle_hash"), PRICE_KEY
-    )
-    return latest(deliveries, COMPANY_YEAR, ["seq"]).select(
-        *reports.columns, "price_date", nan_to_null("close_adj").alias("close_adj")
-    )
+    # One row per report, spread evenly, is the side to hash; the prices stream past it.
+    priced = current_prices(quotes).join(days.hint("shuffle_hash"), PRICE_KEY)
+    return priced.select(*reports.columns, "price_date", "close_adj")
 
 
-def price_at_filing(
-    filings: DataFrame, quotes: DataFrame, companies: DataFrame, company_ids: Companies = None
-) -> DataFrame:
+def price_at_filing(filings: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:
     """Each annual report of a known company, with the share price in force on its filing date.
 
     The price may be of any age. If its close is missing, no earlier one stands in.
     """
-    priced = with_price_in_force(only_companies(filing_dates(filings), company_ids), quotes)
+    priced = with_price_in_force(filing_dates(filings), quotes)
     return priced.join(latest_profiles(companies, "ticker", "sector_name"), "company_id").select(
         "company_id",
         "ticker",
@@ -58,31 +52,26 @@ def price_at_filing(
 
 def price_known_at_filing(filings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The price on each filing date as it was known that day, beside the price as known now."""
-    # Date and arrival packed into one number keep the choice in a hash aggregation.
-    recency = F.expr(f"cast(unix_date(price_date) as decimal(10, 0)) * {2**64} + seq")
-    news = quotes.select(
-        *PRICE_KEY,
-        "close_adj",
-        F.greatest("price_date", utc_day("received_at")).alias("known_from"),
-        recency.alias("recency"),
+    known_from = F.greatest("price_date", utc_day("received_at")).alias("known_from")
+    news = quotes.select(*PRICE_KEY, "seq", "close_adj", known_from)
+    final = with_price_in_force(filing_dates(filings), quotes).withColumnsRenamed(
+        {"price_date": "final_date", "close_adj": "final_close"}
     )
-    reports = filing_dates(filings)
-    known = asof_join(
-        reports,
-        latest(news, ["company_id", "known_from"], ["recency"]),
+    return asof_join(
+        final,
+        latest(news, ["company_id", "known_from"], ["price_date", "seq"]),
         key="company_id",
         probe_day="filing_date",
         fact_day="known_from",
-        columns=["recency", "price_date", "close_adj"],
+        columns=["price_date", "seq", "close_adj"],
     ).select(
-        *reports.columns,
+        *COMPANY_YEAR,
+        "filing_date",
         F.col("price_date").alias("known_date"),
         nan_to_null("close_adj").alias("known_close"),
+        "final_date",
+        "final_close",
     )
-    final = with_price_in_force(reports, quotes).selectExpr(
-        *COMPANY_YEAR, "price_date as final_date", "close_adj as final_close"
-    )
-    return known.join(final, COMPANY_YEAR)
 
 
 def calendar_forward_returns(

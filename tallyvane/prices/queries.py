@@ -11,10 +11,6 @@ from tallyvane.sources.loaded import open_dataset
 from tallyvane.universe.tickers import watchlist_members
 
 
-def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_dataset(spark, data_dir)["price_quotes"]
-
-
 def filter_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -23,20 +19,20 @@ def filter_date_range(
 ) -> DataFrame:
     """The current prices in a date range; by default, the one that a price load covers."""
     dates = DateRange.parse(start_date, end_date)
-    return current_prices(_quotes(spark, data_dir)).where(dates.holds("price_date"))
+    return current_prices(open_dataset(spark, data_dir).prices).where(dates.holds("price_date"))
 
 
 def price_range_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price request, whether nothing is stored in its date range yet."""
     data = open_dataset(spark, data_dir)
     ranges = data["price_responses"].select("seq", "company_id", "start_date", "end_date")
-    return probe_ranges(ranges, data["price_quotes"])
+    return probe_ranges(ranges, data.prices)
 
 
 def price_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each annual report with the share price in force on its filing date."""
     data = open_dataset(spark, data_dir)
-    return filings.price_at_filing(data["filings"], data["price_quotes"], data["companies"])
+    return filings.price_at_filing(data["filings"], data.prices, data["companies"])
 
 
 def price_known_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +44,17 @@ def price_known_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """True one-, two- and three-year returns after each filing."""
     data = open_dataset(spark, data_dir)
-    return filings.calendar_forward_returns(data["filings"], data["price_quotes"])
+    return filings.calendar_forward_returns(data["filings"], data.prices)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-to-day returns for the whole market."""
-    return series.daily_returns(_quotes(spark, data_dir))
+    return series.daily_returns(open_dataset(spark, data_dir).prices)
 
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars with month-on-month returns."""
-    return series.monthly_bars(_quotes(spark, data_dir)).drop("last_date")
+    return series.monthly_bars(open_dataset(spark, data_dir).prices).drop("last_date")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +64,13 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unadjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices actually traded, rebuilt from adjusted closes and later splits."""
-    return series.unadjusted_prices(_quotes(spark, data_dir))
+    return series.unadjusted_prices(open_dataset(spark, data_dir).prices)
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted monthly index for each sector."""
     data = open_dataset(spark, data_dir)
-    return series.sector_index(series.monthly_bars(data["price_quotes"]), data["companies"])
+    return series.sector_index(series.monthly_bars(data.prices), data["companies"])
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +82,7 @@ def watchlist_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each company on a watchlist moves with the rest of that list."""
     data = open_dataset(spark, data_dir)
     members = watchlist_members(data["watchlists"], data["ticker_catalog"])
-    return series.list_comovement(members, series.daily_returns(data["price_quotes"]))
+    return series.list_comovement(members, series.daily_returns(data.prices))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +92,9 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many companies and company-days the history covers, per month, year and overall."""
-    return sketches.price_coverage(_quotes(spark, data_dir))
+    return sketches.price_coverage(open_dataset(spark, data_dir)["price_quotes"])
 
 
 def approx_busiest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies that take the most deliveries, to spot wasteful polling."""
-    return sketches.busiest_companies(_quotes(spark, data_dir))
+    return sketches.busiest_companies(open_dataset(spark, data_dir)["price_quotes"])

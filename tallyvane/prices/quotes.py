@@ -42,7 +42,12 @@ def is_positive(value: Column) -> Column:
 
 
 def current_prices(quotes: DataFrame) -> DataFrame:
-    """The last delivery for each company and date, even if its close is missing."""
+    """The last delivery for each company and date, even if its close is missing.
+
+    A merged price table has no ``seq``. It is current already, and needs no shuffle.
+    """
+    if "seq" not in quotes.columns:
+        return without_nan(quotes)
     deliveries = quotes.selectExpr(*PRICE_KEY, "close_adj", "split_coef", "seq as source_seq")
     return without_nan(latest(deliveries, PRICE_KEY, ["source_seq"]))
 

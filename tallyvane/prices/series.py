@@ -47,9 +47,11 @@ def bar_aggregates() -> list[Column]:
 
 
 def monthly_bars(quotes: DataFrame) -> DataFrame:
-    """One bar per company and month, closing on ``last_date``, with the return on the last month."""
+    """One bar per company and month, closing on ``last_date``, with its month-on-month return."""
     bars = (
         valid_prices(quotes)
+        # One shuffle by company serves both the months and the window over them.
+        .repartition("company_id")
         .groupBy("company_id", F.trunc("price_date", "month").alias("month_start"))
         .agg(*bar_aggregates(), F.max("price_date").alias("last_date"))
     )

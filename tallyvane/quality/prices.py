@@ -16,10 +16,8 @@ def market_days(quotes: DataFrame) -> DataFrame:
     return (
         days.agg(F.sort_array(F.collect_list("price_date")).alias("days"))
         .selectExpr("days", "posexplode(days) as (number, price_date)")
-        .selectExpr(
-            "price_date",
-            "struct(number, get(days, number - 1) as before, get(days, number + 1) as after) as day",
-        )
+        .selectExpr("*", "get(days, number - 1) as before", "get(days, number + 1) as after")
+        .selectExpr("price_date", "struct(number, before, after) as day")
     )
 
 

@@ -12,7 +12,7 @@ from tallyvane.sources.warehouse import Warehouse
 from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
 
-_COMPANY_TABLES = ["ticker_catalog", "companies", "statement_lines", "filings", "price_quotes"]
+_COMPANY_TABLES = ["ticker_catalog", "companies", "statement_lines", "filings"]
 
 
 def response_rejects(
@@ -56,12 +56,12 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges missing inside each company's history, ready to be requested again."""
-    return prices.price_gaps(open_dataset(spark, data_dir)["price_quotes"])
+    return prices.price_gaps(open_dataset(spark, data_dir).prices)
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated closes that would distort returns."""
-    return prices.price_spikes(open_dataset(spark, data_dir)["price_quotes"])
+    return prices.price_spikes(open_dataset(spark, data_dir).prices)
 
 
 def subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,13 @@ def line_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored for each company, which explains why one is absent from the study."""
     data = open_dataset(spark, data_dir)
-    return coverage.company_coverage(*[data[name] for name in _COMPANY_TABLES])
+    return coverage.company_coverage(*[data[name] for name in _COMPANY_TABLES], data.prices)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the stored tables and the metric views, as a check after loading."""
     data = open_dataset(spark, data_dir)
-    views = {
-        metric: metric_view(data["statement_lines"], data["line_weights"], data["companies"], metric)
-        for metric in ROIC_METRICS
-    }
-    return coverage.table_shapes({name: data[name] for name in _COMPANY_TABLES} | views)
+    sources = [data[name] for name in ("statement_lines", "line_weights", "companies")]
+    views = {metric: metric_view(*sources, metric) for metric in ROIC_METRICS}
+    stored = {name: data[name] for name in [*_COMPANY_TABLES, "price_quotes"]}
+    return coverage.table_shapes(stored | views)

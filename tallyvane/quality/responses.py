@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.feeds.formats import FEEDS
-from tallyvane.feeds.responses import ANY_KEYS, decode, with_status
+from tallyvane.feeds.responses import decode, with_status
 from tallyvane.operators.skew import skew_join
 from tallyvane.operators.union import stack
 from tallyvane.sources.dataset import Dataset
@@ -25,7 +25,7 @@ def response_rejects(data: Dataset) -> DataFrame:
 def payload_fields(data: Dataset) -> DataFrame:
     """The keys that each feed's records really have, and how often, to catch schema drift."""
     records = stack(
-        decode(data.landed(feed.table), feed, ANY_KEYS).select(
+        decode(data.landed(feed.table), feed, keys=None).select(
             F.lit(feed.name).alias("feed"), "seq", F.explode("records").alias("record")
         )
         for feed in FEEDS

@@ -35,7 +35,7 @@ def subtotal_mismatches(lines: DataFrame) -> DataFrame:
 
 
 def line_tree_rollup(lines: DataFrame) -> DataFrame:
-    """Each line's place in its statement's hierarchy, and the total of the lowest lines below it."""
+    """Each line's place in its statement, and the total of the lowest lines below it."""
     nodes = lines.selectExpr(
         *STATEMENT_KEY, "tid as node", "parent_tid as parent", "coalesce(value_chosen, 0) as value"
     )

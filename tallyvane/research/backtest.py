@@ -77,16 +77,13 @@ def portfolio_backtest(bars: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def post_filing_drawdown(prices: DataFrame, published: DataFrame, days: int = 365) -> DataFrame:
-    """The worst fall from a peak in the period after each report, and the day that it was reached."""
-    # A period is matched with the prices of the calendar years it touches, not the whole history.
-    periods = published.withColumn("period_end", F.date_add("filing_date", days)).withColumn(
-        "price_year", F.explode(F.sequence(F.year("filing_date"), F.year("period_end")))
-    )
+    """The worst fall from a peak in the period after each report, and the day it was reached."""
     so_far = Window.partitionBy(*COMPANY_YEAR).orderBy("price_date")
+    # The join tests a price against one report per fiscal year and keeps about one. Its shuffle
+    # by company also serves the window and the aggregation.
     return (
-        prices.withColumn("price_year", F.year("price_date"))
-        .join(periods, ["company_id", "price_year"])
-        .where("price_date between filing_date and period_end")
+        prices.join(published, "company_id")
+        .where(F.datediff("price_date", "filing_date").between(0, days))
         .withColumn("drawdown", F.col("close_adj") / F.max("close_adj").over(so_far) - 1)
         .groupBy(*COMPANY_YEAR)
         .agg(

@@ -5,7 +5,7 @@ a ROIC and a filing price, and the screens come last, so a year that is screened
 its price to earlier ones.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements.metrics import annual_metrics, view_from_metrics
 from tallyvane.statements.roic import ROIC_METRICS, company_history, panel_from_metrics, roic_panel
-from tallyvane.universe.companies import Companies
+from tallyvane.universe.companies import Companies, only_companies, scan_filter
 
 PRICED_COLUMNS = [
     "company_id",
@@ -52,16 +52,29 @@ class StudyInputs:
     @classmethod
     def stored(cls, data: Dataset) -> "StudyInputs":
         """The stored tables of a dataset."""
-        names = ["statement_lines", "line_weights", "companies", "filings", "price_quotes"]
-        return cls(*[data[name] for name in names])
-
-    def panel(self, universe: Companies = None) -> DataFrame:
+        names = ["statement_lines", "line_weights", "companies", "filings"]
+        return cls(*[data[name] for name in names], data.prices)
+
+    def of(self, universe: Companies) -> "StudyInputs":
+        """Inputs whose study has the given companies only.
+
+        Restricting the filings is enough for that. A universe that is small enough to broadcast
+        also thins out the lines and the quotes as they are scanned.
+        """
+        keep = scan_filter(universe)
+        if keep is None:
+            return replace(self, filings=only_companies(self.filings, universe))
+        return replace(
+            self, lines=keep(self.lines), filings=keep(self.filings), quotes=keep(self.quotes)
+        )
+
+    def panel(self) -> DataFrame:
         """ROIC per company and fiscal year."""
-        return roic_panel(self.lines, self.weights, self.companies, universe)
+        return roic_panel(self.lines, self.weights, self.companies)
 
-    def filing_prices(self, universe: Companies = None) -> DataFrame:
+    def filing_prices(self) -> DataFrame:
         """The share price at each annual report."""
-        return price_at_filing(self.filings, self.quotes, self.companies, universe)
+        return price_at_filing(self.filings, self.quotes, self.companies)
 
 
 @dataclass(frozen=True)
@@ -120,16 +133,16 @@ def pair_with_returns(panel: DataFrame, filing_prices: DataFrame) -> DataFrame:
     return with_filled_price(join_prices(panel, filing_prices)).select(*PRICED_COLUMNS, *returns)
 
 
-def forward_returns(inputs: StudyInputs, universe: Companies = None) -> DataFrame:
+def forward_returns(inputs: StudyInputs) -> DataFrame:
     """Yearly ROIC with three forward returns, before any screen."""
-    return pair_with_returns(inputs.panel(universe), inputs.filing_prices(universe))
+    return pair_with_returns(inputs.panel(), inputs.filing_prices())
 
 
 def screened_study(
     inputs: StudyInputs, universe: Companies = None, screens: Screens = Screens()
 ) -> DataFrame:
-    """The study as one lazy plan, however many companies the universe has."""
-    return screens.apply(forward_returns(inputs, universe))
+    """The study as one plan, however many companies the universe has."""
+    return screens.apply(forward_returns(inputs.of(universe)))
 
 
 def by_roic(rows: DataFrame) -> DataFrame:
@@ -147,8 +160,9 @@ def run_study(
 ) -> StudyRun:
     """Compute the study now, and measure what went into it and what came out."""
     metrics = scratch.checkpoint(annual_metrics(inputs.lines, inputs.weights, ROIC_METRICS))
-    panel = panel_from_metrics(metrics, inputs.companies, universe)
-    rows = scratch.checkpoint(screens.apply(pair_with_returns(panel, inputs.filing_prices(universe))))
+    panel = panel_from_metrics(metrics, inputs.companies)
+    unscreened = pair_with_returns(panel, inputs.of(universe).filing_prices())
+    rows = scratch.checkpoint(screens.apply(unscreened))
     views = {name: view_from_metrics(metrics, inputs.companies, name) for name in ROIC_METRICS}
     shapes = table_shapes(views | {"study": rows}).collect()
     return StudyRun(by_roic(rows), {name: (height, width) for name, height, width in shapes})

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tallyvane.sources import schemas
 from tallyvane.sources.files import Folder
 
-# Stored types that may stand in for a declared one. A time without a zone is in the session's.
+# Stored types that can be read as the declared type without changing a value.
 _READS_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
 
 # With less input than this per core, a scan leaves cores without a row group to read.
@@ -45,18 +45,21 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table, declared = self._read(name), schemas.parse(schemas.INPUTS[name])
-            check_columns(table.schema, declared, name)
-            self._opened[name] = table.to(declared)
+            self._opened[name] = self._read(name, schemas.parse(schemas.INPUTS[name]))
         return self._opened[name]
 
+    @property
+    def prices(self) -> DataFrame:
+        """The rows from which current prices are taken: here, every delivered quote."""
+        return self["price_quotes"]
+
     def landed(self, name: str) -> DataFrame:
         """A table of responses, laid out for parsing its bodies."""
         return self._for_parsing(self[name], name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        reader = self.spark.readStream.schema(self[name].schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         rows = reader.parquet(f"{self.root}/{{{name}.parquet}}")
@@ -75,8 +78,16 @@ class Dataset:
         """The folder's full address, which holds from any working directory."""
         return self._folder.uri
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+    def _read(self, name: str, declared: StructType) -> DataFrame:
+        path = f"{self.root}/{name}.parquet"
+        table = self.spark.read.schema(declared).parquet(path)
+        if sample := self._folder.first_file(f"{name}.parquet"):
+            in_file = self.spark.read.parquet(sample).schema
+            in_path = [field for field in declared if f"/{field.name}=" in sample]
+            check_columns(StructType([*in_path, *in_file]), declared, name)
+            if in_path:
+                return table.select(*declared.names)
+        return table
 
     @cached_property
     def _folder(self) -> Folder:

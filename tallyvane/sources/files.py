@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark itself would use for a path."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -40,6 +41,17 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def first_file(self, name: str) -> str | None:
+        """The address of one data file in or below ``name``, found without listing them all."""
+        top = self._fs.makeQualified(self._child(name))
+        files, prefix = self._fs.listFiles(top, True), top.toString()
+        while files.hasNext():
+            address = files.next().getPath().toString()
+            # Spark does not take names that start with "_" or "." for data.
+            if not re.search("/[_.]", address.removeprefix(prefix)):
+                return address
+        return None
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))

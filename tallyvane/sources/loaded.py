@@ -1,6 +1,7 @@
 """Reading the input tables as the loads have left them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
@@ -10,36 +11,32 @@ from tallyvane.sources.warehouse import SETTINGS_FILE, Warehouse
 class LoadedDataset(Dataset):
     """A dataset in which a warehouse's merged profiles, lines and prices replace the stored ones.
 
-    The merged tables hold current values only. Questions about earlier profiles, or about when
-    and how often a price was delivered, need the plain dataset.
+    Each company then has its current profile only. ``price_quotes`` stays the raw deliveries.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str | None = None):
         super().__init__(warehouse.spark, data_dir or warehouse.data_dir)
-        self._merged = {
-            "companies": warehouse.profiles,
-            "statement_lines": warehouse.statements,
-            "price_quotes": warehouse.prices,
-        }
+        self._prices = warehouse.prices
+        merged = {"companies": warehouse.profiles, "statement_lines": warehouse.statements}
+        self._merged = {name: table for name, table in merged.items() if table.exists()}
+
+    @property
+    def prices(self) -> DataFrame:
+        """The merged price table, once a load has written it."""
+        return self._prices.rows() if self._prices.exists() else super().prices
 
     def has(self, name: str) -> bool:
         """Whether the warehouse or the data folder holds this table."""
-        return self._is_merged(name) or super().has(name)
-
-    def _is_merged(self, name: str) -> bool:
-        return name in self._merged and self._merged[name].exists()
+        return name in self._merged or super().has(name)
 
-    def _read(self, name: str) -> DataFrame:
-        if not self._is_merged(name):
-            return super()._read(name)
-        rows = self._merged[name].rows()
-        if name == "price_quotes":
-            return rows.selectExpr("*", "0L as seq", "timestamp(null) as received_at")
-        return rows
+    def _read(self, name: str, declared: StructType) -> DataFrame:
+        if name in self._merged:
+            return self._merged[name].rows().select(*declared.names)
+        return super()._read(name, declared)
 
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
-    """The tables of a data folder or, if ``path`` is a warehouse, the same tables after its loads."""
+    """The tables of a data folder or, if ``path`` is a warehouse, those after its loads."""
     if Folder(spark, path).exists(SETTINGS_FILE):
         return LoadedDataset(Warehouse(spark, path))
     return Dataset(spark, path)

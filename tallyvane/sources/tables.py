@@ -51,8 +51,9 @@ def _partition_of(folder: str) -> str:
 class Table:
     """A table that is appended to or overwritten as a whole.
 
-    ``partition_by`` maps the name of each partition column to its SQL expression. Files are
-    sorted by ``sort_by``, and rows that are equal in ``cluster_by`` share a file.
+    ``partition_by`` maps the name of each partition column to its SQL expression. Files hold
+    sorted ranges of ``sort_by``, which should identify a row, so that filters on it can skip them.
+    Rows that are equal in ``cluster_by`` share a file.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class Table:
         self.schema = schemas.parse(columns)
         self.partition_by = dict(partition_by or {})
         self._file_order = list(dict.fromkeys([*self.partition_by, *sort_by]))
-        self._cluster_by = list(cluster_by)
+        self._sort_by, self._cluster_by = list(sort_by), list(cluster_by)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -147,6 +148,8 @@ class Table:
         rows = self._conformed(rows)
         if self._cluster_by:
             rows = rows.repartition(*self._cluster_by)
+        elif self._sort_by:
+            rows = rows.repartitionByRange(*self._file_order)
         else:
             # Rebalancing joins small partitions and splits large ones into files of even size.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -218,7 +221,8 @@ class KeyedTable(Table):
         base = self._current()
         as_new = {"load_id": F.lit(step.load_id), "merge_action": F.lit("inserted")}
         if not base.folders:
-            self._commit(base, self._laid_out(updates.withColumns(as_new).where(keep_if)), (), step)
+            # An empty table has nothing to merge with, so the batch needs no stage.
+            self._commit(base, self._laid_out(updates.where(keep_if).withColumns(as_new)), (), step)
             return
         stage = self.stage(stage_name)
         stage.overwrite(updates)

@@ -1,6 +1,7 @@
 """The tables that the loads and streams write, and how each is laid out."""
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -93,11 +94,6 @@ class Warehouse:
         """Daily prices, kept current from price responses."""
         return self._loaded("prices", _PRICE, PRICE_KEY, _PRICE_YEAR)
 
-    @cached_property
-    def quoted_prices(self) -> KeyedTable:
-        """Daily prices, kept current from flat quotes, which have an arrival order of their own."""
-        return self._loaded("quoted_prices", _PRICE, PRICE_KEY, _PRICE_YEAR)
-
     @cached_property
     def on_time_prices(self) -> KeyedTable:
         """Daily prices from the quotes that came in time for their weekly bar."""
@@ -163,7 +159,8 @@ class Warehouse:
     @cached_property
     def distinct_quotes(self) -> Table:
         """Each distinct quote once."""
-        return self._table("distinct_quotes", _PRICE, partition_by=_PRICE_YEAR, sort_by=PRICE_KEY)
+        partitions, content = _PRICE_YEAR | self.by_company, [*PRICE_KEY, "close_adj", "split_coef"]
+        return self._table("distinct_quotes", _PRICE, partition_by=partitions, sort_by=content)
 
     @cached_property
     def request_health(self) -> KeyedTable:
@@ -181,6 +178,13 @@ class Warehouse:
             complete_at timestamp, waiting_for string"""
         return self._keyed("statement_pairs", columns, COMPANY_YEAR, self.by_company)
 
+    def quoted_prices(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A price table kept current from flat quotes, which have an arrival order of their own."""
+        by_year = _PRICE_YEAR if "price_date" in keys else {}
+        by_company = self.by_company if "company_id" in keys else {}
+        columns = f"{_PRICE}, source_seq bigint"
+        return self._keyed(name, columns, list(keys), by_year | by_company, "source_seq")
+
     def quarantine(self, feed: str) -> Table:
         """What the loads of a feed set aside. ``record_pos`` is null for a whole response."""
         columns = """

@@ -29,7 +29,7 @@ def ebit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debt_and_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net debt and free cash flow per unit of positive EBIT: is a return borrowed, and is it cash?"""
+    """Net debt and free cash flow per unit of EBIT: is a return borrowed, and is it cash?"""
     data = open_dataset(spark, data_dir)
     names = ["ebit", "net_debt", "free_cash_flow"]
     return annual_metrics(data["statement_lines"], data["line_weights"], names).selectExpr(

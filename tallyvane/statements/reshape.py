@@ -95,7 +95,7 @@ def trailing_year_lines(lines: DataFrame) -> DataFrame:
         lines.where((F.col("statement_type") == "pl") & F.col("period_type").isin("fy", *_QUARTERS))
         .groupBy("company_id", "tid", "fiscal_year")
         .agg(F.array(*map(in_period, _QUARTERS)).alias("values"), in_period("fy").alias("annual"))
-        .selectExpr("company_id", "tid", "fiscal_year", "annual", "posexplode(values) as (q, value)")
+        .selectExpr(*COMPANY_YEAR, "tid", "annual", "posexplode(values) as (q, value)")
         .where("value is not null")
     )
     last_four = (
@@ -104,9 +104,8 @@ def trailing_year_lines(lines: DataFrame) -> DataFrame:
         .rangeBetween(-3, Window.currentRow)
     )
     return (
-        quarters.withColumns(
-            {"trailing_value": F.sum("value").over(last_four), "found": F.count("*").over(last_four)}
-        )
+        quarters.withColumn("trailing_value", F.sum("value").over(last_four))
+        .withColumn("found", F.count("*").over(last_four))
         .where("found = 4")
         .selectExpr(
             "company_id",

@@ -54,19 +54,17 @@ def is_complete() -> Column:
     return F.expr("ticker is not null and roic is not null")
 
 
-def panel_from_metrics(
-    metrics: DataFrame, companies: DataFrame, company_ids: Companies = None
-) -> DataFrame:
+def panel_from_metrics(metrics: DataFrame, companies: DataFrame) -> DataFrame:
     """The ROIC panel for metrics that are already computed."""
-    candidates = roic_candidates(only_companies(metrics, company_ids), companies)
-    return candidates.where(is_complete()).select(*PANEL_COLUMNS)
+    return roic_candidates(metrics, companies).where(is_complete()).select(*PANEL_COLUMNS)
 
 
 def roic_panel(
     lines: DataFrame, weights: DataFrame, companies: DataFrame, company_ids: Companies = None
 ) -> DataFrame:
     """ROIC per company and fiscal year, for the given companies or for all."""
-    return panel_from_metrics(annual_metrics(lines, weights, ROIC_METRICS), companies, company_ids)
+    metrics = only_companies(annual_metrics(lines, weights, ROIC_METRICS), company_ids)
+    return panel_from_metrics(metrics, companies)
 
 
 def roic_from_views(

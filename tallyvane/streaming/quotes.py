@@ -8,7 +8,6 @@ from tallyvane.functions.dates import utc_day
 from tallyvane.operators.skew import skew_join
 from tallyvane.prices.quotes import current_prices, is_positive, without_nan
 from tallyvane.prices.series import bar_aggregates
-from tallyvane.sources.schemas import PRICE_KEY
 from tallyvane.sources.tables import Step
 from tallyvane.streaming.runner import Streams
 
@@ -37,6 +36,7 @@ def keep_weekly_bars(streams: Streams, max_delay_days: int = 7) -> StreamingQuer
     warehouse, week = streams.warehouse, ["company_id", "week_start"]
     is_late = F.datediff(utc_day("received_at"), "price_date") > max_delay_days
     is_valid = is_positive(F.col("close_adj"))
+    only_if_valid = {name: F.when(is_valid, F.col(name)) for name in ("price_date", "close_adj")}
 
     def with_week(prices: DataFrame) -> DataFrame:
         return prices.withColumn("week_start", F.trunc("price_date", "week"))
@@ -48,7 +48,7 @@ def keep_weekly_bars(streams: Streams, max_delay_days: int = 7) -> StreamingQuer
         bars = (
             with_week(warehouse.on_time_prices.read_near(on_time))
             .join(with_week(on_time).select(*week).distinct(), week, "left_semi")
-            .withColumns({name: F.when(is_valid, F.col(name)) for name in ("price_date", "close_adj")})
+            .withColumns(only_if_valid)
             .groupBy(*week)
             .agg(*bar_aggregates())
         )
@@ -63,7 +63,8 @@ def pass_on_new_quotes(streams: Streams) -> StreamingQuery:
     The table of what was passed on is the only memory. Stream deduplication would hold all of it
     in the state store a second time, and send every copy of a much-polled quote to one task.
     """
-    table, content = streams.warehouse.distinct_quotes, [*PRICE_KEY, "close_adj", "split_coef"]
+    table = streams.warehouse.distinct_quotes
+    content = table.schema.names
 
     def write_batch(quotes: DataFrame, step: Step) -> None:
         fresh = without_nan(quotes).select(*content).distinct()

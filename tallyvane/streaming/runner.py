@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyvane import scratch
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
 from tallyvane.sources.tables import KeyedTable, Step, new_load_id
@@ -61,9 +62,8 @@ class Streams:
         """Keep ``table`` equal to a running aggregation, by upserting the groups that change."""
 
         def write_batch(changed: DataFrame, step: Step) -> None:
-            if table.has_taken(step):
-                # The table has the batch, but the state advances only if the batch is computed.
-                changed.write.format("noop").mode("append").save()
-            table.upsert(changed, step)
+            # The state advances as the batch is computed, which must happen once, even if the
+            # table turns out to have the batch already.
+            table.upsert(scratch.checkpoint(changed), step)
 
         return self.start(name, totals, write_batch)

@@ -1,16 +1,20 @@
 """Sets of companies, chosen from the stored profiles."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane import scratch
 from tallyvane.operators.dedup import latest
 from tallyvane.operators.skew import skew_join
 
 # The sector that is studied unless the caller names another.
 DEFAULT_SECTOR = "Oil & Gas - E&P"
 
+# This many ids make a broadcast of a few tens of megabytes.
+MAX_BROADCAST_COMPANIES = 1_000_000
+
 # A frame with a company_id column, a few ids, or None for all companies.
 Companies = DataFrame | Collection[int] | None
 
@@ -47,5 +51,15 @@ def only_companies(rows: DataFrame, companies: Companies) -> DataFrame:
     if companies is None:
         return rows
     if isinstance(companies, DataFrame):
-        return skew_join(rows, company_ids(companies), ["company_id"], "left_semi")
+        return skew_join(rows, distinct_companies(companies), ["company_id"], "left_semi")
     return rows.where(F.col("company_id").isin(list(companies)))
+
+
+def scan_filter(companies: Companies) -> Callable[[DataFrame], DataFrame] | None:
+    """A way to keep these companies' rows without a shuffle, or None if they are too many."""
+    if not isinstance(companies, DataFrame):
+        return lambda rows: only_companies(rows, companies)
+    ids = scratch.checkpoint(distinct_companies(companies))
+    if ids.count() > MAX_BROADCAST_COMPANIES:
+        return None
+    return lambda rows: rows.join(F.broadcast(ids), "company_id", "left_semi")

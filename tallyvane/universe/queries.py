@@ -1,10 +1,13 @@
 """Queries that choose companies and plan requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.sources.loaded import open_dataset
 from tallyvane.universe import companies, requests, tickers
 from tallyvane.universe.companies import DEFAULT_SECTOR
+from tallyvane.universe.requests import ROIC_STATEMENT_TYPES
 
 
 def project_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +66,14 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_companies(
+    spark: SparkSession, data_dir: str, statement_types: Sequence[str] = ROIC_STATEMENT_TYPES
+) -> DataFrame:
     """Catalog entries with no stored balance sheet, or no stored income statement."""
     data = open_dataset(spark, data_dir)
-    return requests.missing_companies(data["ticker_catalog"], data["statement_lines"])
+    return requests.missing_companies(
+        data["ticker_catalog"], data["statement_lines"], statement_types
+    )
 
 
 def sample_missing_tickers(

@@ -59,7 +59,8 @@ def identity_groups(catalog: DataFrame, companies: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     links = skew_join(holders, shared, ["ticker"])
-    linked = connected_components(links, "company_id", "first_holder").toDF("company_id", "group_id")
+    components = connected_components(links, "company_id", "first_holder")
+    linked = components.toDF("company_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (
         distinct_companies(held)

@@ -34,7 +34,8 @@ WEIGHTS = [
     ("free_cash_flow", "cf", 1, 1),
 ]
 BAD_CLOSES = [None, math.nan, 0.0, -3.0, math.inf, 900.0, 0.01]
-ODD_NUMBERS = [None, "", "n/a", "NaN", "1,200", " 7", "7\n", "+7", "1e3", "-1.9", 123456789.5, 10**20]
+ODD_NUMBERS = [None, "", "n/a", "NaN", "1,200", " 7", "7\n", "+7", "1e3", "-1.9"]
+ODD_NUMBERS += [123456789.5, 10**20]
 ODD_DATES = [None, "", "2017-02-30", "09/02/2017", "2017-1-5", "2017-01-05T10:00", 20170105]
 BAD_BODIES = [
     None,

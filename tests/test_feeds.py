@@ -4,7 +4,7 @@ import pytest
 
 from tallyvane.feeds import queries
 from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT
-from tallyvane.feeds.responses import accepted, decode, screen, with_status
+from tallyvane.feeds.responses import accepted, decode, screen
 from tests.compare import plan_of, rows
 from tests.tables import write_dataset
 
@@ -16,7 +16,6 @@ def responses(spark, bodies):
     )
 
 
-@pytest.mark.parametrize("read", [decode, with_status])
 @pytest.mark.parametrize(
     ("feed", "statuses"),
     [
@@ -26,9 +25,12 @@ def responses(spark, bodies):
                 None: "no_body",
                 '{"error": "busy", "values": []}': "error",
                 '{"error": {"code": 1}}': "error",
+                '{"values": [1, {"tid": 1}], "error": "busy"}': "error",
+                '{"values": [{"tid": 1, "tid": 2, "error": "of one line"}]}': "ok",
+                '{"values": []}]}': "malformed",
+                '{"values": []}, null': "malformed",
                 '{"error": null, "values": []}': "ok",
                 ' {"values": [{}, {"tid": 1}]}\n': "ok",
-                "": "malformed",
                 '{"values": [{"tid": 1}, {"tid"': "malformed",
                 '{"error": "cut off"': "malformed",
                 '{"values": []} and more': "malformed",
@@ -59,12 +61,15 @@ def responses(spark, bodies):
         ),
     ],
 )
-def test_status_of_a_body(spark, read, feed, statuses):
-    assert dict(read(responses(spark, statuses), feed).select("body", "status").collect()) == statuses
+def test_status_of_a_body_whichever_keys_are_read(spark, feed, statuses):
+    statuses = statuses | dict.fromkeys(["", " ", "null", "7", '"text"', "<html>"], "malformed")
+    for keys in (feed.keys, [], None):
+        decoded = decode(responses(spark, statuses), feed, keys)
+        assert dict(decoded.select("body", "status").collect()) == statuses
 
 
 def test_bare_numbers_keep_every_digit(spark):
-    body = '{"values": [{"tid": 1, "valueChosen": 9007199254740993.9, "valueAssigned": -0.00000001}]}'
+    body = '{"values": [{"tid":1,"valueChosen":9007199254740993.9,"valueAssigned":-0.00000001}]}'
     lines = screen(responses(spark, [body]), STATEMENT)
     assert rows(lines, "value_chosen", "value_assigned", "reason") == [(9007199254740993, 0, None)]
 
@@ -92,9 +97,9 @@ def test_every_reject_has_a_reason_and_its_raw_text(spark):
     ]
 
 
-def test_screening_parses_each_body_once_and_shuffles_nothing(spark):
+def test_screening_repeats_no_parser_and_shuffles_nothing(spark):
     plan = plan_of(accepted(screen(responses(spark, ["{}"]), STATEMENT)))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == 1
     assert "Exchange" not in plan
 
 

@@ -80,11 +80,13 @@ def test_utc_day_ignores_the_session_zone(spark):
 
 def test_line_statistics_are_null_where_undefined(spark):
     points = [("line", x, 3 - 2 * x) for x in (0.0, 1.0, 4.0)]
-    points += [("flat", x, 0.1) for x in (0.0, 1.0, 4.0)] + [("upright", 0.1, y) for y in (1.0, 2.0)]
+    points += [("flat", x, 0.1) for x in (0.0, 1.0, 4.0)]
+    points += [("upright", 0.1, y) for y in (1.0, 2.0)]
+    measures = (statistics.correlation, statistics.slope, statistics.intercept)
     fits = (
         spark.createDataFrame(points, "shape string, x double, y double")
         .groupBy("shape")
-        .agg(*[f("x", "y") for f in (statistics.correlation, statistics.slope, statistics.intercept)])
+        .agg(*[measure("x", "y") for measure in measures])
     )
     assert {row[0]: row[1:] for row in fits.collect()} == {
         "line": pytest.approx((-1, -2, 3)),

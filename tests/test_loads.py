@@ -45,8 +45,9 @@ def test_a_new_profile_load_appends_again_and_a_resumed_one_does_not(spark, tmp_
         profile_responses=[{"seq": 1, "company_id": 1, "body": {"simId": 77, "ticker": "A"}}],
     )
     for load_id, appended, total in [("one", 3, 6), ("one", 3, 6), ("two", 3, 9)]:
-        table = rows(queries.profile_load(spark, data, warehouse, load_id), "company_id", "appended")
-        assert Counter(table) == {(1, True): appended, (1, False): total - appended}
+        table = queries.profile_load(spark, data, warehouse, load_id)
+        counts = Counter(rows(table, "company_id", "appended"))
+        assert counts == {(1, True): appended, (1, False): total - appended}
 
 
 def test_refresh_quarantines_every_reject_and_a_rerun_changes_no_value(spark, messy, warehouse):
@@ -81,11 +82,13 @@ def test_backfill_of_a_drawn_ticker_reports_what_arrived(spark, messy, warehouse
     candidates = missing[missing["statement_type"] == "bs"]["ticker"].tolist()
     assert ticker in candidates
 
-    listed = connect(messy).execute("SELECT company_id FROM ticker_catalog WHERE ticker = ?", [ticker])
-    holders = {company for company, in listed.fetchall()}
-    lines = defined_result("statement_backfill", messy).to_pylist()
-    lines = [line for line in lines if line["company_id"] in holders and line["period_type"] == "fy"]
-    cells = [((line["fiscal_year"], line["statement_type"]), line["merge_action"]) for line in lines]
+    catalog = MessyMarket().tables()["ticker_catalog"]
+    holders = {entry["company_id"] for entry in catalog if entry["ticker"] == ticker}
+    cells = [
+        ((line["fiscal_year"], line["statement_type"]), line["merge_action"])
+        for line in defined_result("statement_backfill", messy).to_pylist()
+        if line["company_id"] in holders and line["period_type"] == "fy"
+    ]
     after = Counter(cell for cell, _ in cells)
     staged = Counter(cell for cell, action in cells if action != "kept")
     assert sorted(report) == [
@@ -166,7 +169,8 @@ def test_published_study_keeps_each_company_together_in_year_order(spark, messy,
     files = [pq.read_table(file) for file in queries.roic_study_market(spark, messy).inputFiles()]
     assert len(files) > 1
     for file in files:
-        assert file.equals(file.sort_by([("company_id", "ascending"), ("fiscal_year", "ascending")]))
+        keys = [(row["company_id"], row["fiscal_year"]) for row in file.to_pylist()]
+        assert keys == sorted(keys)
     homes = Counter(company for file in files for company in set(file["company_id"].to_pylist()))
     assert set(homes.values()) == {1}
 

@@ -133,7 +133,8 @@ def test_walk_forward_skips_years_without_a_unique_fit(spark, reports, capital):
 
 
 def test_bootstrap_error_bars_match_the_normal_approximation(spark, market):
-    returns = expected("finite_study", market).groupby(["fiscal_year", "quintile"])["pct_change_fwd"]
+    study = expected("finite_study", market)
+    returns = study.groupby(["fiscal_year", "quintile"])["pct_change_fwd"]
     found = roic_spread_bootstrap(spark, market).collect()
     assert len(found) == len({year for year, _ in returns.groups})
     for year in found:
@@ -146,8 +147,8 @@ def test_bootstrap_error_bars_match_the_normal_approximation(spark, market):
 
 
 def test_classifier_ranks_held_out_years_as_well_as_roic(spark, market, reports):
-    study = expected("finite_study", market).set_index(KEY).sort_index()
-    beat = study["pct_change_fwd"] > study.groupby("fiscal_year")["pct_change_fwd"].transform("median")
+    returns = expected("finite_study", market).set_index(KEY).sort_index()["pct_change_fwd"]
+    beat = returns > returns.groupby("fiscal_year").transform("median")
     scored = queries.outperformer_classifier(spark, market, reports.root).toPandas()
     scored = scored.set_index(KEY).sort_index()
     assert scored["outperformed"].to_dict() == beat.loc[:, 2014:].to_dict()
@@ -170,7 +171,8 @@ def test_forecast_beats_no_change_on_held_out_years(spark, market, reports):
     following = [panel.get((company, year + 1), np.nan) for company, year in forecast.index]
     np.testing.assert_allclose(forecast["next_roic"], following)
     assert forecast["predicted_roic"].between(-1, 2).all()
-    errors = [((forecast[c] - forecast["next_roic"]) ** 2).mean() for c in ("predicted_roic", "roic")]
+    misses = forecast[["predicted_roic", "roic"]].sub(forecast["next_roic"], axis=0)
+    errors = (misses**2).mean().tolist()
     assert errors[0] < errors[1]
     assert pd.read_parquet(reports.path("quality")).iloc[0, 1:].tolist() == pytest.approx(errors)
 
@@ -203,7 +205,7 @@ def test_clusters_are_at_rest_and_explain_the_spread(spark, market, reports):
     found = queries.company_clusters(spark, market, reports.root).toPandas()
     found = found.set_index("company_id").loc[shares.index]
     means = shares.groupby(found["cluster_id"]).mean()
-    assert means.index.tolist() == found.reset_index().groupby("cluster_id")["company_id"].min().tolist()
+    assert all(name == members.index.min() for name, members in found.groupby("cluster_id"))
     assert len(means) == 8
     own = np.linalg.norm(shares.to_numpy() - means.loc[found["cluster_id"]].to_numpy(), axis=1)
     nearest = np.linalg.norm(shares.to_numpy()[:, None] - means.to_numpy(), axis=2).min(axis=1)
@@ -238,7 +240,8 @@ def test_sectors_are_predicted_better_than_by_guessing_the_commonest(spark, mark
     right = known["known_sector"] == known["predicted_sector"]
     assert right.mean() >= known["known_sector"].value_counts(normalize=True).max() + 0.1
     reported = pd.read_parquet(reports.path("accuracy")).set_index("known_sector")["accuracy"]
-    assert reported.to_dict() == pytest.approx(right.groupby(known["known_sector"]).mean().to_dict())
+    accuracy = right.groupby(known["known_sector"]).mean()
+    assert reported.to_dict() == pytest.approx(accuracy.to_dict())
 
 
 @pytest.mark.parametrize(
@@ -302,7 +305,7 @@ def test_factors_separate_shared_risk_from_a_planted_roic_premium(spark, reports
 
     published = spark.createDataFrame(
         [(c, 2016, dt.date(2016, 12, 31), 1.0, float(r)) for c, r in enumerate(roic)],
-        "company_id long, fiscal_year int, filing_date date, avg_invested_capital double, roic double",
+        [*KEY, "filing_date", "avg_invested_capital", "roic"],
     )
     spread = factors.roic_alpha(split, published).where("portfolio = 'high_minus_low'").first()
     assert spread.alpha == pytest.approx(0.25, abs=0.07)

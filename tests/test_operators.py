@@ -195,7 +195,8 @@ def walk_up(nodes):
         paths[node] = path if path[-1] not in parents else None
     for node, path in paths.items():
         below = [v for n, _, v in nodes if n not in parents.values() and node in (paths[n] or [])]
-        yield (node, path[-1], len(path) - 1, sum(below), len(below)) if path else (node, *[None] * 4)
+        found = (path[-1], len(path) - 1, sum(below), len(below)) if path else [None] * 4
+        yield (node, *found)
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 10])
@@ -246,8 +247,8 @@ def test_few_points_have_all_others_as_neighbours(spark, count):
 
 def test_bootstrap_over_many_blocks_matches_theory(spark):
     values = np.random.default_rng(5).exponential(size=500)
-    table = pd.DataFrame({"team": ["skewed"] * 500 + ["ones"] * 150, "value": [*values, *[1] * 150]})
-    frame = spark.createDataFrame(table)
+    teams = ["skewed"] * 500 + ["ones"] * 150
+    frame = spark.createDataFrame(pd.DataFrame({"team": teams, "value": [*values, *[1] * 150]}))
 
     def means(source):
         found = resampled_means(source, ["team"], "value", 2000, seed=1, block_rows=64).toPandas()

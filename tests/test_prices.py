@@ -31,9 +31,10 @@ def reports_on(spark, *dates):
 
 def test_last_quoted_day_is_right_on_every_day_around_the_bitmap_edges(spark):
     days = [dt.date(1970, 1, 1) + dt.timedelta(n) for n in range(-200, 400)]
-    quoted = {*random.Random(0).sample(days[20:330], 25), days[199], days[200], days[263], days[520]}
+    quoted = {*random.Random(0).sample(days[20:330], 25), *[days[n] for n in (199, 200, 263, 520)]}
     probes = spark.createDataFrame([(1, probe) for probe in days], "company_id bigint, asked date")
-    found = with_last_quoted_day(probes, quotes_of(spark, *[(str(d), 1.0) for d in quoted]), "asked")
+    quotes = quotes_of(spark, *[(str(date), 1.0) for date in quoted])
+    found = with_last_quoted_day(probes, quotes, "asked")
     assert rows(found, "asked", "price_date") == [
         (probe, max((d for d in quoted if d <= probe), default=None)) for probe in days
     ]

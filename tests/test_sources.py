@@ -42,6 +42,15 @@ def test_columns_are_bound_by_name_and_widened(spark, tmp_path):
     land(tmp_path, "watchlists", pa.table(stored))
     watchlists = Dataset(spark, tmp_path)["watchlists"]
     assert watchlists.dtypes == [("list_id", "bigint"), ("ticker", "string")]
+    assert rows(watchlists) == [(1, "A")]
+
+
+def test_a_table_may_be_partitioned_or_have_no_files_yet(spark, tmp_path):
+    lists = spark.createDataFrame([(1, "A"), (2, "B")], "list_id bigint, ticker string")
+    lists.write.partitionBy("list_id").parquet(str(tmp_path / "watchlists.parquet"))
+    (tmp_path / "filings.parquet").mkdir()
+    assert rows(Dataset(spark, tmp_path)["watchlists"]) == [(1, "A"), (2, "B")]
+    assert Dataset(spark, tmp_path)["filings"].isEmpty()
 
 
 def test_append_doubles_a_batch_and_overwrite_does_not(spark, tmp_path, batch):

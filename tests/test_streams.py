@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallyvane.streaming import loads, monitors, queries, quotes
 from tallyvane.streaming.runner import Streams
@@ -14,7 +14,12 @@ from tests.tables import NOON, land, write_dataset
 # query: its stream, the tables that it streams, and the commit around which it is stopped
 STREAMS = {
     "stream_price_load": (loads.load_prices, ["price_responses"], "before", "prices"),
-    "stream_statement_load": (loads.load_statements, ["statement_responses"], "after", "statements"),
+    "stream_statement_load": (
+        loads.load_statements,
+        ["statement_responses"],
+        "after",
+        "statements",
+    ),
     "stream_roic_panel": (loads.keep_roic_current, ["statement_responses"], "before", "roic"),
     "stream_latest_price": (quotes.keep_latest_prices, ["price_quotes"], "after", "latest_prices"),
     "stream_weekly_bars": (quotes.keep_weekly_bars, ["price_quotes"], "before", "weekly_bars"),
@@ -117,3 +122,8 @@ def test_a_running_stream_picks_up_new_files(spark, data, warehouse):
     finally:
         running.stop()
     assert rows(streams.warehouse.latest_prices.rows(), "close_adj", "quotes_seen") == [(6.0, 2)]
+
+
+def test_a_stream_over_a_missing_table_fails(spark, data, warehouse):
+    with pytest.raises(AnalysisException, match="price_quotes"):
+        queries.stream_latest_price(spark, data, warehouse)

@@ -11,7 +11,7 @@ from tallyvane.research import queries, study
 from tallyvane.sources.dataset import Dataset
 from tallyvane.statements import queries as statement_queries
 from tallyvane.statements.roic import roic_from_views
-from tests.compare import plan_of, rows
+from tests.compare import assert_same, defined_result, plan_of, rows
 from tests.tables import write_dataset
 
 INF = math.inf
@@ -159,3 +159,8 @@ def test_company_and_date_filters_reach_the_scan(spark, worked, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "In(company_id, [1,2])" in plan_of(statement_queries.roic_panel(spark, worked, [1, 2]))
     assert "LessThanOrEqual(price_date" in plan_of(price_queries.filter_date_range(spark, worked))
+
+
+def test_a_universe_too_large_to_broadcast_gives_the_same_study(spark, messy, monkeypatch):
+    monkeypatch.setattr("tallyvane.universe.companies.MAX_BROADCAST_COMPANIES", 1)
+    assert_same(queries.roic_study_sector(spark, messy), defined_result("roic_study_sector", messy))
