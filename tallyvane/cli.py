@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyvane").setLevel(logging.INFO)
     try:
         result = query(build_session(), **options)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"tallyvane: {refusal}\n")
     if output:
         result.write.parquet(output)

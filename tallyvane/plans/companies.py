@@ -34,7 +34,7 @@ def append_profiles(load: Load, work_list: DataFrame | None = None) -> DataFrame
     table, in which ``appended`` marks the new rows.
     """
     table = load.warehouse.companies
-    table.seed(load.data["companies"].withColumn("load_id", F.lit(None).cast("string")))
+    table.seed(load.data.or_empty("companies").withColumn("load_id", F.lit(None).cast("string")))
     screened = screen(load.data.landed(PROFILE.table), PROFILE)
     with quarantining(screened, PROFILE, load.warehouse, load.step()):
         fresh = landed_profiles(screened).withColumn("load_id", F.lit(load.load_id))
@@ -48,7 +48,7 @@ def append_profiles(load: Load, work_list: DataFrame | None = None) -> DataFrame
 def upsert_profiles(load: Load) -> DataFrame:
     """Keep one current profile per company. A failed response never erases a stored one."""
     profiles = load.warehouse.profiles
-    profiles.seed(latest(load.data["companies"], ["company_id"], ["loaded_at"]))
+    profiles.seed(latest(load.data.or_empty("companies"), ["company_id"], ["loaded_at"]))
     screened = screen(load.data.landed(PROFILE.table), PROFILE)
     with quarantining(screened, PROFILE, load.warehouse, load.step()):
         profiles.upsert(landed_profiles(screened), load.step())

@@ -12,6 +12,7 @@ from tallyvane import scratch
 from tallyvane.feeds.formats import Feed
 from tallyvane.feeds.responses import rejected
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.loaded import open_dataset, open_warehouse
 from tallyvane.sources.tables import Step, new_load_id
 from tallyvane.sources.warehouse import Warehouse
 from tallyvane.universe.companies import Companies, only_companies
@@ -39,12 +40,9 @@ class Load:
         warehouse_dir: str | None = None,
         load_id: str | None = None,
     ) -> "Load":
-        """Start a load, or resume the one named ``load_id``.
-
-        Without ``warehouse_dir``, it goes to a new warehouse in the session's shared folder.
-        """
-        data = Dataset(spark, data_dir)
-        load = cls(data, Warehouse.for_dataset(data, warehouse_dir), load_id or new_load_id())
+        """Start a load, or resume the one named ``load_id``."""
+        data = open_dataset(spark, data_dir)
+        load = cls(data, open_warehouse(data, warehouse_dir), load_id or new_load_id())
         log.info("load %s writes to %s", load.load_id, load.warehouse.root)
         return load
 

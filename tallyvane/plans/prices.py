@@ -25,7 +25,7 @@ def parse_company_id(company_id: int | str) -> int:
 def load_prices(load: Load, companies: Companies, dates: DateRange | None) -> DataFrame:
     """Upsert the landed prices of ``companies`` in ``dates`` (None for all); return the table."""
     prices = load.warehouse.prices
-    prices.seed(current_prices(load.data["price_quotes"]))
+    prices.seed(current_prices(load.data.or_empty("price_quotes")))
     _upsert_responses(load, load.data.landed(PRICE.table), companies, dates, load.step())
     return prices.rows_after(load.load_id)
 
@@ -40,7 +40,7 @@ def load_price_history(load: Load, rounds: int = 4) -> DataFrame:
         raise ValueError(f"the number of rounds must be positive, not {rounds}")
     warehouse, known = load.warehouse, distinct_companies(load.data["companies"])
     rounds = warehouse.load_folder(load.load_id).setdefault_json("rounds.json", rounds)
-    warehouse.prices.seed(current_prices(load.data["price_quotes"]))
+    warehouse.prices.seed(current_prices(load.data.or_empty("price_quotes")))
     responses = load.data.landed(PRICE.table)
     for number in range(rounds):
         in_round = F.expr(company_bucket(rounds)) == number

@@ -1,7 +1,8 @@
 """Entry points of the batch loads. Each writes to a warehouse and returns what it reads back.
 
-Without ``warehouse_dir`` a load goes to a new warehouse in the session's shared folder. To resume
-one that stopped, pass its ``warehouse_dir`` and ``load_id`` again.
+A load goes to ``warehouse_dir``. Without one it goes on in ``data_dir`` if that is a warehouse, and
+else starts a new one in the session's shared folder. To resume a load that stopped, name its
+warehouse and its ``load_id`` again.
 """
 
 import datetime as dt

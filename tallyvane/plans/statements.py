@@ -22,7 +22,7 @@ def refresh_statements(load: Load, zero_fill: bool = True) -> DataFrame:
     All statement types are committed together, or none is. Returns the merged lines.
     """
     statements = load.warehouse.statements
-    statements.seed(load.data["statement_lines"])
+    statements.seed(load.data.or_empty("statement_lines"))
     screened = screen(load.data.landed(STATEMENT.table), STATEMENT)
     with quarantining(screened, STATEMENT, load.warehouse, load.step()):
         lines = staged_lines(screened, load.data["ticker_catalog"], zero_fill)
@@ -37,7 +37,7 @@ def backfill_statements(load: Load, requests: StatementRequests = StatementReque
     unloaded, and a restart that chose again would never load their income statements.
     """
     statements, catalog = load.warehouse.statements, load.data["ticker_catalog"]
-    statements.seed(load.data["statement_lines"])
+    statements.seed(load.data.or_empty("statement_lines"))
     work_list = load.warehouse.work_list(load.load_id, "company_id bigint")
     unloaded = missing_companies(catalog, statements.read(), ["bs"])
     work_list.seed(companies_listed_as(catalog, unloaded))
@@ -54,7 +54,7 @@ def backfill_sample(
     fewer candidates than ``size``.
     """
     statements = load.warehouse.statements
-    statements.seed(load.data["statement_lines"])
+    statements.seed(load.data.or_empty("statement_lines"))
     catalog = load.data["ticker_catalog"].where("ticker is not null")
     work_list = load.warehouse.work_list(load.load_id, "ticker string, candidates bigint")
     if not work_list.exists():

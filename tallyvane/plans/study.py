@@ -21,4 +21,5 @@ def refresh_and_study(load: Load) -> DataFrame:
     profiles = upsert_profiles(load)
     refresh_statements(load)
     load_prices(load, profiles, dates=None)
-    return publish_study(load, StudyInputs.stored(LoadedDataset(load.warehouse, load.data.root)))
+    loaded = LoadedDataset(load.warehouse, load.data.folder.path)
+    return publish_study(load, StudyInputs.stored(loaded))

@@ -7,8 +7,7 @@ from tallyvane.feeds.formats import CATALOG, STATEMENT
 from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import landed_lines, zero_filled
 from tallyvane.quality import changes, coverage, prices, responses, statements
-from tallyvane.sources.loaded import open_dataset
-from tallyvane.sources.warehouse import Warehouse
+from tallyvane.sources.loaded import open_dataset, open_warehouse
 from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
 
@@ -20,7 +19,7 @@ def response_rejects(
 ) -> DataFrame:
     """Write the unusable responses of all feeds to a rejects table, and list them."""
     data = open_dataset(spark, data_dir)
-    rejects = Warehouse.for_dataset(data, warehouse_dir).rejects
+    rejects = open_warehouse(data, warehouse_dir).rejects
     rejects.overwrite(responses.response_rejects(data))
     return rejects.read().drop("body")
 

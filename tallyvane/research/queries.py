@@ -12,6 +12,7 @@ from tallyvane.operators.union import stack
 from tallyvane.prices.quotes import valid_prices
 from tallyvane.prices.series import monthly_bars
 from tallyvane.research import backtest, peers, relation, study, views
+from tallyvane.research.attrition import attrition
 from tallyvane.research.study import Screens, StudyInputs, has_positive_capital
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.loaded import open_dataset
@@ -164,6 +165,11 @@ def study_head(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     return study.first_rows(rows.withColumn("total_rows", rows.agg(F.count("*")).scalar()), count)
 
 
+def study_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every company-year with a metric, the first step at which it drops out of the study."""
+    return attrition(_inputs(spark, data_dir))
+
+
 def sql_query(
     spark: SparkSession,
     data_dir: str,

@@ -1,38 +1,26 @@
 """The input tables: landed responses and stored tables in one folder."""
 
-from functools import cached_property
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyvane.sources import schemas
-from tallyvane.sources.files import Folder
+from tallyvane.sources.files import DataFile, Folder
 
-# Stored types that can be read as the declared type without changing a value.
-_READS_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
+# The formats that a table may have, in order of preference, and the options to read each with.
+_FORMATS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"},
+}
 
 # With less input than this per core, a scan leaves cores without a row group to read.
 _BYTES_PER_CORE = 128 * 1024**2
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column, or stores it with another type."""
-
-
-def check_columns(found: StructType, declared: StructType, table: str) -> None:
-    """Fail unless every declared column is there. Spark would read an absent one as null."""
-    stored_types = {field.name: field.dataType.simpleString() for field in found}
-    problems = []
-    for field in declared:
-        stored, wanted = stored_types.get(field.name), field.dataType.simpleString()
-        if stored != wanted and (stored, wanted) not in _READS_AS:
-            problems.append(f"{field.name} should be {wanted} but is {stored or 'absent'}")
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
-
-
 class Dataset:
-    """A folder that holds each input table as a Parquet file or folder ``<name>.parquet``.
+    """A folder that holds each input table as a file or folder ``<name>.<format>``.
 
     ``data["companies"]`` gives a table with its declared columns. A table is opened and checked
     on first use, so a job needs only the tables that it reads.
@@ -40,7 +28,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.folder = Folder(spark, root)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,45 +41,50 @@ class Dataset:
         """The rows from which current prices are taken: here, every delivered quote."""
         return self["price_quotes"]
 
+    def or_empty(self, name: str) -> DataFrame:
+        """A stored table that a first load may have to start without."""
+        if self.has(name):
+            return self[name]
+        return schemas.empty_table(self.spark, schemas.parse(schemas.INPUTS[name]))
+
     def landed(self, name: str) -> DataFrame:
         """A table of responses, laid out for parsing its bodies."""
         return self._for_parsing(self[name], name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(self[name].schema)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        schema, file_format = self[name].schema, self._format_of(name)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        rows = reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        pattern = f"{self.folder.path}/{{{name}.{file_format}}}"
+        options = _FORMATS[file_format] | {"maxFilesPerTrigger": files_per_batch}
+        rows = self.spark.readStream.load(pattern, file_format, schema, **options)
         return self._for_parsing(rows, name) if name in schemas.LANDED else rows
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this table."""
-        return self._folder.exists(f"{name}.parquet")
+        return self._format_of(name) is not None
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk; 0 if it is absent."""
-        return self._folder.size(f"{name}.parquet")
+        file_format = self._format_of(name)
+        return self.folder.size(f"{name}.{file_format}") if file_format else 0
 
-    @property
-    def uri(self) -> str:
-        """The folder's full address, which holds from any working directory."""
-        return self._folder.uri
+    def _format_of(self, name: str) -> str | None:
+        return next((kind for kind in _FORMATS if self.folder.exists(f"{name}.{kind}")), None)
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
-        path = f"{self.root}/{name}.parquet"
-        table = self.spark.read.schema(declared).parquet(path)
-        if sample := self._folder.first_file(f"{name}.parquet"):
-            in_file = self.spark.read.parquet(sample).schema
-            in_path = [field for field in declared if f"/{field.name}=" in sample]
-            check_columns(StructType([*in_path, *in_file]), declared, name)
-            if in_path:
-                return table.select(*declared.names)
-        return table
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.root)
+        file_format = self._format_of(name)
+        if file_format is None:
+            raise FileNotFoundError(f"{self.folder.path} has no table {name}")
+        entry = f"{name}.{file_format}"
+        if file_format == "parquet" and (sample := self.folder.first_file(entry)):
+            partitions = [field for field in declared if f"/{field.name}=" in sample.address]
+            stored = StructType([*partitions, *_columns_of(self.spark, sample)])
+            schemas.check_columns(stored, declared, name)
+        path = f"{self.folder.path}/{entry}"
+        table = self.spark.read.load(path, file_format, declared, **_FORMATS[file_format])
+        # Spark moves partition columns to the end.
+        return table if table.columns == declared.names else table.select(*declared.names)
 
     def _for_parsing(self, responses: DataFrame, name: str) -> DataFrame:
         """Bodies compress so well that a small table is much work, so it is dealt to all cores.
@@ -102,3 +95,9 @@ class Dataset:
         if self.size(name) < cores * _BYTES_PER_CORE:
             return responses.repartition(cores, "seq")
         return responses
+
+
+@lru_cache(maxsize=256)
+def _columns_of(spark: SparkSession, file: DataFile) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for each version of a file."""
+    return spark.read.parquet(file.address).schema

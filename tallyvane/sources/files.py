@@ -3,11 +3,19 @@
 import json
 import re
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """One version of a file."""
+
+    address: str
+    modified: int
+    size: int
+
+
 class Folder:
     """A path on HDFS, an object store or the local disk. It need not exist yet."""
 
@@ -26,8 +34,8 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def size(self, name: str) -> int:
-        """The bytes stored in or below ``name``; 0 if it is absent."""
-        return self._fs.getContentSummary(self._child(name)).getLength() if self.exists(name) else 0
+        """The bytes stored in or below ``name``."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted and relative to this folder."""
@@ -41,15 +49,16 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def first_file(self, name: str) -> str | None:
-        """The address of one data file in or below ``name``, found without listing them all."""
+    def first_file(self, name: str) -> DataFile | None:
+        """One data file in or below ``name``, found without listing them all."""
         top = self._fs.makeQualified(self._child(name))
         files, prefix = self._fs.listFiles(top, True), top.toString()
         while files.hasNext():
-            address = files.next().getPath().toString()
+            file = files.next()
+            address = file.getPath().toString()
             # Spark does not take names that start with "_" or "." for data.
             if not re.search("/[_.]", address.removeprefix(prefix)):
-                return address
+                return DataFile(address, file.getModificationTime(), file.getLen())
         return None
 
     def read_json(self, name: str) -> Any:

@@ -1,42 +1,58 @@
-"""Reading the input tables as the loads have left them."""
+"""Opening a folder that may be a plain data folder, or a warehouse that was loaded from one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvane.sources.dataset import Dataset
-from tallyvane.sources.files import Folder
 from tallyvane.sources.warehouse import SETTINGS_FILE, Warehouse
 
 
 class LoadedDataset(Dataset):
-    """A dataset in which a warehouse's merged profiles, lines and prices replace the stored ones.
+    """A dataset in which the tables that a warehouse has loaded replace the stored ones.
 
-    Each company then has its current profile only. ``price_quotes`` stays the raw deliveries.
+    Each company then has its current listing and profile only. ``price_quotes`` stays the raw
+    deliveries, while ``prices`` is the merged table.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str | None = None):
         super().__init__(warehouse.spark, data_dir or warehouse.data_dir)
-        self._prices = warehouse.prices
-        merged = {"companies": warehouse.profiles, "statement_lines": warehouse.statements}
-        self._merged = {name: table for name, table in merged.items() if table.exists()}
+        self.warehouse = warehouse
+        tables = {
+            "ticker_catalog": warehouse.catalog,
+            "companies": warehouse.profiles,
+            "statement_lines": warehouse.statements,
+        }
+        self._loaded = {name: table for name, table in tables.items() if table.exists()}
 
     @property
     def prices(self) -> DataFrame:
         """The merged price table, once a load has written it."""
-        return self._prices.rows() if self._prices.exists() else super().prices
+        merged = self.warehouse.prices
+        return merged.rows() if merged.exists() else super().prices
 
     def has(self, name: str) -> bool:
         """Whether the warehouse or the data folder holds this table."""
-        return name in self._merged or super().has(name)
+        return name in self._loaded or super().has(name)
 
     def _read(self, name: str, declared: StructType) -> DataFrame:
-        if name in self._merged:
-            return self._merged[name].rows().select(*declared.names)
-        return super()._read(name, declared)
+        if name not in self._loaded:
+            return super()._read(name, declared)
+        rows = self._loaded[name].read()
+        if name == "ticker_catalog":
+            # The loaded catalog lists each company once, so its id can serve as its place.
+            rows = rows.withColumn("catalog_pos", F.col("company_id"))
+        return rows.select(*declared.names)
 
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The tables of a data folder or, if ``path`` is a warehouse, those after its loads."""
-    if Folder(spark, path).exists(SETTINGS_FILE):
-        return LoadedDataset(Warehouse(spark, path))
-    return Dataset(spark, path)
+    data = Dataset(spark, path)
+    return LoadedDataset(Warehouse(spark, path)) if data.folder.exists(SETTINGS_FILE) else data
+
+
+def open_warehouse(data: Dataset, root: str | None) -> Warehouse:
+    """Where to write: at ``root``, else in the warehouse being read, else in a new one."""
+    if root is None and isinstance(data, LoadedDataset):
+        return data.warehouse
+    return Warehouse.for_dataset(data, root)

@@ -2,6 +2,8 @@
 
 from functools import cache
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPANY_YEAR = ["company_id", "fiscal_year"]
@@ -42,8 +44,33 @@ STORED = {
 
 INPUTS = LANDED | STORED
 
+# Stored types that can be read as the declared type without changing a value.
+_READS_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
+
+
+class SchemaError(ValueError):
+    """A table lacks a declared column, or stores it with another type."""
+
 
 @cache
 def parse(columns: str) -> StructType:
     """The schema that a list of column definitions describes."""
     return StructType.fromDDL(columns)
+
+
+def check_columns(found: StructType, declared: StructType, table: str) -> None:
+    """Fail unless every declared column is there. Spark would read an absent one as null."""
+    stored_types = {field.name: field.dataType.simpleString() for field in found}
+    problems = []
+    for field in declared:
+        stored, wanted = stored_types.get(field.name), field.dataType.simpleString()
+        if stored != wanted and (stored, wanted) not in _READS_AS:
+            problems.append(f"{field.name} should be {wanted} but is {stored or 'absent'}")
+    if problems:
+        raise SchemaError(f"{table}: {'; '.join(problems)}")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed table without rows, which the optimiser knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)

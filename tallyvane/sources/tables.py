@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators.merge import merge
 from tallyvane.sources import schemas
-from tallyvane.sources.dataset import check_columns
 from tallyvane.sources.files import Folder
 
 
@@ -95,8 +94,7 @@ class Table:
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self._conformed(self.spark.range(0).select(*nulls))
+            return self._conformed(schemas.empty_table(self.spark, self.schema))
         rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self._data.path)
         return rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
 
@@ -140,7 +138,7 @@ class Table:
         return "/".join([write, *[f"{name}=*" for name in self.partition_by]])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        check_columns(rows.schema, self.schema, self.path)
+        schemas.check_columns(rows.schema, self.schema, self.path)
         partitions = {name: F.expr(text) for name, text in self.partition_by.items()}
         return rows.to(self.schema).withColumns(partitions)
 

@@ -23,7 +23,6 @@ _MAX_BUCKETS = 1024
 
 _PRICE = "company_id bigint, price_date date, close_adj double, split_coef double"
 _PRICE_YEAR = {"price_year": "year(price_date)"}
-_FISCAL_YEAR = {"fiscal_year": "fiscal_year"}
 
 
 def company_bucket(buckets: int) -> str:
@@ -49,7 +48,8 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         settings = Folder(spark, self.root).read_json(SETTINGS_FILE)
         self.data_dir = settings["data_dir"]
-        self.by_company = {"company_bucket": company_bucket(settings["company_buckets"])}
+        self.company_buckets = settings["company_buckets"]
+        self._by_company = {"company_bucket": company_bucket(self.company_buckets)}
 
     @classmethod
     def for_dataset(
@@ -62,7 +62,8 @@ class Warehouse:
         folder = Folder(data.spark, root or scratch.new_folder(data.spark, "warehouse"))
         if not folder.exists(SETTINGS_FILE):
             buckets = company_buckets or buckets_for(max(map(data.size, _LARGE_INPUTS)))
-            folder.create_json(SETTINGS_FILE, {"data_dir": data.uri, "company_buckets": buckets})
+            settings = {"data_dir": data.folder.uri, "company_buckets": buckets}
+            folder.create_json(SETTINGS_FILE, settings)
         return cls(data.spark, folder.path)
 
     @cached_property
@@ -86,8 +87,9 @@ class Warehouse:
         """Statement lines. Each type has its own target folder; one commit covers them all."""
         routes = " ".join(f"when '{kind}' then '{to}'" for kind, to in STATEMENT_TARGETS.items())
         by_target = {"target": f"case statement_type {routes} else 'other' end"}
-        columns = STORED["statement_lines"]
-        return self._loaded("statements", columns, LINE_KEY, by_target | _FISCAL_YEAR)
+        # Lines that fit in one bucket would only be cut into tiny files by year.
+        by_year = {"fiscal_year": "fiscal_year"} if self.company_buckets > 1 else {}
+        return self._loaded("statements", STORED["statement_lines"], LINE_KEY, by_target | by_year)
 
     @cached_property
     def prices(self) -> KeyedTable:
@@ -132,7 +134,7 @@ class Warehouse:
         columns = """
             company_id bigint, ticker string, fiscal_year int, invested_capital double,
             avg_invested_capital double, ebit double, roic double"""
-        return self._keyed("roic", columns, COMPANY_YEAR, self.by_company)
+        return self._keyed("roic", columns, COMPANY_YEAR, self._by_company)
 
     @cached_property
     def latest_prices(self) -> KeyedTable:
@@ -140,7 +142,7 @@ class Warehouse:
         columns = """
             company_id bigint, price_date date, close_adj double, source_seq bigint,
             quotes_seen bigint"""
-        return self._keyed("latest_prices", columns, ["company_id"], self.by_company)
+        return self._keyed("latest_prices", columns, ["company_id"], self._by_company)
 
     @cached_property
     def weekly_bars(self) -> KeyedTable:
@@ -148,7 +150,7 @@ class Warehouse:
         columns = """
             company_id bigint, week_start date, first_close double, high_close double,
             low_close double, last_close double, price_days bigint"""
-        partitions = {"week_year": "year(week_start)"} | self.by_company
+        partitions = {"week_year": "year(week_start)"} | self._by_company
         return self._keyed("weekly_bars", columns, ["company_id", "week_start"], partitions)
 
     @cached_property
@@ -159,7 +161,8 @@ class Warehouse:
     @cached_property
     def distinct_quotes(self) -> Table:
         """Each distinct quote once."""
-        partitions, content = _PRICE_YEAR | self.by_company, [*PRICE_KEY, "close_adj", "split_coef"]
+        partitions = _PRICE_YEAR | self._by_company
+        content = [*PRICE_KEY, "close_adj", "split_coef"]
         return self._table("distinct_quotes", _PRICE, partition_by=partitions, sort_by=content)
 
     @cached_property
@@ -176,12 +179,12 @@ class Warehouse:
         columns = """
             company_id bigint, fiscal_year int, bs_at timestamp, pl_at timestamp,
             complete_at timestamp, waiting_for string"""
-        return self._keyed("statement_pairs", columns, COMPANY_YEAR, self.by_company)
+        return self._keyed("statement_pairs", columns, COMPANY_YEAR, self._by_company)
 
     def quoted_prices(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A price table kept current from flat quotes, which have an arrival order of their own."""
         by_year = _PRICE_YEAR if "price_date" in keys else {}
-        by_company = self.by_company if "company_id" in keys else {}
+        by_company = self._by_company if "company_id" in keys else {}
         columns = f"{_PRICE}, source_seq bigint"
         return self._keyed(name, columns, list(keys), by_year | by_company, "source_seq")
 
@@ -218,4 +221,4 @@ class Warehouse:
     ) -> KeyedTable:
         """A table in which the latest delivery wins, whatever the order of the loads."""
         columns = f"{columns}, source_seq bigint"
-        return self._keyed(name, columns, keys, partition_by | self.by_company, "source_seq")
+        return self._keyed(name, columns, keys, partition_by | self._by_company, "source_seq")

@@ -46,7 +46,7 @@ def keep_roic_current(streams: Streams) -> StreamingQuery:
     """
     data, warehouse = streams.data, streams.warehouse
     weights, companies = data["line_weights"], data["companies"]
-    warehouse.statements.seed(data["statement_lines"])
+    warehouse.statements.seed(data.or_empty("statement_lines"))
     warehouse.roic.seed(roic_panel(warehouse.statements.read(), weights, companies))
 
     def write_batch(responses: DataFrame, step: Step) -> None:

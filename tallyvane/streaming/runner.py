@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyvane import scratch
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
+from tallyvane.sources.loaded import open_dataset, open_warehouse
 from tallyvane.sources.tables import KeyedTable, Step, new_load_id
 from tallyvane.sources.warehouse import Warehouse
 
@@ -30,9 +31,9 @@ class Streams:
     def open(
         cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, **pace
     ) -> "Streams":
-        """Without ``warehouse_dir``, streams write to a new warehouse in the shared folder."""
-        data = Dataset(spark, data_dir)
-        return cls(data, Warehouse.for_dataset(data, warehouse_dir), **pace)
+        """Streams from a data folder into a warehouse, which are found as for a batch load."""
+        data = open_dataset(spark, data_dir)
+        return cls(data, open_warehouse(data, warehouse_dir), **pace)
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream."""

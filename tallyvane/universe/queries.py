@@ -66,6 +66,11 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pending_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges for which every price call so far has failed, ready to be requested again."""
+    return requests.pending_price_ranges(open_dataset(spark, data_dir).landed("price_responses"))
+
+
 def missing_companies(
     spark: SparkSession, data_dir: str, statement_types: Sequence[str] = ROIC_STATEMENT_TYPES
 ) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.feeds.formats import STATEMENT, STATEMENT_TYPES
+from tallyvane.feeds.formats import NO_DATA_ERRORS, PRICE, STATEMENT, STATEMENT_TYPES
 from tallyvane.feeds.responses import with_status
 from tallyvane.operators.ranking import with_position
 from tallyvane.operators.sampling import exact_sample
@@ -85,6 +85,32 @@ def pending_requests(
     )
 
 
+def pending_price_ranges(responses: DataFrame) -> DataFrame:
+    """The longest date ranges that were requested, but that no call has answered.
+
+    "No prices" is an answer. Each range is reduced to a step up at its start and a step down after
+    its end, so however often a company is polled, it has at most one row per day.
+    """
+    answered = F.isnull("reason") | F.col("error_text").isin(*NO_DATA_ERRORS)
+    steps = (
+        with_status(responses.where("start_date <= end_date"), PRICE)
+        .withColumn("answered", answered)
+        .selectExpr("*", "stack(2, start_date, 1, date_add(end_date, 1), -1) as (day, step)")
+        .groupBy("company_id", "day")
+        .agg(F.sum("step").alias("calls"), F.expr("sum(if(answered, step, 0))").alias("answers"))
+    )
+    days = Window.partitionBy("company_id").orderBy("day")
+    is_open = (F.sum("calls").over(days) > 0) & (F.sum("answers").over(days) == 0)
+    return (
+        steps.withColumn("is_open", is_open)
+        .withColumn("was_open", F.lag("is_open", default=False).over(days))
+        .where("is_open != was_open")
+        .withColumn("end_date", F.date_sub(F.lead("day").over(days), 1))
+        .where("is_open")
+        .selectExpr("company_id", "day as start_date", "end_date")
+    )
+
+
 def missing_companies(
     catalog: DataFrame, lines: DataFrame, statement_types: Sequence[str] = ROIC_STATEMENT_TYPES
 ) -> DataFrame:

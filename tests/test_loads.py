@@ -16,7 +16,7 @@ from tallyvane.statements.queries import roic_panel
 from tests.compare import assert_same, connect, defined_result, rows
 from tests.crashes import Crash
 from tests.messy_market import MessyMarket
-from tests.tables import write_dataset
+from tests.tables import land, write_dataset
 
 
 @pytest.fixture
@@ -64,6 +64,7 @@ def test_refresh_quarantines_every_reject_and_a_rerun_changes_no_value(spark, me
 
 
 def test_backfill_stopped_between_the_types_loses_no_company(spark, messy, warehouse, commits):
+    Warehouse.for_dataset(Dataset(spark, messy), warehouse, company_buckets=2)
     commits.crash("before", "statements", 3)
     with pytest.raises(Crash):
         queries.statement_backfill(spark, messy, warehouse, "backfill")
@@ -164,6 +165,20 @@ def test_with_no_responses_the_refreshed_study_is_the_stored_one(spark, tmp_path
     assert_same(queries.refresh_and_study(spark, data), defined_result("roic_study_market", data))
 
 
+def test_a_warehouse_can_be_built_from_landed_responses_alone(spark, tmp_path, warehouse):
+    company = {"seq": 1, "company_id": 7}
+    statement = company | {"fiscal_year": 2017, "statement_type": "bs"}
+    land(tmp_path, "catalog_responses", [{"seq": 1, "body": [{"simId": 7, "ticker": "A"}]}])
+    land(tmp_path, "profile_responses", [company | {"body": {"ticker": "A"}}])
+    land(tmp_path, "statement_responses", [statement | {"body": {"values": [{"tid": 1}]}}])
+    land(tmp_path, "price_responses", [company | {"body": {"priceData": [{"date": "2017-01-03"}]}}])
+    queries.catalog_load(spark, str(tmp_path), warehouse)
+    queries.upsert_profiles(spark, warehouse)
+    assert rows(queries.price_load(spark, warehouse), "company_id") == [(7,)]
+    lines = queries.statement_backfill(spark, warehouse)
+    assert rows(lines, "line_id", "ticker") == [("7_2017_fy_1", "A")]
+
+
 def test_published_study_keeps_each_company_together_in_year_order(spark, messy, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = [pq.read_table(file) for file in queries.roic_study_market(spark, messy).inputFiles()]

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
-from tallyvane.sources.dataset import Dataset, SchemaError
+from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
 from tallyvane.sources.jdbc import Database
+from tallyvane.sources.schemas import SchemaError
 from tallyvane.sources.tables import KeyedTable, Step, Table
 from tallyvane.sources.warehouse import Warehouse, buckets_for
 from tests.compare import plan_of, rows
@@ -53,6 +54,17 @@ def test_a_table_may_be_partitioned_or_have_no_files_yet(spark, tmp_path):
     assert Dataset(spark, tmp_path)["filings"].isEmpty()
 
 
+def test_tables_may_be_json_lines_or_csv(spark, tmp_path):
+    (tmp_path / "watchlists.csv").write_text("list_id,ticker\n1,A\n")
+    (tmp_path / "catalog_responses.json").write_text('{"body": "[]", "seq": 7}\n')
+    (tmp_path / "filings.csv").write_text("fiscal_year,company_id,filing_date\n2017,1,\n")
+    data = Dataset(spark, tmp_path)
+    assert rows(data["watchlists"]) == [(1, "A")]
+    assert rows(data["catalog_responses"], "seq", "body") == [(7, "[]")]
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        data["filings"].collect()
+
+
 def test_append_doubles_a_batch_and_overwrite_does_not(spark, tmp_path, batch):
     plain = Table(spark, tmp_path, COLUMNS)
     assert plain.read().isEmpty()
@@ -137,8 +149,8 @@ def test_a_version_is_never_replaced(spark, tmp_path):
 def test_buckets_follow_the_size_and_are_fixed_at_creation(spark, tmp_path):
     assert [buckets_for(size) for size in (0, 10**11, 10**12, 10**14)] == [1, 4, 32, 1024]
     data, root = Dataset(spark, tmp_path), str(tmp_path / "warehouse")
-    created = Warehouse.for_dataset(data, root, company_buckets=4)
-    assert Warehouse.for_dataset(data, root, company_buckets=8).by_company == created.by_company
+    Warehouse.for_dataset(data, root, company_buckets=4)
+    assert Warehouse.for_dataset(data, root, company_buckets=8).company_buckets == 4
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

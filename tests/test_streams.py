@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from tallyvane.streaming import loads, monitors, queries, quotes
 from tallyvane.streaming.runner import Streams
@@ -125,5 +125,5 @@ def test_a_running_stream_picks_up_new_files(spark, data, warehouse):
 
 
 def test_a_stream_over_a_missing_table_fails(spark, data, warehouse):
-    with pytest.raises(AnalysisException, match="price_quotes"):
+    with pytest.raises(FileNotFoundError, match="price_quotes"):
         queries.stream_latest_price(spark, data, warehouse)
