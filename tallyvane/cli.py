@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from tallyvane.registry import all_queries
 from tallyvane.session import build_session
+from tallyvane.sources.schemas import INPUTS
 
 # How to read each parameter that a query may have beyond the session and the data folder.
 _OPTIONS = {
@@ -30,7 +31,7 @@ _OPTIONS = {
     "return_cap": {"type": float, "help": "the largest next return that is kept"},
     "target": {"help": "the name of the table in the warehouse"},
     "keys": {"nargs": "+", "help": "the target's key columns"},
-    "table": {"help": "the name of an input table"},
+    "table": {"choices": list(INPUTS)},
     "text": {"help": "SQL with ? or :name markers"},
     "parameters": {"type": json.loads, "help": "their values as a JSON array or object"},
     "seed": {"type": int},
@@ -57,6 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables, or a warehouse")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="otherwise, print this many rows")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for option in list(inspect.signature(query).parameters)[2:]:
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
@@ -68,10 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     query, output, show = (options.pop(name) for name in ("query", "output", "show"))
+    settings = {key: value for key, _, value in (s.partition("=") for s in options.pop("conf"))}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyvane").setLevel(logging.INFO)
     try:
-        result = query(build_session(), **options)
+        result = query(build_session(settings=settings), **options)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"tallyvane: {refusal}\n")
     if output:

@@ -1,4 +1,10 @@
-"""Huber regression of the next return on ROIC, for all sectors at once."""
+"""Huber regression of the next return on ROIC, for all sectors at once.
+
+A line is held as its ``level`` at the sector's mean ROIC (``centre``) and its ``slope``. Points
+within the threshold of the line are "near", and give the loss its curvature; the others are "far".
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,43 +13,53 @@ from tallyvane import scratch
 from tallyvane.functions.statistics import varies
 from tallyvane.operators.dedup import earliest
 from tallyvane.operators.skew import skew_join
+from tallyvane.operators.union import stack
 
-# How far each trial step leans from Newton's method, which is fast near the minimum (0), toward
-# reweighted least squares, which never raises the loss (1).
-_CAUTIONS = (1e-6, 1e-3, 0.03, 0.3, 1.0)
+# How much weight a trial step gives the far points. With none it is Newton's method, which is fast
+# near the minimum; with all it is reweighted least squares, which never raises the loss.
+_CAUTIONS = [4.0**power for power in range(-10, 1)]
 _TOLERANCE = 1e-12
 _MAX_PASSES = 200
 
+# The means over a sector's points that give a line's loss, its gradient and its curvature.
+_MEANS = {
+    "mean_loss": "clipped * (error - clipped / 2)",
+    "pull": "clipped",
+    "pull_x": "clipped * x",
+    "near": "near",
+    "near_x": "near * x",
+    "near_xx": "near * x * x",
+    "far": "far",
+    "far_x": "far * x",
+    "far_xx": "far * x * x",
+}
+
 
 def huber_lines(study: DataFrame, threshold: float = 0.25, min_rows: int = 10) -> DataFrame:
     """Each sector's line of least mean Huber loss: squared up to ``threshold``, linear beyond.
 
-    A pass over the rows tries several steps for every sector and keeps the best. It is a join and
-    an aggregation, so a sector of any size is spread over all tasks.
+    A pass tries several steps for every unsettled sector and keeps the best. It is a join and an
+    aggregation, so a sector of any size is spread over all tasks.
     """
     points = scratch.checkpoint(study.selectExpr("sector_name", "roic", "pct_change_fwd as y"))
+    can_be_fitted = varies("roic") & (F.count("*") >= min_rows)
     trials = (
         points.groupBy("sector_name")
-        .agg(
-            F.count("*").alias("rows"), F.avg("roic").alias("centre"), varies("roic").alias("fits")
-        )
-        .where(F.col("fits") & (F.col("rows") >= min_rows))
-        .selectExpr("sector_name", "centre", "0d as level", "0d as slope")
+        .agg(F.when(can_be_fitted, F.avg("roic")).alias("centre"))
+        .where("centre is not null")
+        .selectExpr("*", "0d as level", "0d as slope")
     )
+    settled = []
     for _ in range(_MAX_PASSES):
-        lines = scratch.written(_best_trials(points, trials, threshold))
-        remaining_gain = _with_step(lines, _CAUTIONS[:1]).selectExpr(
-            "(pull * level_step + pull_x * slope_step) / (1 + mean_loss) as gain"
-        )
-        if remaining_gain.where(F.col("gain") > _TOLERANCE).isEmpty():
-            return lines.selectExpr(
-                "sector_name",
-                "observations",
-                "slope",
-                "level - slope * centre as intercept",
-                "mean_loss",
+        lines = scratch.written(_with_verdict(_best_trials(points, trials, threshold)))
+        settled.append(lines.where("is_settled"))
+        unsettled = lines.where("not is_settled")
+        if unsettled.isEmpty():
+            intercept = "level - slope * centre as intercept"
+            return stack(settled).selectExpr(
+                "sector_name", "observations", "slope", intercept, "mean_loss"
             )
-        trials = _with_step(lines, _CAUTIONS).selectExpr(
+        trials = _with_steps(unsettled, _CAUTIONS).selectExpr(
             "sector_name",
             "centre",
             "caution",
@@ -54,7 +70,6 @@ def huber_lines(study: DataFrame, threshold: float = 0.25, min_rows: int = 10) -
 
 
 def _best_trials(points: DataFrame, trials: DataFrame, threshold: float) -> DataFrame:
-    """Each sector's best line, with the gradient (pull) and curvature of its loss there."""
     errors = skew_join(points, trials, ["sector_name"]).selectExpr(
         *trials.columns,
         "roic - centre as x",
@@ -63,25 +78,21 @@ def _best_trials(points: DataFrame, trials: DataFrame, threshold: float) -> Data
         "if(error = clipped, 1d, 0d) as near",
         "if(error = clipped, 0d, clipped / error) as far",
     )
-    means = {
-        "mean_loss": "clipped * (error - clipped / 2)",
-        "pull": "clipped",
-        "pull_x": "clipped * x",
-        "near": "near",
-        "near_x": "near * x",
-        "near_xx": "near * x * x",
-        "far": "far",
-        "far_x": "far * x",
-        "far_xx": "far * x * x",
-    }
     scored = errors.groupBy(*trials.columns).agg(
         F.count("*").alias("observations"),
-        *[F.expr(f"avg({term}) as {name}") for name, term in means.items()],
+        *[F.expr(f"avg({term}) as {name}") for name, term in _MEANS.items()],
     )
-    return earliest(scored, ["sector_name"], ["mean_loss", "slope", "level"])
+    return earliest(scored.drop("caution"), ["sector_name"], ["mean_loss", "slope", "level"])
+
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    """A line is settled when even the boldest step promises next to no gain."""
+    gain = F.expr("(pull * level_step + pull_x * slope_step) / (1 + mean_loss)")
+    boldest = _with_steps(lines, [min(_CAUTIONS)])
+    return boldest.select(*lines.columns, (gain <= _TOLERANCE).alias("is_settled"))
 
 
-def _with_step(lines: DataFrame, cautions: tuple[float, ...]) -> DataFrame:
+def _with_steps(lines: DataFrame, cautions: Sequence[float]) -> DataFrame:
     """Solve the two equations for a step, once per degree of caution."""
     return lines.withColumn("caution", F.explode(F.lit(list(cautions)))).selectExpr(
         "*",

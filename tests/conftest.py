@@ -11,21 +11,33 @@ from tests.crashes import Commits
 from tests.messy_market import MessyMarket
 from tests.tables import write_dataset
 
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each, which is mostly
+# compiling code that runs once, and the shell commands that Hadoop starts for every local file.
+_JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+_SMALL_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.compress": "false",
+    "spark.broadcast.compress": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-    java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Dderby.system.home={folder}"
-    )
     session = build_session(
         "local[*]",
         {
+            **_SMALL_JOBS,
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
-            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -66,6 +66,7 @@ def test_robust_fit_reaches_the_least_loss(spark, messy):
         "outliers": (x, np.where(np.arange(40) < 4, -5000, 0.3 * x)),
         "far apart": (x, random.normal(-30, 20, 40)),
         "narrow": (0.5 + x * 1e-6, random.normal(size=40)),
+        "one lever": (np.r_[2, 0.1 + x[:14] / 100], np.minimum(2, 30 * random.standard_cauchy(15))),
         "one roic": (np.full(40, 0.1), x),
         "too few": (x[:9], x[:9]),
     }
