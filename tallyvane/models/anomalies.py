@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.operators.ranking import with_position
-from tallyvane.operators.skew import skew_join
+from tallyvane.operators.skew import broadcast_if_small, skew_join
 from tallyvane.sources.reports import Reports
 from tallyvane.sources.schemas import LINE_KEY, STATEMENT_KEY
 from tallyvane.universe.companies import latest_profiles
@@ -23,6 +23,9 @@ _UNIT_ERROR_PRIOR = 0.002
 _MIN_SPREAD = 0.1
 # The market's rate of empty lines counts as this many lines in the rate of a sector's item.
 _PRIOR_LINES = 20
+_MIN_GAP_RATE = 0.005
+# Even an item that is filled everywhere else can truly be zero.
+_MAX_GAP_PROBABILITY = 0.95
 
 
 def rank_anomalies(
@@ -32,9 +35,10 @@ def rank_anomalies(
     sized = scratch.checkpoint(_with_sizes(lines, companies))
     norms = reports.write("norms", _learn_norms(sized))
     # Most items are never truly zero, so the typical item's rate of empty lines is the gap rate.
-    gap_rate = norms.agg(F.expr("percentile(round(empty_lines / lines, 4), 0.5, lines)")).scalar()
+    typical_rate = F.expr("percentile(round(empty_lines / lines, 4), 0.5, lines)")
+    gap_rate = max(norms.agg(typical_rate).first()[0] or 0, _MIN_GAP_RATE)
     suspects = scratch.checkpoint(
-        skew_join(sized, norms, _PEERS)
+        skew_join(sized, broadcast_if_small(norms), _PEERS)
         .withColumn("expected", F.expr("coalesce(own_size, statement_size + usual_offset)"))
         .select(
             *LINE_KEY,
@@ -105,17 +109,18 @@ def _unit_error_probability() -> Column:
     error = F.abs(F.col("size") - F.col("expected"))
 
     def likelihood(miss: Column) -> Column:
+        """Student's t with four degrees of freedom, up to a constant."""
         return (1 + (miss / spread) ** 2 / 4) ** -2.5
 
     wrong = _UNIT_ERROR_PRIOR * likelihood(error - _UNIT_ERROR_DIGITS)
     return wrong / (wrong + (1 - _UNIT_ERROR_PRIOR) * likelihood(error))
 
 
-def _gap_probability(gap_rate: Column) -> Column:
+def _gap_probability(gap_rate: float) -> Column:
     """An empty line is suspect unless peers often leave it empty, or the company itself does."""
     peers_rate = (F.col("empty_lines") - 1 + _PRIOR_LINES * gap_rate) / (
         F.col("lines") - 1 + _PRIOR_LINES
     )
     # Up to twice the gap rate is within chance for a sector's item.
-    unexplained = F.least(F.try_divide(2 * gap_rate, peers_rate), F.lit(1.0))
-    return 0.95 * unexplained * F.col("usually_filled")
+    unexplained = 2 * gap_rate / F.greatest(peers_rate, F.lit(2 * gap_rate))
+    return _MAX_GAP_PROBABILITY * unexplained * F.col("usually_filled")

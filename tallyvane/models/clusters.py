@@ -39,7 +39,8 @@ def cluster_companies(
         *[F.avg(share).alias(f"mean_{share}") for share in SHARES],
     )
     squares = " + ".join(f"pow({share} - mean_{share}, 2)" for share in SHARES)
-    return members.join(reports.write("clusters", means), "prediction").selectExpr(
+    # The means have one row per cluster.
+    return members.join(F.broadcast(reports.write("clusters", means)), "prediction").selectExpr(
         "company_id", "fiscal_year", "cluster_id", f"sqrt({squares}) as distance"
     )
 

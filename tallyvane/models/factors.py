@@ -1,28 +1,19 @@
-"""Hidden common factors in daily returns, and whether ROIC earns more than they explain.
+"""Hidden common factors in daily returns, and whether ROIC earns more than they explain."""
 
-The company-by-day matrix has gaps, so it is factored by alternating least squares over the
-observed cells. It is tall and thin: companies grow with the data, but the calendar bounds the
-days. The day side therefore travels to the tasks, and a pass is one scan of the companies that
-returns a few sums per day. MLlib's ALS would shuffle both sides on every pass.
-"""
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.functions.numeric import clip
+from tallyvane.operators.factorisation import factorise
 from tallyvane.operators.union import stack
 from tallyvane.prices.series import TRADING_DAYS_PER_YEAR
 from tallyvane.research.backtest import monthly_portfolios
 from tallyvane.sources.reports import Reports
 
-# Log returns are held to this size. A bad close and its reversal then cancel out.
-_MAX_MOVE = 0.1
-_TYPICAL_MOVE = 0.02
-_RIDGE = 5.0
-_SPLIT = "company_id bigint, price_date date, total double, shared double"
+# A day's move is held to this factor, up or down. A bad close and its reversal then cancel out.
+_MAX_MOVE = 1.1
+_TYPICAL_LOG_RETURN = 0.02
 
 
 def split_returns(
@@ -32,41 +23,22 @@ def split_returns(
 
     Writes the daily returns of the factors as the report ``factors``.
     """
-    move = clip(F.log1p("daily_return"), -_MAX_MOVE, _MAX_MOVE) / _TYPICAL_MOVE
-    cells = returns.select("company_id", F.struct(F.unix_date("price_date"), move).alias("cell"))
-    histories = scratch.checkpoint(
-        cells.groupBy("company_id").agg(F.collect_list("cell").alias("cells"))
+    log_return = F.log(clip(1 + F.col("daily_return"), 1 / _MAX_MOVE, _MAX_MOVE))
+    cells = returns.select(
+        F.col("company_id").alias("row"),
+        F.unix_date("price_date").alias("column"),
+        (log_return / _TYPICAL_LOG_RETURN).alias("value"),
+    )
+    fit = factorise(cells, factors, passes, seed)
+    price_date = F.date_from_unix_date("column").alias("price_date")
+    factor_returns = F.transform("factors", lambda factor: factor * _TYPICAL_LOG_RETURN)
+    reports.write("factors", fit.columns.select(price_date, factor_returns.alias("returns")))
+    return fit.cells.select(
+        F.col("row").alias("company_id"),
+        price_date,
+        (F.col("value") * _TYPICAL_LOG_RETURN).alias("total"),
+        (F.col("fitted") * _TYPICAL_LOG_RETURN).alias("shared"),
     )
-    market = histories.select(F.inline("cells").alias("day", "move")).groupBy("day").avg("move")
-    calendar = np.array(sorted(market.collect())).reshape(-1, 2)
-    days = calendar[:, 0].astype(np.int32)
-
-    # The first factor starts as the market, and the others as noise.
-    weights = np.random.default_rng(seed).normal(scale=0.1, size=(len(days), factors))
-    weights[:, 0] = calendar[:, 1]
-    for _ in range(passes if len(days) else 0):
-        weights = _refit_days(histories, days, weights)
-
-    table = pa.table({"price_date": pa.array(days, pa.date32())})
-    for number, values in enumerate(weights.T * _TYPICAL_MOVE, start=1):
-        table = table.append_column(f"factor_{number}", [values])
-    reports.write("factors", returns.sparkSession.createDataFrame(table))
-
-    load, scale = _company_fit(days, weights), _TYPICAL_MOVE
-
-    def explain(batches):
-        for batch in batches:
-            company, day, move, loadings = load(batch)
-            yield pa.record_batch(
-                {
-                    "company_id": batch["company_id"].take(company),
-                    "price_date": pa.array(days[day], pa.date32()),
-                    "total": move * scale,
-                    "shared": (loadings * weights[day]).sum(axis=1) * scale,
-                }
-            )
-
-    return histories.mapInArrow(explain, _SPLIT)
 
 
 def roic_alpha(split: DataFrame, published: DataFrame) -> DataFrame:
@@ -76,25 +48,7 @@ def roic_alpha(split: DataFrame, published: DataFrame) -> DataFrame:
     says that it is unlikely to be chance. A month counts in proportion to the daily returns behind
     it, so the thinly covered early years cannot drown the later ones.
     """
-    months = scratch.checkpoint(
-        split.groupBy("company_id", F.trunc("price_date", "month").alias("month_start")).agg(
-            F.max("price_date").alias("price_date"),
-            F.count("*").alias("days"),
-            F.sum("total").alias("total"),
-            F.sum("shared").alias("shared"),
-        )
-    )
-    years_held = F.sum("days") / TRADING_DAYS_PER_YEAR
-    quintiles = scratch.checkpoint(
-        monthly_portfolios(months.select("company_id", "price_date"), published)
-        .join(months, ["company_id", "month_start"])
-        .groupBy("month_start", "quintile")
-        .agg(
-            F.sum("days").alias("days"),
-            (F.sum("total") / years_held).alias("total"),
-            (F.sum(F.expr("total - shared")) / years_held).alias("own"),
-        )
-    )
+    quintiles = scratch.checkpoint(_quintile_months(split, published))
     spread = (
         quintiles.where("quintile in (1, 5)")
         .groupBy("month_start")
@@ -132,36 +86,24 @@ def roic_alpha(split: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def _company_fit(days: np.ndarray, weights: np.ndarray):
-    """A task function that gives each cell of a batch its company, day, move and loadings."""
-    ridge = _RIDGE * np.eye(weights.shape[1])
-
-    def load(batch: pa.RecordBatch):
-        company = batch["cells"].value_parent_indices().to_numpy()
-        date, move = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-        day = np.searchsorted(days, date)
-        columns = [*weights[day].T, move]
-        sums = np.array([[np.bincount(company, a * b) for b in columns] for a in columns[:-1]])
-        sums = sums.transpose(2, 0, 1)
-        loadings = np.linalg.solve(sums[..., :-1] + ridge, sums[..., -1:])[..., 0]
-        return company, day, move, loadings[company]
-
-    return load
-
-
-def _refit_days(histories: DataFrame, days: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One pass: fit every company to the factors, then every day's factors to the companies."""
-    load, factors = _company_fit(days, weights), weights.shape[1]
-    names = [f"sum_{row}_{column}" for row in range(factors) for column in range(factors + 1)]
-
-    def sums_per_day(batches):
-        for batch in batches:
-            _, day, move, loadings = load(batch)
-            columns = [*loadings.T, move]
-            sums = [np.bincount(day, a * b, len(days)) for a in columns[:-1] for b in columns]
-            yield pa.record_batch([days, *sums], ["day", *names])
-
-    schema = ", ".join(["day int", *[f"{name} double" for name in names]])
-    totals = histories.mapInArrow(sums_per_day, schema).groupBy("day").sum(*names).collect()
-    sums = np.array(sorted(totals))[:, 1:].reshape(len(days), factors, factors + 1)
-    return np.linalg.solve(sums[..., :-1] + _RIDGE * np.eye(factors), sums[..., -1:])[..., 0]
+def _quintile_months(split: DataFrame, published: DataFrame) -> DataFrame:
+    """Per month and ROIC quintile: the annualised ``total`` return and its unexplained part."""
+    months = scratch.checkpoint(
+        split.groupBy("company_id", F.trunc("price_date", "month").alias("month_start")).agg(
+            F.max("price_date").alias("price_date"),
+            F.count("*").alias("days"),
+            F.sum("total").alias("total"),
+            F.sum("shared").alias("shared"),
+        )
+    )
+    years_held = F.sum("days") / TRADING_DAYS_PER_YEAR
+    return (
+        monthly_portfolios(months.select("company_id", "price_date"), published)
+        .join(months, ["company_id", "month_start"])
+        .groupBy("month_start", "quintile")
+        .agg(
+            F.sum("days").alias("days"),
+            (F.sum("total") / years_held).alias("total"),
+            (F.sum(F.expr("total - shared")) / years_held).alias("own"),
+        )
+    )

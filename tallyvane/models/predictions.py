@@ -17,7 +17,6 @@ from tallyvane import scratch
 from tallyvane.functions.numeric import clip
 from tallyvane.models.training import REPORTED_DIGITS
 from tallyvane.operators.ranking import median_by_position, with_mean_rank, with_position
-from tallyvane.operators.skew import skew_join
 from tallyvane.research.study import Screens
 from tallyvane.sources.reports import Reports
 from tallyvane.sources.schemas import COMPANY_YEAR
@@ -42,7 +41,8 @@ def score_outperformers(
     )
     median = median_by_position("pct_change_fwd").alias("median")
     medians = placed.groupBy("fiscal_year").agg(median)
-    outcomes = skew_join(placed, medians, ["fiscal_year"]).selectExpr(
+    # There is one median per fiscal year, however many companies there are.
+    outcomes = placed.join(F.broadcast(medians), "fiscal_year").selectExpr(
         *COMPANY_YEAR, "pct_change_fwd > median as outperformed", "double(outperformed) as label"
     )
     # Ratios are held to a plausible range, so that a misreported line cannot dominate the fit.

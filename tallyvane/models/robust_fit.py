@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.functions.statistics import varies
 from tallyvane.operators.dedup import earliest
-from tallyvane.operators.skew import skew_join
+from tallyvane.operators.skew import broadcast_if_small, skew_join
 from tallyvane.operators.union import stack
 
 # How much weight a trial step gives the far points. With none it is Newton's method, which is fast
@@ -70,7 +70,7 @@ def huber_lines(study: DataFrame, threshold: float = 0.25, min_rows: int = 10) -
 
 
 def _best_trials(points: DataFrame, trials: DataFrame, threshold: float) -> DataFrame:
-    errors = skew_join(points, trials, ["sector_name"]).selectExpr(
+    errors = skew_join(points, broadcast_if_small(trials), ["sector_name"]).selectExpr(
         *trials.columns,
         "roic - centre as x",
         "y - level - slope * x as error",

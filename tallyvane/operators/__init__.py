@@ -1 +1,9 @@
 """General DataFrame operators that Spark lacks. None of them knows about finance."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks live here. Sent along with the job, they work on
+# executors that do not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

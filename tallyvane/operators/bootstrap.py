@@ -20,33 +20,25 @@ def resampled_means(
 ) -> DataFrame:
     """The ``mean`` of each ``resample`` of each group; resample 0 is the group as it is.
 
-    A resample draws exactly ``group_size`` rows with replacement. The group is cut into blocks,
-    and its draws are shared out by halving the range of blocks with seeded binomial splits. Every
-    block can retrace the splits that lead to it, so the blocks work independently.
+    A resample draws exactly ``group_size`` rows with replacement. The group is cut into blocks that
+    are resampled independently, and only their totals are brought together.
     """
 
     def resample_block(block: pd.DataFrame) -> pd.DataFrame:
         size, number, group_seed = (int(block[n].iloc[0]) for n in ("group_size", "block", "seed"))
-        low, high, draws = 0, -(-size // block_rows), np.full(resamples, size)
-        while high - low > 1:
-            middle = (low + high) // 2
-            share = (middle - low) * block_rows / (min(high * block_rows, size) - low * block_rows)
-            lower = np.random.default_rng([group_seed, low, high]).binomial(draws, share)
-            if number < middle:
-                high, draws = middle, lower
-            else:
-                low, draws = middle, draws - lower
+        draws = _draws_of_block(number, block_rows, size, resamples, group_seed)
         values = np.sort(block[value].to_numpy(dtype=float))
-        drawn = np.random.default_rng([group_seed, low, high]).choice(values, draws.sum())
+        drawn = np.random.default_rng([group_seed, number, number + 1]).choice(values, draws.sum())
         totals = np.bincount(np.repeat(np.arange(resamples), draws), drawn, resamples)
-        head = block.iloc[np.zeros(resamples + 1, dtype=int)][[*group, "group_size"]]
-        return head.assign(resample=np.arange(resamples + 1), total=[values.sum(), *totals])
-
-    blocks = with_position(rows, group, [value]).withColumns(
-        {
-            "block": F.expr(f"position div {block_rows:d}"),
-            "seed": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *group), 1),
-        }
+        labels = block[[*group, "group_size"]].iloc[[0] * (resamples + 1)]
+        return labels.assign(resample=np.arange(resamples + 1), total=[values.sum(), *totals])
+
+    blocks = with_position(rows, group, [value]).select(
+        *group,
+        value,
+        "group_size",
+        F.expr(f"position div {block_rows:d}").alias("block"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), *group), 1).alias("seed"),
     )
     schema = f"{rows.select(*group).schema.toDDL()}, group_size bigint, resample int, total double"
     return (
@@ -55,3 +47,25 @@ def resampled_means(
         .groupBy(*group, "group_size", "resample")
         .agg((F.sum("total") / F.col("group_size")).alias("mean"))
     )
+
+
+def _draws_of_block(
+    block: int, block_rows: int, group_size: int, resamples: int, seed: int
+) -> np.ndarray:
+    """How many of each resample's draws fall in one block.
+
+    The draws are shared out by halving the range of blocks, with a seeded binomial split at each
+    step. Every block retraces the same splits on its way down, so the shares add up exactly.
+    """
+    low, high = 0, (group_size + block_rows - 1) // block_rows
+    draws = np.full(resamples, group_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        rows_in_range = min(high * block_rows, group_size) - low * block_rows
+        lower_share = (middle - low) * block_rows / rows_in_range
+        lower_draws = np.random.default_rng([seed, low, high]).binomial(draws, lower_share)
+        if block < middle:
+            high, draws = middle, lower_draws
+        else:
+            low, draws = middle, draws - lower_draws
+    return draws

@@ -37,41 +37,42 @@ def roll_up(
 
 def _roll_up_in_tasks(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
     """For groups of a checked size: one shuffle, then all passes on a batch of groups at once."""
-
-    def walk(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owner = batch["members"].value_parent_indices().to_numpy()
-        node, parent, value = (part.to_numpy() for part in batch["members"].flatten().flatten())
-        places = pd.MultiIndex.from_arrays([owner, node])
-        up = places.get_indexer(pd.MultiIndex.from_arrays([owner, parent]))
-        up[node == parent] = -1
-
-        leaves = np.ones(len(node), dtype=np.int64)
-        leaves[up[up >= 0]] = 0
-        total = value * leaves
-        root, depth = node.copy(), np.zeros(len(node), dtype=np.int32)
-        climbing, stride = np.flatnonzero(up >= 0), 1
-        while len(climbing):
-            above = up[climbing]
-            np.add.at(total, above, total[climbing])
-            np.add.at(leaves, above, leaves[climbing])
-            root[climbing], depth[climbing] = root[above], depth[above] + stride
-            up[climbing] = up[above]
-            unsettled = up[climbing] >= 0
-            if unsettled.all():
-                break
-            climbing, stride = climbing[unsettled], stride * 2
-
-        found = {"root": root, "depth": depth, "leaf_total": total, "leaf_count": leaves}
-        return pa.record_batch(
-            {name: batch[name].take(owner) for name in group}
-            | {"node": node}
-            | {name: pa.array(values, mask=up >= 0) for name, values in found.items()}
-        )
-
     member = F.struct("node", F.coalesce("parent", "node").alias("parent"), "value")
     forests = nodes.groupBy(*group).agg(F.collect_list(member).alias("members"))
     schema = f"{nodes.select(*group).schema.toDDL()}, {_RESULT}"
-    return forests.mapInArrow(lambda batches: map(walk, batches), schema)
+    return forests.mapInArrow(lambda batches: map(_roll_up_batch, batches), schema)
+
+
+def _roll_up_batch(forests: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs inside a task. ``up`` is the place of each node's far ancestor, or -1 past the root."""
+    forest = forests["members"].value_parent_indices().to_numpy()
+    node, parent, value = (part.to_numpy() for part in forests["members"].flatten().flatten())
+    places = pd.MultiIndex.from_arrays([forest, node])
+    up = places.get_indexer(pd.MultiIndex.from_arrays([forest, parent]))
+    up[node == parent] = -1
+
+    leaves = np.ones(len(node), dtype=np.int64)
+    leaves[up[up >= 0]] = 0
+    total = value * leaves
+    root, depth = node.copy(), np.zeros(len(node), dtype=np.int32)
+    climbing, stride = np.flatnonzero(up >= 0), 1
+    while len(climbing):
+        above = up[climbing]
+        np.add.at(total, above, total[climbing])
+        np.add.at(leaves, above, leaves[climbing])
+        root[climbing], depth[climbing] = root[above], depth[above] + stride
+        up[climbing] = up[above]
+        unsettled = up[climbing] >= 0
+        if unsettled.all():
+            break
+        climbing, stride = climbing[unsettled], stride * 2
+
+    found = {"root": root, "depth": depth, "leaf_total": total, "leaf_count": leaves}
+    return pa.record_batch(
+        {name: forests[name].take(forest) for name in forests.schema.names if name != "members"}
+        | {"node": node}
+        | {name: pa.array(values, mask=up >= 0) for name, values in found.items()}
+    )
 
 
 def _roll_up_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -37,33 +37,39 @@ def nearest_neighbours(
     if block_rows <= 2 * count:
         raise ValueError("a block must be more than twice as long as the number of neighbours")
     axes = list(axes)
-
-    def search_block(block: pd.DataFrame) -> pd.DataFrame:
-        keys, places = block[key].to_numpy(), block[axes].to_numpy()
-        by_key = np.argsort(keys)
-        keys, places, found = keys[by_key], places[by_key], min(count, len(keys) - 1)
-        remoteness = (places**2).sum(axis=1) - 2 * places @ places.T
-        np.fill_diagonal(remoteness, np.inf)
-        nearest = np.argpartition(remoteness, found, axis=1)[:, :found]
-        distance = np.linalg.norm(places[nearest] - places[:, None], axis=2)
-        pairs = {key: keys.repeat(found), "neighbour": keys[nearest].ravel()}
-        return pd.DataFrame(pairs | {"distance": distance.ravel()})
-
     on_curves = _with_curve_codes(points.select(key, *axes), axes, curves, seed)
     blocks = f"((group_size + {block_rows - 1:d}) div {block_rows:d})"
-    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
-    return (
+    candidates = (
         with_position(on_curves, ["curve"], ["code", key])
         .selectExpr(key, *axes, "curve", f"position * {blocks} div group_size as block")
         .groupBy("curve", "block")
-        .applyInPandas(search_block, f"{key} bigint, neighbour bigint, distance double")
-        .repartition(key)
+        .applyInPandas(
+            lambda block: _search_block(block.sort_values(key), key, axes, count),
+            f"{key} bigint, neighbour bigint, distance double",
+        )
+    )
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
+    return (
+        candidates.repartition(key)
         .dropDuplicates([key, "neighbour"])
         .select(key, rank.alias("neighbour_rank"), "neighbour", "distance")
         .where(F.col("neighbour_rank") <= count)
     )
 
 
+def _search_block(block: pd.DataFrame, key: str, axes: list[str], count: int) -> pd.DataFrame:
+    """Runs inside a task, and emits only each point's ``count`` nearest within the block."""
+    keys, places, count = block[key].to_numpy(), block[axes].to_numpy(), min(count, len(block) - 1)
+    # The squared distance, less a term that is the same for all neighbours of a point.
+    remoteness = (places**2).sum(axis=1) - 2 * places @ places.T
+    np.fill_diagonal(remoteness, np.inf)
+    nearest = np.argpartition(remoteness, count, axis=1)[:, :count]
+    distance = np.linalg.norm(places[nearest] - places[:, None], axis=2)
+    return pd.DataFrame(
+        {key: keys.repeat(count), "neighbour": keys[nearest].ravel(), "distance": distance.ravel()}
+    )
+
+
 def _with_curve_codes(points: DataFrame, axes: list[str], curves: int, seed: int) -> DataFrame:
     """One row per point and ``curve``, with the binary ``code`` that orders it along the curve."""
     random, reach = np.random.default_rng(seed), np.sqrt(len(axes))
@@ -76,6 +82,7 @@ def _with_curve_codes(points: DataFrame, axes: list[str], curves: int, seed: int
             for curve, (turn, shift) in enumerate(zip(turns, shifts)):
                 unit = (batch[axes].to_numpy() @ turn + shift) / (4 * reach)
                 cells = (unit * 2 ** len(levels)).astype(np.int64)
+                # A Z-order code takes one bit of each axis in turn, the highest bits first.
                 bits = (cells[:, None, :] >> levels & 1).reshape(len(batch), -1)
                 yield batch.assign(curve=curve, code=list(map(bytes, np.packbits(bits, axis=1))))
 

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvane.operators.ranking import with_position
-from tallyvane.operators.skew import MAX_GROUP_ROWS, skew_join, split_by_group_size
-
-_STARTS_A_RUN = "previous is distinct from current"
+from tallyvane import scratch
+from tallyvane.operators.skew import MAX_GROUP_ROWS, split_by_group_size
 
 
 def value_runs(
@@ -29,30 +27,50 @@ def value_runs(
     runs = _runs_by_window(ordinary, group, order)
     if oversized is None:
         return runs
-    return runs.unionByName(_runs_by_position(oversized, group, order))
+    return runs.unionByName(_runs_by_slice(oversized, group, order))
 
 
 def _runs_by_window(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     history = Window.partitionBy(*group).orderBy(order)
-    starts = rows.withColumn("previous", F.lag("current").over(history)).where(_STARTS_A_RUN)
-    return starts.withColumns(
-        {
-            "run_no": F.row_number().over(history).cast("bigint"),
-            "next_start": F.lead(order).over(history),
-        }
+    return (
+        rows.withColumn("previous", F.lag("current").over(history))
+        .where("previous is distinct from current")
+        .withColumn("run_no", F.row_number().over(history).cast("bigint"))
+        .withColumn("next_start", F.lead(order).over(history))
     )
 
 
-def _runs_by_position(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """The same result from joins on adjacent positions, which spread a group over all tasks."""
-
-    def with_neighbour(frame: DataFrame, offset: int, source: str, name: str) -> DataFrame:
-        placed = with_position(frame, group, [order]).drop("group_size")
-        neighbours = placed.select(
-            *group, (F.col("position") - offset).alias("position"), F.col(source).alias(name)
+def _runs_by_slice(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Spread each group over ordered slices, find the runs of each, and mend them at the seams."""
+    in_slice = [*group, "slice"]
+    sliced = rows.repartitionByRange(*group, order).withColumn("slice", F.spark_partition_id())
+    runs = scratch.checkpoint(_runs_by_window(sliced, in_slice, order))
+    return (
+        runs.join(scratch.written(_seams(runs, group, order)), in_slice)
+        .where("run_no > 1 or not continues")
+        .selectExpr(
+            *rows.columns,
+            "coalesce(previous, carried_in) as previous",
+            "run_no + runs_before as run_no",
+            "coalesce(next_start, later_start) as next_start",
         )
-        return skew_join(placed, neighbours, [*group, "position"], "left")
+    )
 
-    starts = with_neighbour(rows, -1, "current", "previous").where(_STARTS_A_RUN).drop("position")
-    runs = with_neighbour(starts, 1, order, "next_start")
-    return runs.withColumn("run_no", F.col("position") + 1).drop("position")
+
+def _seams(runs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """What each slice must know of the others. Its first run may just continue an earlier one."""
+    slices = runs.groupBy(*group, "slice").agg(
+        F.count("*").alias("runs"),
+        F.min_by(F.struct(order, "current", "next_start"), "run_no").alias("first_run"),
+        F.max_by("current", "run_no").alias("carried_out"),
+    )
+    in_order = Window.partitionBy(*group).orderBy("slice")
+    later = in_order.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    first_new_start = F.expr(f"if(continues, first_run.next_start, first_run.{order})")
+    new_runs = F.expr("runs - int(continues)")
+    return (
+        slices.withColumn("carried_in", F.lag("carried_out").over(in_order))
+        .withColumn("continues", F.expr("carried_in <=> first_run.current"))
+        .withColumn("runs_before", F.sum(new_runs).over(in_order) - F.col("runs"))
+        .withColumn("later_start", F.min(first_new_start).over(later))
+    )

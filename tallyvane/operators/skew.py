@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 
+# A group of this many rows takes one task less than a second.
 MAX_GROUP_ROWS = 100_000
+# This many keys make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark ``lookup`` for broadcast after checking its size; a larger one gets shuffled.
+
+    For a join on a handful of keys, where a shuffle would leave all but a few tasks idle.
+    """
+    is_small = len(lookup.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def skew_join(
@@ -31,13 +43,17 @@ def split_by_group_size(
     """The rows of the groups that fit in one task, and those of the others (None if none).
 
     This lets an operator give ordinary groups a cheap single-shuffle method, and pay for a fully
-    distributed one only where a group needs it.
+    distributed one only where a group needs it. The group's columns should not be null.
     """
     sizes = rows.groupBy(*group).count()
     oversized = scratch.written(sizes.where(F.col("count") > max_rows).select(*group))
-    if oversized.isEmpty():
+    found = oversized.count()
+    if found == 0:
         return rows, None
-    return (
-        skew_join(rows, oversized, group, "left_anti"),
-        skew_join(rows, oversized, group, "left_semi"),
-    )
+
+    def side(how: str) -> DataFrame:
+        if found > MAX_BROADCAST_KEYS:
+            return skew_join(rows, oversized, group, how)
+        return rows.join(F.broadcast(oversized), list(group), how)
+
+    return side("left_anti"), side("left_semi")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.feeds.formats import FEEDS
 from tallyvane.feeds.responses import decode, with_status
-from tallyvane.operators.skew import skew_join
 from tallyvane.operators.union import stack
 from tallyvane.sources.dataset import Dataset
 
@@ -41,8 +40,8 @@ def payload_fields(data: Dataset) -> DataFrame:
             F.min("seq").alias("first_seq"),
         )
     )
-    totals = counts.groupBy("feed").agg(F.sum("records_opened").alias("records"))
-    return skew_join(counts.where("field_name is not null"), totals, ["feed"]).selectExpr(
+    per_feed = counts.groupBy("feed").agg(F.sum("records_opened").alias("records"))
+    return counts.where("field_name is not null").join(F.broadcast(per_feed), "feed").selectExpr(
         "feed",
         "field_name",
         "records_with",

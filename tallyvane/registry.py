@@ -4,6 +4,7 @@ import importlib
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: query for name, query in found.items() if not name.startswith("_")}
 
 
+@cache
 def sql_files() -> dict[str, str]:
     """The text of every SQL definition by name: of queries, and of the steps that they share."""
     return {

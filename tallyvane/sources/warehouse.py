@@ -18,7 +18,9 @@ SETTINGS_FILE = "warehouse.json"
 STATEMENT_TARGETS = {"bs": "balance_sheets", "pl": "income_statements", "cf": "cash_flows"}
 
 _LARGE_INPUTS = ["price_quotes", "price_responses", "statement_lines", "statement_responses"]
+_TOO_SMALL_FOR_BUCKETS = 32 * 1024**2
 _BYTES_PER_BUCKET = 32 * 1024**3
+_MIN_BUCKETS = 4
 _MAX_BUCKETS = 1024
 
 _PRICE = "company_id bigint, price_date date, close_adj double, split_coef double"
@@ -32,7 +34,9 @@ def company_bucket(buckets: int) -> str:
 
 def buckets_for(table_bytes: int) -> int:
     """A power of two that keeps a partition, which is what an upsert rewrites, to a few GB."""
-    needed = max(1.0, table_bytes / _BYTES_PER_BUCKET)
+    if table_bytes < _TOO_SMALL_FOR_BUCKETS:
+        return 1
+    needed = max(_MIN_BUCKETS, table_bytes / _BYTES_PER_BUCKET)
     return min(_MAX_BUCKETS, 2 ** math.ceil(math.log2(needed)))
 
 
@@ -87,8 +91,8 @@ class Warehouse:
         """Statement lines. Each type has its own target folder; one commit covers them all."""
         routes = " ".join(f"when '{kind}' then '{to}'" for kind, to in STATEMENT_TARGETS.items())
         by_target = {"target": f"case statement_type {routes} else 'other' end"}
-        # Lines that fit in one bucket would only be cut into tiny files by year.
-        by_year = {"fiscal_year": "fiscal_year"} if self.company_buckets > 1 else {}
+        # A table that needs few buckets would only be cut into small files by year.
+        by_year = {"fiscal_year": "fiscal_year"} if self.company_buckets > _MIN_BUCKETS else {}
         return self._loaded("statements", STORED["statement_lines"], LINE_KEY, by_target | by_year)
 
     @cached_property

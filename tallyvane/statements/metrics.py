@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.operators.skew import broadcast_if_small
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.universe.companies import latest_profiles
 
@@ -28,7 +29,7 @@ def annual_metrics(lines: DataFrame, weights: DataFrame, metrics: Sequence[str])
     for metric in metrics:
         term = F.when(F.col("metric") == metric, amount)
         totals += [F.sum(term).alias(metric), F.count(term).alias(f"{metric}_lines")]
-    matching = annual_lines(lines).join(terms, ["statement_type", "tid"])
+    matching = annual_lines(lines).join(broadcast_if_small(terms), ["statement_type", "tid"])
     return matching.groupBy(*COMPANY_YEAR).agg(*totals)
 
 

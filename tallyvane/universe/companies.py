@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.operators.dedup import latest
-from tallyvane.operators.skew import skew_join
+from tallyvane.operators.skew import MAX_BROADCAST_KEYS, skew_join
 
 # The sector that is studied unless the caller names another.
 DEFAULT_SECTOR = "Oil & Gas - E&P"
 
-# This many ids make a broadcast of a few tens of megabytes.
-MAX_BROADCAST_COMPANIES = 1_000_000
-
 # A frame with a company_id column, a few ids, or None for all companies.
 Companies = DataFrame | Collection[int] | None
 
@@ -60,6 +57,6 @@ def scan_filter(companies: Companies) -> Callable[[DataFrame], DataFrame] | None
     if not isinstance(companies, DataFrame):
         return lambda rows: only_companies(rows, companies)
     ids = scratch.checkpoint(distinct_companies(companies))
-    if ids.count() > MAX_BROADCAST_COMPANIES:
+    if ids.count() > MAX_BROADCAST_KEYS:
         return None
     return lambda rows: rows.join(F.broadcast(ids), "company_id", "left_semi")

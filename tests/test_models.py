@@ -301,7 +301,8 @@ def test_factors_separate_shared_risk_from_a_planted_roic_premium(spark, reports
 
     split = factors.split_returns(spark.createDataFrame(returns), reports, factors=2)
     fitted = split.toPandas().sort_values(["company_id", "price_date"])
-    np.testing.assert_allclose(fitted["total"], moves[company, day].clip(-0.1, 0.1), atol=1e-12)
+    limit = np.log(1.1)
+    np.testing.assert_allclose(fitted["total"], moves[company, day].clip(-limit, limit), atol=1e-12)
     assert np.corrcoef(fitted["shared"], shared[company, day])[0, 1] > 0.99
 
     published = spark.createDataFrame(

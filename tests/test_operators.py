@@ -2,19 +2,23 @@
 
 import random
 import statistics
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyvane.operators.asof import asof_join
 from tallyvane.operators.bootstrap import resampled_means
 from tallyvane.operators.components import connected_components
 from tallyvane.operators.dedup import earliest, latest
-from tallyvane.operators.hierarchy import roll_up
+from tallyvane.operators.factorisation import factorise
+from tallyvane.operators.hierarchy import _roll_up_batch, roll_up
 from tallyvane.operators.merge import merge
 from tallyvane.operators.neighbours import nearest_neighbours
 from tallyvane.operators.ranking import (
@@ -88,8 +92,10 @@ def test_tied_rows_share_their_mean_rank(score_frame, scores, settings):
 
 
 @pytest.mark.parametrize("max_group_rows", [1000, 100, 0])
-def test_runs_are_the_same_for_ordinary_and_oversized_groups(spark, scores, max_group_rows):
+def test_runs_are_the_same_for_groups_of_any_size(spark, scores, settings, max_group_rows):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     coarse = [(group, number, [None, "a", "b"][int(value) % 3]) for group, number, value in scores]
+    coarse += [("steady", n, "a" if 1010 < n < 1900 else None) for n in range(1000, 2000)]
     expected = []
     for members in by_group(coarse).values():
         starts = [next(run) for _, run in groupby(members, key=lambda member: member[0])]
@@ -102,7 +108,9 @@ def test_runs_are_the_same_for_ordinary_and_oversized_groups(spark, scores, max_
     assert rows(runs, "id", "current", "previous", "run_no", "next_start") == sorted(expected)
 
 
-def test_split_by_group_size(score_frame):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
+def test_split_by_group_size(score_frame, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", max_broadcast_keys)
     ordinary, oversized = split_by_group_size(score_frame, ["team"], max_rows=100)
     assert rows(oversized.select("team").distinct()) == [("hot",)]
     assert rows(ordinary.select("team").distinct()) == [(None,), ("alone",), ("cold",)]
@@ -245,6 +253,29 @@ def test_few_points_have_all_others_as_neighbours(spark, count):
     assert len(found) == count * (count - 1)
 
 
+def test_factors_predict_the_cells_that_were_left_out(spark):
+    random = np.random.default_rng(6)
+    whole = random.normal(1, 1, (200, 2)) @ random.normal(size=(2, 60))
+    seen = random.random(whole.shape) < 0.6
+    seen[0] = np.arange(60) == 0
+    row, column = np.nonzero(seen)
+    cells = pd.DataFrame({"row": row, "column": np.int32(7 * column - 20), "value": whole[seen]})
+    fit = factorise(spark.createDataFrame(cells), rank=2, passes=8, seed=0, ridge=0.01)
+    factors = np.array([factors for _, factors in rows(fit.columns)])
+    for values, known in zip(whole[1:], seen[1:]):
+        loadings = np.linalg.lstsq(factors[known], values[known])[0]
+        np.testing.assert_allclose(factors[~known] @ loadings, values[~known], atol=0.02)
+    found = fit.cells.toPandas()
+    assert len(found) == seen.sum()
+    np.testing.assert_allclose(found["fitted"], found["value"], atol=0.05)
+
+
+def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['tallyvane'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(_roll_up_batch)
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_bootstrap_over_many_blocks_matches_theory(spark):
     values = np.random.default_rng(5).exponential(size=500)
     teams = ["skewed"] * 500 + ["ones"] * 150

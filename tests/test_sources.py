@@ -16,7 +16,7 @@ from tallyvane.sources.jdbc import Database
 from tallyvane.sources.schemas import SchemaError
 from tallyvane.sources.tables import KeyedTable, Step, Table
 from tallyvane.sources.warehouse import Warehouse, buckets_for
-from tests.compare import plan_of, rows
+from tests.compare import assert_same, plan_of, rows
 from tests.tables import land
 
 COLUMNS = "day int, close double, seq bigint"
@@ -153,6 +153,17 @@ def test_buckets_follow_the_size_and_are_fixed_at_creation(spark, tmp_path):
     assert Warehouse.for_dataset(data, root, company_buckets=8).company_buckets == 4
 
 
+def test_a_large_warehouse_routes_lines_by_type_year_and_bucket(spark, messy, tmp_path):
+    data = Dataset(spark, messy)
+    lines = data["statement_lines"].where("company_id = 1 and statement_type in ('bs', 'cf')")
+    table = Warehouse.for_dataset(data, str(tmp_path), company_buckets=64).statements
+    table.seed(lines)
+    assert_same(table.rows().drop("source_seq"), lines)
+    targets, years, buckets = map(set, zip(*[path.split("/") for path in table.partitions()]))
+    assert targets == {"target=balance_sheets", "target=cash_flows"}
+    assert len(years) > 1 and len(buckets) == 1
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in file for file in scratch.written(spark.range(3)).inputFiles())

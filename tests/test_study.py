@@ -162,5 +162,5 @@ def test_company_and_date_filters_reach_the_scan(spark, worked, settings):
 
 
 def test_a_universe_too_large_to_broadcast_gives_the_same_study(spark, messy, monkeypatch):
-    monkeypatch.setattr("tallyvane.universe.companies.MAX_BROADCAST_COMPANIES", 1)
+    monkeypatch.setattr("tallyvane.universe.companies.MAX_BROADCAST_KEYS", 1)
     assert_same(queries.roic_study_sector(spark, messy), defined_result("roic_study_sector", messy))
