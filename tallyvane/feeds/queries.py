@@ -5,6 +5,7 @@ can be traced back to the response that brought it.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def statement_table(
         data["ticker_catalog"],
         data["watchlists"] if tickers is None else tickers,
         StatementRequests(fiscal_years, period_types, statement_types),
-        [Field(key, column=key) for key in extra_fields],
+        [Field(key, column=re.sub(r"\W", "_", key)) for key in extra_fields],
     )
     reports = Reports.open(spark, reports_dir, "statement-table")
     unanswered = reports.write("unanswered", found.unanswered)

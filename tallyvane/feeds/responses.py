@@ -74,7 +74,7 @@ def flatten(decoded: DataFrame, feed: Feed) -> DataFrame:
 
 
 def screen(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Decode and flatten: every response ends up as accepted rows, rejected rows or both."""
+    """Decode and flatten: each record and each failure becomes an accepted or rejected row."""
     return flatten(decode(responses, feed, feed.keys), feed)
 
 

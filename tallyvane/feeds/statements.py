@@ -16,6 +16,7 @@ from tallyvane.universe.requests import StatementRequests
 from tallyvane.universe.tickers import companies_listed_as, with_ticker
 
 VALUE_COLUMNS = ("value_assigned", "value_calculated", "value_chosen")
+_OWN_COLUMNS = ("line_pos", "ticker", "line_id", "record", "record_pos", "reason", "raw")
 
 
 class StatementTable(NamedTuple):
@@ -63,6 +64,9 @@ def statement_table(
     Lines are as sent: repeated items stay, values keep their fractions, and what is missing or
     unreadable is null. ``extra_fields`` carries further keys of the payload.
     """
+    taken = {*responses.columns, *STATEMENT.columns, *_OWN_COLUMNS}
+    if clashes := [field.column for field in extra_fields if field.column.lower() in taken]:
+        raise ValueError(f"extra fields need columns of their own, not {clashes}")
     as_sent = [
         field._replace(data_type="double") if field.column in VALUE_COLUMNS else field
         for field in STATEMENT.fields

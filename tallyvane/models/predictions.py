@@ -1,4 +1,4 @@
-"""Models trained on early fiscal years and judged on later ones.
+"""Models trained on early fiscal years and tested on later ones.
 
 Every feature of a row comes from the company's statements up to that fiscal year.
 """

@@ -76,18 +76,37 @@ def _roll_up_batch(forests: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _roll_up_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    """For groups too large for one task: each pass is a pair of joins."""
-    state = scratch.written(_before_first_pass(nodes, group))
-    climbing, stride = state.where("up is not null").count(), 1
+    """For groups too large for one task: each pass is a pair of joins.
+
+    Only nodes with children take part in the passes. The leaves, which are most nodes, hand their
+    values to their parents beforehand, and take their place from them afterwards.
+    """
+    key = [*group, "node"]
+    unclimbed = nodes.selectExpr(
+        *key,
+        "nullif(parent, node) as up",
+        "node as root",
+        "0 as depth",
+        # Totals keep growing around a cycle, where they must not overflow.
+        "cast(value as decimal(38, 0)) as total",
+        "1L as leaves",
+    )
+    parents = scratch.written(unclimbed.selectExpr(*group, "up as node").distinct())
+    leaves = skew_join(unclimbed, parents, key, "left_anti")
+    inner = skew_join(unclimbed, parents, key, "left_semi")
+    inner = inner.withColumns({"total": F.lit(0), "leaves": F.lit(0)})
+
+    inner = scratch.written(_add_totals_from(leaves, inner, group))
+    climbing, stride = inner.where("up is not null").count(), 1
     while climbing:
-        state = scratch.written(_double(state, group, stride))
-        unsettled = state.where("up is not null").count()
+        inner = scratch.written(_add_totals_from(inner, _climb(inner, inner, group, stride), group))
+        unsettled = inner.where("up is not null").count()
         if unsettled == climbing:
             break
         climbing, stride = unsettled, stride * 2
-    return state.selectExpr(
-        *group,
-        "node",
+
+    return inner.unionByName(_climb(leaves, inner, group, 1)).selectExpr(
+        *key,
         "if(up is null, root, null) as root",
         "if(up is null, depth, null) as depth",
         "cast(if(up is null, total, null) as bigint) as leaf_total",
@@ -95,42 +114,21 @@ def _roll_up_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _before_first_pass(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    present = nodes.selectExpr(*group, "node as parent", "node as up")
-    parents = nodes.where("parent != node").selectExpr(*group, "parent as node", "0L as leaves")
-    return (
-        skew_join(nodes, present, [*group, "parent"], "left")
-        .transform(skew_join, parents.distinct(), [*group, "node"], "left")
-        .selectExpr(
-            *group,
-            "node",
-            "nullif(up, node) as up",
-            "node as root",
-            "0 as depth",
-            # Totals keep growing around a cycle, where they must not overflow.
-            "cast(value * coalesce(leaves, 1) as decimal(38, 0)) as total",
-            "coalesce(leaves, 1) as leaves",
-        )
-    )
+def _climb(nodes: DataFrame, ancestors: DataFrame, group: Sequence[str], stride: int) -> DataFrame:
+    """Go ``stride`` steps to the ancestor ``up``, if it exists, and on as far as it has got."""
+    above = ancestors.selectExpr(*group, "node as up", "struct(up, root, depth) as above")
+    progress = {
+        "up": F.col("above.up"),
+        "root": F.coalesce("above.root", "root"),
+        "depth": F.coalesce(F.col("above.depth") + stride, "depth"),
+    }
+    return skew_join(nodes, above, [*group, "up"], "left").withColumns(progress).drop("above")
 
 
-def _double(state: DataFrame, group: Sequence[str], stride: int) -> DataFrame:
-    above = state.selectExpr(*group, "node as up", "struct(up, root, depth) as above")
-    below = (
-        state.where("up is not null")
-        .groupBy(*group, F.col("up").alias("node"))
-        .agg(F.sum("total").alias("total_below"), F.sum("leaves").alias("leaves_below"))
-    )
-    return (
-        skew_join(state, above, [*group, "up"], "left")
-        .transform(skew_join, below, [*group, "node"], "left")
-        .selectExpr(
-            *group,
-            "node",
-            "above.up as up",
-            "coalesce(above.root, root) as root",
-            f"coalesce(above.depth + {stride}, depth) as depth",
-            "total + coalesce(total_below, 0) as total",
-            "leaves + coalesce(leaves_below, 0) as leaves",
-        )
+def _add_totals_from(givers: DataFrame, nodes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add to each node the totals of the ``givers`` whose ``up`` it is."""
+    below = givers.groupBy(*group, F.col("up").alias("node")).agg(
+        F.struct(F.sum("total").alias("total"), F.sum("leaves").alias("leaves")).alias("below")
     )
+    sums = {name: F.expr(f"{name} + coalesce(below.{name}, 0)") for name in ("total", "leaves")}
+    return skew_join(nodes, below, [*group, "node"], "left").withColumns(sums).drop("below")

@@ -4,6 +4,7 @@ Every transformation in this library takes DataFrames, so these can stand in for
 """
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,25 @@ class Database:
         """Empty a stage table, keeping its definition, and fill it with a new batch."""
         self._write(name, rows, "overwrite")
 
+    def stage_and_merge(self, stage: str, rows: DataFrame, statement: str) -> None:
+        """Replace a stage table with ``rows``, then have the database merge it into its target.
+
+        ``statement`` is the database's own ``MERGE``, or a call such as ``{call upsert_prices}``.
+        It runs as one transaction, so a failure raises and leaves the target as it was.
+        """
+        self.replace_stage(stage, rows)
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                connection.createStatement().execute(statement)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
+
     def _read(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.rows_per_trip)
         return reader.options(**self.options).options(**options).load()

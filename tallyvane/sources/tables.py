@@ -21,6 +21,9 @@ from tallyvane.operators.merge import merge
 from tallyvane.sources import schemas
 from tallyvane.sources.files import Folder
 
+# A quarter of Parquet's default: a writing task buffers less, and a filter skips more.
+_ROW_GROUP_BYTES = 32 * 1024**2
+
 
 class Step(NamedTuple):
     """One numbered write of a load. A table takes each step once, so a load can be resumed."""
@@ -99,7 +102,7 @@ class Table:
         return rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
 
     def read_near(self, rows: DataFrame, *partition_columns: str) -> DataFrame:
-        """The partitions that ``rows`` fall in, judged by the named partition columns or by all."""
+        """The partitions that ``rows`` fall in, going by the named partition columns or by all."""
         names = partition_columns or list(self.partition_by)
         values = rows.agg(*[F.collect_set(F.expr(self.partition_by[name])) for name in names])
         near = self.read()
@@ -158,7 +161,8 @@ class Table:
     ) -> None:
         """Write ``rows``, then publish them in place of the ``replaced`` partitions of ``base``."""
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
         version = _Version(
             base.number + 1,

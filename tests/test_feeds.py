@@ -137,3 +137,8 @@ def test_statement_table_of_unknown_tickers_is_empty_but_typed(spark, landed):
     table = queries.statement_table(spark, landed, ["?"])
     assert table.isEmpty()
     assert dict(table.dtypes)["value_chosen"] == "double"
+
+
+def test_an_extra_field_may_not_replace_a_column(spark, landed):
+    with pytest.raises(ValueError, match="Ticker"):
+        queries.statement_table(spark, landed, extra_fields=["Ticker"])

@@ -215,6 +215,7 @@ def test_rollup_of_deep_wide_and_cyclic_forests(spark, max_group_rows):
         "wide": [(0, None, 1)] + [(n, 0, 2**55 + n) for n in range(1, 40)],
         "cycle": [(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 3, 2**62), (5, 5, 7), (6, 5, 8)],
         "random": [(n, pick([None, *range(45)]), pick(range(-9, 9))) for n in range(40)],
+        "stump": [(n, n // 2 or None, 1) for n in range(1, 33)],
         "tangled": [(n, (n + 1) % 6 if n < 6 else n - 1, 2**62) for n in range(20)],
     }
     nodes = spark.createDataFrame(
@@ -225,6 +226,15 @@ def test_rollup_of_deep_wide_and_cyclic_forests(spark, max_group_rows):
     assert rows(roll_up(nodes, ["forest"], max_group_rows)) == sorted(expected)
 
 
+@pytest.mark.parametrize("top_parent", [None, 99])
+@pytest.mark.parametrize("length", [1, 3, 4, 6])
+def test_rollup_by_joins_does_not_stop_early_on_a_lone_chain(spark, length, top_parent):
+    chain = [(n, n - 1 if n else top_parent, n + 1) for n in range(length)]
+    nodes = spark.createDataFrame(chain, "node bigint, parent bigint, value bigint")
+    found = roll_up(nodes.withColumn("forest", F.lit(0)), ["forest"], max_group_rows=0)
+    assert rows(found.drop("forest")) == list(walk_up(chain))
+
+
 def neighbour_table(spark, places, **options):
     axes = [f"x{axis}" for axis in range(places.shape[1])]
     points = pd.DataFrame(places, columns=axes).reset_index(names="id")

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -194,3 +195,17 @@ def test_database_round_trip(spark):
     assert rows(database.query('select "company_id" from prices')) == [(0,), (1,)]
     database.replace_stage("prices", prices.where("false"))
     assert database.table("prices").isEmpty()
+
+
+def test_database_merges_its_stage_or_stays_as_it_was(spark, batch):
+    database = Database(spark, "jdbc:derby:memory:merging;create=true", connections=2)
+    database.append("prices", batch((1, 10.0, 0), (2, 11.0, 0)))
+    upsert = """
+        merge into prices p using stage s on p."day" = s."day"
+        when matched then update set "close" = s."close"
+        when not matched then insert values (s."day", s."close", s."seq")"""
+    database.stage_and_merge("stage", batch((2, None, 1), (3, 12.0, 1)), upsert)
+    with pytest.raises(Py4JJavaError, match="more than one DELETE or UPDATE"):
+        database.stage_and_merge("stage", batch((4, 1.0, 2), (1, 1.0, 2), (1, 2.0, 3)), upsert)
+    merged = database.table("prices", split_by="day")
+    assert rows(merged, "day", "close") == [(1, 10.0), (2, None), (3, 12.0)]

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import math
+import random
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tallyvane.sources.dataset import Dataset
 from tallyvane.statements import queries as statement_queries
 from tallyvane.statements.roic import roic_from_views
 from tests.compare import assert_same, defined_result, plan_of, rows
-from tests.tables import write_dataset
+from tests.messy_market import MessyMarket
+from tests.tables import land, write_dataset
 
 INF = math.inf
 ABSENT = object()
@@ -164,3 +167,14 @@ def test_company_and_date_filters_reach_the_scan(spark, worked, settings):
 def test_a_universe_too_large_to_broadcast_gives_the_same_study(spark, messy, monkeypatch):
     monkeypatch.setattr("tallyvane.universe.companies.MAX_BROADCAST_KEYS", 1)
     assert_same(queries.roic_study_sector(spark, messy), defined_result("roic_study_sector", messy))
+
+
+def test_neither_row_order_nor_other_companies_change_a_companys_rows(spark, messy, tmp_path):
+    for name, table in MessyMarket().tables().items():
+        kept = [row for row in table if row.get("company_id", 0) < 20]
+        random.Random(0).shuffle(kept)
+        for part in range(3):
+            land(tmp_path, name, kept[part::3])
+    among_all = queries.forward_returns(spark, messy).toArrow()
+    alone = queries.forward_returns(spark, tmp_path)
+    assert_same(alone, among_all.filter(pc.field("company_id") < 20))
