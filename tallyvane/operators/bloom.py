@@ -1,0 +1,34 @@
+"""Thinning out a large table before a join, with a Bloom filter of the other side's keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyvane.operators.skew import with_key_types
+
+# The filter has at most 2**20 words of 64 bits, however many keys go into it.
+_LOG2_WORDS = 20
+
+
+def thin_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every row whose key is in ``wanted``, and drop most others, without a shuffle.
+
+    The exact join must still follow. With a million wanted keys about 1 in 500 other rows gets
+    through, and with twenty million about 1 in 5; beyond that the filter just stops helping.
+    """
+    code = {"_code": F.xxhash64(*keys)}
+    place = {
+        "_word": F.shiftrightunsigned("_code", 64 - _LOG2_WORDS),
+        "_bits": F.expr("shiftleft(1L, int(_code & 63)) | shiftleft(1L, int(_code >> 6 & 63))"),
+    }
+    words = (
+        with_key_types(wanted.select(*keys), rows, keys)
+        .withColumns(code)
+        .withColumns(place)
+        .groupBy(F.col("_word").alias("_index"))
+        .agg(F.bit_or("_bits").alias("_set"))
+    )
+    might_match = F.expr("_word = _index and _bits & _set = _bits")
+    probed = rows.withColumns(code).withColumns(place)
+    return probed.join(F.broadcast(words), might_match, "left_semi").drop(*code, *place)

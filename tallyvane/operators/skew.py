@@ -22,6 +22,13 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup
 
 
+def with_key_types(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` with its keys in the types that ``rows`` has, so that equal keys hash alike."""
+    wanted, found = dict(rows.dtypes), dict(lookup.dtypes)
+    casts = {key: F.col(key).cast(wanted[key]) for key in keys if found[key] != wanted[key]}
+    return lookup.withColumns(casts) if casts else lookup
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,7 +40,7 @@ def skew_join(
     Spark still broadcasts ``lookup`` when it finds it small enough.
     """
     packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
-    right = lookup.withColumns(packed).drop(*keys)
+    right = with_key_types(lookup, rows, keys).withColumns(packed).drop(*keys)
     return rows.withColumns(packed).join(right, list(packed), how).drop(*packed)
 
 

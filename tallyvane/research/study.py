@@ -19,7 +19,7 @@ from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements.metrics import annual_metrics, view_from_metrics
 from tallyvane.statements.roic import ROIC_METRICS, company_history, panel_from_metrics, roic_panel
-from tallyvane.universe.companies import Companies, only_companies, scan_filter
+from tallyvane.universe.companies import Companies, only_companies, thin_to_companies
 
 PRICED_COLUMNS = [
     "company_id",
@@ -58,14 +58,13 @@ class StudyInputs:
     def of(self, universe: Companies) -> "StudyInputs":
         """Inputs whose study has the given companies only.
 
-        Restricting the filings is enough for that. A universe that is small enough to broadcast
-        also thins out the lines and the quotes as they are scanned.
+        Restricting the filings is enough for that; thinning out the large tables saves work.
         """
-        keep = scan_filter(universe)
-        if keep is None:
-            return replace(self, filings=only_companies(self.filings, universe))
         return replace(
-            self, lines=keep(self.lines), filings=keep(self.filings), quotes=keep(self.quotes)
+            self,
+            filings=only_companies(self.filings, universe),
+            lines=thin_to_companies(self.lines, universe),
+            quotes=thin_to_companies(self.quotes, universe),
         )
 
     def panel(self) -> DataFrame:
@@ -141,7 +140,7 @@ def forward_returns(inputs: StudyInputs) -> DataFrame:
 def screened_study(
     inputs: StudyInputs, universe: Companies = None, screens: Screens = Screens()
 ) -> DataFrame:
-    """The study as one plan, however many companies the universe has."""
+    """The study of all companies of the universe at once."""
     return screens.apply(forward_returns(inputs.of(universe)))
 
 

@@ -1,16 +1,18 @@
 """SQL access to the stored tables and the research views."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyvane.research.study import StudyInputs
+from tallyvane.prices.filings import price_at_filing
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.schemas import STORED
 from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
 
+VIEWS = (*STORED, *ROIC_METRICS, "price_at_filing")
+
 SECTOR_TOTALS_SQL = """
     SELECT sector_name, fiscal_year, count(*) AS company_count,
            sum(invested_capital) AS total_invested_capital, sum(ebit) AS total_ebit
@@ -22,19 +24,22 @@ SECTOR_TOTALS_SQL = """
 """
 
 
-def register_views(data: Dataset) -> None:
-    """Name the stored tables, ``invested_capital``, ``ebit`` and ``price_at_filing`` for SQL."""
-    inputs = StudyInputs.stored(data)
-    views = {name: data[name] for name in STORED if data.has(name)}
-    for metric in ROIC_METRICS:
-        views[metric] = metric_view(inputs.lines, inputs.weights, inputs.companies, metric)
-    views["price_at_filing"] = inputs.filing_prices()
-    for name, view in views.items():
+def register_views(data: Dataset, names: Iterable[str] = VIEWS) -> None:
+    """Offer stored tables and research views to the session's SQL under their names."""
+    for name in names:
+        if name in ROIC_METRICS:
+            lines, weights = data["statement_lines"], data["line_weights"]
+            view = metric_view(lines, weights, data["companies"], name)
+        elif name == "price_at_filing":
+            view = price_at_filing(data["filings"], data.prices, data["companies"])
+        else:
+            view = data[name]
         view.createOrReplaceTempView(name)
 
 
 def run_sql(data: Dataset, text: str, parameters: Mapping[str, Any] | Sequence = ()) -> DataFrame:
     """Answer SQL over the views. Values are bound to its ``:name`` or ``?`` markers, not pasted."""
-    register_views(data)
+    # Preparing a view costs work, so those that the text cannot mean are left out.
+    register_views(data, [name for name in VIEWS if name in text.lower()])
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
     return data.spark.sql(text, args=values)

@@ -1,13 +1,13 @@
 """Sets of companies, chosen from the stored profiles."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane import scratch
+from tallyvane.operators.bloom import thin_to_keys
 from tallyvane.operators.dedup import latest
-from tallyvane.operators.skew import MAX_BROADCAST_KEYS, skew_join
+from tallyvane.operators.skew import skew_join
 
 # The sector that is studied unless the caller names another.
 DEFAULT_SECTOR = "Oil & Gas - E&P"
@@ -52,11 +52,8 @@ def only_companies(rows: DataFrame, companies: Companies) -> DataFrame:
     return rows.where(F.col("company_id").isin(list(companies)))
 
 
-def scan_filter(companies: Companies) -> Callable[[DataFrame], DataFrame] | None:
-    """A way to keep these companies' rows without a shuffle, or None if they are too many."""
-    if not isinstance(companies, DataFrame):
-        return lambda rows: only_companies(rows, companies)
-    ids = scratch.checkpoint(distinct_companies(companies))
-    if ids.count() > MAX_BROADCAST_KEYS:
-        return None
-    return lambda rows: rows.join(F.broadcast(ids), "company_id", "left_semi")
+def thin_to_companies(rows: DataFrame, companies: Companies) -> DataFrame:
+    """Like :func:`only_companies` without its shuffle, but rows of other companies may remain."""
+    if isinstance(companies, DataFrame):
+        return thin_to_keys(rows, companies, ["company_id"])
+    return only_companies(rows, companies)

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyvane.operators.asof import asof_join
+from tallyvane.operators.bloom import thin_to_keys
 from tallyvane.operators.bootstrap import resampled_means
 from tallyvane.operators.components import connected_components
 from tallyvane.operators.dedup import earliest, latest
@@ -134,6 +135,19 @@ def test_skew_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
     assert "skew=true" in plan_of(spread)
 
 
+def test_skew_join_matches_null_keys_and_keys_of_another_width(spark):
+    left = spark.createDataFrame([(1,), (2,), (None,)], "key bigint")
+    right = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
+    assert rows(skew_join(left, right, ["key"], "left")) == [(None, "none"), (1, "one"), (2, None)]
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(-50_000, 50_000, 10).selectExpr("int(id) as id")
+    kept = {key for key, in thin_to_keys(spark.range(-50_000, 50_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(-50_000, 50_000, 10))
+    assert len(kept) < 10_100
+
+
 def test_asof_join_takes_the_greatest_fact_dated_up_to_the_probe(spark):
     facts = spark.createDataFrame(
         [(1, 10, 1, "first"), (1, 20, 3, None), (1, 30, 2, "outranked"), (2, 0, 9, "other")],

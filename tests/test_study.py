@@ -164,8 +164,8 @@ def test_company_and_date_filters_reach_the_scan(spark, worked, settings):
     assert "LessThanOrEqual(price_date" in plan_of(price_queries.filter_date_range(spark, worked))
 
 
-def test_a_universe_too_large_to_broadcast_gives_the_same_study(spark, messy, monkeypatch):
-    monkeypatch.setattr("tallyvane.universe.companies.MAX_BROADCAST_KEYS", 1)
+def test_a_market_that_fills_the_bloom_filters_gives_the_same_study(spark, messy, monkeypatch):
+    monkeypatch.setattr("tallyvane.operators.bloom._LOG2_WORDS", 1)
     assert_same(queries.roic_study_sector(spark, messy), defined_result("roic_study_sector", messy))
 
 
