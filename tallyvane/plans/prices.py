@@ -33,7 +33,7 @@ def load_prices(load: Load, companies: Companies, dates: DateRange | None) -> Da
 def load_price_history(load: Load, rounds: int = 4) -> DataFrame:
     """Load all landed prices of the known companies in resumable rounds; return the load log.
 
-    A round is a set of company buckets, so in a bucketed warehouse no partition is rewritten
+    If ``rounds`` divides the warehouse's number of company buckets, no partition is rewritten
     twice. A restart keeps the number of rounds that the load began with.
     """
     if rounds < 1:

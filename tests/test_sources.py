@@ -173,12 +173,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_single_machine_may_leave_the_shared_folder_unset():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = scratch.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
 def test_database_round_trip(spark):

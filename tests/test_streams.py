@@ -1,5 +1,6 @@
 """Streams fed in several batches, out of order, with a crash along the way."""
 
+import json
 import random
 
 import pytest
@@ -127,3 +128,13 @@ def test_a_running_stream_picks_up_new_files(spark, data, warehouse):
 def test_a_stream_over_a_missing_table_fails(spark, data, warehouse):
     with pytest.raises(FileNotFoundError, match="price_quotes"):
         queries.stream_latest_price(spark, data, warehouse)
+
+
+def test_responses_may_land_as_json_lines(spark, data, warehouse):
+    body = json.dumps({"priceData": [{"date": "2017-01-03", "closeAdj": 9.5}]})
+    (data / "price_responses.json").mkdir(parents=True)
+    assert queries.stream_price_load(spark, data, warehouse).isEmpty()
+    response = {"seq": 4, "company_id": 1, "body": body}
+    (data / "price_responses.json" / "first.json").write_text(json.dumps(response))
+    prices = queries.stream_price_load(spark, warehouse)
+    assert rows(prices, "close_adj", "source_seq") == [(9.5, 4)]

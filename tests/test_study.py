@@ -108,6 +108,21 @@ def test_screens_are_inclusive_and_rows_come_by_roic(spark, worked):
     assert in_order(queries.sort_by_roic(spark, worked)) == KEPT_BY_ROIC
 
 
+def test_attrition_names_the_step_at_which_each_year_drops_out(spark, worked):
+    outcomes = {row[:2]: row[2] for row in rows(queries.study_attrition(spark, worked))}
+    assert {key for key, outcome in outcomes.items() if outcome == "kept"} == set(KEPT_BY_ROIC)
+    assert [outcomes[3, year] for year in range(2010, 2017)] == [
+        "no_ebit",
+        "kept",
+        "capital_not_positive",
+        "zero_over_zero",
+        "capital_not_positive",
+        "roic_outside_band",
+        "no_next_return",
+    ]
+    assert (outcomes[1, 2010], outcomes[4, 2011]) == ("first_year", "return_above_cap")
+
+
 def test_universe_and_screens_are_the_callers(spark, worked):
     chosen = queries.roic_study(spark, worked, [3, 4, 4], roic_band=(0, 3), return_cap=3)
     assert in_order(chosen) == [(3, 2015), (3, 2011), (4, 2012)]
