@@ -1,6 +1,7 @@
 """Tables in a SQL database, for teams that keep part of their data there.
 
 Every transformation in this library takes DataFrames, so these can stand in for Parquet tables.
+The database's JDBC jar must be on Spark's class path.
 """
 
 from collections.abc import Mapping
@@ -43,7 +44,7 @@ class Database:
         return self._read(query=text)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows by column name, with no check for duplicates."""
+        """Insert rows by column name, unchecked: a task that is retried can insert twice."""
         self._write(name, rows, "append")
 
     def replace_stage(self, name: str, rows: DataFrame) -> None:

@@ -10,6 +10,8 @@ from tallyvane.prices import queries
 from tallyvane.prices.calendar import probe_ranges, with_last_quoted_day
 from tallyvane.prices.filings import calendar_forward_returns, with_price_in_force
 from tallyvane.prices.quotes import DateRange, current_prices
+from tallyvane.prices.series import rolling_volatility
+from tallyvane.quality.prices import price_spikes
 from tests.compare import connect, defined_result, plan_of, rows
 
 day = dt.date.fromisoformat
@@ -75,6 +77,23 @@ def test_leap_day_anniversaries_and_stale_prices(spark):
     assert rows(returns, "return_1y", "return_2y", "return_3y") == [(0.5, 1.0, None)]
 
 
+def test_a_spike_is_more_than_four_times_off_and_never_at_an_end(spark):
+    closes = [99.0, 2.0, 8.0, 2.0, 8.5, 2.0, 0.5, 2.0, 99.0]
+    quotes = quotes_of(spark, *[(f"2017-01-0{n}", close) for n, close in enumerate(closes, 1)])
+    assert rows(price_spikes(quotes), "close_adj", "direction") == [(8.5, "up")]
+
+
+def test_volatility_looks_back_ninety_days_including_the_day_itself(spark):
+    returns = spark.createDataFrame(
+        [(1, day("2017-01-01") + dt.timedelta(n), r) for n, r in [(0, 0.5), (89, 0.1), (90, 0.3)]],
+        "company_id bigint, price_date date, daily_return double",
+    )
+    found = rows(rolling_volatility(returns, min_observations=2))
+    assert [row[2] for row in found] == [1, 2, 2]
+    assert found[0][3] is None
+    assert found[2][3] == pytest.approx(np.std([0.1, 0.3], ddof=1) * 252**0.5)
+
+
 def test_deliveries_are_combined_by_hash_before_the_shuffle(spark):
     plan = plan_of(current_prices(quotes_of(spark, ("2017-01-05", 1.0))))
     assert plan.index("Exchange") < plan.index("partial_max_by")

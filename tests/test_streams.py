@@ -138,3 +138,9 @@ def test_responses_may_land_as_json_lines(spark, data, warehouse):
     (data / "price_responses.json" / "first.json").write_text(json.dumps(response))
     prices = queries.stream_price_load(spark, warehouse)
     assert rows(prices, "close_adj", "source_seq") == [(9.5, 4)]
+
+
+def test_naming_the_data_folder_differently_does_not_read_a_file_twice(spark, data, warehouse):
+    write_dataset(data, price_quotes=[{"seq": 1, "company_id": 1, "price_date": NOON.date()}])
+    queries.stream_latest_price(spark, data, warehouse)
+    assert rows(queries.stream_latest_price(spark, warehouse), "quotes_seen") == [(1,)]

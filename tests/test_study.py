@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyvane.prices import queries as price_queries
 from tallyvane.research import queries, study
+from tallyvane.research.peers import streaks
 from tallyvane.sources.dataset import Dataset
 from tallyvane.statements import queries as statement_queries
 from tallyvane.statements.roic import roic_from_views
@@ -139,6 +140,14 @@ def test_return_over_all_three_rows(spark, worked):
     assert rows(returns.where("company_id = 1 and fiscal_year = 2011"), "gain") == [(2.0,)]
 
 
+def test_a_streak_includes_the_threshold_and_ends_at_an_absent_year(spark):
+    roic = {2008: 0.2, 2009: 0.15, 2010: 0.4, 2012: 0.3, 2013: 0.3, 2014: 0.149, 2015: 0.3}
+    panel = spark.createDataFrame(
+        [(1, *year) for year in roic.items()], "company_id bigint, fiscal_year int, roic double"
+    )
+    assert rows(streaks(panel)) == [(1, 2008, 2010, 3, 0.15, pytest.approx(0.25))]
+
+
 def test_history_is_laid_out_company_by_company(spark, worked):
     history = statement_queries.sort_company_history(spark, worked)
     found = history.select(F.spark_partition_id(), "company_id", "fiscal_year").collect()
