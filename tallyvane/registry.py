@@ -9,7 +9,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-# The packages that have a ``queries`` module and a ``sql`` folder.
+# The packages that have a ``queries`` module, most of them with a ``sql`` folder beside it.
 AREAS = (
     "sources",
     "feeds",
@@ -38,10 +38,12 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def sql_files() -> dict[str, str]:
     """The text of every SQL definition by name: of queries, and of the steps that they share."""
+    folders = (resources.files(f"tallyvane.{area}").joinpath("sql") for area in AREAS)
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in AREAS
-        for file in resources.files(f"tallyvane.{area}").joinpath("sql").iterdir()
+        for folder in folders
+        if folder.is_dir()
+        for file in folder.iterdir()
         if file.name.endswith(".sql")
     }
 
