@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         .distinct()
     )
     while not _only_stars(links):
-        links = scratch.written(_small_star(_large_star(links)))
+        previous, links = links, scratch.written(_small_star(_large_star(links)))
+        scratch.discard(previous)
     return links.selectExpr("high as node", "low as component")
 
 

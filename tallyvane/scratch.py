@@ -5,11 +5,21 @@ Everything here lives in the shared folder named by ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WHILE_WRITING = {
+    # Nothing reads a step's shuffle files once the step is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a retried task deals its rows out differently, redo everything that read the first attempt.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -42,9 +52,21 @@ def written(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint inherits its plan's size estimate, which every self-join
     squares until planning takes longer than the work.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    with _settings(spark, _WHILE_WRITING):
+        rows.write.parquet(path)
+    step = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the folders that :func:`written` made for these steps, which nothing may read again."""
+    for step in steps:
+        spark = step.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_step_folders.pop(step))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
@@ -55,3 +77,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
