@@ -54,7 +54,7 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    with _settings(spark, _WHILE_WRITING):
+    with settings(spark, _WHILE_WRITING):
         rows.write.parquet(path)
     step = spark.read.schema(rows.schema).parquet(path)
     _step_folders[step] = path
@@ -80,7 +80,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions of a block."""
     before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
