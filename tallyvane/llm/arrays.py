@@ -32,6 +32,12 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    offsets = matrix.shape[1] * np.arange(len(matrix) + 1, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
+from tallyvane.llm.arrays import row_lists
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
 from tallyvane.llm.tiles import crowded_blocks, with_part
 from tallyvane.llm.vectors import as_matrix, keyed_vectors, unit_rows
@@ -83,14 +84,12 @@ def embedding_groups(
 
 def _with_signatures(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
     """Add ``signatures``: for each table, the vector's sides of its planes as the bits of a number."""
-    n_tables, n_planes, width = planes.shape
+    _, n_planes, width = planes.shape
 
     @F.arrow_udf("array<long>")
     def signatures(batch: pa.Array) -> pa.Array:
         matrix, bits = unit_rows(as_matrix(batch, width)), 1 << np.arange(n_planes)
-        numbers = np.column_stack([(matrix @ table.T > 0) @ bits for table in planes])
-        offsets = n_tables * np.arange(len(batch) + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, numbers.ravel())
+        return row_lists(np.column_stack([(matrix @ table.T > 0) @ bits for table in planes]))
 
     return vectors.withColumn("signatures", signatures("vector"))
 

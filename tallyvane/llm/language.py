@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane import scratch
 from tallyvane.llm import arrays
-from tallyvane.llm.rows import labelled_sample
+from tallyvane.llm.rows import first_per_label, labelled_sample
 
 UNDETERMINED = "und"
 # All profiles go to every task, so their number is checked.
@@ -106,21 +105,15 @@ def learn_profiles(
     examples = docs.select(text_column, F.col(language_column).cast("string")).toDF("text", "label")
     sample = labelled_sample(examples.where(F.col("text").rlike(r"\p{L}")), max_docs_per_language)
     counts = sample.mapInArrow(_count_grams, "label string, gram long, count long")
-    by_count = Window.partitionBy("label").orderBy(F.desc("count"), "gram")
-    top = scratch.written(
-        counts.groupBy("label", "gram")
-        .agg(F.sum("count").alias("count"))
-        .select("label", "gram", F.row_number().over(by_count).alias("rank"))
-        .where(F.col("rank") <= profile_size)
-    )
-    if top.where("rank = 1").count() > MAX_LANGUAGES:
+    totals = counts.groupBy("label", "gram").agg((-F.sum("count")).alias("rarity"))
+    top = first_per_label(totals, F.struct("rarity", "gram"), profile_size)
+    if top.count() > MAX_LANGUAGES * profile_size:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")
-    listed = top.toArrow()
-    scratch.discard(top)
+    listed = top.toArrow().sort_by([(name, "ascending") for name in ("label", "rarity", "gram")])
     languages, columns = np.unique(listed["label"].to_numpy(), return_inverse=True)
     grams, rows = np.unique(listed["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), profile_size, np.min_scalar_type(profile_size))
-    ranks[rows, columns] = listed["rank"].to_numpy() - 1
+    ranks[rows, columns] = arrays.place_in_run(columns)
     return Profiles(list(languages), grams, ranks, profile_size)
 
 

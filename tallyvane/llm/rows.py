@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_small, split_by_group_size
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -28,6 +30,15 @@ def one_row_per_key(rows: DataFrame, key: Column, preference: Column) -> DataFra
     return others.select("row").union(chosen.select("row")).select("row.*")
 
 
+def first_per_label(rows: DataFrame, order: Column, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each ``label``, marked for broadcast if they are few in all."""
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order))
+    # Up to this limit, Spark cuts a label's rows in every task before it brings them together.
+    with scratch.settings(rows.sparkSession, {_GROUP_LIMIT_SETTING: str(limit)}):
+        first = rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+        return broadcast_if_small(scratch.written(first), MAX_BROADCAST_KEYS)
+
+
 def labelled_sample(examples: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` distinct texts of each label, chosen by their hash.
 
@@ -35,9 +46,6 @@ def labelled_sample(examples: DataFrame, per_label: int) -> DataFrame:
     that hash, as ``example``. Texts outside the sample are not shuffled.
     """
     examples = examples.dropna().withColumn("example", F.xxhash64("text", "label"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("example"))
-    # Spark applies this limit in every task before it brings a label's rows together.
-    chosen = examples.select("label", "example").distinct().withColumn("place", place)
-    chosen = scratch.written(chosen.where(F.col("place") <= per_label).select("example"))
-    sample = examples.join(broadcast_if_small(chosen, MAX_BROADCAST_KEYS), "example", "left_semi")
-    return sample.distinct()
+    distinct = examples.select("label", "example").distinct()
+    chosen = first_per_label(distinct, F.col("example"), per_label)
+    return examples.join(chosen, ["label", "example"], "left_semi").distinct()
