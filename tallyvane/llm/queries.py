@@ -2,13 +2,33 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvane.llm import embedding_dedup, jaccard, language, mixing, pieces
+from tallyvane.llm import (
+    embedding_dedup,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pieces,
+    toxicity,
+    url_filter,
+)
+from tallyvane.llm.rows import first_per_label
+from tallyvane.operators.skew import skew_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+LISTED_URL_RULES = [
+    {"verdict": "allow", "host": "com", "path": "/"},
+    {"verdict": "block", "host": "example.com", "path": "/en/"},
+    {"verdict": "allow", "host": "www.example.com", "path": "/en/"},
+    {"verdict": "block", "host": "net", "path": "/es/"},
+    {"verdict": "block", "host": "net", "path": "/fr/"},
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +41,19 @@ def load_vocabulary(model_path: str | None = None) -> pieces.Vocabulary:
     return pieces.Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, training: toxicity.Training = toxicity.Training()
+) -> toxicity.ToxicityModel:
+    """Fit on the documents that ``labels`` marks; one that any row calls toxic is toxic.
+
+    The training sample is drawn from the labels, so the documents need no shuffle to meet them.
+    """
+    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    chosen = first_per_label(marks.dropna(), F.xxhash64("doc_id"), training.max_texts_per_label)
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    return toxicity.fit_toxicity(labelled, training, label_column="label")
+
+
 def sampled_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the text."""
     encoded = pieces.encode(read_table(spark, sf_dir, "documents"), load_vocabulary(model_path))
@@ -45,6 +78,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return corpus.mix(corpus.cycling_weights(SOURCE_WEIGHT_CYCLE), max_epochs=3).usage()
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The common licences that each document is, or states in a paragraph or line of its own."""
+    docs = read_table(spark, sf_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.common_licenses(spark))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by profiles that never saw the quarter marked ``held_out``."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -53,6 +92,37 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the third marked ``held_out``."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    search = neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
+    return search.found.withColumn("sample_recall", F.lit(search.sample_recall))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow each page: by the listed rules, or else by rules mined from the labels.
+
+    A page whose path has a number for a name shows the document of that id. It is unwanted if that
+    document is labelled toxic or of low quality.
+    """
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_filter.path_of(F.col("url")), r"/(\d+)(\.\w+|/)?$", 1)
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(toxic = 1 or quality = 0)").alias("unwanted")).dropna()
+    labelled = skew_join(pages.withColumn("doc_id", shown.try_cast("long")), labels, ["doc_id"])
+    listed = spark.createDataFrame(pa.Table.from_pylist(LISTED_URL_RULES))
+    judged = url_filter.judge_urls(pages, listed, url_filter.mine_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls in this fold. A row without id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
