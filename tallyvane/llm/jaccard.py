@@ -182,7 +182,9 @@ class _Tile:
         self.shared = lists.value_lengths().to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.shared) - self.shared
         self.sizes = sets["size"].to_numpy()
-        self.seniority = np.argsort(np.lexsort((sets["id"].to_numpy(), self.sizes)))
+        # A set that visits its own block is here twice, and both rows get the same number.
+        id_rank = np.unique(sets["id"].to_numpy(), return_inverse=True)[1]
+        self.seniority = self.sizes * len(sets) + id_rank
         self.top, self.bottom = share.as_integer_ratio()
         self.marks = np.zeros(len(distinct), bool)
         prefix = np.maximum(self.shared - self._overlap_needed(2 * self.sizes) + 1, 0)[:n_indexed]
