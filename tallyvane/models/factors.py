@@ -4,32 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
-from tallyvane.functions.numeric import clip
 from tallyvane.operators.factorisation import factorise
 from tallyvane.operators.union import stack
 from tallyvane.prices.series import TRADING_DAYS_PER_YEAR
 from tallyvane.research.backtest import monthly_portfolios
 from tallyvane.sources.reports import Reports
 
-# A day's move is held to this factor, up or down. A bad close and its reversal then cancel out.
-_MAX_MOVE = 1.1
 _TYPICAL_LOG_RETURN = 0.02
 
 
 def split_returns(
-    returns: DataFrame, reports: Reports, factors: int = 3, passes: int = 6, seed: int = 0
+    returns: DataFrame, reports: Reports, factors: int = 3, seed: int = 0
 ) -> DataFrame:
     """Each daily log return (``total``) and the part that the factors explain (``shared``).
 
-    Writes the daily returns of the factors as the report ``factors``.
+    Every return counts in full. The fit gives extreme ones little say, so a crash or a bad close
+    stays its company's own. Writes the daily returns of the factors as the report ``factors``.
     """
-    log_return = F.log(clip(1 + F.col("daily_return"), 1 / _MAX_MOVE, _MAX_MOVE))
     cells = returns.select(
         F.col("company_id").alias("row"),
         F.unix_date("price_date").alias("column"),
-        (log_return / _TYPICAL_LOG_RETURN).alias("value"),
+        (F.log1p("daily_return") / _TYPICAL_LOG_RETURN).alias("value"),
     )
-    fit = factorise(cells, factors, passes, seed)
+    fit = factorise(cells, factors, seed)
     price_date = F.date_from_unix_date("column").alias("price_date")
     factor_returns = F.transform("factors", lambda factor: factor * _TYPICAL_LOG_RETURN)
     reports.write("factors", fit.columns.select(price_date, factor_returns.alias("returns")))

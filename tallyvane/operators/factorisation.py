@@ -1,5 +1,6 @@
 """Low-rank approximation of a tall, thin matrix with gaps, by alternating least squares.
 
+Large residuals are weighted down as Huber's loss prescribes, so outliers do not bend the factors.
 The matrix may have any number of rows, but its columns must be few enough to send to every task,
 as the days of a calendar are. A pass is then one scan that fits each row on the spot and returns a
 few sums per column. MLlib's ALS would shuffle both sides on every pass.
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 
+# The loss grows with the square of a residual up to this size, and in proportion beyond it.
+_HUBER_LIMIT = 3.0
+
 
 class Factorisation(NamedTuple):
     """The observed ``cells`` with their ``fitted`` values, and each column's ``factors``."""
@@ -25,11 +29,17 @@ class Factorisation(NamedTuple):
 
 
 def factorise(
-    cells: DataFrame, rank: int, passes: int, seed: int, ridge: float = 5.0
+    cells: DataFrame,
+    rank: int,
+    seed: int,
+    ridge: float = 5.0,
+    tolerance: float = 1e-4,
+    max_passes: int = 300,
 ) -> Factorisation:
     """Explain each ``value`` as its ``row``'s loadings times its ``column``'s factors.
 
-    Values should be of the order of 1, which the ``ridge`` penalty assumes.
+    The fit ends once a pass lowers the loss per cell by at most ``tolerance``, and fails if that
+    takes over ``max_passes``. Values should be of the order of 1, which the loss assumes.
     """
     matrix = scratch.checkpoint(
         cells.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
@@ -38,12 +48,19 @@ def factorise(
     columns, means = map(np.array, column_means.toArrow().sort_by("column").columns)
     # The first factor starts as the mean of all rows, and the others as noise.
     noise = np.random.default_rng(seed).normal(scale=0.1, size=(len(columns), rank - 1))
-    model = _Model(columns, np.column_stack([means, noise]), ridge)
-    for _ in range(passes):
+    model = _Model(columns, np.column_stack([means, noise]), ridge, tolerance)
+    previous_loss = np.inf
+    for _ in range(max_passes):
         parts = matrix.mapInArrow(model.column_equations, "place bigint, part double")
-        sums = parts.groupBy("place").sum("part").toArrow().sort_by("place").column(1)
-        equations = np.reshape(sums.to_numpy(), (len(columns), rank, rank + 1))
-        model = replace(model, factors=_solve(equations, ridge))
+        sums = parts.groupBy("place").sum("part").toArrow().sort_by("place").column(1).to_numpy()
+        count, rows_loss = sums[:2] if len(sums) else (0, 0)
+        loss = rows_loss + ridge * np.sum(model.factors**2)
+        if previous_loss - loss <= tolerance * count:
+            break
+        equations = np.reshape(sums[2:], (len(columns), rank, rank + 1))
+        model, previous_loss = replace(model, factors=_solve(equations, ridge)), loss
+    else:
+        raise RuntimeError(f"the factors did not converge in {max_passes} passes")
 
     factors = pa.array(list(model.factors), pa.list_(pa.float64()))
     observed = cells.select("row", "column", "value").schema
@@ -60,20 +77,25 @@ class _Model:
     columns: np.ndarray
     factors: np.ndarray
     ridge: float
+    tolerance: float
 
     def column_equations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """This task's part of the normal equations for every column's factors, flattened."""
+        """This task's cell count, its loss, and its part of every column's normal equations."""
         count, rank = self.factors.shape
-        equations = np.zeros((count, rank, rank + 1))
+        totals, equations = np.zeros(2), np.zeros((count, rank, rank + 1))
         for batch in batches:
-            _, column, value, loadings = self._fit_rows(batch)
-            equations += _normal_equations(column, count, loadings, value)
-        yield pa.record_batch({"place": np.arange(equations.size), "part": equations.ravel()})
+            row, column, value = self._cells(batch)
+            loadings, weight, loss = self._fit_rows(row, len(batch), column, value)
+            equations += _normal_equations(column, count, loadings, value, weight)
+            totals += len(value), loss
+        parts = np.concatenate([totals, equations.ravel()])
+        yield pa.record_batch({"place": np.arange(len(parts)), "part": parts})
 
     def fitted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every observed cell with its fitted value."""
         for batch in batches:
-            row, column, value, loadings = self._fit_rows(batch)
+            row, column, value = self._cells(batch)
+            loadings, _, _ = self._fit_rows(row, len(batch), column, value)
             yield pa.record_batch(
                 {
                     "row": batch["row"].take(row),
@@ -83,21 +105,36 @@ class _Model:
                 }
             )
 
-    def _fit_rows(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Per cell: the places of its row and its column, its value, and its row's loadings."""
+    def _cells(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per cell: the places of its row and its column, and its value."""
         row = batch["cells"].value_parent_indices().to_numpy()
         column_id, value = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-        column = np.searchsorted(self.columns, column_id)
-        equations = _normal_equations(row, len(batch), self.factors[column], value)
-        return row, column, value, _solve(equations, self.ridge)[row]
+        return row, np.searchsorted(self.columns, column_id), value
+
+    def _fit_rows(
+        self, row: np.ndarray, rows: int, column: np.ndarray, value: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """Per cell its row's loadings and its weight, and the loss. Each row settles by itself."""
+        factors, weight = self.factors[column], np.ones(len(value))
+        loss, least_gain = np.inf, self.tolerance / 100 * np.bincount(row, minlength=rows)
+        while True:
+            loadings = _solve(_normal_equations(row, rows, factors, value, weight), self.ridge)
+            miss = np.abs(value - (loadings[row] * factors).sum(axis=1))
+            held = np.minimum(miss, _HUBER_LIMIT)
+            penalty = self.ridge * (loadings**2).sum(axis=1)
+            previous_loss, loss = loss, np.bincount(row, held * (2 * miss - held), rows) + penalty
+            moving = (previous_loss - loss > least_gain)[row]
+            if not moving.any():
+                return loadings[row], weight, loss.sum()
+            weight = np.where(moving, _HUBER_LIMIT / np.maximum(miss, _HUBER_LIMIT), weight)
 
 
 def _normal_equations(
-    owner: np.ndarray, owners: int, predictors: np.ndarray, value: np.ndarray
+    owner: np.ndarray, owners: int, predictors: np.ndarray, value: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
-    """For each owner of cells, the matrix X'X with X'y as its last column."""
+    """For each owner of cells, the matrix X'WX with X'Wy as its last column."""
     terms = [*predictors.T, value]
-    sums = [[np.bincount(owner, a * b, owners) for b in terms] for a in predictors.T]
+    sums = [[np.bincount(owner, a * b, owners) for b in terms] for a in predictors.T * weight]
     return np.transpose(sums, (2, 0, 1))
 
 

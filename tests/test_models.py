@@ -301,8 +301,7 @@ def test_factors_separate_shared_risk_from_a_planted_roic_premium(spark, reports
 
     split = factors.split_returns(spark.createDataFrame(returns), reports, factors=2)
     fitted = split.toPandas().sort_values(["company_id", "price_date"])
-    limit = np.log(1.1)
-    np.testing.assert_allclose(fitted["total"], moves[company, day].clip(-limit, limit), atol=1e-12)
+    np.testing.assert_allclose(fitted["total"], moves[company, day], atol=1e-12)
     assert np.corrcoef(fitted["shared"], shared[company, day])[0, 1] > 0.99
 
     published = spark.createDataFrame(
@@ -313,3 +312,16 @@ def test_factors_separate_shared_risk_from_a_planted_roic_premium(spark, reports
     assert spread.alpha == pytest.approx(0.25, abs=0.07)
     assert spread.factor_return > 0.3
     assert spread.t_statistic > 3
+
+
+def test_a_crash_appears_in_full_and_stays_the_companys_own(spark, reports):
+    random, days = np.random.default_rng(5), 60
+    moves = np.tile(random.normal(scale=0.02, size=days), (40, 1))
+    market, moves[7, 30] = moves[7, 30], np.log(0.6)
+    company, day = np.indices(moves.shape).reshape(2, -1)
+    dates = (np.datetime64("2017-01-01") + day).astype(object)
+    returns = pd.DataFrame({"company_id": company, "price_date": dates})
+    returns = spark.createDataFrame(returns.assign(daily_return=np.expm1(moves.ravel())))
+    crash = factors.split_returns(returns, reports, factors=1).orderBy("total").first()
+    assert (crash.company_id, np.expm1(crash.total)) == (7, pytest.approx(-0.4))
+    assert crash.shared == pytest.approx(market, abs=0.01)
