@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.operators.skew import MAX_GROUP_ROWS, skew_join, split_by_group_size
 
-_RESULT = "node bigint, root bigint, depth int, leaf_total bigint, leaf_count bigint"
+_RESULT = "node bigint, root bigint, depth int, high bigint, low bigint, leaf_count bigint"
+# Both methods total exactly, and the same expression then narrows the total or fails.
+_CHECKED_TOTAL = """if(leaf_total is null, null, coalesce(
+    try_cast(leaf_total as bigint),
+    raise_error(concat('a leaf total of ', leaf_total, ' does not fit a bigint'))))"""
 
 
 def roll_up(
@@ -26,13 +30,13 @@ def roll_up(
 
     ``nodes`` has the bigint columns ``node`` (unique in its group), ``parent`` and ``value``
     (not null). A node whose parent is not another node of the group is a root. Nodes that reach
-    no root get nulls.
+    no root get nulls. A total beyond the range of a bigint is an error.
     """
     ordinary, oversized = split_by_group_size(nodes, group, max_group_rows)
     result = _roll_up_in_tasks(ordinary, group)
-    if oversized is None:
-        return result
-    return result.unionByName(_roll_up_by_joins(oversized, group))
+    if oversized is not None:
+        result = result.unionByName(_roll_up_by_joins(oversized, group))
+    return result.withColumn("leaf_total", F.expr(_CHECKED_TOTAL))
 
 
 def _roll_up_in_tasks(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -40,7 +44,9 @@ def _roll_up_in_tasks(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
     member = F.struct("node", F.coalesce("parent", "node").alias("parent"), "value")
     forests = nodes.groupBy(*group).agg(F.collect_list(member).alias("members"))
     schema = f"{nodes.select(*group).schema.toDDL()}, {_RESULT}"
-    return forests.mapInArrow(lambda batches: map(_roll_up_batch, batches), schema)
+    rolled = forests.mapInArrow(lambda batches: map(_roll_up_batch, batches), schema)
+    total = f"high * {2**32}BD + low as leaf_total"
+    return rolled.selectExpr(*group, "node", "root", "depth", total, "leaf_count")
 
 
 def _roll_up_batch(forests: pa.RecordBatch) -> pa.RecordBatch:
@@ -53,13 +59,14 @@ def _roll_up_batch(forests: pa.RecordBatch) -> pa.RecordBatch:
 
     leaves = np.ones(len(node), dtype=np.int64)
     leaves[up[up >= 0]] = 0
-    total = value * leaves
+    # The halves of the values are totalled apart, where they cannot overflow.
+    high, low = np.divmod(value * leaves, 2**32)
     root, depth = node.copy(), np.zeros(len(node), dtype=np.int32)
     climbing, stride = np.flatnonzero(up >= 0), 1
     while len(climbing):
         above = up[climbing]
-        np.add.at(total, above, total[climbing])
-        np.add.at(leaves, above, leaves[climbing])
+        for total in (high, low, leaves):
+            np.add.at(total, above, total[climbing])
         root[climbing], depth[climbing] = root[above], depth[above] + stride
         up[climbing] = up[above]
         unsettled = up[climbing] >= 0
@@ -67,7 +74,7 @@ def _roll_up_batch(forests: pa.RecordBatch) -> pa.RecordBatch:
             break
         climbing, stride = climbing[unsettled], stride * 2
 
-    found = {"root": root, "depth": depth, "leaf_total": total, "leaf_count": leaves}
+    found = {"root": root, "depth": depth, "high": high, "low": low, "leaf_count": leaves}
     return pa.record_batch(
         {name: forests[name].take(forest) for name in forests.schema.names if name != "members"}
         | {"node": node}
@@ -109,7 +116,7 @@ def _roll_up_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
         *key,
         "if(up is null, root, null) as root",
         "if(up is null, depth, null) as depth",
-        "cast(if(up is null, total, null) as bigint) as leaf_total",
+        "if(up is null, total, null) as leaf_total",
         "if(up is null, leaves, null) as leaf_count",
     )
 

@@ -1,6 +1,6 @@
 """Seeded samples of an exact size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
@@ -19,11 +19,8 @@ def exact_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     if candidates < size:
         raise ValueError(f"cannot draw {size} from {candidates} candidates")
     drawn = pool.withColumn("_lot", F.xxhash64(F.lit(seed), key)).orderBy("_lot", key).limit(size)
-    in_order = F.sort_array(F.collect_list(F.struct("_lot", *rows.columns)))
-    return (
-        drawn.agg(in_order.alias("_draws"))
-        .select(F.posexplode("_draws").alias("_place", "_draw"))
-        .select((F.col("_place") + 1).alias("draw_no"), "_draw.*")
-        .drop("_lot")
-        .withColumn("candidates", F.lit(candidates).cast("bigint"))
+    return drawn.select(
+        F.row_number().over(Window.orderBy("_lot", key)).alias("draw_no"),
+        *rows.columns,
+        F.lit(candidates).cast("bigint").alias("candidates"),
     )
