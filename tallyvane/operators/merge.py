@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvane.operators import skew
+
 
 def merge(
     stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None = None
@@ -15,9 +17,32 @@ def merge(
     column stays, so batches may come in any order. The added column ``replaced`` tells whether a
     staged row took the place of a stored one.
 
-    One range shuffle both brings the two rows of a key together and leaves the result sorted by
-    ``keys``, ready to be written.
+    If the staged keys are few enough to broadcast, no row is shuffled. ``staged`` is read several
+    times, so it should be a written table.
     """
+    is_small = staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys)
+    return (_merge_in_place if is_small else _merge_by_range)(stored, staged, keys, newest_by)
+
+
+def _merge_in_place(
+    stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None
+) -> DataFrame:
+    # As a struct, a key matches on nulls too, and a null age is less than any other.
+    packed = {"_key": F.struct(*keys), "_age": F.struct(newest_by or F.lit(0))}
+    old, new = stored.withColumns(packed), staged.withColumns(packed)
+    claims = F.broadcast(new.selectExpr("_key", "_age as _claim"))
+    survivors = old.join(claims, "_key", "left").where("_claim is null or _claim < _age")
+    rivals = F.broadcast(old.join(claims, "_key").selectExpr("_key", "_age as _rival"))
+    winners = new.join(rivals, "_key", "left").where("_rival is null or _rival <= _age")
+    return survivors.select(*stored.columns, F.lit(False).alias("replaced")).union(
+        winners.select(*stored.columns, F.isnotnull("_rival"))
+    )
+
+
+def _merge_by_range(
+    stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None
+) -> DataFrame:
+    """One range shuffle brings the two rows of a key together, and leaves the result sorted."""
     both = stored.withColumn("_staged", F.lit(False)).unionByName(
         staged.withColumn("_staged", F.lit(True))
     )

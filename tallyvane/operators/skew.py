@@ -13,13 +13,17 @@ MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    """Whether there are no more rows than this, found without counting any further."""
+    return rows.select(F.lit(1)).offset(max_rows).first() is None
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Mark ``lookup`` for broadcast after checking its size; a larger one gets shuffled.
 
     For a join on a handful of keys, where a shuffle would leave all but a few tasks idle.
     """
-    is_small = len(lookup.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if has_at_most(lookup, max_rows) else lookup
 
 
 def with_key_types(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,6 +48,30 @@ def skew_join(
     return rows.withColumns(packed).join(right, list(packed), how).drop(*packed)
 
 
+def fan_out_join(rows: DataFrame, lookup: DataFrame, key: str, max_fan_out: int = 16) -> DataFrame:
+    """An inner join whose result may be far larger than its sides, cut up by what it will produce.
+
+    Adaptive execution only sees the sides. Here a key's rows and lookups meet in a grid of cells,
+    sized so that none yields much over ``max_fan_out`` times the key's rows.
+    """
+    sides = lookup.groupBy(key).agg(F.ceil(F.sqrt(F.count("*") / max_fan_out)).alias("_side"))
+    # A stated number of partitions keeps Spark from joining the seemingly small ones again.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [key, "_row", "_column"]
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(sides, key)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), "_side"))
+            .withColumn(other, F.explode(F.expr("sequence(0, _side - 1)")))
+            .drop("_side")
+            .repartition(partitions, *cell)
+        )
+
+    joined = spread(rows, "_row", "_column").join(spread(lookup, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")
+
+
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
