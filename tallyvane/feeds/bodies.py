@@ -1,10 +1,10 @@
 """The contents of a JSON response body, read strictly and exactly.
 
-Spark has two JSON parsers. ``from_json`` is about four times faster, but it loses its place in a
-body of an unexpected shape, and it rewrites a bare 123456789.5 as "1.234567895E8". So it reads
-the ordinary bodies, and the few that it cannot vouch for are read again as variants.
+``from_json`` alone decides what is valid. Two of its habits are worked around: it ignores whatever
+follows the first value, and it rewrites a bare 1e3 as "1000.0" and 123456789.5 as "1.234567895E8".
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -12,69 +12,106 @@ from pyspark.sql import functions as F
 
 from tallyvane.feeds.formats import Feed
 
+# Text that no body can contain, since it is made up after the body was sent.
+_SEAL = f"s{uuid.uuid4().hex}"
+_DAMAGE = f"{_SEAL}_damage"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": _DAMAGE,
 }
+_WHOLE_PART = r"-?(?:0|[1-9][0-9]*+)"
+_REST_OF_NUMBER = r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*[,\]}])"
+_ESCAPED_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
 
 
 def body_contents(body: Column, feed: Feed, keys: Sequence[str] | None) -> Column:
     """A struct of the body's ``error_text`` and ``records``; null if the body is not valid JSON.
 
     A record is a struct of ``keys`` as text or, if they are None, a map of whatever keys it has.
-    An element that is not an object is null, and so are the records of a body of another shape.
+    A null element is a null record, and a body of another shape has null for its records.
     """
-    # Both parsers stop after the first value. Inside this envelope, anything that follows it
-    # breaks the JSON, adds a second element, or hides the end marker.
-    envelope = F.concat(F.lit('{"body":['), body, F.lit('],"end":true}'))
-    return F.coalesce(_read_quickly(envelope, feed, keys), _read_exactly(envelope, feed, keys))
-
-
-def _read_quickly(envelope: Column, feed: Feed, keys: Sequence[str] | None) -> Column:
-    shape = _record_type(feed, keys)
-    if not feed.is_one_record:
-        shape = f"array<{shape}>"
-    if feed.records_key:
-        shape = f"struct<error: string, {feed.records_key}: {shape}>"
-    numbers = [f.key for f in feed.fields if f.data_type != "string" and f.key in (keys or ())]
+    records_type = f"array<{_record_type(feed, keys)}>"
+    if feed.is_one_record:
+        shape = _record_type(feed, keys)
+    elif feed.records_key:
+        shape = f"struct<error: string, {feed.records_key}: {records_type}>"
+    else:
+        shape = records_type
 
-    def unpack(body: Column) -> tuple[Column, Column]:
+    def contents(error_text: Column, records: Column) -> Column:
+        return F.struct(error_text.alias("error_text"), records.alias("records"))
+
+    def as_expected(value: Column) -> Column:
         if feed.is_one_record:
-            return body["error"], F.array(body)
+            return contents(value["error"], F.array(value))
         if feed.records_key:
-            return body["error"], body[feed.records_key]
-        return F.lit(None).cast("string"), body
+            return contents(value["error"], value[feed.records_key])
+        return contents(F.lit(None).cast("string"), value)
+
+    def error_only(value: Column) -> Column:
+        return contents(value["error"], F.lit(None).cast(records_type))
 
-    def was_rewritten(record: Column) -> Column:
-        return F.concat_ws("", *[record[number] for number in numbers]).contains("E")
+    numbers = [f.key for f in feed.fields if f.data_type != "string" and f.key in (keys or ())]
+    # Only the few bodies that lack the expected shape are read a second time, for their error.
+    return F.coalesce(
+        _read_whole(_with_numbers_quoted(body, numbers), shape, as_expected),
+        _read_whole(body, "struct<error: string>", error_only),
+    )
 
-    def contents(parsed: Column) -> Column:
-        error_text, records = unpack(F.get(parsed["body"], 0))
-        sound = parsed["end"] & parsed["damage"].isNull() & (F.array_size(parsed["body"]) == 1)
-        if numbers:
-            sound &= records.isNull() | ~F.exists(records, was_rewritten)
-        return F.when(sound, F.struct(error_text.alias("error_text"), records.alias("records")))
 
-    schema = f"body array<{shape}>, end boolean, damage string"
-    return _evaluate_once(F.from_json(envelope, schema, _STRICT_JSON), contents)
+def fields_as_sent(body: Column) -> Column:
+    """A map of every key of a valid JSON object to its value as text; of repeats, the last.
 
+    Strings are decoded, numbers keep their spelling, and nested values are compact JSON.
+    """
+    up_to_a_number = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    sealed = F.regexp_replace(
+        body, f"{up_to_a_number}({_WHOLE_PART}{_REST_OF_NUMBER})", f'$1"{_SEAL}$2"'
+    )
 
-def _read_exactly(envelope: Column, feed: Feed, keys: Sequence[str] | None) -> Column:
-    record = _record_type(feed, keys)
-    if feed.is_one_record:
-        path = "$.body"
-    else:
-        path = "$.body[0]" if feed.records_key is None else f"$.body[0].{feed.records_key}"
+    def decode_pair(text: Column, pair: Column) -> Column:
+        return F.replace(text, pair, F.get_json_object(F.format_string('["%s"]', pair), "$[0]"))
+
+    def restored(value: Column) -> Column:
+        text = F.regexp_replace(value, f'^{_SEAL}|"{_SEAL}([^"]*)"', "$1")
+        # Inside nested values, the parser escapes the characters beyond the basic plane.
+        pairs = F.array_distinct(F.regexp_extract_all(value, F.lit(_ESCAPED_PAIR), 0))
+        return F.when(value.rlike(r"^[\[{]"), F.aggregate(pairs, text, decode_pair)).otherwise(text)
 
-    def contents(parsed: Column) -> Column:
-        ended = F.try_variant_get(parsed, "$.end", "boolean")
-        alone = F.array_size(F.try_variant_get(parsed, "$.body", "array<variant>")) == 1
-        error_text = F.try_variant_get(parsed, "$.body[0].error", "string").alias("error_text")
-        records = F.try_variant_get(parsed, path, f"array<{record}>").alias("records")
-        return F.when(ended & alone, F.struct(error_text, records))
+    def last_of_each_key(backwards: Column) -> Column:
+        last = F.filter(backwards, lambda entry, i: F.array_position(backwards.key, entry.key) > i)
+        return F.transform_values(F.map_from_entries(last), lambda _, value: restored(value))
 
-    return _evaluate_once(F.try_parse_json(envelope), contents)
+    entries = F.map_entries(F.from_json(sealed, "map<string, string>"))
+    return _evaluate_once(F.reverse(entries), last_of_each_key)
+
+
+def _read_whole(body: Column, shape: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the body's value, if the whole body is one JSON value of this shape.
+
+    The body is parsed as the first of two entries in an object. Whatever follows its first value
+    breaks the JSON, adds an entry or cuts off the second, whose key it cannot imitate.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"body":'), body, F.lit(f',"{_SEAL}":null}}}}'))
+
+    def opened(parsed: Column) -> Column:
+        is_intact = F.map_keys(parsed[_SEAL]) == F.lit(["body", _SEAL])
+        return F.when(is_intact & parsed[_DAMAGE].isNull(), use(parsed[_SEAL]["body"]))
+
+    schema = f"{_SEAL} map<string, {shape}>, {_DAMAGE} string"
+    return _evaluate_once(F.from_json(envelope, schema, _STRICT_JSON), opened)
+
+
+def _with_numbers_quoted(body: Column, keys: Sequence[str]) -> Column:
+    """Quote the bare fractions and exponents under these keys, so that they stay as sent.
+
+    A key with both its quotes cannot lie inside a string, so this never makes or breaks valid JSON.
+    """
+    if not keys:
+        return body
+    key = rf'"(?:{"|".join(keys)})"\s*+:\s*+'
+    return F.regexp_replace(body, f"({key})({_WHOLE_PART}(?=[.eE]){_REST_OF_NUMBER})", '$1"$2"')
 
 
 def _record_type(feed: Feed, keys: Sequence[str] | None) -> str:
