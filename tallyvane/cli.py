@@ -7,31 +7,34 @@ import logging
 from collections.abc import Sequence
 
 from tallyvane.registry import all_queries
+from tallyvane.research.views import RELATIONS
 from tallyvane.session import build_session
-from tallyvane.sources.schemas import INPUTS
 
 # How to read each parameter that a query may have beyond the session and the data folder.
 _OPTIONS = {
     "warehouse_dir": {"help": "where the tables are kept; by default a new scratch folder"},
     "reports_dir": {"help": "a new folder for models and reports"},
     "load_id": {"help": "names the load; give the same id again to resume it"},
-    "company_id": {"type": int, "help": "load this company only"},
+    "company_id": {"type": int, "help": "this company only"},
     "company_ids": {"type": int, "nargs": "+", "help": "use these companies only"},
     "sector": {"help": "the sector's exact name"},
     "sectors": {"nargs": "+", "help": "the sectors' exact names"},
     "start_date": {"help": "YYYY-MM-DD; needs --end-date"},
     "end_date": {"help": "YYYY-MM-DD, included"},
-    "tickers": {"nargs": "+", "help": "by default all that are on a watchlist"},
+    "tickers": {"nargs": "+", "help": "use the companies under these tickers only"},
     "fiscal_years": {"type": int, "nargs": "+"},
     "period_types": {"nargs": "+", "help": "as requested, such as fy or Q1"},
     "statement_types": {"nargs": "+", "help": "of bs, pl and cf"},
-    "statement_type": {"help": "bs or pl"},
+    "statement_type": {"help": "bs, pl or, for a pivot, cf"},
+    "items": {"nargs": "+", "help": "standardised item names"},
     "extra_fields": {"nargs": "+", "help": "further payload keys to carry as text"},
     "roic_band": {"type": float, "nargs": 2, "metavar": ("MIN", "MAX")},
     "return_cap": {"type": float, "help": "the largest next return that is kept"},
     "target": {"help": "the name of the table in the warehouse"},
     "keys": {"nargs": "+", "help": "the target's key columns"},
-    "table": {"choices": list(INPUTS)},
+    "table": {"choices": RELATIONS},
+    "tables": {"nargs": "+", "choices": RELATIONS, "metavar": "TABLE"},
+    "max_age_days": {"type": int, "help": "for how long a close may be carried forward"},
     "text": {"help": "SQL with ? or :name markers"},
     "parameters": {"type": json.loads, "help": "their values as a JSON array or object"},
     "seed": {"type": int},

@@ -1,6 +1,8 @@
 """What the data service sends: the shape, the field names and the known errors of each feed."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 # The service's messages for "there is nothing to send", and the reason recorded for each.
@@ -13,6 +15,8 @@ NO_DATA_ERRORS = {
 # Balance sheet, income statement and cash flow.
 STATEMENT_TYPES = ("bs", "pl", "cf")
 
+_SCREENING_COLUMNS = ("record", "record_pos", "reason", "raw")
+
 
 class Field(NamedTuple):
     """A key of a payload record and the column that it feeds."""
@@ -61,6 +65,14 @@ class Feed:
         """The columns that the fields feed."""
         return [field.column for field in self.fields]
 
+    def carrying(self, keys: Sequence[str], beside: Sequence[str]) -> "Feed":
+        """The feed with further keys read as text, none of which may replace another column."""
+        extra = [Field(key, column=re.sub(r"\W", "_", key)) for key in keys]
+        taken = {*beside, *self.columns, *_SCREENING_COLUMNS}
+        if clashes := [field.column for field in extra if field.column.lower() in taken]:
+            raise ValueError(f"extra fields need columns of their own, not {clashes}")
+        return replace(self, fields=(*self.fields, *extra))
+
 
 CATALOG = Feed(
     "catalog",

@@ -5,14 +5,13 @@ can be traced back to the response that brought it.
 """
 
 import logging
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.feeds import statements
 from tallyvane.feeds.companies import landed_catalog
-from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT, Feed, Field
+from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT, Feed
 from tallyvane.feeds.responses import accepted, screen, with_status
 from tallyvane.operators.dedup import latest
 from tallyvane.operators.union import stack
@@ -57,7 +56,7 @@ def statement_table(
         data["ticker_catalog"],
         data["watchlists"] if tickers is None else tickers,
         StatementRequests(fiscal_years, period_types, statement_types),
-        [Field(key, column=re.sub(r"\W", "_", key)) for key in extra_fields],
+        extra_fields,
     )
     reports = Reports.open(spark, reports_dir, "statement-table")
     unanswered = reports.write("unanswered", found.unanswered)
@@ -70,18 +69,22 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_catalog(_screened(spark, data_dir, CATALOG))
 
 
-def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per usable profile response."""
-    profiles = accepted(_screened(spark, data_dir, PROFILE))
-    return profiles.select("seq", "company_id", *PROFILE.columns, "fetched_at")
+def ingest_profiles(
+    spark: SparkSession, data_dir: str, extra_fields: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per usable profile response, with any further keys named as text."""
+    responses = open_dataset(spark, data_dir).landed(PROFILE.table)
+    feed = PROFILE.carrying(extra_fields, beside=responses.columns)
+    profiles = accepted(screen(responses, feed))
+    return profiles.select("seq", "company_id", *feed.columns, "fetched_at")
 
 
 def ingest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that answers each annual request for the catalog, and how many lines it has."""
     data = open_dataset(spark, data_dir)
-    companies = distinct_companies(data["ticker_catalog"])
-    usable = _ok(StatementRequests().matching(data.landed(STATEMENT.table), companies), STATEMENT)
-    return latest(usable.select(*STATEMENT_KEY, "seq", "record_count"), STATEMENT_KEY, ["seq"])
+    usable = _ok(StatementRequests().matching(data.landed(STATEMENT.table)), STATEMENT)
+    answers = latest(usable.select(*STATEMENT_KEY, "seq", "record_count"), STATEMENT_KEY, ["seq"])
+    return only_companies(answers, data["ticker_catalog"])
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
-from tallyvane.feeds.formats import STATEMENT, Field
+from tallyvane.feeds.formats import STATEMENT
 from tallyvane.feeds.responses import accepted, decode, flatten
 from tallyvane.operators.dedup import latest
 from tallyvane.sources.schemas import LINE_KEY, STATEMENT_KEY
+from tallyvane.universe.companies import CompanyFilter
 from tallyvane.universe.requests import StatementRequests
 from tallyvane.universe.tickers import companies_listed_as, with_ticker
 
 VALUE_COLUMNS = ("value_assigned", "value_calculated", "value_chosen")
-_OWN_COLUMNS = ("line_pos", "ticker", "line_id", "record", "record_pos", "reason", "raw")
+_OWN_COLUMNS = ("line_pos", "ticker", "line_id")
 
 
 class StatementTable(NamedTuple):
@@ -57,29 +58,29 @@ def statement_table(
     catalog: DataFrame,
     tickers: DataFrame | Iterable[str],
     requests: StatementRequests = StatementRequests(),
-    extra_fields: Sequence[Field] = (),
+    extra_fields: Sequence[str] = (),
 ) -> StatementTable:
     """The long table of line items for some tickers, from each request's latest usable response.
 
     Lines are as sent: repeated items stay, values keep their fractions, and what is missing or
     unreadable is null. ``extra_fields`` carries further keys of the payload.
     """
-    taken = {*responses.columns, *STATEMENT.columns, *_OWN_COLUMNS}
-    if clashes := [field.column for field in extra_fields if field.column.lower() in taken]:
-        raise ValueError(f"extra fields need columns of their own, not {clashes}")
     as_sent = [
         field._replace(data_type="double") if field.column in VALUE_COLUMNS else field
         for field in STATEMENT.fields
     ]
-    feed = replace(STATEMENT, fields=(*as_sent, *extra_fields), strict=False)
+    feed = replace(STATEMENT, fields=tuple(as_sent), strict=False)
+    feed = feed.carrying(extra_fields, beside=[*responses.columns, *_OWN_COLUMNS])
     companies = companies_listed_as(catalog, tickers)
+    chosen = CompanyFilter(companies)
     usable = (
-        decode(requests.matching(responses, companies), feed, feed.keys)
+        decode(chosen.at_scan(requests.matching(responses)), feed, feed.keys)
         .where("reason is null")
-        .withColumn("body", F.lit(None).cast("string"))
+        .drop("body")
     )
-    answers = scratch.checkpoint(latest(usable, STATEMENT_KEY, ["seq"]))
-    lines = with_line_id(accepted(flatten(with_ticker(answers, catalog), feed)))
+    answers = scratch.checkpoint(chosen.afterwards(latest(usable, STATEMENT_KEY, ["seq"])))
+    labelled = with_ticker(answers, catalog).withColumn("body", F.lit(None).cast("string"))
+    lines = with_line_id(accepted(flatten(labelled, feed)))
     line_pos = F.col("record_pos").alias("line_pos")
     return StatementTable(
         lines=lines.select(*STATEMENT_KEY, line_pos, "ticker", "line_id", *feed.columns),

@@ -27,19 +27,19 @@ def load_catalog(load: Load) -> DataFrame:
     return warehouse.catalog.read()
 
 
-def append_profiles(load: Load, work_list: DataFrame | None = None) -> DataFrame:
-    """Append a fresh profile for each row of ``work_list``, with no check for duplicates.
+def append_profiles(load: Load, per_stored_row: bool = False) -> DataFrame:
+    """Append a fresh profile for each company that has landed one, with no check for duplicates.
 
-    Without a work list, each company that has a usable response gets one. Returns the whole
-    table, in which ``appended`` marks the new rows.
+    With ``per_stored_row``, a company gets as many as the table has rows for it, which may be none.
+    Returns the whole table, in which ``appended`` marks the new rows.
     """
     table = load.warehouse.companies
     table.seed(load.data.or_empty("companies").withColumn("load_id", F.lit(None).cast("string")))
     screened = screen(load.data.landed(PROFILE.table), PROFILE)
     with quarantining(screened, PROFILE, load.warehouse, load.step()):
         fresh = landed_profiles(screened).withColumn("load_id", F.lit(load.load_id))
-        if work_list is not None:
-            fresh = skew_join(work_list.select("company_id"), fresh, ["company_id"])
+        if per_stored_row:
+            fresh = skew_join(table.read().select("company_id"), fresh, ["company_id"])
         table.append(fresh, load.step())
     appended = F.col("load_id").eqNullSafe(load.load_id)
     return table.read().withColumn("appended", appended).drop("load_id")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.loaded import open_dataset, open_warehouse
 from tallyvane.sources.tables import Step, new_load_id
 from tallyvane.sources.warehouse import Warehouse
-from tallyvane.universe.companies import Companies, only_companies
+from tallyvane.universe.companies import CompanyFilter
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +52,28 @@ class Load:
         return Step(self.load_id, number)
 
 
+def spans_of(rows: DataFrame, deliveries: int) -> list[tuple[int, int]]:
+    """The first and last ``seq`` of each of so many equal spans that together cover the rows."""
+    if deliveries < 1:
+        raise ValueError(f"the number of deliveries must be positive, not {deliveries}")
+    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
+        return []
+    starts = [first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)]
+    return [(start, following - 1) for start, following in pairwise(starts) if start < following]
+
+
 @contextmanager
 def quarantining(
-    screened: DataFrame, feed: Feed, warehouse: Warehouse, step: Step, companies: Companies = None
+    screened: DataFrame,
+    feed: Feed,
+    warehouse: Warehouse,
+    step: Step,
+    companies: CompanyFilter = CompanyFilter(None),
 ) -> Iterator[DataFrame]:
     """Set the rejects of ``companies`` aside, and keep the parsed rows at hand for the block."""
     with scratch.cached(screened):
-        rejects = only_companies(rejected(screened), companies)
+        rejects = companies.afterwards(rejected(screened))
         warehouse.quarantine(feed.name).append(
             rejects.withColumn("load_id", F.lit(step.load_id)), step
         )

@@ -7,11 +7,11 @@ from tallyvane.feeds.formats import PRICE
 from tallyvane.feeds.prices import landed_prices
 from tallyvane.feeds.responses import screen
 from tallyvane.operators.dedup import latest
-from tallyvane.plans.load import Load, quarantining
+from tallyvane.plans.load import Load, quarantining, spans_of
 from tallyvane.prices.quotes import DateRange, current_prices, without_nan
-from tallyvane.sources.tables import KeyedTable, Step
+from tallyvane.sources.tables import KeyedTable, Step, Table
 from tallyvane.sources.warehouse import company_bucket
-from tallyvane.universe.companies import Companies, distinct_companies, only_companies
+from tallyvane.universe.companies import Companies, CompanyFilter, distinct_companies
 
 
 def parse_company_id(company_id: int | str) -> int:
@@ -26,55 +26,54 @@ def load_prices(load: Load, companies: Companies, dates: DateRange | None) -> Da
     """Upsert the landed prices of ``companies`` in ``dates`` (None for all); return the table."""
     prices = load.warehouse.prices
     prices.seed(current_prices(load.data.or_empty("price_quotes")))
-    _upsert_responses(load, load.data.landed(PRICE.table), companies, dates, load.step())
+    chosen = CompanyFilter(companies)
+    screened = screen(chosen.at_scan(load.data.landed(PRICE.table)), PRICE)
+    if dates is not None:
+        screened = screened.where(F.isnull("price_date") | dates.holds("price_date"))
+    _upsert_screened(load, screened, chosen, load.step())
     return prices.rows_after(load.load_id)
 
 
 def load_price_history(load: Load, rounds: int = 4) -> DataFrame:
     """Load all landed prices of the known companies in resumable rounds; return the load log.
 
-    If ``rounds`` divides the warehouse's number of company buckets, no partition is rewritten
-    twice. A restart keeps the number of rounds that the load began with.
+    The bodies are parsed once, into a stage with a partition per round. If ``rounds`` divides the
+    warehouse's number of company buckets, no partition of the prices is rewritten twice. A restart
+    keeps the stage and the number of rounds that the load began with.
     """
     if rounds < 1:
         raise ValueError(f"the number of rounds must be positive, not {rounds}")
     warehouse, known = load.warehouse, distinct_companies(load.data["companies"])
     rounds = warehouse.load_folder(load.load_id).setdefault_json("rounds.json", rounds)
     warehouse.prices.seed(current_prices(load.data.or_empty("price_quotes")))
-    responses = load.data.landed(PRICE.table)
+    chosen = CompanyFilter(known)
+    screened = screen(chosen.at_scan(load.data.landed(PRICE.table)), PRICE)
+    screened = screened.drop("start_date", "end_date", "fetched_at")
+    stage = Table(
+        warehouse.spark,
+        f"{warehouse.load_folder(load.load_id).path}/screened_prices",
+        screened.schema.toNullable().toDDL(),
+        partition_by={"round": company_bucket(rounds)},
+    )
+    stage.seed(screened)
     for number in range(rounds):
-        in_round = F.expr(company_bucket(rounds)) == number
-        _upsert_responses(load, responses.where(in_round), known, None, load.step(number))
+        _upsert_screened(load, stage.read({f"round={number}"}), chosen, load.step(number))
     warehouse.price_load_log.overwrite(_load_log(load, known), load.step())
     return warehouse.price_load_log.read()
 
 
 def upsert_quotes(quotes: DataFrame, target: KeyedTable, load_id: str, deliveries: int = 2) -> None:
     """Apply flat quotes to ``target`` as successive deliveries, each an equal span of ``seq``."""
-    if deliveries < 1:
-        raise ValueError(f"the number of deliveries must be positive, not {deliveries}")
-    first, last = quotes.agg(F.min("seq"), F.max("seq")).first()
-    if first is None:
-        return
     rows = without_nan(quotes).withColumnRenamed("seq", "source_seq")
-    for number in range(deliveries):
-        low, high = (first + (last + 1 - first) * n // deliveries for n in (number, number + 1))
-        delivery = rows.where(F.col("source_seq").between(low, high - 1))
+    for first, last in spans_of(quotes, deliveries):
+        delivery = rows.where(F.col("source_seq").between(first, last))
         # Numbered by its last seq, a delivery is skipped only if all of it was applied before.
-        target.upsert(latest(delivery, target.keys, ["source_seq"]), Step(load_id, high - 1))
+        target.upsert(latest(delivery, target.keys, ["source_seq"]), Step(load_id, last))
 
 
-def _upsert_responses(
-    load: Load, responses: DataFrame, companies: Companies, dates: DateRange | None, step: Step
-) -> None:
-    screened = screen(responses, PRICE)
-    if dates is not None:
-        screened = screened.where(F.isnull("price_date") | dates.holds("price_date"))
-    if not isinstance(companies, DataFrame):
-        screened = only_companies(screened, companies)
-    # A table of companies is joined after the prices are reduced, so no raw body is shuffled.
-    with quarantining(screened, PRICE, load.warehouse, step, companies):
-        load.warehouse.prices.upsert(only_companies(landed_prices(screened), companies), step)
+def _upsert_screened(load: Load, screened: DataFrame, chosen: CompanyFilter, step: Step) -> None:
+    with quarantining(screened, PRICE, load.warehouse, step, chosen):
+        load.warehouse.prices.upsert(chosen.afterwards(landed_prices(screened)), step)
 
 
 def _load_log(load: Load, companies: DataFrame) -> DataFrame:

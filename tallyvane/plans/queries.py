@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvane.feeds.formats import STATEMENT
 from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import staged_lines
-from tallyvane.plans import companies, prices, statements, study
+from tallyvane.plans import companies, prices, profile_fields, statements, study
 from tallyvane.plans.load import Load
 from tallyvane.prices.quotes import DateRange
 from tallyvane.research.study import StudyInputs
 from tallyvane.sources.schemas import PRICE_KEY
-from tallyvane.universe.companies import company_ids, distinct_companies
+from tallyvane.universe.companies import distinct_companies
 from tallyvane.universe.requests import StatementRequests
 
 
@@ -34,7 +34,19 @@ def profile_load(
 ) -> DataFrame:
     """Append a fresh profile to the companies table for every row that it already has."""
     load = Load.open(spark, data_dir, warehouse_dir, load_id)
-    return companies.append_profiles(load, company_ids(load.data["companies"]))
+    return companies.append_profiles(load, per_stored_row=True)
+
+
+def profile_fields_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_id: str | None = None,
+    deliveries: int = 2,
+) -> DataFrame:
+    """Store profiles with every field sent, adding columns as needed; list the filled fields."""
+    load = Load.open(spark, data_dir, warehouse_dir, load_id)
+    return profile_fields.load_profile_fields(load, deliveries)
 
 
 def append_rows(

@@ -8,6 +8,7 @@ from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import staged_lines
 from tallyvane.operators.skew import skew_join
 from tallyvane.plans.load import Load, quarantining
+from tallyvane.universe.companies import CompanyFilter
 from tallyvane.universe.requests import (
     StatementRequests,
     missing_companies,
@@ -84,9 +85,10 @@ def backfill_sample(
 
 def _load_type_by_type(load: Load, companies: DataFrame, requests: StatementRequests) -> None:
     """Parse the responses once; then each type goes through its own stage into its own target."""
-    screened = screen(requests.matching(load.data.landed(STATEMENT.table), companies), STATEMENT)
-    with quarantining(screened, STATEMENT, load.warehouse, load.step()):
-        lines = staged_lines(screened, load.data["ticker_catalog"])
+    chosen, responses = CompanyFilter(companies), load.data.landed(STATEMENT.table)
+    screened = screen(chosen.at_scan(requests.matching(responses)), STATEMENT)
+    with quarantining(screened, STATEMENT, load.warehouse, load.step(), chosen):
+        lines = chosen.afterwards(staged_lines(screened, load.data["ticker_catalog"]))
         for number, kind in enumerate(STATEMENT_TYPES):
             if kind in requests.statement_types:
                 load.warehouse.statements.upsert(

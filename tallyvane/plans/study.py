@@ -1,5 +1,7 @@
 """Publishing the study, from the stored tables or after loading everything that has landed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tallyvane.plans.companies import upsert_profiles
@@ -22,4 +24,4 @@ def refresh_and_study(load: Load) -> DataFrame:
     refresh_statements(load)
     load_prices(load, profiles, dates=None)
     loaded = LoadedDataset(load.warehouse, load.data.folder.path)
-    return publish_study(load, StudyInputs.stored(loaded))
+    return publish_study(load, replace(StudyInputs.stored(loaded), companies=profiles))

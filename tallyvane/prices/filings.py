@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane import scratch
 from tallyvane.functions.dates import utc_day
 from tallyvane.functions.numeric import nan_to_null
 from tallyvane.operators.asof import asof_join
-from tallyvane.operators.bloom import thin_to_keys
 from tallyvane.operators.dedup import latest
-from tallyvane.prices.calendar import with_last_quoted_day
 from tallyvane.prices.quotes import current_prices, valid_prices
 from tallyvane.sources.schemas import COMPANY_YEAR, PRICE_KEY
 from tallyvane.universe.companies import latest_profiles
@@ -26,14 +23,16 @@ def filing_dates(filings: DataFrame) -> DataFrame:
 def with_price_in_force(reports: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add the latest current price up to ``filing_date``, and drop reports that have none.
 
-    The day is found first, in the bitmaps. Most quotes of other days are then dropped as they are
-    scanned, and the rest are shuffled once and never sorted.
+    The result is partitioned by company, which later joins and windows can build on.
     """
-    days = scratch.checkpoint(with_last_quoted_day(reports, quotes, "filing_date"))
-    prices = current_prices(thin_to_keys(quotes, days, PRICE_KEY))
-    # One row per report, spread evenly, is the side to hash; the prices stream past it.
-    priced = prices.join(days.hint("shuffle_hash"), PRICE_KEY)
-    return priced.select(*reports.columns, "price_date", "close_adj")
+    return asof_join(
+        reports,
+        current_prices(quotes),
+        key="company_id",
+        probe_day="filing_date",
+        fact_day="price_date",
+        columns=["price_date", "close_adj"],
+    ).where("price_date is not null")
 
 
 def price_at_filing(filings: DataFrame, quotes: DataFrame, companies: DataFrame) -> DataFrame:

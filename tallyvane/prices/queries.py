@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyvane.prices import filings, series, sketches
+from tallyvane import scratch
+from tallyvane.prices import filings, panel, series, sketches
 from tallyvane.prices.calendar import probe_ranges
 from tallyvane.prices.quotes import DateRange, current_prices
-from tallyvane.sources.loaded import open_dataset
+from tallyvane.sources.loaded import open_dataset, open_warehouse
+from tallyvane.universe.companies import only_companies
 from tallyvane.universe.tickers import watchlist_members
 
 
@@ -22,9 +24,22 @@ def filter_date_range(
     return current_prices(open_dataset(spark, data_dir).prices).where(dates.holds("price_date"))
 
 
-def price_range_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each price request, whether nothing is stored in its date range yet."""
+def price_range_probe(
+    spark: SparkSession,
+    data_dir: str,
+    company_id: int | None = None,
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+) -> DataFrame:
+    """Whether nothing is stored yet for one company and range, or else for each price request."""
     data = open_dataset(spark, data_dir)
+    if company_id is not None:
+        asked = [(None, company_id, *DateRange.parse(start_date, end_date))]
+        columns = "seq bigint, company_id bigint, start_date date, end_date date"
+        own_prices = only_companies(data.prices, [company_id])
+        return probe_ranges(spark.createDataFrame(asked, columns), own_prices)
+    if start_date or end_date:
+        raise ValueError("a date range needs a company id")
     ranges = data["price_responses"].select("seq", "company_id", "start_date", "end_date")
     return probe_ranges(ranges, data.prices)
 
@@ -52,6 +67,22 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_returns(open_dataset(spark, data_dir).prices)
 
 
+def daily_price_panel(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_age_days: int = 35
+) -> DataFrame:
+    """Publish a cleaned close for every company and market day, carried over gaps, with its age.
+
+    Unusable closes and spikes go to the table ``quarantine/price_panel``.
+    """
+    data = open_dataset(spark, data_dir)
+    warehouse = open_warehouse(data, warehouse_dir)
+    prices = scratch.written(current_prices(data.prices))
+    warehouse.bad_prices.overwrite(panel.bad_prices(prices))
+    warehouse.price_panel.overwrite(panel.daily_panel(prices, max_age_days))
+    scratch.discard(prices)
+    return warehouse.price_panel.read()
+
+
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars with month-on-month returns."""
     return series.monthly_bars(open_dataset(spark, data_dir).prices).drop("last_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tallyvane.functions import statistics
-from tallyvane.operators.skew import skew_join
+from tallyvane.operators.skew import fan_out_join
 from tallyvane.prices.quotes import current_prices, is_positive, valid_prices
 from tallyvane.sources.schemas import PRICE_KEY
 from tallyvane.universe.companies import latest_profiles
@@ -20,18 +20,35 @@ def price_history() -> WindowSpec:
     return Window.partitionBy("company_id").orderBy("price_date")
 
 
-def daily_returns(quotes: DataFrame, max_gap_days: int = 5) -> DataFrame:
-    """The change from each valid price to the next, unless trading paused for longer."""
+def with_spikes(prices: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Add each close's neighbours, and a ``direction`` if it is ``factor`` times beyond both."""
+    close, before, after = F.col("close_adj"), F.col("previous_close"), F.col("next_close")
+    is_up = (close > before * factor) & (close > after * factor)
+    is_down = (close < before / factor) & (close < after / factor)
     history = price_history()
+    return prices.withColumns(
+        {"previous_close": F.lag(close).over(history), "next_close": F.lead(close).over(history)}
+    ).withColumn("direction", F.when(is_up, "up").when(is_down, "down"))
+
+
+def daily_returns(quotes: DataFrame, max_gap_days: int = 5, spikes: bool = True) -> DataFrame:
+    """The change from each valid price to the next, unless trading paused for longer.
+
+    Without ``spikes``, the returns that start or end at one are left out.
+    """
+    history = price_history()
+    direction = F.coalesce("direction", F.lag("direction").over(history))
     return (
-        valid_prices(quotes)
+        with_spikes(valid_prices(quotes))
         .select(
             *PRICE_KEY,
             F.lag("price_date").over(history).alias("previous_date"),
             "close_adj",
-            (F.col("close_adj") / F.lag("close_adj").over(history) - 1).alias("daily_return"),
+            F.expr("close_adj / previous_close - 1").alias("daily_return"),
+            (F.lit(True) if spikes else direction.isNull()).alias("_counts"),
         )
-        .where(F.datediff("price_date", "previous_date") <= max_gap_days)
+        .where(F.col("_counts") & (F.datediff("price_date", "previous_date") <= max_gap_days))
+        .drop("_counts")
     )
 
 
@@ -140,18 +157,20 @@ def list_comovement(
     It shows which holdings diversify a list, at a cost that grows with the list's length and not,
     as a correlation for every pair would, with its square.
     """
-    held = skew_join(
-        members.select("list_id", "company_id"),
-        returns.select(*PRICE_KEY, "daily_return"),
-        ["company_id"],
+    x, y = "others_return", "daily_return"
+    held = fan_out_join(
+        returns.select(*PRICE_KEY, y), members.select("list_id", "company_id"), "company_id"
     )
-    totals = held.groupBy("list_id", "price_date").agg(
-        F.sum("daily_return").alias("total"), F.count("*").alias("traded")
+    same_day = Window.partitionBy("list_id", "price_date")
+    # Summing either side of a member, unlike subtracting it, leaves no trace of its own return.
+    before, after = (
+        F.sum(y).over(same_day.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        for order in (F.asc("company_id"), F.desc("company_id"))
     )
-    x, y = "others_return", "daily_return"
+    others = F.count("*").over(same_day) - 1
     return (
-        skew_join(held, totals.where("traded > 1"), ["list_id", "price_date"])
-        .withColumn(x, F.expr("(total - daily_return) / (traded - 1)"))
+        held.withColumn(x, F.try_divide(F.zeroifnull(before) + F.zeroifnull(after), others))
+        .where(F.isnotnull(x))
         .groupBy("list_id", "company_id")
         .agg(
             F.count("*").alias("observations"),

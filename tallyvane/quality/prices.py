@@ -3,22 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.prices.calendar import market_days
 from tallyvane.prices.quotes import valid_prices
-from tallyvane.prices.series import price_history
-
-
-def market_days(quotes: DataFrame) -> DataFrame:
-    """The days on which any company was quoted, each with its number and its neighbours.
-
-    There is at most one row per calendar day, however large the quotes are.
-    """
-    days = quotes.select("price_date").distinct()
-    return (
-        days.agg(F.sort_array(F.collect_list("price_date")).alias("days"))
-        .selectExpr("days", "posexplode(days) as (number, price_date)")
-        .selectExpr("*", "get(days, number - 1) as before", "get(days, number + 1) as after")
-        .selectExpr("price_date", "struct(number, before, after) as day")
-    )
+from tallyvane.prices.series import price_history, with_spikes
 
 
 def price_gaps(quotes: DataFrame) -> DataFrame:
@@ -41,17 +28,4 @@ def price_gaps(quotes: DataFrame) -> DataFrame:
 
 def price_spikes(quotes: DataFrame, factor: float = 4.0) -> DataFrame:
     """The closes that lie more than ``factor`` times above, or below, both their neighbours."""
-    close, before, after = F.col("close_adj"), F.col("previous_close"), F.col("next_close")
-    is_up = (close > before * factor) & (close > after * factor)
-    is_down = (close < before / factor) & (close < after / factor)
-    return (
-        valid_prices(quotes)
-        .withColumns(
-            {
-                "previous_close": F.lag(close).over(price_history()),
-                "next_close": F.lead(close).over(price_history()),
-            }
-        )
-        .withColumn("direction", F.when(is_up, "up").when(is_down, "down"))
-        .where("direction is not null")
-    )
+    return with_spikes(valid_prices(quotes), factor).where("direction is not null")

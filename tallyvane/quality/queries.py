@@ -1,17 +1,20 @@
 """Queries that audit the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.feeds.companies import landed_catalog
 from tallyvane.feeds.formats import CATALOG, STATEMENT
 from tallyvane.feeds.responses import screen
 from tallyvane.feeds.statements import landed_lines, zero_filled
-from tallyvane.quality import changes, coverage, prices, responses, statements
+from tallyvane.quality import changes, columns, coverage, prices, responses, statements
+from tallyvane.research.views import read_relation
 from tallyvane.sources.loaded import open_dataset, open_warehouse
-from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
 
 _COMPANY_TABLES = ["ticker_catalog", "companies", "statement_lines", "filings"]
+_PROFILED = (*_COMPANY_TABLES, "price_quotes", *ROIC_METRICS, "price_at_filing")
 
 
 def response_rejects(
@@ -82,7 +85,13 @@ def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the stored tables and the metric views, as a check after loading."""
     data = open_dataset(spark, data_dir)
-    sources = [data[name] for name in ("statement_lines", "line_weights", "companies")]
-    views = {metric: metric_view(*sources, metric) for metric in ROIC_METRICS}
-    stored = {name: data[name] for name in [*_COMPANY_TABLES, "price_quotes"]}
-    return coverage.table_shapes(stored | views)
+    names = [*_COMPANY_TABLES, "price_quotes", *ROIC_METRICS]
+    return coverage.table_shapes({name: read_relation(data, name) for name in names})
+
+
+def column_profile(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = _PROFILED
+) -> DataFrame:
+    """Missing values, zeros, distinct values and range of every column of tables and views."""
+    data = open_dataset(spark, data_dir)
+    return columns.column_profiles({name: read_relation(data, name) for name in tables})

@@ -8,7 +8,7 @@ from tallyvane.prices.filings import filing_dates
 from tallyvane.research.study import Screens, StudyInputs, has_positive_capital, pair_with_returns
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements.metrics import annual_metrics
-from tallyvane.statements.roic import ROIC_METRICS, panel_from_metrics, roic_candidates
+from tallyvane.statements.roic import ROIC_METRICS, roic_candidates
 
 
 def attrition(inputs: StudyInputs, screens: Screens = Screens()) -> DataFrame:
@@ -17,8 +17,7 @@ def attrition(inputs: StudyInputs, screens: Screens = Screens()) -> DataFrame:
     ratios = roic_candidates(metrics, inputs.companies).select(
         *COMPANY_YEAR, "ticker", "avg_invested_capital", "roic"
     )
-    panel = panel_from_metrics(metrics, inputs.companies)
-    returns = pair_with_returns(panel, inputs.filing_prices()).selectExpr(
+    returns = pair_with_returns(metrics, inputs.filing_prices()).selectExpr(
         *COMPANY_YEAR, "true as priced", "pct_change_fwd"
     )
     outcome = (

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.operators.union import stack
 from tallyvane.prices.quotes import valid_prices
-from tallyvane.prices.series import monthly_bars
-from tallyvane.research import backtest, peers, relation, study, views
+from tallyvane.prices.series import daily_returns, monthly_bars
+from tallyvane.research import backtest, events, peers, relation, study, survival, views
 from tallyvane.research.attrition import attrition
 from tallyvane.research.study import Screens, StudyInputs, has_positive_capital
 from tallyvane.sources.dataset import Dataset
@@ -72,11 +72,12 @@ def watchlist_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.study_per_list(members, study.screened_study(StudyInputs.stored(data)))
 
 
-def filter_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study for a given set of companies: all those on any watchlist."""
+def filter_company(spark: SparkSession, data_dir: str, company_ids: Companies = None) -> DataFrame:
+    """The study for a given set of companies; by default all those on any watchlist."""
     data = open_dataset(spark, data_dir)
-    watched = companies_listed_as(data["ticker_catalog"], data["watchlists"])
-    return study.screened_study(StudyInputs.stored(data), watched)
+    if company_ids is None:
+        company_ids = companies_listed_as(data["ticker_catalog"], data["watchlists"])
+    return study.screened_study(StudyInputs.stored(data), company_ids)
 
 
 def union_results(
@@ -253,3 +254,17 @@ def post_filing_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ROIC figure beside the worst peak-to-trough loss in the year after its filing."""
     inputs = _inputs(spark, data_dir)
     return backtest.post_filing_drawdown(valid_prices(inputs.quotes), _published(inputs))
+
+
+def filing_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns above the market's, day by day around filings that show a rise or a fall in ROIC."""
+    data = open_dataset(spark, data_dir)
+    changes = events.roic_changes(_positive_panel(data), data["filings"])
+    return events.abnormal_returns_around(changes, daily_returns(data.prices, spikes=False))
+
+
+def delisting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each ROIC quintile's companies that is still listed as time passes."""
+    data = open_dataset(spark, data_dir)
+    prices = valid_prices(data.prices)
+    return survival.listing_survival(_positive_panel(data), data["filings"], prices)

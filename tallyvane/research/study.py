@@ -18,8 +18,8 @@ from tallyvane.quality.coverage import table_shapes
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.schemas import COMPANY_YEAR
 from tallyvane.statements.metrics import annual_metrics, view_from_metrics
-from tallyvane.statements.roic import ROIC_METRICS, company_history, panel_from_metrics, roic_panel
-from tallyvane.universe.companies import Companies, only_companies, thin_to_companies
+from tallyvane.statements.roic import ROIC_METRICS, company_history, roic_panel, yearly_roic
+from tallyvane.universe.companies import Companies, CompanyFilter
 
 PRICED_COLUMNS = [
     "company_id",
@@ -60,13 +60,18 @@ class StudyInputs:
 
         Restricting the filings is enough for that; thinning out the large tables saves work.
         """
+        chosen = CompanyFilter(universe)
         return replace(
             self,
-            filings=only_companies(self.filings, universe),
-            lines=thin_to_companies(self.lines, universe),
-            quotes=thin_to_companies(self.quotes, universe),
+            filings=chosen.afterwards(chosen.at_scan(self.filings)),
+            lines=chosen.at_scan(self.lines),
+            quotes=chosen.at_scan(self.quotes),
         )
 
+    def metrics(self) -> DataFrame:
+        """Invested capital and EBIT per company and fiscal year."""
+        return annual_metrics(self.lines, self.weights, ROIC_METRICS)
+
     def panel(self) -> DataFrame:
         """ROIC per company and fiscal year."""
         return roic_panel(self.lines, self.weights, self.companies)
@@ -126,15 +131,22 @@ def forward_return(start: int, end: int) -> Column:
     return ratio(last, first) - 1
 
 
-def pair_with_returns(panel: DataFrame, filing_prices: DataFrame) -> DataFrame:
-    """The study's columns for a given panel and given prices, before any screen."""
+def pair_with_returns(metrics: DataFrame, filing_prices: DataFrame) -> DataFrame:
+    """The study's columns for given metrics and prices, before any screen.
+
+    The prices bring the ticker along, so the profiles are joined only once.
+    """
+    roic = yearly_roic(metrics).where("roic is not null")
+    prices = filing_prices.where("ticker is not null").withColumnRenamed("fiscal_year", "_year")
+    # Both sides are partitioned by company. As a join key, the year would shuffle them anew.
+    priced = roic.join(prices, "company_id").where("fiscal_year between _year and _year")
     returns = [forward_return(*span).alias(name) for name, span in FORWARD_RETURNS.items()]
-    return with_filled_price(join_prices(panel, filing_prices)).select(*PRICED_COLUMNS, *returns)
+    return with_filled_price(priced).select(*PRICED_COLUMNS, *returns)
 
 
 def forward_returns(inputs: StudyInputs) -> DataFrame:
     """Yearly ROIC with three forward returns, before any screen."""
-    return pair_with_returns(inputs.panel(), inputs.filing_prices())
+    return pair_with_returns(inputs.metrics(), inputs.filing_prices())
 
 
 def screened_study(
@@ -144,6 +156,28 @@ def screened_study(
     return screens.apply(forward_returns(inputs.of(universe)))
 
 
+def study_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The years added to a study, removed from it, or changed in sector, ROIC or next return."""
+
+    def side(study: DataFrame, age: str) -> DataFrame:
+        values = study.select(*COMPANY_YEAR, "sector_name", "roic", "pct_change_fwd")
+        return values.toDF(*COMPANY_YEAR, f"{age}_sector", f"{age}_roic", f"{age}_return")
+
+    def moved(name: str) -> Column:
+        before, after = F.col(f"old_{name}"), F.col(f"new_{name}")
+        return (before != after) & (F.abs(before - after) > tolerance)
+
+    differs = ~F.equal_null("old_sector", "new_sector") | moved("roic") | moved("return")
+    kind = (
+        F.when(F.isnull("old_roic"), "added")
+        .when(F.isnull("new_roic"), "removed")
+        .when(differs, "changed")
+    )
+    pairs = [f"{age}_{name}" for name in ("sector", "roic", "return") for age in ("old", "new")]
+    both = side(old, "old").join(side(new, "new"), COMPANY_YEAR, "full")
+    return both.where(kind.isNotNull()).select(*COMPANY_YEAR, kind.alias("change_kind"), *pairs)
+
+
 def by_roic(rows: DataFrame) -> DataFrame:
     """Highest ROIC first."""
     return rows.orderBy(F.desc("roic"), *COMPANY_YEAR)
@@ -158,9 +192,8 @@ def run_study(
     inputs: StudyInputs, universe: Companies = None, screens: Screens = Screens()
 ) -> StudyRun:
     """Compute the study now, and measure what went into it and what came out."""
-    metrics = scratch.checkpoint(annual_metrics(inputs.lines, inputs.weights, ROIC_METRICS))
-    panel = panel_from_metrics(metrics, inputs.companies)
-    unscreened = pair_with_returns(panel, inputs.of(universe).filing_prices())
+    metrics = scratch.checkpoint(inputs.metrics())
+    unscreened = pair_with_returns(metrics, inputs.of(universe).filing_prices())
     rows = scratch.checkpoint(screens.apply(unscreened))
     views = {name: view_from_metrics(metrics, inputs.companies, name) for name in ROIC_METRICS}
     shapes = table_shapes(views | {"study": rows}).collect()

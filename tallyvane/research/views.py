@@ -1,17 +1,21 @@
 """SQL access to the stored tables and the research views."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tallyvane.prices.filings import price_at_filing
 from tallyvane.sources.dataset import Dataset
-from tallyvane.sources.schemas import STORED
+from tallyvane.sources.schemas import LANDED, STORED
 from tallyvane.statements.metrics import metric_view
 from tallyvane.statements.roic import ROIC_METRICS
 
 VIEWS = (*STORED, *ROIC_METRICS, "price_at_filing")
+RELATIONS = (*LANDED, *VIEWS)
+# View names belong to the session, so calls on different datasets take turns to resolve them.
+_NAMES_IN_USE = threading.Lock()
 
 SECTOR_TOTALS_SQL = """
     SELECT sector_name, fiscal_year, count(*) AS company_count,
@@ -24,22 +28,32 @@ SECTOR_TOTALS_SQL = """
 """
 
 
-def register_views(data: Dataset, names: Iterable[str] = VIEWS) -> None:
-    """Offer stored tables and research views to the session's SQL under their names."""
-    for name in names:
-        if name in ROIC_METRICS:
-            lines, weights = data["statement_lines"], data["line_weights"]
-            view = metric_view(lines, weights, data["companies"], name)
-        elif name == "price_at_filing":
-            view = price_at_filing(data["filings"], data.prices, data["companies"])
-        else:
-            view = data[name]
-        view.createOrReplaceTempView(name)
+def read_relation(data: Dataset, name: str) -> DataFrame:
+    """A whole input table, with every column that it is stored with, or a research view."""
+    if name in ROIC_METRICS:
+        return metric_view(data["statement_lines"], data["line_weights"], data["companies"], name)
+    if name == "price_at_filing":
+        return price_at_filing(data["filings"], data.prices, data["companies"])
+    if name not in RELATIONS:
+        raise ValueError(f"no table or view is called {name!r}; there are {', '.join(RELATIONS)}")
+    return data.as_stored(name)
+
+
+def register_views(data: Dataset) -> None:
+    """Offer the stored tables and research views to the session's SQL under their names.
+
+    A name that this dataset cannot serve is withdrawn, so that it never means an earlier one's.
+    """
+    for name in VIEWS:
+        try:
+            read_relation(data, name).createOrReplaceTempView(name)
+        except FileNotFoundError:
+            data.spark.catalog.dropTempView(name)
 
 
 def run_sql(data: Dataset, text: str, parameters: Mapping[str, Any] | Sequence = ()) -> DataFrame:
     """Answer SQL over the views. Values are bound to its ``:name`` or ``?`` markers, not pasted."""
-    # Preparing a view costs work, so those that the text cannot mean are left out.
-    register_views(data, [name for name in VIEWS if name in text.lower()])
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return data.spark.sql(text, args=values)
+    with _NAMES_IN_USE:
+        register_views(data)
+        return data.spark.sql(text, args=values)

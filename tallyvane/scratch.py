@@ -62,7 +62,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def discard(*steps: DataFrame) -> None:
-    """Remove the folders that :func:`written` made for these steps, which nothing may read again."""
+    """Remove the folders that :func:`written` made for steps that nothing will read again."""
     for step in steps:
         spark = step.sparkSession
         folder = spark._jvm.org.apache.hadoop.fs.Path(_step_folders.pop(step))
@@ -81,7 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the actions of a block."""
+    """Change session settings for a block. Other threads see them, so none may affect results."""
     before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)

@@ -41,6 +41,16 @@ class Dataset:
         """The rows from which current prices are taken: here, every delivered quote."""
         return self["price_quotes"]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with its declared columns, followed by any others that its files have."""
+        declared, file_format = self[name].schema, self._format_of(name)
+        path = f"{self.folder.path}/{name}.{file_format}"
+        if self.folder.first_file(f"{name}.{file_format}") is None:
+            return self[name]
+        found = self.spark.read.load(path, file_format, **_FORMATS[file_format]).schema
+        columns = StructType([*declared, *(f for f in found if f.name not in declared.names)])
+        return self.spark.read.load(path, file_format, columns, **_FORMATS[file_format]).to(columns)
+
     def or_empty(self, name: str) -> DataFrame:
         """A stored table that a first load may have to start without."""
         if self.has(name):

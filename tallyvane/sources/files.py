@@ -44,11 +44,6 @@ class Folder:
         paths = [match.getPath().toString() for match in matches]
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
-    def last(self, pattern: str) -> str | None:
-        """The matching name that sorts last, without fetching the others from the JVM."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def first_file(self, name: str) -> DataFile | None:
         """One data file in or below ``name``, found without listing them all."""
         top = self._fs.makeQualified(self._child(name))

@@ -4,46 +4,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvane.operators.skew import skew_join
+from tallyvane.prices.quotes import current_prices
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.tables import KeyedTable
 from tallyvane.sources.warehouse import SETTINGS_FILE, Warehouse
 
 
 class LoadedDataset(Dataset):
-    """A dataset in which the tables that a warehouse has loaded replace the stored ones.
+    """A dataset as a warehouse's loads have left it: stored and loaded rows together.
 
-    Each company then has its current listing and profile only. ``price_quotes`` stays the raw
+    Loaded lines and prices replace stored ones of the same key, loaded profiles add to each
+    company's history, and a loaded catalog replaces the stored one. ``price_quotes`` stays the raw
     deliveries, while ``prices`` is the merged table.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str | None = None):
         super().__init__(warehouse.spark, data_dir or warehouse.data_dir)
         self.warehouse = warehouse
-        tables = {
-            "ticker_catalog": warehouse.catalog,
-            "companies": warehouse.profiles,
-            "statement_lines": warehouse.statements,
+        self._stored = Dataset(self.spark, self.folder.path)
+        sources = {
+            "ticker_catalog": [warehouse.catalog],
+            "companies": [warehouse.companies, warehouse.profiles],
+            "statement_lines": [warehouse.statements],
         }
-        self._loaded = {name: table for name, table in tables.items() if table.exists()}
+        self._loaded = {name for name in sources if any(table.exists() for table in sources[name])}
 
     @property
     def prices(self) -> DataFrame:
         """The merged price table, once a load has written it."""
-        merged = self.warehouse.prices
-        return merged.rows() if merged.exists() else super().prices
+        if not self.warehouse.prices.exists():
+            return super().prices
+        stored = current_prices(self._stored.or_empty("price_quotes"))
+        return _laid_over(stored, self.warehouse.prices)
 
     def has(self, name: str) -> bool:
         """Whether the warehouse or the data folder holds this table."""
         return name in self._loaded or super().has(name)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all its columns. Loads keep only the declared ones."""
+        return self[name] if name in self._loaded else super().as_stored(name)
+
     def _read(self, name: str, declared: StructType) -> DataFrame:
         if name not in self._loaded:
             return super()._read(name, declared)
-        rows = self._loaded[name].read()
         if name == "ticker_catalog":
             # The loaded catalog lists each company once, so its id can serve as its place.
-            rows = rows.withColumn("catalog_pos", F.col("company_id"))
+            rows = self.warehouse.catalog.read().withColumn("catalog_pos", F.col("company_id"))
+        elif name == "companies":
+            rows = self._profile_history()
+        else:
+            rows = _laid_over(self._stored.or_empty(name), self.warehouse.statements)
         return rows.select(*declared.names)
 
+    def _profile_history(self) -> DataFrame:
+        appended = self.warehouse.companies
+        history = appended.read() if appended.exists() else self._stored.or_empty("companies")
+        upserted = self.warehouse.profiles.rows().where("source_seq is not null")
+        version = ["company_id", "loaded_at"]
+        unlisted = skew_join(upserted, history.select(*version).distinct(), version, "left_anti")
+        return history.unionByName(unlisted, allowMissingColumns=True)
+
+
+def _laid_over(stored: DataFrame, table: KeyedTable) -> DataFrame:
+    """The table's rows and, unless it has taken them in, the stored rows of all other keys."""
+    loaded = table.rows()
+    if table.is_seeded():
+        return loaded
+    untouched = stored.join(loaded, table.keys, "left_anti")
+    return loaded.unionByName(untouched, allowMissingColumns=True)
+
 
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The tables of a data folder or, if ``path`` is a warehouse, those after its loads."""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyvane.research.views import read_relation
 from tallyvane.sources.loaded import open_dataset
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "statement_lines") -> DataFrame:
-    """A whole input table, after checking it against its declared columns."""
-    return open_dataset(spark, data_dir)[table]
+    """A whole input table, checked against its declared columns, or a whole research view."""
+    return read_relation(open_dataset(spark, data_dir), table)

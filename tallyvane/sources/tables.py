@@ -4,13 +4,17 @@ Plain Parquet has no ``MERGE INTO`` and cannot be overwritten while it is read.
 to a new folder, and only after it succeeds does a small numbered file name the folders that now
 make up the table::
 
-    <table>/data/write=<id>/<partition>=<value>/part-*.parquet
+    <table>/data/write=<tier>w<id>/<partition>=<value>/part-*.parquet
     <table>/versions/0000000001.json
 
-Nothing is ever deleted or changed in place. A table takes one writer at a time.
+Nothing is ever deleted or changed in place. A table takes one writer at a time. Appends start in
+tier 0, and whenever a partition has several folders of one tier they are rewritten as one of the
+next. The list of folders therefore grows only with the logarithm of the number of appends.
 """
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
@@ -23,6 +27,9 @@ from tallyvane.sources.files import Folder
 
 # A quarter of Parquet's default: a writing task buffers less, and a filter skips more.
 _ROW_GROUP_BYTES = 32 * 1024**2
+_FOLDERS_PER_TIER = 8
+# A load can be resumed until this many others have written to the table.
+_REMEMBERED_LOADS = 1000
 
 
 class Step(NamedTuple):
@@ -50,6 +57,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _tier_of(folder: str) -> int:
+    return int(re.match(r"write=(\d*)", folder)[1] or 0)
+
+
 class Table:
     """A table that is appended to or overwritten as a whole.
 
@@ -75,6 +86,7 @@ class Table:
         self._sort_by, self._cluster_by = list(sort_by), list(cluster_by)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self._last_seen = _Version(0, [], {})
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
@@ -85,40 +97,40 @@ class Table:
         last_step = self._current().last_steps.get(step.load_id)
         return last_step is not None and last_step >= step.number
 
+    def is_seeded(self) -> bool:
+        """Whether the table has taken in the rows that it starts from."""
+        return self.has_taken(_SEED)
+
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as paths such as ``price_year=2017``."""
         return {_partition_of(folder) for folder in self._current().folders}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, with their partition columns. Later writes do not affect them."""
-        paths = [
-            f"{self._data.path}/{folder}"
-            for folder in self._current().folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return self._conformed(schemas.empty_table(self.spark, self.schema))
-        rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self._data.path)
-        return rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
+        return self._read_folders(self._folders(partitions))
 
     def read_near(self, rows: DataFrame, *partition_columns: str) -> DataFrame:
         """The partitions that ``rows`` fall in, going by the named partition columns or by all."""
         names = partition_columns or list(self.partition_by)
-        values = rows.agg(*[F.collect_set(F.expr(self.partition_by[name])) for name in names])
-        near = self.read()
-        for name, present in zip(names, values.first()):
-            near = near.where(F.col(name).isin(present))
-        return near
+        values = rows.select(*[F.expr(self.partition_by[name]) for name in names]).distinct()
+        wanted = {tuple(map(str, value)) for value in values.collect()}
+
+        def is_wanted(partition: str) -> bool:
+            found = dict(level.split("=") for level in partition.split("/"))
+            return tuple(found[name] for name in names) in wanted
+
+        return self.read(set(filter(is_wanted, self.partitions())))
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
         if step is None or not self.has_taken(step):
-            self._commit(self._current(), self._laid_out(rows), self.partitions(), step)
+            self._commit(self._current(), self._laid_out(rows), self._folders(), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, with no check for duplicates."""
         if step is None or not self.has_taken(step):
             self._commit(self._current(), self._laid_out(rows), (), step)
+            self._join_full_tiers()
 
     def seed(self, rows: DataFrame) -> None:
         """Take in the rows that the table starts from. Only the first call does anything."""
@@ -134,8 +146,35 @@ class Table:
         return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
     def _current(self) -> _Version:
-        name = self._versions.last("*.json")
-        return _Version(**self._versions.read_json(name)) if name else _Version(0, [], {})
+        """The newest version, found by doubling and halving steps instead of listing them all."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._versions.exists(f"{number + step:010d}.json"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = _Version(**self._versions.read_json(f"{number:010d}.json"))
+        return self._last_seen
+
+    def _folders(self, partitions: Collection[str] | None = None) -> set[str]:
+        folders = self._current().folders
+        return {name for name in folders if partitions is None or _partition_of(name) in partitions}
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self._conformed(schemas.empty_table(self.spark, self.schema))
+        paths = [f"{self._data.path}/{folder}" for folder in sorted(folders)]
+        rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self._data.path)
+        return rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
+
+    def _join_full_tiers(self, tier: int = 0) -> None:
+        folders = [folder for folder in self._folders() if _tier_of(folder) == tier]
+        counts = Counter(map(_partition_of, folders))
+        if full := {name for name in folders if counts[_partition_of(name)] >= _FOLDERS_PER_TIER}:
+            joined = self._laid_out(self._read_folders(full))
+            self._commit(self._current(), joined, full, None, tier + 1)
+            self._join_full_tiers(tier + 1)
 
     def _leaves(self, write: str) -> str:
         return "/".join([write, *[f"{name}=*" for name in self.partition_by]])
@@ -157,19 +196,49 @@ class Table:
         return rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
 
     def _commit(
-        self, base: _Version, rows: DataFrame, replaced: Collection[str], step: Step | None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        replaced: Collection[str],
+        step: Step | None,
+        tier: int = 0,
     ) -> None:
-        """Write ``rows``, then publish them in place of the ``replaced`` partitions of ``base``."""
-        write = f"write=w{uuid.uuid4().hex}"
+        """Write ``rows``, then publish them in place of the ``replaced`` folders of ``base``."""
+        write = f"write={tier}w{uuid.uuid4().hex}"
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
-        kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
+        kept = [folder for folder in base.folders if folder not in replaced]
+        steps = [Step(*last) for last in base.last_steps.items()]
+        if step:
+            steps = [last for last in steps if last.load_id != step.load_id] + [step]
         version = _Version(
             base.number + 1,
             kept + self._data.glob(self._leaves(write)),
-            base.last_steps | ({step.load_id: step.number} if step else {}),
+            dict([last for last in steps if last == _SEED] + steps[-_REMEMBERED_LOADS:]),
         )
         self._versions.create_json(f"{version.number:010d}.json", version._asdict())
+        self._last_seen = version
+
+
+class WideningTable(Table):
+    """An unpartitioned table that also keeps any further columns of what is appended.
+
+    Such a column is null in the rows of the appends that lacked it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        super().__init__(spark, path, columns)
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return super()._read_folders(folders)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        rows = self.spark.read.parquet(*paths, mergeSchema=True)
+        return rows.select(*self.schema.names, *sorted(set(rows.columns) - set(self.schema.names)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        schemas.check_columns(rows.schema, self.schema, self.path)
+        return rows
 
 
 class KeyedTable(Table):
@@ -228,13 +297,14 @@ class KeyedTable(Table):
             return
         stage = self.stage(stage_name)
         stage.overwrite(updates)
-        staged, touched = stage.read().withColumns(as_new), stage.partitions()
+        staged, touched = stage.read().withColumns(as_new), self._folders(stage.partitions())
         merged = (
-            merge(self.read(touched), staged, self._file_order, self._newest_by)
+            merge(self._read_folders(touched), staged, self._file_order, self._newest_by)
             .withColumn("merge_action", F.expr("if(replaced, 'updated', merge_action)"))
             .drop("replaced")
+            .where(keep_if)
         )
-        self._commit(base, merged.where(keep_if), touched, step)
+        self._commit(base, merged.sortWithinPartitions(*self._file_order), touched, step)
 
     def rows(self) -> DataFrame:
         """The current rows, without partition and bookkeeping columns."""

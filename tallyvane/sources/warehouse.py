@@ -10,7 +10,7 @@ from tallyvane import scratch
 from tallyvane.sources.dataset import Dataset
 from tallyvane.sources.files import Folder
 from tallyvane.sources.schemas import COMPANY_YEAR, LINE_KEY, PRICE_KEY, STORED
-from tallyvane.sources.tables import KeyedTable, Table
+from tallyvane.sources.tables import KeyedTable, Table, WideningTable
 
 SETTINGS_FILE = "warehouse.json"
 
@@ -24,7 +24,11 @@ _MIN_BUCKETS = 4
 _MAX_BUCKETS = 1024
 
 _PRICE = "company_id bigint, price_date date, close_adj double, split_coef double"
-_PRICE_YEAR = {"price_year": "year(price_date)"}
+_STUDY = """
+    company_id bigint, ticker string, sector_name string, fiscal_year int, filing_date date,
+    invested_capital double, avg_invested_capital double, ebit double, roic double,
+    close_adj_at_filing_date double, pct_change_fwd double, pct_change_fwd2 double,
+    pct_change_fwd3 double"""
 
 
 def company_bucket(buckets: int) -> str:
@@ -43,7 +47,7 @@ def buckets_for(table_bytes: int) -> int:
 class Warehouse:
     """A folder of written tables.
 
-    The large tables are partitioned by year and by company bucket, so that loading one month,
+    The large tables are partitioned by period and by company bucket, so that loading one day,
     or one company, rewrites only a small part.
     """
 
@@ -54,6 +58,7 @@ class Warehouse:
         self.data_dir = settings["data_dir"]
         self.company_buckets = settings["company_buckets"]
         self._by_company = {"company_bucket": company_bucket(self.company_buckets)}
+        self._has_months = settings.get("monthly_partitions", False)
 
     @classmethod
     def for_dataset(
@@ -66,7 +71,12 @@ class Warehouse:
         folder = Folder(data.spark, root or scratch.new_folder(data.spark, "warehouse"))
         if not folder.exists(SETTINGS_FILE):
             buckets = company_buckets or buckets_for(max(map(data.size, _LARGE_INPUTS)))
-            settings = {"data_dir": data.folder.uri, "company_buckets": buckets}
+            settings = {
+                "data_dir": data.folder.uri,
+                "company_buckets": buckets,
+                # Tables too small for buckets would only be cut into tiny files by month.
+                "monthly_partitions": buckets >= _MIN_BUCKETS,
+            }
             folder.create_json(SETTINGS_FILE, settings)
         return cls(data.spark, folder.path)
 
@@ -98,13 +108,13 @@ class Warehouse:
     @cached_property
     def prices(self) -> KeyedTable:
         """Daily prices, kept current from price responses."""
-        return self._loaded("prices", _PRICE, PRICE_KEY, _PRICE_YEAR)
+        return self._loaded("prices", _PRICE, PRICE_KEY, self._by_period("price", "price_date"))
 
     @cached_property
     def on_time_prices(self) -> KeyedTable:
         """Daily prices from the quotes that came in time for their weekly bar."""
-        by_week_year = {"week_year": "year(trunc(price_date, 'week'))"}
-        return self._loaded("on_time_prices", _PRICE, PRICE_KEY, by_week_year)
+        by_week = self._by_period("week", "trunc(price_date, 'week')")
+        return self._loaded("on_time_prices", _PRICE, PRICE_KEY, by_week)
 
     @cached_property
     def price_load_log(self) -> Table:
@@ -125,12 +135,36 @@ class Warehouse:
     @cached_property
     def study(self) -> Table:
         """The published study, with each company's rows together in year order."""
+        return self._table("study", _STUDY, sort_by=COMPANY_YEAR, cluster_by=["company_id"])
+
+    @cached_property
+    def live_study(self) -> KeyedTable:
+        """The study, kept current as responses land."""
+        return self._keyed("live_study", _STUDY, COMPANY_YEAR, self._by_company)
+
+    @cached_property
+    def opening_study(self) -> Table:
+        """What the live study started from."""
+        return self._table("opening_study", _STUDY)
+
+    @cached_property
+    def profile_fields(self) -> WideningTable:
+        """Every usable profile response, with a column for each field that was ever sent."""
+        columns = "source_seq bigint, company_id bigint"
+        return WideningTable(self.spark, f"{self.root}/profile_fields", columns)
+
+    @cached_property
+    def price_panel(self) -> Table:
+        """A cleaned close for every company and market day."""
         columns = """
-            company_id bigint, ticker string, sector_name string, fiscal_year int,
-            filing_date date, invested_capital double, avg_invested_capital double, ebit double,
-            roic double, close_adj_at_filing_date double, pct_change_fwd double,
-            pct_change_fwd2 double, pct_change_fwd3 double"""
-        return self._table("study", columns, sort_by=COMPANY_YEAR, cluster_by=["company_id"])
+            company_id bigint, price_date date, close_adj double, source_date date, age_days int"""
+        return self._table("price_panel", columns, sort_by=PRICE_KEY, cluster_by=["company_id"])
+
+    @cached_property
+    def bad_prices(self) -> Table:
+        """The current prices that the price panel leaves out."""
+        columns = "company_id bigint, price_date date, close_adj double, reason string"
+        return self._table("quarantine/price_panel", columns)
 
     @cached_property
     def roic(self) -> KeyedTable:
@@ -154,7 +188,7 @@ class Warehouse:
         columns = """
             company_id bigint, week_start date, first_close double, high_close double,
             low_close double, last_close double, price_days bigint"""
-        partitions = {"week_year": "year(week_start)"} | self._by_company
+        partitions = self._by_period("week", "week_start") | self._by_company
         return self._keyed("weekly_bars", columns, ["company_id", "week_start"], partitions)
 
     @cached_property
@@ -165,7 +199,7 @@ class Warehouse:
     @cached_property
     def distinct_quotes(self) -> Table:
         """Each distinct quote once."""
-        partitions = _PRICE_YEAR | self._by_company
+        partitions = self._by_period("price", "price_date") | self._by_company
         content = [*PRICE_KEY, "close_adj", "split_coef"]
         return self._table("distinct_quotes", _PRICE, partition_by=partitions, sort_by=content)
 
@@ -187,10 +221,10 @@ class Warehouse:
 
     def quoted_prices(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A price table kept current from flat quotes, which have an arrival order of their own."""
-        by_year = _PRICE_YEAR if "price_date" in keys else {}
+        by_date = self._by_period("price", "price_date") if "price_date" in keys else {}
         by_company = self._by_company if "company_id" in keys else {}
         columns = f"{_PRICE}, source_seq bigint"
-        return self._keyed(name, columns, list(keys), by_year | by_company, "source_seq")
+        return self._keyed(name, columns, list(keys), by_date | by_company, "source_seq")
 
     def quarantine(self, feed: str) -> Table:
         """What the loads of a feed set aside. ``record_pos`` is null for a whole response."""
@@ -207,6 +241,10 @@ class Warehouse:
         """What a load chose to work on."""
         return Table(self.spark, f"{self.load_folder(load_id).path}/work_list", columns)
 
+    def _by_period(self, name: str, day: str) -> dict[str, str]:
+        by_month = {f"{name}_month": f"month({day})"} if self._has_months else {}
+        return {f"{name}_year": f"year({day})"} | by_month
+
     def _table(self, name: str, columns: str, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", columns, **layout)
 

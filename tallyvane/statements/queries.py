@@ -1,5 +1,7 @@
 """Queries over the stored statements: the metric views, ROIC and each step on the way to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane.sources.dataset import Dataset
@@ -84,9 +86,17 @@ def roic_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.select(*COMPANY_YEAR, "roic", "revenue", "margin", "turnover", "incremental_roic")
 
 
-def pivot_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance sheets in wide form, with one column per item."""
-    return reshape.pivot_statements(open_dataset(spark, data_dir)["statement_lines"])
+def pivot_statements(
+    spark: SparkSession,
+    data_dir: str,
+    statement_type: str = "bs",
+    items: Sequence[str] | None = None,
+) -> DataFrame:
+    """Statements of one type with a column per item; by default whole balance sheets."""
+    if items is None and statement_type != "bs":
+        raise ValueError(f"name the items to take from statements of type {statement_type}")
+    lines = open_dataset(spark, data_dir)["statement_lines"]
+    return reshape.pivot_statements(lines, statement_type, items or reshape.BALANCE_SHEET_ITEMS)
 
 
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:

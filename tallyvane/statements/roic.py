@@ -42,11 +42,16 @@ def join_on_shared_columns(capital: DataFrame, ebit: DataFrame) -> DataFrame:
     return skew_join(capital, ebit, [name for name in capital.columns if name in ebit.columns])
 
 
-def roic_candidates(metrics: DataFrame, companies: DataFrame) -> DataFrame:
+def yearly_roic(metrics: DataFrame) -> DataFrame:
     """ROIC for every year of :func:`annual_metrics` that has both figures, complete or not."""
     # The average comes first: a year without EBIT still opens the next one.
     averaged = with_average_capital(metrics.where("invested_capital is not null"))
-    return with_current_ticker(with_roic(averaged.where("ebit is not null")), companies)
+    return with_roic(averaged.where("ebit is not null"))
+
+
+def roic_candidates(metrics: DataFrame, companies: DataFrame) -> DataFrame:
+    """:func:`yearly_roic` with each company's ticker."""
+    return with_current_ticker(yearly_roic(metrics), companies)
 
 
 def is_complete() -> Column:

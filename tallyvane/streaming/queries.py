@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyvane.research.study import study_changes
 from tallyvane.sources.warehouse import Warehouse
-from tallyvane.streaming import loads, monitors, quotes
+from tallyvane.streaming import loads, monitors, quotes, study
 from tallyvane.streaming.runner import Streams
 
 
@@ -45,6 +46,14 @@ def stream_roic_panel(
     return _catch_up(loads.keep_roic_current, spark, data_dir, warehouse_dir).roic.rows()
 
 
+def stream_study_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the warehouse and the study current, and list the study's net changes so far."""
+    warehouse = _catch_up(study.keep_study_current, spark, data_dir, warehouse_dir)
+    return study_changes(warehouse.opening_study.read(), warehouse.live_study.rows())
+
+
 def stream_latest_price(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -69,7 +69,10 @@ def pass_on_new_quotes(streams: Streams) -> StreamingQuery:
     def write_batch(quotes: DataFrame, step: Step) -> None:
         fresh = without_nan(quotes).select(*content).distinct()
         if table.exists():
-            fresh = skew_join(fresh, table.read_near(quotes), content, "left_anti")
+            # The calendar bounds the number of days.
+            days = F.broadcast(quotes.select("price_date").distinct())
+            passed_on = table.read_near(quotes).join(days, "price_date", "left_semi")
+            fresh = skew_join(fresh, passed_on, content, "left_anti")
         table.append(fresh, step)
 
     return streams.start("distinct_quotes", streams.read("price_quotes"), write_batch)

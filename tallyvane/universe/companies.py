@@ -5,9 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvane.operators.bloom import thin_to_keys
+from tallyvane.operators import skew
 from tallyvane.operators.dedup import latest
-from tallyvane.operators.skew import skew_join
 
 # The sector that is studied unless the caller names another.
 DEFAULT_SECTOR = "Oil & Gas - E&P"
@@ -48,12 +47,31 @@ def only_companies(rows: DataFrame, companies: Companies) -> DataFrame:
     if companies is None:
         return rows
     if isinstance(companies, DataFrame):
-        return skew_join(rows, distinct_companies(companies), ["company_id"], "left_semi")
+        return skew.skew_join(rows, distinct_companies(companies), ["company_id"], "left_semi")
     return rows.where(F.col("company_id").isin(list(companies)))
 
 
-def thin_to_companies(rows: DataFrame, companies: Companies) -> DataFrame:
-    """Like :func:`only_companies` without its shuffle, but rows of other companies may remain."""
-    if isinstance(companies, DataFrame):
-        return thin_to_keys(rows, companies, ["company_id"])
-    return only_companies(rows, companies)
+class CompanyFilter:
+    """:func:`only_companies` for tables that are too heavy to shuffle as they are stored.
+
+    Apply both methods. The first does the work if the companies are few enough to broadcast, and
+    the second otherwise, on rows that have been parsed or reduced by then.
+    """
+
+    def __init__(self, companies: Companies):
+        is_table = isinstance(companies, DataFrame)
+        self._companies = distinct_companies(companies) if is_table else companies
+        self._are_few = not is_table or skew.has_at_most(self._companies, skew.MAX_BROADCAST_KEYS)
+
+    def at_scan(self, rows: DataFrame) -> DataFrame:
+        """Drop the other companies' rows, if that takes no shuffle."""
+        if not self._are_few:
+            return rows
+        if isinstance(self._companies, DataFrame):
+            kept = rows.join(F.broadcast(self._companies), "company_id", "left_semi")
+            return kept.select(*rows.columns)
+        return only_companies(rows, self._companies)
+
+    def afterwards(self, rows: DataFrame) -> DataFrame:
+        """Drop those that :meth:`at_scan` left in."""
+        return rows if self._are_few else only_companies(rows, self._companies)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvane.sources.loaded import open_dataset
 from tallyvane.universe import companies, requests, tickers
 from tallyvane.universe.companies import DEFAULT_SECTOR
-from tallyvane.universe.requests import ROIC_STATEMENT_TYPES
+from tallyvane.universe.requests import ROIC_STATEMENT_TYPES, StatementRequests
+from tallyvane.universe.tickers import companies_listed_as
 
 
 def project_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,19 @@ def ticker_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.identity_groups(data["ticker_catalog"], data["companies"])
 
 
-def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every annual statement wanted for the companies in the catalog."""
-    listed = companies.distinct_companies(open_dataset(spark, data_dir)["ticker_catalog"])
-    return requests.StatementRequests().grid(listed)
+def request_grid(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] | None = None,
+    fiscal_years: Sequence[int] = StatementRequests.fiscal_years,
+    period_types: Sequence[str] = StatementRequests.period_types,
+    statement_types: Sequence[str] = StatementRequests.statement_types,
+) -> DataFrame:
+    """Every statement wanted for some tickers; by default ten annual ones for the whole catalog."""
+    catalog = open_dataset(spark, data_dir)["ticker_catalog"]
+    listed = catalog if tickers is None else companies_listed_as(catalog, tickers)
+    wanted = StatementRequests(fiscal_years, period_types, statement_types)
+    return wanted.grid(companies.distinct_companies(listed))
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
