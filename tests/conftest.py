@@ -4,9 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyvane import scratch
 from tallyvane.session import build_session
 from tallyvane.sources.tables import Table
+from tests.compare import plan_of
 from tests.crashes import Commits
 from tests.messy_market import MessyMarket
 from tests.tables import write_dataset
@@ -83,11 +86,38 @@ def commits(monkeypatch):
     """Records the commits to all tables, and can stop a job just before or after one."""
     log, commit = Commits(), Table._commit
 
-    def watched_commit(table, *arguments):
+    def watched_commit(table, base, rows, *arguments):
         log.check("before", table.path)
-        commit(table, *arguments)
+        commit(table, base, rows, *arguments)
+        log.last_plan = plan_of(rows)
         log.made.append(table.path)
         log.check("after", table.path)
 
     monkeypatch.setattr(Table, "_commit", watched_commit)
     return log
+
+
+@pytest.fixture(scope="module")
+def plan_log():
+    """The plans of all that a module's tests write or checkpoint, which results no longer show."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, scratch.checkpoint
+
+    def logged_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    def logged_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", logged_write)
+        patch.setattr(scratch, "checkpoint", logged_checkpoint)
+        yield plans
+
+
+@pytest.fixture
+def written_plans(plan_log):
+    """Gives the plans of what the test has written or checkpointed so far."""
+    earlier = len(plan_log)
+    return lambda: plan_log[earlier:]

@@ -10,6 +10,7 @@ class Commits:
 
     def __init__(self):
         self.made: list[str] = []
+        self.last_plan = ""
         self._planned_crash = None
 
     def count(self, table: str) -> int:

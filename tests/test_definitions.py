@@ -11,6 +11,8 @@ from tests.tables import write_dataset
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_files()]
+SLOW_NODES = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+ROWS_WHEN_EMPTY = {"roic_fixed_effects": 1, "column_profile": 52}
 REFUSE_EMPTY_TABLES = {
     "catalog_load": "no download",
     "sample_missing_tickers": "cannot draw",
@@ -25,7 +27,7 @@ def folders(samples, messy, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcome(spark, folders, request):
+def outcome(spark, folders, plan_log, request):
     """Runs the selected queries side by side, since each alone leaves most cores idle."""
 
     def run(dataset, name):
@@ -35,7 +37,7 @@ def outcome(spark, folders, request):
     cases = dict.fromkeys(
         (test.callspec.params["dataset"], test.callspec.params["name"])
         for test in request.session.items
-        if test.module is request.module
+        if test.module is request.module and hasattr(test, "callspec")
     )
     with ThreadPoolExecutor(6) as pool:
         running = {case: pool.submit(run, *case) for case in cases}
@@ -55,7 +57,7 @@ def test_query_equals_its_definition(outcome, folders, dataset, name):
 @pytest.mark.parametrize("dataset", ["sample"])
 def test_plan_has_no_cross_join_and_no_row_by_row_python(outcome, dataset, name):
     plan, _ = outcome(dataset, name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not SLOW_NODES.search(plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -67,4 +69,10 @@ def test_query_copes_with_empty_tables(outcome, folders, dataset, name):
     elif name in DEFINED:
         assert_same(outcome(dataset, name)[1], defined_result(name, folders[dataset]))
     else:
-        assert outcome(dataset, name)[1].num_rows == (name == "roic_fixed_effects")
+        assert outcome(dataset, name)[1].num_rows == ROWS_WHEN_EMPTY.get(name, 0)
+
+
+def test_no_step_written_on_the_way_has_such_a_plan_either(spark, messy, outcome, plan_log):
+    QUERIES["stream_price_load"](spark, messy)
+    assert any("from_json" in plan for plan in plan_log)
+    assert not list(filter(SLOW_NODES.search, plan_log))

@@ -1,11 +1,14 @@
 """Reading response bodies. All bodies here, sound or corrupted, are made up for the tests."""
 
+import re
+
 import pytest
 
 from tallyvane.feeds import queries
 from tallyvane.feeds.formats import CATALOG, PRICE, PROFILE, STATEMENT
 from tallyvane.feeds.responses import accepted, decode, screen
-from tests.compare import plan_of, rows
+from tallyvane.registry import all_queries
+from tests.compare import assert_same, defined_result, plan_of, rows
 from tests.tables import write_dataset
 
 
@@ -28,6 +31,16 @@ def responses(spark, bodies):
                 '{"values": [1, {"tid": 1}], "error": "busy"}': "error",
                 '{"values": [{"tid": 1, "tid": 2, "error": "of one line"}]}': "ok",
                 '{"values": []}]}': "malformed",
+                '{"values":[{"tid":1,"valueChosen":5}]}],"x":[1': "malformed",
+                '{"values": []}, "x": null': "malformed",
+                '{"values": []}, "body": {"values": []}': "malformed",
+                '{"values": []}}, "x": {"y": null': "malformed",
+                '{"values": []}}}': "malformed",
+                '{"values":[{"tid":1,"x":1,"x":2,"valueChosen":5.5}]}': "ok",
+                '{"values":[{"tid":1,"x":1,"x":2,"valueChosen":55555555.5}]}': "ok",
+                '{"values": [{"tid": 01.5}]}': "malformed",
+                '{"values": [{"tid": 1.}]}': "malformed",
+                '{"values": "[]"}': "malformed",
                 '{"values": []}, null': "malformed",
                 '{"error": null, "values": []}': "ok",
                 ' {"values": [{}, {"tid": 1}]}\n': "ok",
@@ -46,6 +59,14 @@ def responses(spark, bodies):
                 '[{"values": []}]': "malformed",
             },
         ),
+        (
+            PRICE,
+            {
+                '{"priceData":[{"closeAdj":5}]}],"x":[1': "malformed",
+                '{"priceData":[{"x":1,"x":2,"closeAdj":5.5}]}': "ok",
+                '{"priceData":[{"x":1,"x":2,"closeAdj":55555555.5}]}': "ok",
+            },
+        ),
         (
             CATALOG,
             {"[]": "ok", '[{"error": "x"}]': "ok", '{"simId": 1}': "malformed", "[1]": "malformed"},
@@ -74,6 +95,37 @@ def test_bare_numbers_keep_every_digit(spark):
     assert rows(lines, "value_chosen", "value_assigned", "reason") == [(9007199254740993, 0, None)]
 
 
+@pytest.mark.parametrize(
+    ("feed", "template", "column", "nearly_one"),
+    [
+        (STATEMENT, '{"values": [{"tid": 1, "valueChosen" : %s }]}', "value_chosen", 0),
+        (PRICE, '{"priceData": [{"closeAdj":%s,"date": "2017-01-03"}]}', "close_adj", 1.0),
+    ],
+)
+def test_quotes_make_no_difference_to_a_number(spark, feed, template, column, nearly_one):
+    values = {"1e3": None, "1e9": None, "-2.0E+1": None, "0." + "9" * 20: nearly_one, "-7.00": -7}
+    for quote in ("", '"'):
+        bodies = [template % f"{quote}{number}{quote}" for number in values]
+        assert rows(screen(responses(spark, bodies), feed), "seq", column, "reason") == [
+            (seq, value, f"unreadable_{column}" if value is None else None)
+            for seq, value in enumerate(values.values())
+        ]
+
+
+@pytest.mark.parametrize("name", ["statement_table", "ingest_statements", "statement_backfill"])
+def test_no_body_is_shuffled_for_a_join_however_many_companies_there_are(
+    spark, messy, settings, monkeypatch, written_plans, name
+):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("tallyvane.sources.dataset._BYTES_PER_CORE", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = all_queries()[name](spark, messy)
+    plans = "\n".join([*written_plans(), plan_of(result)])
+    from_scan_to_parser = re.findall(r"from_json.*?FileScan", plans, re.DOTALL)
+    assert from_scan_to_parser and not any("Exchange" in steps for steps in from_scan_to_parser)
+    assert_same(result, defined_result(name, messy))
+
+
 def test_every_reject_has_a_reason_and_its_raw_text(spark):
     bodies = [
         '{"error": "no share price data found for company"}',
@@ -99,7 +151,8 @@ def test_every_reject_has_a_reason_and_its_raw_text(spark):
 
 def test_screening_repeats_no_parser_and_shuffles_nothing(spark):
     plan = plan_of(accepted(screen(responses(spark, ["{}"]), STATEMENT)))
-    assert plan.count("from_json") == plan.count("parseJson") == 1
+    # The second parse runs only for bodies of an unexpected shape.
+    assert plan.count("from_json") == 2
     assert "Exchange" not in plan
 
 

@@ -8,8 +8,9 @@ import pytest
 
 from tallyvane.plans import queries
 from tallyvane.plans.companies import NoUsableResponse
-from tallyvane.quality.queries import response_rejects
+from tallyvane.quality.queries import profile_history, response_rejects
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.queries import scan_table
 from tallyvane.sources.schemas import STORED
 from tallyvane.sources.warehouse import Warehouse
 from tallyvane.statements.queries import roic_panel
@@ -44,7 +45,7 @@ def test_a_new_profile_load_appends_again_and_a_resumed_one_does_not(spark, tmp_
         companies=[{"company_id": 1}] * 3,
         profile_responses=[{"seq": 1, "company_id": 1, "body": {"simId": 77, "ticker": "A"}}],
     )
-    for load_id, appended, total in [("one", 3, 6), ("one", 3, 6), ("two", 3, 9)]:
+    for load_id, appended, total in [("one", 3, 6), ("one", 3, 6), ("two", 6, 12)]:
         table = queries.profile_load(spark, data, warehouse, load_id)
         counts = Counter(rows(table, "company_id", "appended"))
         assert counts == {(1, True): appended, (1, False): total - appended}
@@ -195,3 +196,72 @@ def test_rejects_table_keeps_the_raw_bodies(spark, messy, warehouse):
     written = Warehouse(spark, warehouse).rejects.read().where("feed = 'price'")
     landed = connect(messy).sql("SELECT seq, body FROM price_responses").fetchall()
     assert set() < set(rows(written, "seq", "body")) < set(landed)
+
+
+def test_a_warehouse_shows_stored_appended_and_upserted_profiles(spark, tmp_path, warehouse):
+    data = write_dataset(
+        tmp_path / "data",
+        companies=[{"company_id": 1, "ticker": "OLD"}],
+        profile_responses=[{"seq": n, "company_id": n, "body": {"ticker": "NEW"}} for n in (1, 2)],
+    )
+
+    def visible():
+        return rows(scan_table(spark, warehouse, "companies"), "company_id", "ticker")
+
+    queries.profile_load(spark, data, warehouse)
+    assert visible() == [(1, "NEW"), (1, "OLD")]
+    queries.upsert_profiles(spark, data, warehouse)
+    assert visible() == [(1, "NEW"), (1, "OLD"), (2, "NEW")]
+    assert profile_history(spark, warehouse).where("company_id = 1").count() == 2
+
+
+def test_a_one_day_load_rewrites_its_month_and_shuffles_no_stored_row(
+    spark, tmp_path, warehouse, commits
+):
+    days = [dt.date(2017, month, day) for month in (1, 2, 3) for day in (3, 4)]
+    body = {"priceData": [{"date": "2017-02-03", "closeAdj": 9}]}
+    data = write_dataset(
+        tmp_path / "data",
+        companies=[{"company_id": 1}],
+        price_quotes=[{"seq": n, "company_id": 1, "price_date": day} for n, day in enumerate(days)],
+        price_responses=[{"seq": 1, "company_id": 1, "body": body}],
+    )
+    prices = Warehouse.for_dataset(Dataset(spark, data), warehouse, company_buckets=4).prices
+    merged = queries.price_load(spark, warehouse, start_date=days[2], end_date=days[2])
+    outcomes = Counter(rows(merged, "close_adj", "merge_action"))
+    assert outcomes == {(None, "kept"): 5, (9, "updated"): 1}
+    (rewritten,) = prices.unused_folders()
+    assert "price_year=2017/price_month=2/" in rewritten
+    assert "partitioning(" not in commits.last_plan
+
+
+def test_price_history_parses_the_bodies_once(spark, messy, written_plans):
+    queries.price_history_load(spark, messy, rounds=3)
+    assert sum("from_json" in plan for plan in written_plans()) == 1
+
+
+def test_profile_fields_widen_the_table_and_come_back_as_sent(spark, tmp_path, warehouse):
+    # A made-up body with a repeated key, awkward keys and numbers that a parser would rewrite.
+    awkward = r"""{"name": "x", "name": "\u00e9 1.50", "Name": "", "a.b c": 1.50, "gone": null,
+        "": 1e3, "deep": {"z": [-0.0, true, "\/\ud83d\ude42"], "a": null}}"""
+    data = write_dataset(
+        tmp_path / "data",
+        companies=[{"company_id": 1}] * 2,
+        profile_responses=[
+            {"seq": 1, "company_id": 1, "body": {"simId": 7}},
+            {"seq": 2, "company_id": 2, "body": {"simId": 2}},
+            {"seq": 3, "company_id": 1, "body": '{"cut": '},
+        ],
+    )
+    assert rows(queries.profile_fields_load(spark, data, warehouse)) == [(1, 1, "simId", "7")]
+    land(tmp_path / "data", "profile_responses", [{"seq": 4, "company_id": 1, "body": awkward}])
+    assert rows(queries.profile_fields_load(spark, data, warehouse)) == [
+        (1, 1, "simId", "7"),
+        (4, 1, "", "1e3"),
+        (4, 1, "Name", ""),
+        (4, 1, "a.b c", "1.50"),
+        (4, 1, "deep", '{"z":[-0.0,true,"/🙂"],"a":null}'),
+        (4, 1, "name", "é 1.50"),
+    ]
+    wide = Warehouse(spark, warehouse).profile_fields.read()
+    assert rows(wide, "source_seq", "f_sim_id", "f_name") == [(1, "7", None), (4, None, "é 1.50")]

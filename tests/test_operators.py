@@ -14,7 +14,6 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyvane.operators.asof import asof_join
-from tallyvane.operators.bloom import thin_to_keys
 from tallyvane.operators.bootstrap import resampled_means
 from tallyvane.operators.components import connected_components
 from tallyvane.operators.dedup import earliest, latest
@@ -30,7 +29,7 @@ from tallyvane.operators.ranking import (
 )
 from tallyvane.operators.runs import value_runs
 from tallyvane.operators.sampling import exact_sample
-from tallyvane.operators.skew import skew_join, split_by_group_size
+from tallyvane.operators.skew import fan_out_join, skew_join, split_by_group_size
 from tests.compare import plan_of, rows
 
 
@@ -141,11 +140,14 @@ def test_skew_join_matches_null_keys_and_keys_of_another_width(spark):
     assert rows(skew_join(left, right, ["key"], "left")) == [(None, "none"), (1, "one"), (2, None)]
 
 
-def test_thinning_keeps_every_wanted_row_and_few_others(spark):
-    wanted = spark.range(-50_000, 50_000, 10).selectExpr("int(id) as id")
-    kept = {key for key, in thin_to_keys(spark.range(-50_000, 50_000), wanted, ["id"]).collect()}
-    assert kept >= set(range(-50_000, 50_000, 10))
-    assert len(kept) < 10_100
+def test_a_key_with_a_large_fan_out_is_spread_over_the_tasks(spark):
+    days = spark.range(2000).selectExpr("id % 10 as company", "id div 10 as day")
+    # Company 0 is on half of the lists, and so makes most of the result.
+    lists = spark.range(400).selectExpr("id as list", "if(id % 2 = 0, 0, id) as company")
+    joined = fan_out_join(days, lists, "company")
+    assert rows(joined) == rows(days.join(lists, "company"))
+    tasks = Counter(rows(joined.select(F.spark_partition_id(), "company").where("company = 0")))
+    assert len(tasks) > 3 and max(tasks.values()) < tasks.total() / 2
 
 
 def test_asof_join_takes_the_greatest_fact_dated_up_to_the_probe(spark):
@@ -163,7 +165,9 @@ def test_asof_join_takes_the_greatest_fact_dated_up_to_the_probe(spark):
     ]
 
 
-def test_merge_prefers_the_stage_unless_the_stored_row_is_newer(spark):
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_merge_prefers_the_stage_unless_the_stored_row_is_newer(spark, monkeypatch, max_keys):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", max_keys)
     stored = spark.createDataFrame([(1, 5), (2, 5), (3, None), (4, 5)], "key int, seq int")
     staged = spark.createDataFrame([(1, 4), (2, 5), (3, 0), (9, 1)], "key int, seq int")
     rest = [(2, 5, True), (3, 0, True), (4, 5, False), (9, 1, False)]
@@ -240,6 +244,19 @@ def test_rollup_of_deep_wide_and_cyclic_forests(spark, max_group_rows):
     assert rows(roll_up(nodes, ["forest"], max_group_rows)) == sorted(expected)
 
 
+@pytest.mark.parametrize("max_group_rows", [1000, 0])
+def test_rollup_is_exact_up_to_the_largest_bigint_and_fails_beyond(spark, settings, max_group_rows):
+    def total(*values):
+        tree = [(0, 0, None, 0)] + [(0, n, 0, value) for n, value in enumerate(values, start=1)]
+        nodes = spark.createDataFrame(tree, "forest int, node bigint, parent bigint, value bigint")
+        return rows(roll_up(nodes, ["forest"], max_group_rows), "node", "leaf_total")[0][1]
+
+    settings({"spark.sql.ansi.enabled": "false"})
+    assert total(2**62, 2**62, -1) == 2**63 - 1
+    with pytest.raises(Exception, match=f"{2**63} does not fit a bigint"):
+        total(2**62, 2**62)
+
+
 @pytest.mark.parametrize("top_parent", [None, 99])
 @pytest.mark.parametrize("length", [1, 3, 4, 6])
 def test_rollup_by_joins_does_not_stop_early_on_a_lone_chain(spark, length, top_parent):
@@ -284,7 +301,7 @@ def test_factors_predict_the_cells_that_were_left_out(spark):
     seen[0] = np.arange(60) == 0
     row, column = np.nonzero(seen)
     cells = pd.DataFrame({"row": row, "column": np.int32(7 * column - 20), "value": whole[seen]})
-    fit = factorise(spark.createDataFrame(cells), rank=2, passes=8, seed=0, ridge=0.01)
+    fit = factorise(spark.createDataFrame(cells), rank=2, seed=0, ridge=0.01)
     factors = np.array([factors for _, factors in rows(fit.columns)])
     for values, known in zip(whole[1:], seen[1:]):
         loadings = np.linalg.lstsq(factors[known], values[known])[0]
@@ -294,6 +311,12 @@ def test_factors_predict_the_cells_that_were_left_out(spark):
     np.testing.assert_allclose(found["fitted"], found["value"], atol=0.05)
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    cells = spark.range(400).selectExpr("id div 20 as row", "id % 20 as column", "sin(id) as value")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        factorise(cells, rank=2, seed=0, tolerance=1e-12, max_passes=2)
+
+
 def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['tallyvane'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(_roll_up_batch)

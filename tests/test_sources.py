@@ -85,6 +85,36 @@ def test_a_step_is_taken_once_even_after_compaction(spark, tmp_path, batch):
     assert len(plain.read().inputFiles()) == 1
 
 
+def test_many_appends_leave_few_folders_and_load_ids(spark, tmp_path, batch, monkeypatch):
+    monkeypatch.setattr("tallyvane.sources.tables._FOLDERS_PER_TIER", 3)
+    monkeypatch.setattr("tallyvane.sources.tables._REMEMBERED_LOADS", 4)
+    plain = Table(spark, tmp_path, COLUMNS)
+    plain.seed(batch((0, 1.0, 0)))
+    for day in range(1, 10):
+        plain.append(batch((day, 1.0, 0)), Step(f"load{day}"))
+    reopened = Table(spark, tmp_path, COLUMNS)
+    assert rows(reopened.read(), "day") == [(day,) for day in range(10)]
+    assert len(reopened.read().inputFiles()) == 2 and reopened.is_seeded()
+    assert [reopened.has_taken(Step(f"load{day}")) for day in (5, 6, 9)] == [False, True, True]
+
+
+def test_only_the_exact_partitions_of_a_batch_are_read(spark, tmp_path, batch):
+    grid = Table(spark, tmp_path, COLUMNS, {"week": "int(day / 7)", "half": "seq % 2"})
+    grid.append(batch(*[(day, 1.0, seq) for day in (1, 8) for seq in (0, 1)]))
+    near = grid.read_near(batch((2, 0.0, 0), (9, 0.0, 1)))
+    assert rows(near, "day", "seq") == [(1, 0), (8, 1)] and len(near.inputFiles()) == 2
+
+
+def test_only_a_step_that_was_written_here_can_be_discarded(spark):
+    step = scratch.written(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in step.inputFiles()]
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(str(files[0].parent)))
+    assert files[0].exists()
+    scratch.discard(step)
+    assert not files[0].parent.exists()
+
+
 def test_upsert_updates_inserts_and_keeps(table, batch):
     table.seed(batch((1, 10.0, 99), (2, 11.0, 99), (3, 12.0, 99)))
     updates = batch((2, 21.0, 1), (3, None, 2), (40, 13.0, 3))

@@ -6,7 +6,9 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyvane.streaming import loads, monitors, queries, quotes
+from tallyvane.plans.queries import upsert_profiles
+from tallyvane.research.queries import sort_by_roic
+from tallyvane.streaming import loads, monitors, queries, quotes, study
 from tallyvane.streaming.runner import Streams
 from tests.compare import assert_same, connect, defined_result, rows
 from tests.messy_market import MessyMarket
@@ -22,6 +24,12 @@ STREAMS = {
         "statements",
     ),
     "stream_roic_panel": (loads.keep_roic_current, ["statement_responses"], "before", "roic"),
+    "stream_study_changes": (
+        study.keep_study_current,
+        ["profile_responses", "statement_responses", "price_responses"],
+        "before",
+        "live_study",
+    ),
     "stream_latest_price": (quotes.keep_latest_prices, ["price_quotes"], "after", "latest_prices"),
     "stream_weekly_bars": (quotes.keep_weekly_bars, ["price_quotes"], "before", "weekly_bars"),
     "stream_quote_dedup": (quotes.pass_on_new_quotes, ["price_quotes"], "after", "distinct_quotes"),
@@ -77,6 +85,13 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, data, warehouse, com
         assert rows(streams.warehouse.late_quotes.read(), "seq") == expected
 
 
+def test_a_study_of_streamed_tables_keeps_the_stored_history(spark, messy, warehouse):
+    queries.stream_price_load(spark, messy, warehouse)
+    queries.stream_statement_load(spark, messy, warehouse)
+    upsert_profiles(spark, warehouse)
+    assert_same(sort_by_roic(spark, warehouse), defined_result("refresh_and_study", messy))
+
+
 def test_a_correction_can_remove_a_weekly_bar(spark, data, warehouse):
     quote = {"company_id": 1, "price_date": NOON.date()}
     write_dataset(data, price_quotes=[quote | {"seq": 1, "close_adj": 5.0}])

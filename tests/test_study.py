@@ -6,6 +6,7 @@ import random
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyvane.prices import queries as price_queries
@@ -188,8 +189,33 @@ def test_company_and_date_filters_reach_the_scan(spark, worked, settings):
     assert "LessThanOrEqual(price_date" in plan_of(price_queries.filter_date_range(spark, worked))
 
 
-def test_a_market_that_fills_the_bloom_filters_gives_the_same_study(spark, messy, monkeypatch):
-    monkeypatch.setattr("tallyvane.operators.bloom._LOG2_WORDS", 1)
+def test_the_study_is_one_lazy_plan_that_shuffles_by_company_once_per_side(
+    spark, worked, settings, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    returns = queries.forward_returns(spark, worked)
+    plan = plan_of(returns)
+    assert written_plans() == []
+    assert plan.count("price_quotes.parquet") == plan.count("companies.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 6 and "ShuffledHashJoin" not in plan
+    scans = plan_of(returns.where("company_id = 4")).splitlines()
+    assert any("price_quotes.parquet" in scan and "EqualTo(company_id,4)" in scan for scan in scans)
+
+
+def test_sql_never_answers_from_an_earlier_dataset(spark, worked, messy, tmp_path):
+    def filings_in(folder):
+        text = "select count(*) from identifier(:t)"
+        return queries.sql_query(spark, folder, text, {"t": "filings"}).first()[0]
+
+    for folder in (worked, messy):
+        assert filings_in(folder) == Dataset(spark, folder)["filings"].count()
+    with pytest.raises(AnalysisException, match="filings"):
+        filings_in(tmp_path)
+
+
+def test_a_universe_too_large_to_broadcast_gives_the_same_study(spark, messy, monkeypatch):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
     assert_same(queries.roic_study_sector(spark, messy), defined_result("roic_study_sector", messy))
 
 
