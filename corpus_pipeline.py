@@ -30,7 +30,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to their weights, taking each document with words up to three times."""
+    """Interleave the sources to their weights, taking a document with words up to 3 times."""
     corpus = mixing.Corpus(docs)
     return corpus.mix(corpus.cycling_weights(queries.SOURCE_WEIGHT_CYCLE), max_epochs=3).documents()
 
