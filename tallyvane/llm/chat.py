@@ -217,5 +217,5 @@ def _prefix_sums(items: str, amount: str) -> Column:
 
 
 def _computed_once(value: Column) -> Column:
-    """Keeps Catalyst from moving a value into a lambda, which would compute it for every element."""
+    """Keeps Catalyst from moving a value into a lambda, to be computed for every element."""
     return F.explode(F.array(value))

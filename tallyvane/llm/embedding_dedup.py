@@ -83,7 +83,7 @@ def embedding_groups(
 
 
 def _with_signatures(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
-    """Add ``signatures``: for each table, the vector's sides of its planes as the bits of a number."""
+    """Add ``signatures``: for each table, the vector's sides of its planes as bits."""
     _, n_planes, width = planes.shape
 
     @F.arrow_udf("array<long>")
@@ -95,7 +95,7 @@ def _with_signatures(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
 
 
 def _tiles(signed: DataFrame, part_size: int) -> DataFrame:
-    """Each vector once per table and part of its bucket, with its ``earlier`` tables' signatures."""
+    """Each vector once per table and part of its bucket, with its ``earlier`` signatures."""
     entries = signed.select("*", F.posexplode("signatures").alias("table", "signature")).selectExpr(
         "id",
         "copies",

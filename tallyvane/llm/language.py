@@ -67,7 +67,7 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Profiles:
-    """``ranks[i, j]`` is the rank of ``grams[i]`` in ``languages[j]``, or ``size`` if it has none."""
+    """``ranks[i, j]`` is the rank of ``grams[i]`` in ``languages[j]``, or ``size`` for none."""
 
     languages: list[str]
     grams: np.ndarray

@@ -79,7 +79,7 @@ class Mix:
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, and the tokens ``taken``."""
+        """Each document's ``size``, its source's size and ``target``, and the tokens ``taken``."""
         times = self.schedule.groupBy("serial").agg(F.count("*").alias("times"))
         counted = self.sized.join(times, "serial", "left").fillna({"times": 0})
         return counted.selectExpr(

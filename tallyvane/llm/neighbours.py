@@ -145,8 +145,8 @@ def _search_windows(
     """Cut the curves into blocks, and score each query in those that its windows reach."""
     block_rows = min(search.block_rows, window // 2)
     last = places.agg(F.max("place")).first()[0]
-    reach = F.when(F.col("is_query"), window).otherwise(0)
-    ends = F.greatest(F.col("place") - reach, F.lit(1)), F.least(F.col("place") + reach, F.lit(last))
+    place, reach = F.col("place"), F.when(F.col("is_query"), window).otherwise(0)
+    ends = F.greatest(place - reach, F.lit(1)), F.least(place + reach, F.lit(last))
     steps = F.sequence(*(F.floor(end / block_rows) for end in ends))
     entries = places.withColumn("step", F.explode(steps)).select(
         "id", "is_query", (F.col("step") * search.n_curves + F.col("curve")).alias("block")

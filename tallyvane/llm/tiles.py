@@ -18,7 +18,7 @@ def crowded_blocks(rows: DataFrame, load: Column, max_load: int) -> DataFrame:
 
 
 def with_part(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Add the number of ``parts`` of each row's block, and the ``part`` that its ``id`` falls in."""
+    """Add the number of ``parts`` of each row's block, and the ``part`` of its ``id``."""
     counted = skew_join(rows, crowded, ["block"], "left").fillna({"parts": 1})
     return counted.withColumn("part", F.pmod(F.xxhash64("id", "block"), "parts"))
 

@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of the string kernels of their words. Its Nyström landmarks
 are single words: insults, and the harmless words that look most like them. A sentence's margin is
 then a sum over its words, so each distinct word is measured once however often it occurs. A text is
-judged by its worst sentence, by how much of it is toxic and by its length, as the labels weigh them.
+judged by its worst sentence, how much of it is toxic and its length, as the labels weigh them.
 """
 
 import random
@@ -113,8 +113,8 @@ def score_toxicity(
     """Add a ``score`` from 0 to 1 and ``predicted``, replacing columns of those names.
 
     ``predicted`` is 1 from ``threshold`` up. Every sentence of a text counts, however long it is. A
-    null or wordless text has no toxic sentence, and gets the score of a clean one. Every row is judged on
-    its text alone and without a shuffle, so repeated rows repeat and no rows give no rows.
+    null or wordless text has no toxic sentence, and gets the score of a clean one. Every row is
+    judged on its text alone and without a shuffle: repeated rows repeat, and no rows give no rows.
     """
     score = _toxicity(F.col(text_column), model)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
@@ -164,8 +164,8 @@ def _sentence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _cue_words(toxic_words: DataFrame, vocabulary: DataFrame, toxic_per_clean: float) -> DataFrame:
     """The words that explain why texts are toxic, with their ``evidence``.
 
-    Each toxic text names the words, or beginnings of words, that are about the most lopsided towards
-    toxic texts. A rare word that only happens to stand beside an insult is therefore not named.
+    Each toxic text names the words, or beginnings of words, that are about its most lopsided
+    towards toxic texts. A rare word that only happens to stand beside an insult is not named.
     """
     evidence = F.col("toxic") / (1 + 4 * toxic_per_clean * F.col("clean"))
     stems = [F.concat("word", F.lit(" ")), *(F.left("word", F.lit(n)) for n in _STEM_LENGTHS)]

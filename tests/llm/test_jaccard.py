@@ -67,8 +67,8 @@ def test_threshold_is_inclusive_and_links_chain(spark):
 def test_odd_texts(spark):
     chance = random.Random(1)
     start, ending = words(chance, 60_000), words(chance, 60_000)
-    values = [None, None, "", " \t\n", "A\x0bb", " a  B ", "a\xa0b", "É", "é", "a b c d", "a b c d e"]
-    values += ["a " * 9, "a " * 5, "a " * 4, "\0"]
+    values = [None, None, "", " \t\n", "A\x0bb", " a  B ", "a\xa0b", "É", "é"]
+    values += ["a b c d", "a b c d e", "a " * 9, "a " * 5, "a " * 4, "\0"]
     values += map(" ".join, [start + ending, start + ending[::-1], ["new", *start, *ending]])
     found = jaccard_groups(with_clashing_columns(texts(spark, values), "n_shingles"))
     assert rows(found) == by_all_pairs(values)

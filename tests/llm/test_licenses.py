@@ -1,4 +1,4 @@
-"""Licence scanning on variants of known wordings. The copyright holders are made up for the test."""
+"""Licence scanning on variants of known wordings. The copyright holders are made up."""
 
 import textwrap
 
@@ -55,7 +55,8 @@ def test_notices_are_found_anywhere_in_a_long_text(spark, known):
 
 
 def test_odd_rows_and_the_callers_own_wordings(spark):
-    wordings = [("B", "Frei für alle"), ("A", "FREI FÜR ALLE!"), ("C", "..."), ("D", None), (None, "x")]
+    wordings = [("B", "Frei für alle"), ("A", "FREI FÜR ALLE!")]
+    wordings += [("C", "..."), ("D", None), (None, "x")]
     own = license_digests(spark.createDataFrame(wordings, "license_id string, text string"))
     given = [(None, "frei, für alle"), (1, None), (2, ""), (3, "x"), (3, "x"), (4, "frei fär alle")]
     docs = with_clashing_columns(spark.createDataFrame(given, ["doc_id", "text"]), "license_id")

@@ -88,7 +88,7 @@ def test_no_rows(spark):
 def test_running_totals_cross_the_slices_of_a_large_group(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(0)
-    given = [(chance.choice("aaaab") if n % 7 else None, n, chance.randint(0, 9)) for n in range(500)]
+    given = [(chance.choice([*"aaaab", None]), n, chance.randint(0, 9)) for n in range(500)]
     table = spark.createDataFrame(given, "name string, step int, amount int")
     found = rows(with_running_totals(table, ["name"], ["step"], {"total": F.col("amount")}))
     for name in (None, "a", "b"):

@@ -1,4 +1,4 @@
-"""Sampled encoding against an enumeration of all segmentations, and against the library's decoder."""
+"""Sampled encoding against an enumeration of all segmentations, and SentencePiece's decoder."""
 
 import math
 import os
@@ -64,7 +64,7 @@ def test_any_text_decodes_to_itself(vocabulary, sampler, model, values):
     flat, offsets = sampler.sample(vocabulary.prefixed(pa.array(values)), np.arange(len(values)))
     ids = pa.ListArray.from_arrays(offsets, flat)
     assert vocabulary.spell(ids).cast("string").to_pylist() == values
-    assert [model.decode(one) for one in ids.to_pylist() if one] == [text for text in values if text]
+    assert [model.decode(one) for one in ids.to_pylist() if one] == list(filter(None, values))
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, vocabulary):
