@@ -23,7 +23,7 @@ from tallyvane import scratch
 from tallyvane.llm import arrays
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
 from tallyvane.llm.rows import one_row_per_key
-from tallyvane.llm.shingles import describe_sets, shared_shingles
+from tallyvane.llm.shingles import describe_sets, with_shared_shingles
 from tallyvane.llm.tiles import compare_in_tiles, crowded_blocks, with_part
 from tallyvane.operators.skew import skew_join
 
@@ -63,13 +63,8 @@ def jaccard_groups(
         .groupBy("digest", F.col("n_shingles").alias("size"))
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    contenders = scratch.written(
-        shared_shingles(texts, width, total)
-        .join(representatives, "id")
-        .groupBy("id", "size", "copies")
-        .agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
-        .where(_prefix_length(share) > 0)
-    )
+    shared = with_shared_shingles(representatives.drop("digest"), texts, width, total)
+    contenders = scratch.written(shared.where(_prefix_length(share) > 0))
     sets = scratch.written(_rare_first(contenders).where(_prefix_length(share) > 0))
     scratch.discard(contenders)
     summaries = scratch.written(_find_links(sets, share, block_load))

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyvane.llm import arrays
 
@@ -18,6 +19,8 @@ from tallyvane.llm import arrays
 SHINGLES_PER_BUCKET = 1_500_000
 # Shingle hashes are even. In transit, the last bit marks one that is already known to be shared.
 _SHARED = np.uint64(1)
+_PACKED = "bucket long, shingles binary, owners binary"
+_PRIME = 2**31 - 1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -60,8 +63,10 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n_shingles long, digest binary")
 
 
-def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """The ``shingles`` of each ``id`` that another document has too, spread over several rows."""
+def with_shared_shingles(
+    wanted: DataFrame, docs: DataFrame, width: int, total_shingles: int
+) -> DataFrame:
+    """Add to each wanted ``id`` those of its ``shingles`` that another of the ``docs`` has too."""
     n_buckets = 1 + total_shingles // SHINGLES_PER_BUCKET
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,21 +76,33 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
             repeated, surplus = _repeats(shingles)
             # One occurrence tells a shingle's bucket all it needs. The others are spread by their
             # document, so that a shingle which is everywhere crowds no bucket.
-            route = np.where(surplus, arrays.scramble(owners.view(np.uint64)), shingles >> 1)
-            buckets = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            starts = arrays.run_starts(buckets[order])
-            offsets = 8 * np.append(starts, len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]].astype(np.int64),
-                    "shingles": arrays.split_bytes((shingles | repeated)[order], offsets),
-                    "owners": arrays.split_bytes(owners[order], offsets),
-                }
-            )
-
-    dealt = docs.dropna().mapInArrow(deal, "bucket long, shingles binary, owners binary")
-    return dealt.groupBy("bucket").applyInArrow(_sift, "id long, shingles array<long>")
+            buckets = _bucket(np.where(surplus, owners, shingles.view(np.int64)), n_buckets)
+            yield from _packed(buckets, shingles | repeated, owners).to_batches()
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        shingles, owners = _unpacked(bucket)
+        shared = (shingles & _SHARED).astype(bool)
+        shingles &= ~_SHARED
+        shared |= _repeats(shingles)[0]
+        return _packed(_bucket(owners[shared], n_buckets), shingles[shared], owners[shared])
+
+    def gather(rows: pa.Table, bucket: pa.Table) -> pa.Table:
+        shingles, owners = _unpacked(bucket)
+        order, ids = np.argsort(owners), rows["id"].to_numpy()
+        starts, stops = (np.searchsorted(owners, ids, side, order) for side in ("left", "right"))
+        found = shingles[order[arrays.ranges(starts, stops - starts)]].view(np.int64)
+        offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
+        return rows.append_column("shingles", pa.ListArray.from_arrays(offsets, found))
+
+    sifted = docs.dropna().mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(sift, _PACKED)
+    rows = wanted.withColumn("bucket", _bucket(F.col("id"), n_buckets))
+    both = rows.groupBy("bucket").cogroup(sifted.groupBy("bucket"))
+    return both.applyInArrow(gather, f"{rows.schema.toDDL()}, shingles array<long>").drop("bucket")
+
+
+def _bucket(number: Column | np.ndarray, n_buckets: int) -> Column | np.ndarray:
+    """A step of Lehmer's generator, which Spark and NumPy compute alike."""
+    return (number % _PRIME + _PRIME) * 48271 % _PRIME % n_buckets
 
 
 def _sets_by_slice(
@@ -108,16 +125,23 @@ def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, surplus
 
 
-def _sift(bucket: pa.Table) -> pa.Table:
-    def unpacked(name: str) -> np.ndarray:
-        return np.concatenate([arrays.bytes_and_offsets(part)[0] for part in bucket[name].chunks])
+def _packed(buckets: np.ndarray, shingles: np.ndarray, owners: np.ndarray) -> pa.Table:
+    """One row per bucket. An owner's shingles stay together, so the owners compress well."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = arrays.run_starts(buckets[order])
+    offsets = 8 * np.append(starts, len(order))
+    return pa.table(
+        {
+            "bucket": buckets[order[starts]],
+            "shingles": arrays.split_bytes(shingles[order], offsets),
+            "owners": arrays.split_bytes(owners[order], offsets),
+        }
+    )
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def joined(name: str) -> np.ndarray:
+        parts = (arrays.bytes_and_offsets(part)[0] for part in rows[name].chunks if len(part))
+        return np.concatenate([np.empty(0, np.uint8), *parts])
 
-    shingles = unpacked("shingles").view(np.uint64)
-    shared = (shingles & _SHARED).astype(bool)
-    shingles &= ~_SHARED
-    shared |= _repeats(shingles)[0]
-    owners = unpacked("owners").view(np.int64)[shared]
-    starts = arrays.run_starts(owners)
-    offsets = np.append(starts, len(owners)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, shingles[shared].view(np.int64))
-    return pa.table({"id": owners[starts], "shingles": lists})
+    return joined("shingles").view(np.uint64), joined("owners").view(np.int64)
