@@ -18,7 +18,7 @@ _WHILE_WRITING = {
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
-_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_folders: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,23 +50,27 @@ def written(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but through Parquet, so Spark learns the true size.
 
     Loops need this. A checkpoint inherits its plan's size estimate, which every self-join
-    squares until planning takes longer than the work.
+    squares until planning takes longer than the work. The folder is removed when the application
+    ends, unless :func:`discard` removes it sooner.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     with settings(spark, _WHILE_WRITING):
         rows.write.parquet(path)
     step = spark.read.schema(rows.schema).parquet(path)
-    _step_folders[step] = path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.deleteOnExit(folder)
+    _step_folders[step] = file_system, folder
     return step
 
 
 def discard(*steps: DataFrame) -> None:
     """Remove the folders that :func:`written` made for steps that nothing will read again."""
     for step in steps:
-        spark = step.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(_step_folders.pop(step))
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        file_system, folder = _step_folders.pop(step)
+        file_system.cancelDeleteOnExit(folder)
+        file_system.delete(folder, True)
 
 
 @contextmanager
