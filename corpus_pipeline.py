@@ -4,10 +4,13 @@ Each stage takes the session, the documents that the stage before kept, and the
 the last return rows with the columns that they were given. No documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvane import scratch
 from tallyvane.llm import jaccard, language, mixing, pieces, queries, toxicity
+from tallyvane.session import build_session
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous is not documents:
             scratch.discard(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="a new Parquet folder for the encoded mix")
+    paths = parser.parse_args()
+    run(build_session(), paths.data_dir).write.parquet(paths.output)
