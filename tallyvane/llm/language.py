@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvane.llm import arrays
-from tallyvane.llm.rows import first_per_label, labelled_sample
+from tallyvane.llm.rows import sample_per_label
 
 UNDETERMINED = "und"
 # All profiles go to every task, so their number is checked.
@@ -93,27 +93,33 @@ class Profiles:
 def learn_profiles(
     docs: DataFrame,
     profile_size: int = 2000,
-    max_docs_per_language: int = 2000,
+    docs_per_language: int = 2000,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> Profiles:
-    """Rank the n-grams of each language over up to ``max_docs_per_language`` whole texts.
+    """Rank the n-grams of each language over about ``docs_per_language`` whole texts.
 
     Rows without a language or without letters teach nothing, and repeated texts count once.
     N-grams of equal count are ranked in a fixed order. No rows give no profiles.
     """
     examples = docs.select(text_column, F.col(language_column).cast("string")).toDF("text", "label")
-    sample = labelled_sample(examples.where(F.col("text").rlike(r"\p{L}")), max_docs_per_language)
+    sample = sample_per_label(examples.where(F.col("text").rlike(r"\p{L}")), docs_per_language)
     counts = sample.mapInArrow(_count_grams, "label string, gram long, count long")
-    totals = counts.groupBy("label", "gram").agg((-F.sum("count")).alias("rarity"))
-    top = first_per_label(totals, F.struct("rarity", "gram"), profile_size)
-    if top.count() > MAX_LANGUAGES * profile_size:
+    by_count = Window.partitionBy("label").orderBy(F.desc("count"), "gram")
+    listed = (
+        counts.groupBy("label", "gram")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("rank", F.row_number().over(by_count) - 1)
+        .where(F.col("rank") < profile_size)
+        .limit(MAX_LANGUAGES * profile_size + 1)
+        .toArrow()
+    )
+    if len(listed) > MAX_LANGUAGES * profile_size:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")
-    listed = top.toArrow().sort_by([(name, "ascending") for name in ("label", "rarity", "gram")])
     languages, columns = np.unique(listed["label"].to_numpy(), return_inverse=True)
     grams, rows = np.unique(listed["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), profile_size, np.min_scalar_type(profile_size))
-    ranks[rows, columns] = arrays.place_in_run(columns)
+    ranks[rows, columns] = listed["rank"].to_numpy()
     return Profiles(list(languages), grams, ranks, profile_size)
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvane import scratch
 from tallyvane.llm import (
     embedding_dedup,
     jaccard,
@@ -17,8 +18,8 @@ from tallyvane.llm import (
     toxicity,
     url_filter,
 )
-from tallyvane.llm.rows import first_per_label
-from tallyvane.operators.skew import skew_join
+from tallyvane.llm.rows import sample_per_label
+from tallyvane.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_small, skew_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -49,7 +50,8 @@ def learn_toxicity(
     The training sample is drawn from the labels, so the documents need no shuffle to meet them.
     """
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    chosen = first_per_label(marks.dropna(), F.xxhash64("doc_id"), training.max_texts_per_label)
+    chosen = scratch.written(sample_per_label(marks, training.texts_per_label))
+    chosen = broadcast_if_small(chosen, MAX_BROADCAST_KEYS)
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     return toxicity.fit_toxicity(labelled, training, label_column="label")
 

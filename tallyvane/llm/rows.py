@@ -1,12 +1,10 @@
 """Row-level conventions that the operators share: words, repeated ids and training samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
-from tallyvane.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_small, split_by_group_size
-
-_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+from tallyvane.operators.skew import broadcast_if_small, split_by_group_size
 
 
 def word_count(text: Column) -> Column:
@@ -30,22 +28,14 @@ def one_row_per_key(rows: DataFrame, key: Column, preference: Column) -> DataFra
     return others.select("row").union(chosen.select("row")).select("row.*")
 
 
-def first_per_label(rows: DataFrame, order: Column, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each ``label``, marked for broadcast if they are few in all."""
-    place = F.row_number().over(Window.partitionBy("label").orderBy(order))
-    # Up to this limit, Spark cuts a label's rows in every task before it brings them together.
-    with scratch.settings(rows.sparkSession, {_GROUP_LIMIT_SETTING: str(limit)}):
-        first = rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
-        return broadcast_if_small(scratch.written(first), MAX_BROADCAST_KEYS)
-
-
-def labelled_sample(examples: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` distinct texts of each label, chosen by their hash.
+def sample_per_label(rows: DataFrame, per_label: int) -> DataFrame:
+    """About ``per_label`` distinct rows of each ``label``, or all if it has fewer.
 
-    ``examples`` has ``text`` and ``label``; rows that lack either are ignored. The result also has
-    that hash, as ``example``. Texts outside the sample are not shuffled.
+    Rows are chosen by their hash as they are scanned, so those outside the sample are never
+    shuffled. Rows with a null are left out.
     """
-    examples = examples.dropna().withColumn("example", F.xxhash64("text", "label"))
-    distinct = examples.select("label", "example").distinct()
-    chosen = first_per_label(distinct, F.col("example"), per_label)
-    return examples.join(chosen, ["label", "example"], "left_semi").distinct()
+    rows = rows.dropna()
+    counts = broadcast_if_small(scratch.written(rows.groupBy("label").count()))
+    lot = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    chosen = rows.join(counts, "label").where(lot * F.col("count") < per_label)
+    return chosen.select(*rows.columns).distinct()

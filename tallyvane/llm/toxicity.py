@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.llm import arrays
-from tallyvane.llm.rows import labelled_sample
+from tallyvane.llm.rows import sample_per_label
 from tallyvane.llm.sentences import Sentences, split_sentences
 from tallyvane.llm.string_kernel import Landmarks, fit_svm
 
@@ -36,7 +36,7 @@ _REMEMBERED_WORDS = 1 << 20
 class Training:
     """The bounds of a fit. Only the chosen sentences and landmarks leave the executors."""
 
-    max_texts_per_label: int = 4000
+    texts_per_label: int = 4000
     toxic_sentences: int = 1500
     # Each pass adds this many clean sentences: those that the fit so far finds most toxic.
     clean_sentences: int = 2500
@@ -93,8 +93,8 @@ def fit_toxicity(
     label are ignored, and repeats count once. Without both labels, the model finds nothing toxic.
     """
     examples = labelled.select(text_column, F.col(label_column).cast("int")).toDF("text", "label")
-    sample = labelled_sample(examples.where("label in (0, 1)"), training.max_texts_per_label)
-    sample = scratch.written(sample)
+    sample = sample_per_label(examples.where("label in (0, 1)"), training.texts_per_label)
+    sample = scratch.written(sample.withColumn("example", F.xxhash64("text", "label")))
     n_texts = dict(sample.groupBy("label").count().collect())
     if len(n_texts) < 2:
         return ToxicityModel()
