@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working on text takes some tens of bytes per byte, so a task takes this much text at a time.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyvane import scratch
 from tallyvane.llm import arrays
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
-from tallyvane.llm.rows import one_row_per_key
+from tallyvane.llm.rows import one_row_per_key, use_small_batches
 from tallyvane.llm.shingles import describe_sets, with_shared_shingles
 from tallyvane.llm.tiles import compare_in_tiles, crowded_blocks, with_part
 from tallyvane.operators.skew import skew_join
@@ -53,6 +53,7 @@ def jaccard_groups(
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
+    use_small_batches(docs.sparkSession)
     share = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
     texts = one_row_per_key(texts, F.col("id"), F.col("text"))

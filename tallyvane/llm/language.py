@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvane.llm import arrays
-from tallyvane.llm.rows import sample_per_label
+from tallyvane.llm.rows import sample_per_label, use_small_batches
 
 UNDETERMINED = "und"
 # All profiles go to every task, so their number is checked.
@@ -102,6 +102,7 @@ def learn_profiles(
     Rows without a language or without letters teach nothing, and repeated texts count once.
     N-grams of equal count are ranked in a fixed order. No rows give no profiles.
     """
+    use_small_batches(docs.sparkSession)
     examples = docs.select(text_column, F.col(language_column).cast("string")).toDF("text", "label")
     sample = sample_per_label(examples.where(F.col("text").rlike(r"\p{L}")), docs_per_language)
     counts = sample.mapInArrow(_count_grams, "label string, gram long, count long")
@@ -133,6 +134,7 @@ def identify_language(
     learned. A tie goes to the language that sorts first. Every row is judged on its text alone and
     without a shuffle, so repeated rows repeat and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     verdict = _nearest_language(F.col(text_column), profiles, document_grams)
     return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
 
@@ -150,6 +152,7 @@ def keep_known_languages(
     """
     if not profiles.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
+    use_small_batches(docs.sparkSession)
     verdict = _nearest_language(F.col(text_column), profiles, document_grams)
     return docs.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
 

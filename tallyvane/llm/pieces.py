@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyvane.llm import arrays
 from tallyvane.llm.piece_lattice import Lattice, PathSampler
+from tallyvane.llm.rows import use_small_batches
 
 # How a SentencePiece model writes a space.
 _SPACE_MARK = "▁"
@@ -82,6 +83,7 @@ def encode(
     like any other. Strings such as ``</s>`` are ordinary text. Columns named like the results are
     replaced, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     weights = alpha * vocabulary.log_probabilities
 
     @F.arrow_udf("token_ids array<int>, lossless boolean")
@@ -110,6 +112,7 @@ def decode(
     A null list gives null. Null and control ids spell nothing, bytes that are not UTF-8 become
     U+FFFD, and an id outside the vocabulary is an error.
     """
+    use_small_batches(rows.sparkSession)
 
     @F.arrow_udf("string")
     def spell_pieces(ids: pa.Array) -> pa.Array:

@@ -1,11 +1,24 @@
-"""Row-level conventions that the operators share: words, repeated ids and training samples."""
+"""Conventions that the operators share: batches, words, repeated ids and training samples."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
+from tallyvane.llm.arrays import SLICE_BYTES
 from tallyvane.operators.skew import broadcast_if_small, split_by_group_size
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a slice at a time, unless the session sets its own limit.
+
+    A default batch of documents is tens of megabytes, and each task keeps several copies of it
+    outside the JVM's heap. The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyvane.llm import arrays
 
 # A task sorts about this many shingles at a time.
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = 1_000_000
 # Shingle hashes are even. In transit, the last bit marks one that is already known to be shared.
 _SHARED = np.uint64(1)
 _PACKED = "bucket long, shingles binary, owners binary"

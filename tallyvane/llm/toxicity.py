@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.llm import arrays
-from tallyvane.llm.rows import sample_per_label
+from tallyvane.llm.rows import sample_per_label, use_small_batches
 from tallyvane.llm.sentences import Sentences, split_sentences
 from tallyvane.llm.string_kernel import Landmarks, fit_svm
 
@@ -92,6 +92,7 @@ def fit_toxicity(
     sets toxic texts apart; its other sentences are left out. Rows with a null text or any other
     label are ignored, and repeats count once. Without both labels, the model finds nothing toxic.
     """
+    use_small_batches(labelled.sparkSession)
     examples = labelled.select(text_column, F.col(label_column).cast("int")).toDF("text", "label")
     sample = sample_per_label(examples.where("label in (0, 1)"), training.texts_per_label)
     sample = scratch.written(sample.withColumn("example", F.xxhash64("text", "label")))
@@ -116,6 +117,7 @@ def score_toxicity(
     null or wordless text has no toxic sentence, and gets the score of a clean one. Every row is
     judged on its text alone and without a shuffle: repeated rows repeat, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     score = _toxicity(F.col(text_column), model)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
@@ -124,6 +126,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` does not predict to be toxic."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_toxicity(F.col(text_column), model) < threshold)
 
 
