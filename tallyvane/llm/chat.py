@@ -160,22 +160,22 @@ def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """The ``turns`` of each ``section`` in order, after copies of those that it may repeat."""
     size = budget.section_turns
     short, long = split_by_group_size(rows, ["conversation"], size)
-    members = short.selectExpr("conversation", "turn", "0L as section", f"{_OWN} as reason")
-    if long is not None:
-        homes = f"""concat(
-            array(struct(position div {size} as section, {_OWN} as reason)),
-            filter(
-                if(position = 0 and turn.role = 'system',
-                    transform(sequence(0, group_size div {size}),
-                        s -> struct(s as section, {_SYSTEM} as reason)),
-                    array(struct(
-                        (position + {budget.history_turns}) div {size} as section,
-                        {_HISTORY} as reason))),
-                copy -> copy.section * {size} between position + 1 and group_size - 1))"""
-        numbered = with_position(long, ["conversation"], ["turn"])
-        members = members.union(numbered.select("conversation", "turn", F.inline(F.expr(homes))))
-    in_order = F.sort_array(F.collect_list(F.struct("reason", "turn.*")))
-    return members.groupBy("conversation.conv_id", "section").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("reason", "turn.*"))).alias("turns")
+    # Grouped by conversation alone, these need no further shuffle for work per conversation.
+    whole = short.withColumn("reason", F.lit(_OWN)).groupBy("conversation.conv_id").agg(in_order)
+    whole = whole.withColumn("section", F.lit(0).cast("long"))
+    if long is None:
+        return whole
+    copies = f"""if(position = 0 and turn.role = 'system',
+        transform(sequence(0, group_size div {size}),
+            s -> struct(s as section, {_SYSTEM} as reason)),
+        array(struct(
+            (position + {budget.history_turns}) div {size} as section, {_HISTORY} as reason)))"""
+    homes = f"""array(struct(position div {size} as section, {_OWN} as reason)) || filter(
+        {copies}, copy -> copy.section * {size} between position + 1 and group_size - 1)"""
+    numbered = with_position(long, ["conversation"], ["turn"])
+    members = numbered.select("conversation", "turn", F.inline(F.expr(homes)))
+    return whole.unionByName(members.groupBy("conversation.conv_id", "section").agg(in_order))
 
 
 def _cut_windows(sections: DataFrame, budget: Budget) -> DataFrame:
