@@ -16,6 +16,7 @@ from tallyvane.operators.skew import skew_join
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_REST = r"(?s)://([^/?#]*)([^?#]*)(.*)"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -77,11 +78,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .where(F.col("support") >= least_count)
     )
     telling_first = F.sort_array(F.collect_list(F.struct(F.expr("urls / support"), "token")))
-    baskets = (
-        skew_join(postings.where("unwanted = 1"), frequent, ["token"])
-        .groupBy("url")
-        .agg(F.slice(telling_first["token"], 1, mining.max_tokens).alias("items"))
+    # No rule has a rare token, so without those many URLs are alike and can be measured as one.
+    reduced = scratch.written(
+        skew_join(postings, frequent, ["token"])
+        .groupBy("url", "unwanted")
+        .agg(telling_first["token"].alias("url_tokens"))
+        .drop("url")
     )
+    offered = F.slice("url_tokens", 1, mining.max_tokens).alias("items")
+    baskets = reduced.where("unwanted = 1").select(offered)
+    alike = reduced.groupBy("url_tokens").agg(F.sum("unwanted"), F.count("*"))
+    alike = alike.toDF("url_tokens", "unwanted", "urls")
+    # Each of these few rows is much work, which adaptive execution cannot tell from their size.
+    alike = alike.repartition(int(labelled.sparkSession.conf.get(_PARTITIONS)), "url_tokens")
     members = _frequent_sets(baskets, least_count).withColumn("token", F.explode("tokens"))
     candidates = scratch.written(
         skew_join(members, frequent, ["token"])
@@ -89,9 +98,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
     )
     confident = scratch.written(
-        _matches(examples, candidates)
+        _matches(alike, candidates)
         .groupBy("tokens", "key")
-        .agg(F.sum("unwanted").alias("support"), F.avg("unwanted").alias("confidence"))
+        .agg(F.expr("sum(unwanted) as support"), F.expr("sum(unwanted) / sum(urls) as confidence"))
         .where(F.col("confidence") >= mining.min_confidence)
     )
     contained = _matches(confident.select(F.col("tokens").alias("url_tokens")), confident)
@@ -145,7 +154,6 @@ def _url_part(url: Column, group: int) -> Column:
 
 def _frequent_sets(baskets: DataFrame, least_count: float) -> DataFrame:
     """The sorted ``tokens`` of every set that at least ``least_count`` baskets hold."""
-    baskets = scratch.written(baskets.select("items"))
     n_baskets = baskets.count()
     if n_baskets == 0:
         return baskets.toDF("tokens")
