@@ -16,7 +16,6 @@ from tallyvane.operators.skew import skew_join
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_REST = r"(?s)://([^/?#]*)([^?#]*)(.*)"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -89,8 +88,6 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = reduced.where("unwanted = 1").select(offered)
     alike = reduced.groupBy("url_tokens").agg(F.sum("unwanted"), F.count("*"))
     alike = alike.toDF("url_tokens", "unwanted", "urls")
-    # Each of these few rows is much work, which adaptive execution cannot tell from their size.
-    alike = alike.repartition(int(labelled.sparkSession.conf.get(_PARTITIONS)), "url_tokens")
     members = _frequent_sets(baskets, least_count).withColumn("token", F.explode("tokens"))
     candidates = scratch.written(
         skew_join(members, frequent, ["token"])
