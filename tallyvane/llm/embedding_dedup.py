@@ -1,8 +1,10 @@
 """Near-duplicate embeddings, found by random-hyperplane hashing (Charikar, 2002).
 
 Two vectors at angle θ lie on the same side of a random hyperplane with probability 1 - θ/π. Each of
-several tables buckets the vectors by their sides of some planes. Vectors that share a bucket have
-their cosine computed exactly, and a link counts in the first table in which its ends meet.
+several tables buckets the vectors by their sides of some planes. At first a bucket receives only
+short sketches, the sides of some further planes. A vector follows its sketch only to the buckets
+that hold a similar one. There cosines are computed exactly, and a link counts in the first table in
+which its ends meet.
 """
 
 import math
@@ -10,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
@@ -23,6 +25,9 @@ from tallyvane.llm.vectors import as_matrix, keyed_vectors, unit_rows
 PART_SIZE = 768
 _MEAN_BUCKET_SIZE = 256
 _LEAST_PLANES = 8
+SKETCH_BITS = 128
+# The share of the miss rate that is spent on sketches; the tables get the rest.
+_SKETCH_MISSES = 0.1
 
 
 def table_layout(n_vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -32,6 +37,16 @@ def table_layout(n_vectors: int, threshold: float, miss_rate: float) -> tuple[in
     return math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)), planes
 
 
+def sketch_tolerance(threshold: float, miss_rate: float) -> int:
+    """In how many bits two sketches must be allowed to differ to meet ``miss_rate``."""
+    apart, missed = math.acos(threshold) / math.pi, 0.0
+    for bits in range(SKETCH_BITS, 0, -1):
+        missed += math.comb(SKETCH_BITS, bits) * apart**bits * (1 - apart) ** (SKETCH_BITS - bits)
+        if missed > miss_rate:
+            return bits
+    return 0
+
+
 def embedding_groups(
     rows: DataFrame,
     threshold: float = 0.95,
@@ -45,7 +60,8 @@ def embedding_groups(
 
     Returns per vector its integer id, ``n_links``, ``component_id`` (the smallest id that links
     lead to) and ``kept`` (whether that is its own). No pair below the threshold is linked. A pair
-    right at it is missed with probability ``miss_rate`` at any table size, closer pairs less often.
+    right at it is missed with probability at most ``miss_rate`` at any table size, and closer pairs
+    less often.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing;
     so do rows without id, which are kept with a null component. Rows that share an id are one
@@ -57,24 +73,29 @@ def embedding_groups(
     vectors = keyed_vectors(rows, id_column, vector_column).withColumn(
         "digest", F.expr("if(usable, struct(xxhash64(vector), xxhash64(1, vector)), null)")
     )
-    representatives = scratch.written(
+    distinct = scratch.written(
         vectors.where("usable")
         .groupBy("digest")
         .agg(F.min("id"), F.count("*"), F.first("vector"))
         .toDF("digest", "id", "copies", "vector")
     )
-    n_vectors, width = representatives.agg(F.count("*"), F.max(F.size("vector"))).first()
-    layout = table_layout(n_vectors, threshold, miss_rate)
-    planes = np.random.default_rng(seed).standard_normal((*layout, width or 1))
-    signed = scratch.written(_with_signatures(representatives.drop("digest"), planes))
+    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    layout = table_layout(n_vectors, threshold, (1 - _SKETCH_MISSES) * miss_rate)
+    signed = scratch.written(_with_signatures(distinct, layout, width or 1, seed))
+    scratch.discard(distinct)
+    tolerance = sketch_tolerance(threshold, _SKETCH_MISSES * miss_rate)
+    visits = scratch.written(_promising_buckets(signed, tolerance, part_size))
+    entries = signed.join(visits, "id").withColumn("block", F.explode("blocks"))
+    entries = entries.selectExpr(
+        "id", "copies", "vector", "block", "slice(signatures, 1, int(block & 65535)) as earlier"
+    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return summarise_links(tile, *_new_links(tile, width, threshold))
 
-    tiles = _tiles(signed, part_size).groupBy("block", "low_part", "high_part")
-    summaries = scratch.written(tiles.applyInArrow(link_tile, LINK_SUMMARY))
-    scratch.discard(signed)
-    return label_components(vectors, representatives, summaries).select(
+    summaries = scratch.written(_tiles(entries, part_size).applyInArrow(link_tile, LINK_SUMMARY))
+    scratch.discard(visits)
+    return label_components(vectors, signed, summaries).select(
         F.col("id").alias(id_column),
         "n_links",
         "component_id",
@@ -82,42 +103,66 @@ def embedding_groups(
     )
 
 
-def _with_signatures(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
-    """Add ``signatures``: for each table, the vector's sides of its planes as bits."""
-    _, n_planes, width = planes.shape
+def _with_signatures(
+    vectors: DataFrame, layout: tuple[int, int], width: int, seed: int
+) -> DataFrame:
+    """Add the vector's sides of planes as bits: its ``signatures`` by table, and its ``sketch``."""
+    chance = np.random.default_rng(seed)
+    shapes = {"signatures": layout, "sketch": (SKETCH_BITS // 64, 64)}
+    planes = [chance.standard_normal((*shape, width)) for shape in shapes.values()]
 
-    @F.arrow_udf("array<long>")
-    def signatures(batch: pa.Array) -> pa.Array:
-        matrix, bits = unit_rows(as_matrix(batch, width)), 1 << np.arange(n_planes)
-        return row_lists(np.column_stack([(matrix @ table.T > 0) @ bits for table in planes]))
+    @F.arrow_udf("signatures array<long>, sketch array<long>")
+    def sign(batch: pa.Array) -> pa.Array:
+        matrix = unit_rows(as_matrix(batch, width))
+        return pa.StructArray.from_arrays([_sign_bits(matrix, own) for own in planes], list(shapes))
 
-    return vectors.withColumn("signatures", signatures("vector"))
+    return vectors.withColumn("signs", sign("vector")).select(*vectors.columns, "signs.*")
 
 
-def _tiles(signed: DataFrame, part_size: int) -> DataFrame:
-    """Each vector once per table and part of its bucket, with its ``earlier`` signatures."""
-    entries = signed.select("*", F.posexplode("signatures").alias("table", "signature")).selectExpr(
-        "id",
-        "copies",
-        "vector",
-        "shiftleft(signature, 16) + table as block",
-        "slice(signatures, 1, table) as earlier",
-    )
+def _sign_bits(matrix: np.ndarray, planes: np.ndarray) -> pa.Array:
+    """For each row, one number per group of planes, with a bit for the side of each plane."""
+    bits = 1 << np.arange(planes.shape[1])
+    return row_lists(np.column_stack([(matrix @ group.T > 0) @ bits for group in planes]))
+
+
+def _promising_buckets(signed: DataFrame, tolerance: int, part_size: int) -> DataFrame:
+    """For each ``id``, the ``blocks`` where it meets a similar sketch: at most one per table."""
+    entries = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+    entries = entries.selectExpr("id", "sketch", "shiftleft(signature, 16) + table as block")
+
+    def sift(tile: pa.Table) -> pa.Table:
+        words = pc.list_flatten(tile["sketch"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
+        low, high = _sides(tile)
+        distances = sum(np.bitwise_count(word[low, None] ^ word[high]) for word in words.T)
+        near = (distances <= tolerance) & (low[:, None] != high)
+        promising = np.union1d(low[near.any(axis=1)], high[near.any(axis=0)])
+        return tile.select(["id", "block"]).take(promising)
+
+    sifted = _tiles(entries, part_size).applyInArrow(sift, "id long, block long")
+    return sifted.groupBy("id").agg(F.collect_set("block").alias("blocks"))
+
+
+def _tiles(entries: DataFrame, part_size: int) -> GroupedData:
+    """Cut each ``block`` into parts, and bring each two parts together."""
     return (
         with_part(entries, crowded_blocks(entries, F.lit(1), part_size))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .selectExpr("*", "least(part, other) as low_part", "greatest(part, other) as high_part")
         .drop("parts", "other")
+        .groupBy("block", "low_part", "high_part")
     )
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The row numbers of the tile's two parts, which may be the same part."""
+    part = tile["part"].to_numpy()
+    return [np.flatnonzero(part == tile[side].to_numpy()) for side in ("low_part", "high_part")]
+
+
 def _new_links(tile: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the close pairs that are this tile's to report."""
     matrix = unit_rows(as_matrix(tile["vector"], width))
-    low, high = (
-        np.flatnonzero(tile["part"].to_numpy() == tile[side].to_numpy())
-        for side in ("low_part", "high_part")
-    )
+    low, high = _sides(tile)
     close = matrix[low] @ matrix[high].T >= threshold
     left, right = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     left, right = low[left], high[right]

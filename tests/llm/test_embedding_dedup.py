@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from tallyvane.llm.embedding_dedup import embedding_groups, table_layout
+from tallyvane.llm.embedding_dedup import (
+    SKETCH_BITS,
+    embedding_groups,
+    sketch_tolerance,
+    table_layout,
+)
 from tests.compare import rows
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.graphs import components_and_degrees
@@ -31,6 +36,16 @@ def test_groups_equal_those_of_all_pairs_with_a_crowded_bucket(spark):
     assert rows(embedding_groups(given, miss_rate=1e-7, part_size=40)) == expected
 
 
+def test_pairs_a_hair_above_the_threshold_link_and_those_below_do_not(spark):
+    chance = np.random.default_rng(1)
+    frames = np.linalg.qr(chance.standard_normal((600, 48, 2)))[0]
+    cosines = 0.95 + np.resize([1e-9, -1e-9], (600, 1))
+    turned = cosines * frames[:, :, 0] + np.sqrt(1 - cosines**2) * frames[:, :, 1]
+    vectors = np.vstack([frames[:, :, 0], turned])
+    found = embedding_groups(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+    assert rows(found.where("not kept")) == [(n + 600, 1, n, False) for n in range(0, 600, 2)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf]]
     given = list(enumerate(unusable * 2, start=10))
@@ -52,3 +67,11 @@ def test_the_miss_rate_holds_at_every_size(n_vectors):
     tables, planes = table_layout(n_vectors, 0.95, 1e-4)
     assert (1 - (1 - math.acos(0.95) / math.pi) ** planes) ** tables <= 1e-4
     assert n_vectors / 2**planes <= 256
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.999])
+def test_sketches_may_differ_in_just_enough_bits(threshold):
+    chance = np.random.default_rng(0)
+    distances = chance.binomial(SKETCH_BITS, math.acos(threshold) / math.pi, 10**6)
+    tolerance = sketch_tolerance(threshold, 0.01)
+    assert np.mean(distances > tolerance) <= 0.01 < np.mean(distances >= tolerance)
