@@ -4,7 +4,8 @@ Rows and queries are range-partitioned along several Hilbert curves. A query is
 against the rows in a window around it on each curve, and the windows' best are merged. The width of
 the windows is measured, not guessed: it is the least that gives a sample of queries the wanted
 recall against brute force. Clustered vectors need narrow windows; vectors without any structure
-need windows so wide that the search costs as much as brute force.
+need windows so wide that the search costs as much as brute force. The curves are searched one after
+another, so only one shuffled copy of the vectors exists at a time.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from tallyvane.llm.hilbert import Curves
 from tallyvane.llm.prefix_sums import with_running_totals
 from tallyvane.llm.tiles import compare_in_tiles, crowded_blocks
 from tallyvane.llm.vectors import as_matrix, keyed_vectors
+from tallyvane.operators.union import stack
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 # Lists of neighbours sort by negated score and then id, which puts the nearest first.
@@ -90,7 +92,11 @@ def nearest_neighbours(
     gaps = _gaps_to_true_neighbours(points, places, width, search)
     needed = np.quantile(gaps, search.recall, method="higher") if len(gaps) else 0
     window = max(int(needed), search.k + 1)
-    ranked = _merge(_search_windows(points, places, window, width, search), search.k)
+    by_curve = F.sort_array(F.collect_list(F.struct("curve", "place")))["place"].alias("places")
+    point = ["id", "is_query"]
+    placed = scratch.written(points.join(places.groupBy(point).agg(by_curve), point))
+    scratch.discard(points, places)
+    ranked = _ranked(_search_windows(placed, window, width, search))
     return Neighbours(ranked, window, float(np.mean(gaps <= window)) if len(gaps) else 1.0)
 
 
@@ -112,7 +118,9 @@ def _place_on_curves(points: DataFrame, curves: Curves, width: int) -> DataFrame
     # A query comes before the rows with its key, next to the small ids that win their ties.
     along = ["key", F.desc("is_query"), "id"]
     is_row = (~F.col("is_query")).cast("int")
-    return with_running_totals(keyed, ["curve"], along, {"place": is_row}).drop("key")
+    places = with_running_totals(keyed, ["curve"], along, {"place": is_row}).drop("key")
+    scratch.discard(keys)
+    return places
 
 
 def _gaps_to_true_neighbours(
@@ -131,7 +139,8 @@ def _gaps_to_true_neighbours(
     asked = places.where("is_query").selectExpr("id as query_id", "curve", "place as start")
     listed = places.where("not is_query").selectExpr("id as vec_id", "curve", "place")
     gaps = (
-        truth.join(asked, "query_id")
+        _ranked(truth)
+        .join(asked, "query_id")
         .join(listed, ["vec_id", "curve"])
         .groupBy("query_id", "vec_id")
         .agg(F.min(F.expr("abs(place - start)")).alias("gap"))
@@ -139,26 +148,32 @@ def _gaps_to_true_neighbours(
     return gaps.toArrow()["gap"].to_numpy()
 
 
-def _search_windows(
-    points: DataFrame, places: DataFrame, window: int, width: int, search: Search
-) -> DataFrame:
+def _search_windows(placed: DataFrame, window: int, width: int, search: Search) -> DataFrame:
     """Cut the curves into blocks, and score each query in those that its windows reach."""
     block_rows = min(search.block_rows, window // 2)
-    last = places.agg(F.max("place")).first()[0]
-    place, reach = F.col("place"), F.when(F.col("is_query"), window).otherwise(0)
+    last = placed.where("not is_query").count()
+    place, reach = F.expr("places[curve]"), F.when(F.col("is_query"), window).otherwise(0)
     ends = F.greatest(place - reach, F.lit(1)), F.least(place + reach, F.lit(last))
     steps = F.sequence(*(F.floor(end / block_rows) for end in ends))
-    entries = places.withColumn("step", F.explode(steps)).select(
-        "id", "is_query", (F.col("step") * search.n_curves + F.col("curve")).alias("block")
-    )
-    members = entries.join(points, ["id", "is_query"])
-    return compare_in_tiles(
-        members.where("not is_query"),
-        members.where("is_query"),
-        crowded_blocks(entries.where("is_query"), F.lit(2), search.block_rows),
-        partial(_shortlists, width, search.k),
-        _SHORTLISTS,
-    )
+
+    def members(curves: list[int], is_query: bool) -> DataFrame:
+        return (
+            placed.where(F.col("is_query") == is_query)
+            .withColumn("curve", F.explode(F.lit(curves)))
+            .withColumn("step", F.explode(steps))
+            .selectExpr("id", "vector", f"step * {search.n_curves} + curve as block")
+        )
+
+    curves = list(range(search.n_curves))
+    crowded = crowded_blocks(members(curves, is_query=True), F.lit(2), search.block_rows)
+    score, best = partial(_shortlists, width, search.k), []
+    for curve in curves:
+        rows, queries = members([curve], is_query=False), members([curve], is_query=True)
+        found = compare_in_tiles(rows, queries, crowded, score, _SHORTLISTS)
+        previous, best = best, [scratch.written(_merge(stack([found, *best]), search.k))]
+        scratch.discard(*previous)
+    scratch.discard(placed, crowded)
+    return best[0]
 
 
 def _shortlists(width: int, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
@@ -183,13 +198,16 @@ def _shortlists(width: int, k: int, rows: pa.Table, queries: pa.Table) -> pa.Tab
 
 
 def _merge(shortlists: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of all that was found for each query, ranked."""
+    """One shortlist per query, with the ``k`` nearest of all that was found for it."""
     # A row can be found on several curves. Folding list by list keeps the search for repeats short.
     best = F.expr(
         f"""aggregate(collect_list(nearest), first(nearest),
             (best, more) -> slice(sort_array(array_union(best, more)), 1, {k}))"""
     )
-    merged = shortlists.groupBy("query_id").agg(best.alias("nearest"))
+    return shortlists.groupBy("query_id").agg(best.alias("nearest"))
+
+
+def _ranked(merged: DataFrame) -> DataFrame:
     return merged.select("query_id", F.posexplode("nearest")).selectExpr(
         "query_id", "pos + 1 as rank", "col.vec_id", "-col.negated as score"
     )
