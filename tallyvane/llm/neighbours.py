@@ -5,7 +5,8 @@ against the rows in a window around it on each curve, and the windows' best are
 the windows is measured, not guessed: it is the least that gives a sample of queries the wanted
 recall against brute force. Clustered vectors need narrow windows; vectors without any structure
 need windows so wide that the search costs as much as brute force. The curves are searched one after
-another, so only one shuffled copy of the vectors exists at a time.
+another, so only one shuffled copy of the vectors exists at a time, and each reports only the rows
+that reach a query's k-th score so far.
 """
 
 from collections.abc import Iterator
@@ -128,6 +129,7 @@ def _gaps_to_true_neighbours(
 ) -> np.ndarray:
     """For a sample of queries, how far each true neighbour is on the curve where it is nearest."""
     probes = _sample(points.where("is_query"), search.sample_queries)
+    probes = probes.append_column("floor", pa.nulls(len(probes), pa.float64()))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,42 +153,41 @@ def _gaps_to_true_neighbours(
 def _search_windows(placed: DataFrame, window: int, width: int, search: Search) -> DataFrame:
     """Cut the curves into blocks, and score each query in those that its windows reach."""
     block_rows = min(search.block_rows, window // 2)
-    last = placed.where("not is_query").count()
+    points = placed.withColumn("floor", F.lit(None).cast("double"))
+    rows, queries = points.where("not is_query"), points.where("is_query")
+    last = rows.count()
     place, reach = F.expr("places[curve]"), F.when(F.col("is_query"), window).otherwise(0)
     ends = F.greatest(place - reach, F.lit(1)), F.least(place + reach, F.lit(last))
     steps = F.sequence(*(F.floor(end / block_rows) for end in ends))
 
-    def members(curves: list[int], is_query: bool) -> DataFrame:
+    def in_blocks(side: DataFrame, curves: list[int]) -> DataFrame:
         return (
-            placed.where(F.col("is_query") == is_query)
-            .withColumn("curve", F.explode(F.lit(curves)))
+            side.withColumn("curve", F.explode(F.lit(curves)))
             .withColumn("step", F.explode(steps))
-            .selectExpr("id", "vector", f"step * {search.n_curves} + curve as block")
+            .selectExpr("id", "vector", "floor", f"step * {search.n_curves} + curve as block")
         )
 
     curves = list(range(search.n_curves))
-    crowded = crowded_blocks(members(curves, is_query=True), F.lit(2), search.block_rows)
-    score, best = partial(_shortlists, width, search.k), []
+    crowded = crowded_blocks(in_blocks(queries, curves), F.lit(2), search.block_rows)
+    score, best, asking = partial(_shortlists, width, search.k), [], queries
     for curve in curves:
-        rows, queries = members([curve], is_query=False), members([curve], is_query=True)
-        found = compare_in_tiles(rows, queries, crowded, score, _SHORTLISTS)
+        sides = in_blocks(rows, [curve]), in_blocks(asking, [curve])
+        found = compare_in_tiles(*sides, crowded, score, _SHORTLISTS)
         previous, best = best, [scratch.written(_merge(stack([found, *best]), search.k))]
         scratch.discard(*previous)
+        floors = best[0].select("query_id", -F.get("nearest", search.k - 1)["negated"])
+        asking = queries.drop("floor").join(floors.toDF("id", "floor"), "id", "left")
     scratch.discard(placed, crowded)
     return best[0]
 
 
 def _shortlists(width: int, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    """Each query's ``k`` nearest among these rows."""
+    """Each query's ``k`` nearest among those of these rows that may reach its ``floor``."""
     row_ids, query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
     listed, asked = as_matrix(rows["vector"], width), as_matrix(queries["vector"], width)
-    contends = query_ids[:, None] != row_ids
-    if len(rows) > k:
-        # A matrix product rounds differently from block to block, so it only narrows the field.
-        rough = asked @ listed.T
-        error = 1e-15 * width * np.abs(asked).sum(axis=1) * np.abs(listed).max()
-        contends &= ~(rough < (np.partition(rough, -k - 1)[:, -k - 1] - error)[:, None])
-    query, row = np.nonzero(contends)
+    query, row = _contenders(asked, listed, queries["floor"].fill_null(-np.inf).to_numpy(), k + 1)
+    is_other = query_ids[query] != row_ids[row]
+    query, row = query[is_other], row[is_other]
     scores = np.zeros(len(query))
     for query_axis, row_axis in zip(asked.T.copy(), listed.T.copy()):
         scores += query_axis[query] * row_axis[row]
@@ -197,13 +198,26 @@ def _shortlists(width: int, k: int, rows: pa.Table, queries: pa.Table) -> pa.Tab
     return pa.table({"query_id": query_ids[query[best[starts]]], "nearest": nearest})
 
 
+def _contenders(
+    asked: np.ndarray, listed: np.ndarray, floors: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the queries and rows whose score may be among a query's ``wanted`` best."""
+    # A matrix product rounds differently from block to block, so it only narrows the field.
+    rough = asked @ listed.T
+    error = 1e-15 * asked.shape[1] * np.abs(asked).sum(axis=1) * np.abs(listed).max(initial=0)
+    beaten = rough < (floors - error)[:, None]
+    if len(surplus := np.flatnonzero(np.count_nonzero(beaten, axis=1) < len(listed) - wanted)):
+        rough = rough[surplus]
+        last_wanted = np.partition(rough, -wanted)[:, -wanted]
+        beaten[surplus] |= rough < (last_wanted - error[surplus])[:, None]
+    return np.unravel_index(np.flatnonzero(~beaten), beaten.shape)
+
+
 def _merge(shortlists: DataFrame, k: int) -> DataFrame:
     """One shortlist per query, with the ``k`` nearest of all that was found for it."""
-    # A row can be found on several curves. Folding list by list keeps the search for repeats short.
-    best = F.expr(
-        f"""aggregate(collect_list(nearest), first(nearest),
-            (best, more) -> slice(sort_array(array_union(best, more)), 1, {k}))"""
-    )
+    # A row is here at most twice: from this curve, and from the best of those before.
+    leading = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, 2 * k)
+    best = F.slice(F.array_distinct(leading), 1, k)
     return shortlists.groupBy("query_id").agg(best.alias("nearest"))
 
 
