@@ -6,8 +6,9 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 1. Identical sets are reduced to one. Shingles that occur once come first in any set and match
    nothing, so only their number is kept; a set whose whole prefix is of that kind drops out.
 2. The other sets are ordered, and each is made resident in one block of bounded size.
-3. Prefixes are joined to the blocks' prefixes, and a set visits each block that holds a candidate.
-4. There, pairs that pass the length, positional and suffix filters are verified: once, in the block
+3. Sets in the core of a large group are proven to link, and are no candidates for each other.
+4. Prefixes are joined to the blocks' prefixes, and a set visits each block that holds a candidate.
+5. There, pairs that pass the length, positional and suffix filters are verified: once, in the block
    of the smaller set.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.llm import arrays
+from tallyvane.llm.cores import core_labels, shingle_cores, with_core
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
 from tallyvane.llm.rows import one_row_per_key, use_small_batches
 from tallyvane.llm.shingles import describe_sets, with_shared_shingles
@@ -41,11 +43,13 @@ def jaccard_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_load: int = BLOCK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles reach ``threshold``.
 
     Returns per document its integer id, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to) and ``n_links``. Shingles are compared by hash. ``block_load`` only sizes tasks.
+    Without ``count_links`` there is no ``n_links``, and the same groups take fewer comparisons.
 
     A null or wordless text has no shingles and links with nothing; long texts count in full. Rows
     that share an id are one document, with the greatest of their texts. A row without id links
@@ -68,10 +72,11 @@ def jaccard_groups(
     contenders = scratch.written(shared.where(_prefix_length(share) > 0))
     sets = scratch.written(_rare_first(contenders).where(_prefix_length(share) > 0))
     scratch.discard(contenders)
-    summaries = scratch.written(_find_links(sets, share, block_load))
+    summaries = scratch.written(_find_links(sets, share, block_load, count_links))
     scratch.discard(sets)
     labelled = label_components(described, representatives, summaries, ["n_shingles"])
-    return labelled.withColumnRenamed("id", id_column)
+    labelled = labelled.withColumnRenamed("id", id_column)
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -86,7 +91,7 @@ def drop_near_duplicates(
     Odd rows are grouped as in :func:`jaccard_groups`: those without id or words all stay, and of
     rows that share an id at most one does.
     """
-    groups = jaccard_groups(docs, threshold, width, id_column, text_column)
+    groups = jaccard_groups(docs, threshold, width, id_column, text_column, count_links=False)
     surplus = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).toDF("id")
     rows = one_row_per_key(docs, F.col(id_column), F.col(text_column))
     keyed = rows.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
@@ -117,20 +122,25 @@ def _rare_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _find_links(sets: DataFrame, share: Fraction, block_load: int) -> DataFrame:
+def _find_links(sets: DataFrame, share: Fraction, block_load: int, count_links: bool) -> DataFrame:
     load = F.col("size") + _LOAD_PER_SET
     n_blocks = 1 + (sets.agg(F.sum(load)).first()[0] or 0) // block_load
     # Similar sets mostly have the same smallest hash. Housing them together saves visits.
     families = sets.withColumnRenamed("min_hash", "block")
+    cores = shingle_cores(families, crowded_blocks(families, load, block_load), share, count_links)
+    # A core is housed apart, or its members would visit all its blocks for the other sets there.
+    home = F.expr("if(core is null, block, xxhash64(core))")
+    families = with_core(families, cores).withColumn("block", home)
     residents = (
         with_part(families, crowded_blocks(families, load, block_load))
         .withColumn("block", F.pmod(F.xxhash64("block", "part"), F.lit(n_blocks)))
         .drop("part", "parts")
     )
     visits = scratch.written(_visits(residents, share))
-    visitors = skew_join(visits.drop("size"), sets.drop("min_hash"), ["id"])
+    visitors = skew_join(visits.drop("size"), families.drop("block"), ["id"])
     crowded = crowded_blocks(visits, load, block_load)
-    return compare_in_tiles(residents, visitors, crowded, partial(_join_tile, share), LINK_SUMMARY)
+    found = compare_in_tiles(residents, visitors, crowded, partial(_join_tile, share), LINK_SUMMARY)
+    return found.union(cores)
 
 
 def _visits(residents: DataFrame, share: Fraction) -> DataFrame:
@@ -140,18 +150,21 @@ def _visits(residents: DataFrame, share: Fraction) -> DataFrame:
         prefix = F.slice("shingles", 1, _prefix_length(overlap_share).cast("int"))
         sized = residents.withColumn("shared", F.size("shingles"))
         return sized.select(
-            "id", "size", "block", "shared", F.posexplode(prefix).alias("place", "shingle")
+            "id", "size", "core", "block", "shared", F.posexplode(prefix).alias("place", "shingle")
         )
 
     # The smaller set of a pair must overlap by more of its size, so its prefix is shorter.
     index = (
         prefixes(2 * share / (1 + share))
-        .groupBy("shingle", "block")
+        .groupBy("shingle", "core", "block")
         .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("id").alias("low_id"))
     )
+    # Cores are matched before blocks, so the many blocks of a set's own core are never listed.
+    probes = prefixes(share).drop("block").withColumnRenamed("core", "own_core")
+    probes = skew_join(probes, index.select("shingle", "core").distinct(), ["shingle"])
     top, bottom = share.as_integer_ratio()
     return (
-        skew_join(prefixes(share).drop("block"), index, ["shingle"])
+        skew_join(probes.where("(core = own_core) is not true"), index, ["shingle", "core"])
         .where("least < size or (least = size and low_id < id)")
         .where(f"{bottom} * most >= {top} * size")
         .where(f"{top + bottom}L * (shared - place) >= {top} * (size + least)")
@@ -177,7 +190,7 @@ class _Tile:
         distinct, self.shingles = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         self.shared = lists.value_lengths().to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.shared) - self.shared
-        self.sizes = sets["size"].to_numpy()
+        self.sizes, self.cores = sets["size"].to_numpy(), core_labels(sets)
         # A set that visits its own block is here twice, and both rows get the same number.
         id_rank = np.unique(sets["id"].to_numpy(), return_inverse=True)[1]
         self.seniority = self.sizes * len(sets) + id_rank
@@ -202,6 +215,7 @@ class _Tile:
         there = self.entry_place[entries[first_match]]
         needed = self._overlap_needed(size + self.sizes[others])
         fit = (self.seniority[others] < self.seniority[row]) & (self.sizes[others] >= least_size)
+        fit &= self.cores[others] != self.cores[row]
         fit &= np.minimum(len(own) - here, self.shared[others] - there) >= needed
         others, there, needed = others[fit], there[fit], needed[fit]
         return others[self._suffix_bound(own, others, there) >= needed]

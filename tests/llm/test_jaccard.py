@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tallyvane.llm import jaccard, shingles
+from tallyvane.llm.cores import shingle_cores
 from tallyvane.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tests.compare import rows
 from tests.llm.corpora import texts, with_clashing_columns, words
@@ -55,6 +56,12 @@ def test_links_equal_those_of_all_pairs_in_many_small_tiles(spark, monkeypatch,
     assert rows(found) == by_all_pairs(values, threshold, width)
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    values = edited_copies(7)
+    found = jaccard_groups(texts(spark, values), block_load=8000, count_links=False)
+    assert rows(found) == [row[:3] for row in by_all_pairs(values)]
+
+
 def test_threshold_is_inclusive_and_links_chain(spark):
     def run(length):
         return " ".join(f"w{n}" for n in range(length + 4))
@@ -97,10 +104,30 @@ def test_a_large_group_is_cut_into_tiles_and_its_pairs_are_not_listed(spark, mon
         return label(items, representatives, summaries, carry)
 
     monkeypatch.setattr(jaccard, "label_components", counting)
+    # As if the group had no core, so that every pair goes through the tiles.
+    monkeypatch.setattr(
+        jaccard, "shingle_cores", lambda sets, _, *rest: shingle_cores(sets, sets.limit(0), *rest)
+    )
     found = jaccard_groups(texts(spark, [f"{base} {n}" for n in range(600)]), block_load=50_000)
     assert set(rows(found, "component_id", "n_links")) == {(0, 599)}
     assert 2 * 600 < seen["rows"] < 20 * 600
 
 
+def test_only_the_fringe_of_a_tight_group_is_compared(spark, monkeypatch):
+    base = words(random.Random(4), 100)
+    # The shortened copies are too far from the centre for its core, and the last links to no other.
+    values = [" ".join([*base, str(n)]) for n in range(600)]
+    values += [" ".join(base[:length]) for length in (88, 82, 60)]
+    seen, compare = {}, jaccard.compare_in_tiles
+
+    def counting(residents, visitors, *rest):
+        seen["visits"] = visitors.count()
+        return compare(residents, visitors, *rest)
+
+    monkeypatch.setattr(jaccard, "compare_in_tiles", counting)
+    assert rows(jaccard_groups(texts(spark, values), block_load=10_000)) == by_all_pairs(values)
+    assert seen["visits"] < 3 * 600
+
+
 def test_no_rows(spark):
     assert rows(drop_near_duplicates(texts(spark, []))) == []
