@@ -4,7 +4,7 @@ Two vectors at angle θ lie on the same side of a random hyperplane with probabi
 several tables buckets the vectors by their sides of some planes. At first a bucket receives only
 short sketches, the sides of some further planes. A vector follows its sketch only to the buckets
 that hold a similar one. There cosines are computed exactly, and a link counts in the first table in
-which its ends meet.
+which its ends meet. Vectors in the core of a large group are proven to link and are not compared.
 """
 
 import math
@@ -12,14 +12,16 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyvane import scratch
 from tallyvane.llm.arrays import row_lists
+from tallyvane.llm.cores import core_labels, vector_cores, with_core
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
-from tallyvane.llm.tiles import crowded_blocks, with_part
+from tallyvane.llm.tiles import crowded_blocks
 from tallyvane.llm.vectors import as_matrix, keyed_vectors, unit_rows
+from tallyvane.operators.skew import skew_join
 
 # A larger bucket is cut into parts of about this many vectors, and each two parts meet in a tile.
 PART_SIZE = 768
@@ -84,18 +86,20 @@ def embedding_groups(
     signed = scratch.written(_with_signatures(distinct, layout, width or 1, seed))
     scratch.discard(distinct)
     tolerance = sketch_tolerance(threshold, _SKETCH_MISSES * miss_rate)
-    visits = scratch.written(_promising_buckets(signed, tolerance, part_size))
+    buckets = _in_buckets(signed).select("id", "block")
+    in_crowds = skew_join(buckets, crowded_blocks(buckets, F.lit(1), part_size), ["block"])
+    cores = vector_cores(signed, in_crowds, layout[0], threshold, width)
+    visits = scratch.written(_promising_buckets(with_core(signed, cores), tolerance, part_size))
     entries = signed.join(visits, "id").withColumn("block", F.explode("blocks"))
-    entries = entries.selectExpr(
-        "id", "copies", "vector", "block", "slice(signatures, 1, int(block & 65535)) as earlier"
-    )
+    earlier = F.expr("slice(signatures, 1, int(block & 65535)) as earlier")
+    entries = entries.select("id", "copies", "vector", "core", "block", earlier)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return summarise_links(tile, *_new_links(tile, width, threshold))
 
     summaries = scratch.written(_tiles(entries, part_size).applyInArrow(link_tile, LINK_SUMMARY))
     scratch.discard(visits)
-    return label_components(vectors, signed, summaries).select(
+    return label_components(vectors, signed, summaries.union(cores)).select(
         F.col("id").alias(id_column),
         "n_links",
         "component_id",
@@ -125,30 +129,50 @@ def _sign_bits(matrix: np.ndarray, planes: np.ndarray) -> pa.Array:
     return row_lists(np.column_stack([(matrix @ group.T > 0) @ bits for group in planes]))
 
 
+def _in_buckets(signed: DataFrame) -> DataFrame:
+    """Each vector once per table, with the ``block`` that numbers its bucket there."""
+    entries = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+    return entries.withColumn("block", F.expr("shiftleft(signature, 16) + table"))
+
+
 def _promising_buckets(signed: DataFrame, tolerance: int, part_size: int) -> DataFrame:
     """For each ``id``, the ``blocks`` where it meets a similar sketch: at most one per table."""
-    entries = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
-    entries = entries.selectExpr("id", "sketch", "shiftleft(signature, 16) + table as block")
+    entries = _in_buckets(signed).select("id", "sketch", "core", "block")
 
     def sift(tile: pa.Table) -> pa.Table:
         words = pc.list_flatten(tile["sketch"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
         low, high = _sides(tile)
         distances = sum(np.bitwise_count(word[low, None] ^ word[high]) for word in words.T)
-        near = (distances <= tolerance) & (low[:, None] != high)
+        labels = core_labels(tile)
+        near = (distances <= tolerance) & (labels[low, None] != labels[high])
         promising = np.union1d(low[near.any(axis=1)], high[near.any(axis=0)])
-        return tile.select(["id", "block"]).take(promising)
+        return tile.select(["id", "core", "block"]).take(promising)
 
-    sifted = _tiles(entries, part_size).applyInArrow(sift, "id long, block long")
-    return sifted.groupBy("id").agg(F.collect_set("block").alias("blocks"))
+    sifted = _tiles(entries, part_size).applyInArrow(sift, "id long, core long, block long")
+    return sifted.groupBy("id", "core").agg(F.collect_set("block").alias("blocks"))
 
 
 def _tiles(entries: DataFrame, part_size: int) -> GroupedData:
-    """Cut each ``block`` into parts, and bring each two parts together."""
+    """Cut each ``block`` into parts, and bring together each two that are not of one ``core``."""
+    in_block, parts = Window.partitionBy("block"), F.ceil(F.col("count") / part_size).cast("int")
+    # Each core of a crowded block gets consecutive parts of its own, and so do the other vectors.
+    shares = {
+        "parts": parts,
+        "before": F.sum(parts).over(in_block.orderBy("core")) - parts,
+        "skipped": F.when(F.isnull("core"), 0).otherwise(parts),
+        "total": F.sum(parts).over(in_block).cast("int"),
+        "load": F.sum("count").over(in_block),
+    }
+    counted = entries.groupBy("block", "core").count().withColumns(shares).drop("count")
+    crowded = scratch.written(counted.where(F.col("load") > part_size))
+    others = "transform(array_repeat(0, total - skipped), (_, n) -> if(n < before, n, n + skipped))"
     return (
-        with_part(entries, crowded_blocks(entries, F.lit(1), part_size))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        skew_join(entries, crowded, ["block", "core"], "left")
+        .fillna({"parts": 1, "before": 0, "skipped": 0, "total": 1})
+        .withColumn("part", F.expr("before + pmod(xxhash64(id, block), parts)"))
+        .withColumn("other", F.explode(F.expr(others)))
         .selectExpr("*", "least(part, other) as low_part", "greatest(part, other) as high_part")
-        .drop("parts", "other")
+        .drop(*shares, "other")
         .groupBy("block", "low_part", "high_part")
     )
 
@@ -163,7 +187,8 @@ def _new_links(tile: pa.Table, width: int, threshold: float) -> tuple[np.ndarray
     """The row numbers of the close pairs that are this tile's to report."""
     matrix = unit_rows(as_matrix(tile["vector"], width))
     low, high = _sides(tile)
-    close = matrix[low] @ matrix[high].T >= threshold
+    labels = core_labels(tile)
+    close = (matrix[low] @ matrix[high].T >= threshold) & (labels[low, None] != labels[high])
     left, right = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     left, right = low[left], high[right]
     for signatures in pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1).T:

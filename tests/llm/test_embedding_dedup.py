@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyvane.llm import embedding_dedup
 from tallyvane.llm.embedding_dedup import (
     SKETCH_BITS,
     embedding_groups,
@@ -18,6 +19,15 @@ from tests.llm.graphs import components_and_degrees
 VECTORS = "vec_id long, embedding array<double>"
 
 
+def by_all_pairs(vectors):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
+    return links, [
+        (number, degree, component, number == component)
+        for number, (component, degree) in enumerate(components_and_degrees(len(vectors), links))
+    ]
+
+
 def test_groups_equal_those_of_all_pairs_with_a_crowded_bucket(spark):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((60, 32))
@@ -25,17 +35,32 @@ def test_groups_equal_those_of_all_pairs_with_a_crowded_bucket(spark):
     around = centres[np.concatenate([np.zeros(200, int), chance.integers(1, 60, 300)])]
     vectors = around + 0.24 * chance.standard_normal(around.shape)
     vectors = chance.permutation(np.vstack([vectors, vectors[::9], 3 * vectors[::20]]))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
-    expected = [
-        (number, degree, component, number == component)
-        for number, (component, degree) in enumerate(components_and_degrees(len(vectors), links))
-    ]
+    links, expected = by_all_pairs(vectors)
     given = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     assert len(links) > 1000
     assert rows(embedding_groups(given, miss_rate=1e-7, part_size=40)) == expected
 
 
+def test_only_the_fringe_of_tight_groups_is_compared(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    around = chance.standard_normal((2, 32))[np.arange(820) % 2]
+    # The last twenty stray from their centre, to both sides of the threshold.
+    noise = np.repeat([0.02, 0.33], [800, 20])[:, None] * chance.standard_normal(around.shape)
+    vectors = np.vstack([around + noise, (around + noise)[::50], chance.standard_normal((99, 32))])
+    compared, new_links = spark.sparkContext.accumulator(0), embedding_dedup._new_links
+
+    def counting(*arguments):
+        left, right = new_links(*arguments)
+        compared.add(len(left))
+        return left, right
+
+    monkeypatch.setattr(embedding_dedup, "_new_links", counting)
+    given = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    links, expected = by_all_pairs(vectors)
+    assert rows(embedding_groups(given, miss_rate=1e-7, part_size=100)) == expected
+    assert 0 < compared.value <= 20 * 410 < len(links) / 10
+
+
 def test_pairs_a_hair_above_the_threshold_link_and_those_below_do_not(spark):
     chance = np.random.default_rng(1)
     frames = np.linalg.qr(chance.standard_normal((600, 48, 2)))[0]
