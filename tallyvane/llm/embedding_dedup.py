@@ -20,7 +20,7 @@ from tallyvane.llm.arrays import row_lists
 from tallyvane.llm.cores import core_labels, vector_cores, with_core
 from tallyvane.llm.links import LINK_SUMMARY, label_components, summarise_links
 from tallyvane.llm.tiles import crowded_blocks
-from tallyvane.llm.vectors import as_matrix, keyed_vectors, unit_rows
+from tallyvane.llm.vectors import as_matrix, keyed_vectors, packed, unit_rows
 from tallyvane.operators.skew import skew_join
 
 # A larger bucket is cut into parts of about this many vectors, and each two parts meet in a tile.
@@ -75,16 +75,16 @@ def embedding_groups(
     vectors = keyed_vectors(rows, id_column, vector_column).withColumn(
         "digest", F.expr("if(usable, struct(xxhash64(vector), xxhash64(1, vector)), null)")
     )
-    distinct = scratch.written(
-        vectors.where("usable")
-        .groupBy("digest")
-        .agg(F.min("id"), F.count("*"), F.first("vector"))
-        .toDF("digest", "id", "copies", "vector")
+    representatives = scratch.written(
+        vectors.groupBy("digest")
+        .agg(F.min("id"), F.count_if("usable"), F.max(F.size("vector")))
+        .toDF("digest", "id", "copies", "width")
+        .where("copies > 0")
     )
-    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_vectors, width = representatives.agg(F.count("*"), F.max("width")).first()
+    distinct = vectors.select("id", "vector").join(representatives.select("id", "copies"), "id")
     layout = table_layout(n_vectors, threshold, (1 - _SKETCH_MISSES) * miss_rate)
     signed = scratch.written(_with_signatures(distinct, layout, width or 1, seed))
-    scratch.discard(distinct)
     tolerance = sketch_tolerance(threshold, _SKETCH_MISSES * miss_rate)
     buckets = _in_buckets(signed).select("id", "block")
     in_crowds = skew_join(buckets, crowded_blocks(buckets, F.lit(1), part_size), ["block"])
@@ -98,8 +98,8 @@ def embedding_groups(
         return summarise_links(tile, *_new_links(tile, width, threshold))
 
     summaries = scratch.written(_tiles(entries, part_size).applyInArrow(link_tile, LINK_SUMMARY))
-    scratch.discard(visits)
-    return label_components(vectors, signed, summaries.union(cores)).select(
+    scratch.discard(signed, visits)
+    return label_components(vectors, representatives, summaries.union(cores)).select(
         F.col("id").alias(id_column),
         "n_links",
         "component_id",
@@ -110,7 +110,7 @@ def embedding_groups(
 def _with_signatures(
     vectors: DataFrame, layout: tuple[int, int], width: int, seed: int
 ) -> DataFrame:
-    """Add the vector's sides of planes as bits: its ``signatures`` by table, and its ``sketch``."""
+    """Pack each vector, and add its sides of planes: ``signatures`` by table, and a ``sketch``."""
     chance = np.random.default_rng(seed)
     shapes = {"signatures": layout, "sketch": (SKETCH_BITS // 64, 64)}
     planes = [chance.standard_normal((*shape, width)) for shape in shapes.values()]
@@ -120,7 +120,8 @@ def _with_signatures(
         matrix = unit_rows(as_matrix(batch, width))
         return pa.StructArray.from_arrays([_sign_bits(matrix, own) for own in planes], list(shapes))
 
-    return vectors.withColumn("signs", sign("vector")).select(*vectors.columns, "signs.*")
+    added = {"signs": sign("vector"), "vector": packed(F.col("vector"), width)}
+    return vectors.withColumns(added).select(*vectors.columns, "signs.*")
 
 
 def _sign_bits(matrix: np.ndarray, planes: np.ndarray) -> pa.Array:
@@ -137,12 +138,14 @@ def _in_buckets(signed: DataFrame) -> DataFrame:
 
 def _promising_buckets(signed: DataFrame, tolerance: int, part_size: int) -> DataFrame:
     """For each ``id``, the ``blocks`` where it meets a similar sketch: at most one per table."""
-    entries = _in_buckets(signed).select("id", "sketch", "core", "block")
+    sketch = [f"sketch_{n}" for n in range(SKETCH_BITS // 64)]
+    flat = signed.withColumns({name: F.col("sketch")[n] for n, name in enumerate(sketch)})
+    entries = _in_buckets(flat).select("id", *sketch, "core", "block")
 
     def sift(tile: pa.Table) -> pa.Table:
-        words = pc.list_flatten(tile["sketch"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
+        words = (tile[name].to_numpy().view(np.uint64) for name in sketch)
         low, high = _sides(tile)
-        distances = sum(np.bitwise_count(word[low, None] ^ word[high]) for word in words.T)
+        distances = sum(np.bitwise_count(word[low, None] ^ word[high]) for word in words)
         labels = core_labels(tile)
         near = (distances <= tolerance) & (labels[low, None] != labels[high])
         promising = np.union1d(low[near.any(axis=1)], high[near.any(axis=0)])

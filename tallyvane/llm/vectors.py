@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyvane.llm import arrays
 from tallyvane.llm.rows import one_row_per_key
 
 
@@ -25,11 +26,28 @@ def keyed_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFr
     return vectors.withColumn("usable", usable.eqNullSafe(True))
 
 
+def packed(vector: Column, width: int) -> Column:
+    """The vector as bytes, without loss. Spark moves those whole, and an array number by number."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        precision = np.float32 if vectors.type.value_type == pa.float32() else np.float64
+        matrix = as_matrix(vectors, width).astype(precision)
+        offsets = width * matrix.itemsize * np.arange(len(matrix) + 1)
+        return arrays.split_bytes(matrix.ravel(), offsets)
+
+    return pack(vector)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row of doubles per vector; shorter vectors are filled up with zeros."""
+    """One row of doubles per plain or :func:`packed` vector, filled up with zeros."""
+    if vectors.type in (pa.binary(), pa.large_binary()) and len(vectors):
+        data, offsets = arrays.bytes_and_offsets(pa.chunked_array(vectors).combine_chunks())
+        return data.view(f"f{offsets[1] // width}").reshape(-1, width).astype(np.float64)
     matrix = np.zeros((len(vectors), width))
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    if len(vectors):
+        lengths = pc.list_value_length(vectors).to_numpy()
+        matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 

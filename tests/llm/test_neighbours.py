@@ -5,9 +5,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvane.llm.hilbert import hilbert_index
 from tallyvane.llm.neighbours import Search, nearest_neighbours
+from tallyvane.llm.vectors import as_matrix, packed
 from tests.compare import rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -37,6 +39,15 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize("kind, size", [("float", 4), ("double", 8), ("int", 8)])
+def test_packing_loses_nothing(spark, kind, size):
+    given = spark.createDataFrame([(1, [0.1, -3.0, 16777217.0]), (2, [7.0])], VECTORS)
+    vector = F.col("embedding").cast(f"array<{kind}>")
+    plain, as_bytes = given.select(vector, packed(vector, 3)).toArrow().columns
+    assert np.array_equal(as_matrix(as_bytes, 3), as_matrix(plain, 3))
+    assert len(as_bytes[1].as_py()) == 3 * size and as_matrix(as_bytes[:0], 3).shape == (0, 3)
+
+
 def test_clustered_vectors_need_only_narrow_windows(spark):
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.standard_normal((120, 32)), 25, axis=0)
