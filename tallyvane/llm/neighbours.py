@@ -23,7 +23,7 @@ from tallyvane.llm import arrays
 from tallyvane.llm.hilbert import Curves
 from tallyvane.llm.prefix_sums import with_running_totals
 from tallyvane.llm.tiles import compare_in_tiles, crowded_blocks
-from tallyvane.llm.vectors import as_matrix, keyed_vectors
+from tallyvane.llm.vectors import as_matrix, keyed_vectors, packed
 from tallyvane.operators.union import stack
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -93,9 +93,7 @@ def nearest_neighbours(
     gaps = _gaps_to_true_neighbours(points, places, width, search)
     needed = np.quantile(gaps, search.recall, method="higher") if len(gaps) else 0
     window = max(int(needed), search.k + 1)
-    by_curve = F.sort_array(F.collect_list(F.struct("curve", "place")))["place"].alias("places")
-    point = ["id", "is_query"]
-    placed = scratch.written(points.join(places.groupBy(point).agg(by_curve), point))
+    placed = scratch.written(_with_places(points, places, width, search.n_curves))
     scratch.discard(points, places)
     ranked = _ranked(_search_windows(placed, window, width, search))
     return Neighbours(ranked, window, float(np.mean(gaps <= window)) if len(gaps) else 1.0)
@@ -124,6 +122,14 @@ def _place_on_curves(points: DataFrame, curves: Curves, width: int) -> DataFrame
     return places
 
 
+def _with_places(points: DataFrame, places: DataFrame, width: int, n_curves: int) -> DataFrame:
+    """Each point with its ``places`` by curve, and its vector packed for the passes to come."""
+    on_curves = (F.max(F.when(F.col("curve") == n, F.col("place"))) for n in range(n_curves))
+    by_point = places.groupBy("id", "is_query").agg(F.array(*on_curves).alias("places"))
+    points = points.withColumn("vector", packed(F.col("vector"), width))
+    return points.join(by_point, ["id", "is_query"])
+
+
 def _gaps_to_true_neighbours(
     points: DataFrame, places: DataFrame, width: int, search: Search
 ) -> np.ndarray:
@@ -154,7 +160,7 @@ def _search_windows(placed: DataFrame, window: int, width: int, search: Search)
     """Cut the curves into blocks, and score each query in those that its windows reach."""
     block_rows = min(search.block_rows, window // 2)
     points = placed.withColumn("floor", F.lit(None).cast("double"))
-    rows, queries = points.where("not is_query"), points.where("is_query")
+    rows, queries = points.where("not is_query"), scratch.written(points.where("is_query"))
     last = rows.count()
     place, reach = F.expr("places[curve]"), F.when(F.col("is_query"), window).otherwise(0)
     ends = F.greatest(place - reach, F.lit(1)), F.least(place + reach, F.lit(last))
@@ -177,7 +183,7 @@ def _search_windows(placed: DataFrame, window: int, width: int, search: Search)
         scratch.discard(*previous)
         floors = best[0].select("query_id", -F.get("nearest", search.k - 1)["negated"])
         asking = queries.drop("floor").join(floors.toDF("id", "floor"), "id", "left")
-    scratch.discard(placed, crowded)
+    scratch.discard(placed, queries, crowded)
     return best[0]
 
 
