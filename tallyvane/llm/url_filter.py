@@ -3,8 +3,13 @@
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Those that predict
 an unwanted URL with enough confidence become rules, unless a part of them already is one. Each rule
 is indexed under its rarest token, so a URL is tested only against rules that it may well match.
+
+FP-growth lists all subsets of what URLs share, so it gets only what can be part of a new rule: no
+token that is a rule alone, and one of any tokens that always occur together. URLs that are still
+long are searched one set size at a time, extending only the sets that may yet become a rule.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,8 +29,8 @@ class Mining:
     """What it takes to be a rule.
 
     A rule must cover the share ``min_support`` of the unwanted URLs, and at least ``min_count`` of
-    them. A URL offers its ``max_tokens`` most telling tokens for combining, as FP-growth lists all
-    subsets of those. Rules are measured and matched on all tokens.
+    them. URLs with up to ``max_tokens`` tokens to combine go to FP-growth, and longer ones to the
+    search by set size. That changes the work, but never the rules.
     """
 
     min_support: float = 0.002
@@ -71,38 +76,32 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     n_unwanted = examples.agg(F.sum("unwanted")).first()[0] or 0
     least_count = max(mining.min_count, mining.min_support * n_unwanted, 1)
     postings = examples.select("url", "unwanted", F.explode("url_tokens").alias("token"))
+    # Tokens of the very same URLs have the same two sums of hashes.
+    sums = (F.sum(F.xxhash64(F.lit(seed), "url").cast("decimal(20)")) for seed in range(2))
     frequent = scratch.written(
         postings.groupBy("token")
-        .agg(F.count("*").alias("urls"), F.sum("unwanted").alias("support"))
+        .agg(F.count("*"), F.sum("unwanted"), F.array(*sums))
+        .toDF("token", "urls", "support", "cover")
         .where(F.col("support") >= least_count)
+        .withColumn("confidence", F.expr("support / urls"))
+    )
+    is_rule = F.col("confidence") >= mining.min_confidence
+    merged = scratch.written(
+        frequent.where(~is_rule)
+        .groupBy("urls", "support", "cover")
+        .agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("twins"))
     )
-    telling_first = F.sort_array(F.collect_list(F.struct(F.expr("urls / support"), "token")))
     # No rule has a rare token, so without those many URLs are alike and can be measured as one.
     reduced = scratch.written(
-        skew_join(postings, frequent, ["token"])
+        skew_join(postings, merged.select("token", "urls"), ["token"])
         .groupBy("url", "unwanted")
-        .agg(telling_first["token"].alias("url_tokens"))
-        .drop("url")
-    )
-    offered = F.slice("url_tokens", 1, mining.max_tokens).alias("items")
-    baskets = reduced.where("unwanted = 1").select(offered)
-    alike = reduced.groupBy("url_tokens").agg(F.sum("unwanted"), F.count("*"))
-    alike = alike.toDF("url_tokens", "unwanted", "urls")
-    members = _frequent_sets(baskets, least_count).withColumn("token", F.explode("tokens"))
-    candidates = scratch.written(
-        skew_join(members, frequent, ["token"])
-        .groupBy("tokens")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
+        .agg(_rarest_first("token").alias("url_tokens"))
+        .where("size(url_tokens) > 1")
+        .select("unwanted", "url_tokens", (F.size("url_tokens") > mining.max_tokens).alias("long"))
     )
-    confident = scratch.written(
-        _matches(alike, candidates)
-        .groupBy("tokens", "key")
-        .agg(F.expr("sum(unwanted) as support"), F.expr("sum(unwanted) / sum(urls) as confidence"))
-        .where(F.col("confidence") >= mining.min_confidence)
-    )
-    contained = _matches(confident.select(F.col("tokens").alias("url_tokens")), confident)
-    redundant = contained.where("tokens != url_tokens").select(F.col("url_tokens").alias("tokens"))
-    return confident.join(redundant, "tokens", "left_anti")
+    combined = _with_twins(_combined_rules(reduced, merged, least_count, mining), merged)
+    alone = frequent.where(is_rule).withColumns({"tokens": F.array("token"), "key": F.col("token")})
+    return combined.unionByName(alone.select(*combined.columns))
 
 
 def judge_urls(
@@ -149,10 +148,105 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_REST, group)
 
 
+def _rarest_first(column: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("urls", column)))[column]
+
+
+def _combined_rules(
+    reduced: DataFrame, merged: DataFrame, least_count: float, mining: Mining
+) -> DataFrame:
+    """The rules of several merged tokens.
+
+    Either a long unwanted URL holds a rule, or the short ones give it all of its support.
+    """
+    alike = reduced.groupBy("url_tokens", "long").agg(F.sum("unwanted"), F.count("*"))
+    alike = scratch.written(alike.toDF("url_tokens", "long", "unwanted", "urls"))
+    baskets = reduced.where("unwanted = 1 and not long").select(F.col("url_tokens").alias("items"))
+    sets = _frequent_sets(baskets, least_count).where("size(tokens) > 1")
+    for found in _rules_of_long_urls(alike, merged, least_count, mining.min_confidence):
+        sets = sets.union(found.select(F.sort_array("tokens")))
+    members = sets.withColumn("token", F.explode("tokens"))
+    candidates = scratch.written(
+        skew_join(members, merged.select("token", "urls"), ["token"])
+        .groupBy("tokens")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
+    )
+    confident = scratch.written(
+        _matches(alike, candidates)
+        .groupBy("tokens", "key")
+        .agg(F.expr("sum(unwanted) as support"), F.expr("sum(unwanted) / sum(urls) as confidence"))
+        .where(F.col("confidence") >= mining.min_confidence)
+    )
+    contained = _matches(confident.select(F.col("tokens").alias("url_tokens")), confident)
+    redundant = contained.where("tokens != url_tokens").select(F.col("url_tokens").alias("tokens"))
+    return confident.join(redundant, "tokens", "left_anti")
+
+
+def _rules_of_long_urls(
+    alike: DataFrame, merged: DataFrame, least_count: float, min_confidence: float
+) -> Iterator[DataFrame]:
+    """For each size from two up, the ``tokens`` of the rules that some long unwanted URL holds.
+
+    A set is extended only if it is frequent, holds no rule, and lies in a group of alike URLs that
+    is confident itself. Each of its tokens must also shut out a wanted URL that the others let in,
+    or else any superset would be at least as confident without that token.
+    """
+    in_long = alike.where("long and unwanted > 0").select(F.explode("url_tokens").alias("token"))
+    growing = scratch.written(
+        merged.join(in_long.distinct(), "token", "left_semi").selectExpr(
+            "array(token) as tokens", "urls - support as wanted"
+        )
+    )
+    # Sets and URLs both list their tokens rarest first, so each set is reached in one way only.
+    last = "array_position(url_tokens, element_at(tokens, -1))"
+    later = F.expr(f"slice(url_tokens, {last} + 1, size(url_tokens))")
+    parts = F.expr("transform(tokens, token -> array_remove(tokens, token))")
+    is_rule = F.expr("support / (support + wanted)") >= min_confidence
+    while not growing.isEmpty():
+        extended = (
+            _matches(alike, growing.selectExpr("tokens", "tokens[0] as key"))
+            .withColumn("token", F.explode(later))
+            .groupBy(F.concat("tokens", F.array("token")).alias("tokens"))
+            .agg(
+                F.expr("sum(unwanted) as support"),
+                F.expr("sum(urls - unwanted) as wanted"),
+                F.expr("any(long and unwanted > 0) as long"),
+                F.expr("max(unwanted / urls) as best"),
+            )
+            .where("long")
+            .where((F.col("support") >= least_count) & (F.col("best") >= min_confidence))
+            .withColumn("part", F.explode(parts))
+        )
+        level = scratch.written(
+            skew_join(extended, growing.toDF("part", "wanted_by_part"), ["part"])
+            .where("wanted < wanted_by_part")
+            .groupBy("tokens", "support", "wanted")
+            .count()
+            .where("count = size(tokens)")
+        )
+        yield level.where(is_rule)
+        growing = level.where(~is_rule).select("tokens", "wanted")
+
+
+def _with_twins(rules: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the tokens that its own stand for."""
+    members = rules.withColumn("token", F.explode("tokens"))
+    rules = scratch.written(
+        skew_join(members, merged.select("token", "urls", "twins"), ["token"])
+        .groupBy("tokens", "support", "confidence")
+        .agg(_rarest_first("twins").alias("twins"))
+    )
+    choices = [f"choice{n}" for n in range(rules.agg(F.max(F.size("twins"))).first()[0] or 1)]
+    for place, choice in enumerate(choices):
+        rules = rules.withColumn(choice, F.explode_outer(F.get("twins", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*choices))).alias("tokens")
+    return rules.select(tokens, F.col(choices[0]).alias("key"), "support", "confidence")
+
+
 def _frequent_sets(baskets: DataFrame, least_count: float) -> DataFrame:
     """The sorted ``tokens`` of every set that at least ``least_count`` baskets hold."""
     n_baskets = baskets.count()
-    if n_baskets == 0:
+    if n_baskets < least_count:
         return baskets.toDF("tokens")
     # Just below the count, so that rounding the share cannot raise it.
     found = FPGrowth(minSupport=(least_count - 1e-6) / n_baskets).fit(baskets).freqItemsets

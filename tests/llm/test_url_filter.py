@@ -87,7 +87,43 @@ def test_the_longest_listed_rule_decides_and_odd_urls_are_allowed(spark, listed,
 def test_long_urls_that_share_all_tokens_do_not_explode_the_mining(spark):
     path = "/".join(f"t{n}" for n in range(200))
     given = [(f"x://h/{path}?{n}", True) for n in range(6)]
-    assert mine_rules(spark.createDataFrame(given, LABELLED), Mining(max_tokens=8)).count() == 8
+    assert mine_rules(spark.createDataFrame(given, LABELLED), Mining(max_tokens=8)).count() == 201
+
+
+def test_tokens_that_tell_only_together_are_mined_from_long_urls(spark, listed):
+    template = "/".join(f"t{n}" for n in range(200))
+    given = [(f"x://h/{template}/free/pills?{n}", True) for n in range(6)]
+    given += [(f"x://h/{template}?{n}", False) for n in range(6)]
+    given += [(f"x://h/{word}?{n}", False) for word in ("free", "pills") for n in range(20)]
+    mined = mine_rules(spark.createDataFrame(given, LABELLED))
+    pages = spark.createDataFrame([("x://new/free",), ("x://new/free/pills",)], ["url"])
+    assert [row[1] for row in rows(judge_urls(pages, listed, mined), "url", "verdict")] == [
+        "allow",
+        "block",
+    ]
+    assert mined.count() == 1 + 2 * 200
+
+
+@pytest.mark.parametrize("max_tokens", [0, 5, 12])
+def test_the_rules_do_not_depend_on_which_urls_count_as_long(spark, max_tokens):
+    chance, given, labels = random.Random(3), [], {}
+    for number in range(300):
+        parts = [part for part in ["a/b", "c/d/e", *"fghijk"] if chance.random() < 0.6]
+        unwanted = chance.random() < (0.9 if {"a/b", "c/d/e", "f"} <= set(parts) else 0.4)
+        given.append((f"x://h/{'/'.join(parts)}?{number}", unwanted))
+        tokens = ["host:h", *(f"path:{word}" for part in parts for word in part.split("/"))]
+        for size in range(1, len(tokens) + 1):
+            for subset in combinations(tokens, size):
+                labels.setdefault(frozenset(subset), []).append(unwanted)
+    rules = {s: seen for s, seen in labels.items() if sum(seen) >= max(5, 0.7 * len(seen))}
+    expected = sorted(
+        (sorted(subset), sum(seen), sum(seen) / len(seen))
+        for subset, seen in rules.items()
+        if not any(other < subset for other in rules)
+    )
+    assert max(len(rule[0]) for rule in expected) > 3
+    mined = mine_rules(spark.createDataFrame(given, LABELLED), Mining(max_tokens=max_tokens))
+    assert rows(mined, "tokens", "support", "confidence") == expected
 
 
 def test_no_labels_no_rules_and_no_pages(spark, listed):
