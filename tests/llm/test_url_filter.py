@@ -106,10 +106,14 @@ def test_tokens_that_tell_only_together_are_mined_from_long_urls(spark, listed):
 
 @pytest.mark.parametrize("max_tokens", [0, 5, 12])
 def test_the_rules_do_not_depend_on_which_urls_count_as_long(spark, max_tokens):
-    chance, given, labels = random.Random(3), [], {}
-    for number in range(300):
+    chance, cases, given, labels = random.Random(3), [], [], {}
+    for _ in range(300):
         parts = [part for part in ["a/b", "c/d/e", *"fghijk"] if chance.random() < 0.6]
         unwanted = chance.random() < (0.9 if {"a/b", "c/d/e", "f"} <= set(parts) else 0.4)
+        cases.append((parts, unwanted))
+    # Four tokens that are unwanted together, though no three of them are.
+    cases += [(parts, size == 4) for size in (3, 4) for parts in combinations("wxyz", size)] * 6
+    for number, (parts, unwanted) in enumerate(cases):
         given.append((f"x://h/{'/'.join(parts)}?{number}", unwanted))
         tokens = ["host:h", *(f"path:{word}" for part in parts for word in part.split("/"))]
         for size in range(1, len(tokens) + 1):
