@@ -7,13 +7,14 @@ gets the language in whose profile its own most frequent n-grams are least out o
 import re
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyvane import scratch
 from tallyvane.llm import arrays
 from tallyvane.llm.rows import sample_per_label, use_small_batches
 
@@ -21,6 +22,13 @@ UNDETERMINED = "und"
 # All profiles go to every task, so their number is checked.
 MAX_LANGUAGES = 250
 
+# About what a text scores for its alphabet alone.
+_CHANCE_SCORE = 0.2
+# However alike two labelled languages are, a text needs at most this share of the usual score.
+_SHARE_OF_USUAL = 0.8
+# The score of a text with n distinct n-grams may fall short by this much over the root of n.
+_LEEWAY = 3.0
+
 _SPACE = 0x20
 _SUPPLEMENTARY = re.compile("[\U00010000-\U0010ffff]")
 
@@ -67,18 +75,35 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Profiles:
-    """``ranks[i, j]`` is the rank of ``grams[i]`` in ``languages[j]``, or ``size`` for none."""
+    """``ranks[i, j]`` is the rank of ``grams[i]`` in ``languages[j]``, or ``size`` for none.
+
+    ``boundaries`` has, per language, rising numbers of distinct n-grams and for each the score that
+    parts the language's own texts of that length from foreign ones.
+    """
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
     size: int
+    boundaries: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def nearest(self, text: str | None, document_grams: int) -> tuple[str, float]:
-        """The nearest language, and 1 less the distance as a share of the greatest possible."""
+    def nearest(self, text: str | None, document_grams: int) -> tuple[str, float, float]:
+        """The nearest language, the text's score in it, and the score that it takes to belong."""
         if not self.languages or not any(map(str.isalpha, text or "")):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         grams, counts = gram_counts(text)
+        scores = self.scores(grams, counts, document_grams)
+        language = self.languages[scores.argmax()]
+        return language, max(0.0, scores.max()), self.needed_score(language, len(grams))
+
+    def needed_score(self, language: str, n_grams: int) -> float:
+        """The boundary at this length, less a leeway that is wider for shorter texts."""
+        if language not in self.boundaries:
+            return 0.0
+        return np.interp(n_grams, *self.boundaries[language]) - _LEEWAY / n_grams**0.5
+
+    def scores(self, grams: np.ndarray, counts: np.ndarray, document_grams: int) -> np.ndarray:
+        """For each language, 1 less the distance as a share of the greatest possible."""
         by_count = np.sort((-counts << 32) + np.arange(len(counts)))[:document_grams]
         top = grams[by_count & 0xFFFFFFFF]
         rows = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
@@ -86,8 +111,7 @@ class Profiles:
         ranks = self.ranks[rows[listed]]
         out_of_place = np.where(ranks < self.size, np.abs(ranks - listed[:, None]), self.size)
         distances = out_of_place.sum(axis=0) + self.size * (len(top) - len(listed))
-        best = distances.argmin()
-        return self.languages[best], max(0.0, 1 - distances[best] / (self.size * len(top)))
+        return 1 - distances / (self.size * len(top))
 
 
 def learn_profiles(
@@ -96,15 +120,18 @@ def learn_profiles(
     docs_per_language: int = 2000,
     text_column: str = "text",
     language_column: str = "lang",
+    document_grams: int = 400,
 ) -> Profiles:
     """Rank the n-grams of each language over about ``docs_per_language`` whole texts.
 
     Rows without a language or without letters teach nothing, and repeated texts count once.
-    N-grams of equal count are ranked in a fixed order. No rows give no profiles.
+    N-grams of equal count are ranked in a fixed order. No rows give no profiles. The same texts
+    set the boundaries for :func:`keep_known_languages`, which hold for these ``document_grams``.
     """
     use_small_batches(docs.sparkSession)
     examples = docs.select(text_column, F.col(language_column).cast("string")).toDF("text", "label")
     sample = sample_per_label(examples.where(F.col("text").rlike(r"\p{L}")), docs_per_language)
+    sample = scratch.written(sample)
     counts = sample.mapInArrow(_count_grams, "label string, gram long, count long")
     by_count = Window.partitionBy("label").orderBy(F.desc("count"), "gram")
     listed = (
@@ -121,7 +148,10 @@ def learn_profiles(
     grams, rows = np.unique(listed["gram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), profile_size, np.min_scalar_type(profile_size))
     ranks[rows, columns] = listed["rank"].to_numpy()
-    return Profiles(list(languages), grams, ranks, profile_size)
+    profiles = Profiles(list(languages), grams, ranks, profile_size)
+    boundaries = _boundaries(sample, profiles, document_grams)
+    scratch.discard(sample)
+    return replace(profiles, boundaries=boundaries)
 
 
 def identify_language(
@@ -146,26 +176,65 @@ def keep_known_languages(
     document_grams: int = 400,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text has letters and scores ``min_score`` in some language.
+    """The rows, unchanged, whose text has letters and belongs to its nearest language.
 
+    That takes both ``min_score`` and the score learned for the language and the text's length.
     Without profiles there is nothing to judge by, and every text with a letter stays.
     """
     if not profiles.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
     use_small_batches(docs.sparkSession)
     verdict = _nearest_language(F.col(text_column), profiles, document_grams)
-    return docs.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    belongs = verdict["score"] >= F.greatest(verdict["needed"], F.lit(min_score))
+    return docs.where((verdict["language"] != UNDETERMINED) & belongs)
 
 
 def _nearest_language(text: Column, profiles: Profiles, document_grams: int) -> Column:
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, needed double")
     def nearest_language(texts: pa.Array) -> pa.Array:
         verdicts = [profiles.nearest(text.as_py(), document_grams) for text in texts]
-        return pa.array(verdicts, pa.struct({"language": pa.string(), "score": pa.float64()}))
+        fields = {"language": pa.string(), "score": pa.float64(), "needed": pa.float64()}
+        return pa.array(verdicts, pa.struct(fields))
 
     return nearest_language(text)
 
 
+def _boundaries(
+    sample: DataFrame, profiles: Profiles, document_grams: int
+) -> dict[str, np.ndarray]:
+    """Per language and length: midway between what its texts score with its profile and without.
+
+    Medians are taken, so that some junk and wrong labels do not move a boundary.
+    """
+
+    def measure(text: str, label: str) -> Iterator[dict]:
+        column = profiles.languages.index(label)
+        # Beginnings of the text stand in for short texts, which the sample may lack.
+        while any(map(str.isalpha, text)):
+            grams, counts = gram_counts(text)
+            scores = profiles.scores(grams, counts, document_grams).tolist()
+            own = scores.pop(column)
+            foreign = max([_CHANCE_SCORE, *scores])
+            yield {"label": label, "n_grams": len(grams), "own": own, "other": foreign}
+            text = text[: len(text) // 4]
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [point for row in batch.to_pylist() for point in measure(**row)]:
+                yield pa.RecordBatch.from_pylist(found)
+
+    own, other = F.median("own"), F.median("other")
+    medians = (
+        sample.mapInArrow(measure_all, "label string, n_grams long, own double, other double")
+        .groupBy("label", F.floor(F.log2("n_grams")))
+        .agg(F.median("n_grams"), F.least((own + other) / 2, _SHARE_OF_USUAL * own))
+    )
+    points = {}
+    for label, _, n_grams, boundary in sorted(medians.collect()):
+        points.setdefault(label, []).append((n_grams, boundary))
+    return {label: np.transpose(found) for label, found in points.items()}
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in arrays.text_slices(batch["text"]):

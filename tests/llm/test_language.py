@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -76,6 +77,30 @@ def test_odd_texts_and_the_filter(spark, profiles):
     assert rows(kept, "doc_id", "score") == [(5, "extra"), (6, "extra")]
 
 
+@pytest.mark.parametrize("learned", [["de", "en", "fr"], ["fr"]])
+def test_an_unlearned_language_in_the_same_script_is_dropped(spark, samples, learned):
+    docs = spark.read.parquet(str(samples / "sf0.01" / "documents.parquet"))
+    known = docs.where(docs.lang.isin(learned))
+    profiles = learn_profiles(known)
+    foreign = docs.where("lang = 'es' and n_chars > 300")
+    assert keep_known_languages(foreign, profiles).count() < 0.05 * foreign.count()
+    own = known.selectExpr("explode(array(text, substring_index(text, ' ', 4))) as text")
+    own = own.where(own.text.rlike(r"\p{L}"))
+    assert keep_known_languages(own, profiles).count() == own.count()
+    # This gibberish is made up for the test.
+    chance = random.Random(3)
+    noise = ["".join(chance.choices(ascii_lowercase + " " * 5, k=n)) for n in (600, 2000, 6000)]
+    assert rows(keep_known_languages(texts(spark, noise), profiles)) == []
+
+
+def test_two_labels_for_one_language_lose_none_of_its_texts(spark):
+    chance = random.Random(4)
+    given = [(prose(chance, 80), label) for label in ("xa", "xa-north") for _ in range(20)]
+    profiles = learn_profiles(spark.createDataFrame(given, "text string, lang string"))
+    unseen = texts(spark, [prose(chance, n) for n in (1, 3, 30, 300, 3000)])
+    assert keep_known_languages(unseen, profiles).count() == 5
+
+
 def test_nothing_learned_and_no_rows(spark, profiles):
     nothing = learn_profiles(spark.createDataFrame([], "text string, lang string"))
     docs = texts(spark, ["word", "1"])
