@@ -23,12 +23,16 @@ from tallyvane.llm.sentences import Sentences, split_sentences
 from tallyvane.llm.string_kernel import Landmarks, fit_svm
 
 THRESHOLD = 0.7
+# The fit holds a dense matrix of sentences by landmarks, so their number is checked.
+MAX_LANDMARKS = 4096
 # A margin becomes a score as the logistic function of this multiple of it.
 _SLOPE = 5.0
 _STEM_LENGTHS = (3, 4, 5, 6)
 # A cue needs this much evidence, and this share of the best evidence in some toxic text.
 _LEAST_EVIDENCE = 3
 _SHARE_OF_BEST = 0.3
+# A cue with this much evidence is no accident, even if it always stands beside a stronger one.
+_SURE_EVIDENCE = 10
 _REMEMBERED_WORDS = 1 << 20
 
 
@@ -41,13 +45,14 @@ class Training:
     # Each pass adds this many clean sentences: those that the fit so far finds most toxic.
     clean_sentences: int = 2500
     passes: int = 2
+    # So many of the best cue words are always landmarks. More are added as the texts need them.
     toxic_landmarks: int = 192
     clean_landmarks: int = 192
     cost: float = 20.0
 
     def __post_init__(self):
-        if self.toxic_landmarks + self.clean_landmarks > 4096:
-            raise ValueError("there can be at most 4096 landmarks")
+        if self.toxic_landmarks + self.clean_landmarks > MAX_LANDMARKS:
+            raise ValueError(f"there can be at most {MAX_LANDMARKS} landmarks")
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,9 @@ def fit_toxicity(
     All sentences of a clean text are clean. Of a toxic text, those are toxic that hold a word which
     sets toxic texts apart; its other sentences are left out. Rows with a null text or any other
     label are ignored, and repeats count once. Without both labels, the model finds nothing toxic.
+
+    The strongest such word of every toxic text is learned, however rare it is. If that takes more
+    than ``MAX_LANDMARKS``, the fit raises ``ValueError`` rather than leave some unlearned.
     """
     use_small_batches(labelled.sparkSession)
     examples = labelled.select(text_column, F.col(label_column).cast("int")).toDF("text", "label")
@@ -189,6 +197,29 @@ def _cue_words(toxic_words: DataFrame, vocabulary: DataFrame, toxic_per_clean: f
     return suspects.join(named, "stem", "left_semi").select("word", evidence.alias("evidence"))
 
 
+def _insults(toxic_words: DataFrame, cues: DataFrame, training: Training) -> list[str]:
+    """The best cue words, all sure ones, and the strongest of every toxic text.
+
+    The others are weak and only seen beside a stronger one. Training on them flags clean texts.
+    """
+    cues = cues.distinct()
+    best = _top(cues, "word", F.col("evidence"), training.toxic_landmarks)
+    if len(best) < training.toxic_landmarks:
+        return best
+    needed = (
+        toxic_words.join(cues, "word")
+        .withColumn("strongest", F.max("evidence").over(Window.partitionBy("family")))
+        .where(F.col("evidence") >= F.least("strongest", F.lit(_SURE_EVIDENCE)))
+        .select("word", "evidence")
+        .distinct()
+    )
+    room = MAX_LANDMARKS - training.clean_landmarks
+    insults = list(dict.fromkeys(best + _top(needed, "word", F.col("evidence"), room + 1)))
+    if len(insults) > room:
+        raise ValueError(f"the toxic texts have more cue words than the {room} landmarks for them")
+    return insults
+
+
 def _fit_texts(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Learn whether one toxic sentence makes a text toxic, or a long text needs more."""
     measured = sample.select("example", "label", _text_features(F.col("text"), model).alias("x"))
@@ -209,8 +240,8 @@ def _fit_sentences(
     vocabulary = scratch.written(
         words.groupBy("word").agg(F.expr("sum(label) as toxic"), F.expr("sum(1 - label) as clean"))
     )
-    cues = _cue_words(words.where("label = 1"), vocabulary, toxic_per_clean)
-    insults = _top(cues.distinct(), "word", F.col("evidence"), training.toxic_landmarks)
+    toxic_words = words.where("label = 1")
+    insults = _insults(toxic_words, _cue_words(toxic_words, vocabulary, toxic_per_clean), training)
     if not insults:
         return ToxicityModel()
     toxic = _toxic_examples(sentences.where("label = 1"), insults, training.toxic_sentences)

@@ -82,6 +82,28 @@ def test_unseen_texts_are_all_classified_rightly(spark, model):
     assert Counter(rows(scored, "toxic", "predicted")) == {(0, 0): 300, (1, 1): 100}
 
 
+def test_rare_insults_are_learned_beside_hundreds_of_common_ones(spark):
+    chance = random.Random(3)
+    insults = ["".join(chance.choices("bcdfghjlpqrsvwxyz", k=8)) for _ in range(260)]
+
+    def sentence(word):
+        return " ".join([*words(chance, 4), word, *words(chance, 4)])
+
+    given = [(sentence(insult), 1) for insult in insults * 4 + insults[:200] * 2]
+    given += [(sentence(""), 0) for _ in range(2000)]
+    fitted = fit_toxicity(spark.createDataFrame(given, LABELLED))
+    unseen = [(sentence(word), int(bool(word))) for word in insults + [""] * 100]
+    scored = score_toxicity(spark.createDataFrame(unseen, LABELLED), fitted)
+    assert Counter(rows(scored, "toxic", "predicted")) == {(0, 0): 100, (1, 1): 260}
+
+
+def test_insults_that_find_no_landmark_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallyvane.llm.toxicity.MAX_LANDMARKS", 42)
+    labelled = spark.createDataFrame(list(labelled_texts(0, 300)), LABELLED)
+    with pytest.raises(ValueError, match="more cue words"):
+        fit_toxicity(labelled, Training(toxic_landmarks=2, clean_landmarks=40))
+
+
 def test_gapped_and_padded_insults_are_caught(spark, model):
     disguised = ["B L O R G I S H", "s.n.a.r.f.w.i.t", "grub*muck", "blorrgish", "snarxfwit"]
     scored = score_toxicity(texts(spark, [f"kata {word} mino." for word in disguised]), model)
