@@ -45,10 +45,12 @@ def sample_per_label(rows: DataFrame, per_label: int) -> DataFrame:
     """About ``per_label`` distinct rows of each ``label``, or all if it has fewer.
 
     Rows are chosen by their hash as they are scanned, so those outside the sample are never
-    shuffled. Rows with a null are left out.
+    shuffled. Copies of a row count once, and rows with a null are left out.
     """
     rows = rows.dropna()
-    counts = broadcast_if_small(scratch.written(rows.groupBy("label").count()))
-    lot = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    row_hash = F.xxhash64(*rows.columns)
+    counts = rows.groupBy("label").agg(F.count_distinct(row_hash).alias("count"))
+    counts = broadcast_if_small(scratch.written(counts))
+    lot = F.shiftrightunsigned(row_hash, 11) / 2**53
     chosen = rows.join(counts, "label").where(lot * F.col("count") < per_label)
     return chosen.select(*rows.columns).distinct()
