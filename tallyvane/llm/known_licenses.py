@@ -1,6 +1,7 @@
 """The wording of common licences and licence notices, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
@@ -101,10 +102,30 @@ _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _GRANTS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "the", "a", "the terms of the")
 
+# What follows this line only tells how to apply the licence, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The entire texts of long licences, each from the file named for its identifier.
+
+    A GNU text counts as ``-only``, since it takes a notice to allow later versions.
+    """
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in (files(__package__) / "license_texts").iterdir()
+        if file.name.endswith(".txt")
+    }
+
 
 def wordings() -> Iterator[tuple[str, str]]:
     """Each identifier with each text that states that licence."""
     yield from TEXTS.items()
+    for license_id, text in long_texts().items():
+        yield license_id, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield from ((license_id, terms), (license_id, terms + end))
     for license_id, names in NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for words in product(_SUBJECTS, _GRANTS, _ARTICLES, [license_id, *names]):

@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from tallyvane.llm.known_licenses import TEXTS
+from tallyvane.llm.known_licenses import TEXTS, long_texts
 from tallyvane.llm.licenses import common_licenses, license_digests, scan_licenses
 from tests.compare import rows
 from tests.llm.corpora import runs_python, texts, with_clashing_columns
@@ -37,6 +37,21 @@ def test_harmless_variants_are_the_licence(spark, known):
     assert scanned(spark, known, values) == [(license_id, [license_id]) for license_id in ids]
 
 
+def test_the_entire_text_of_a_long_licence_is_that_licence(spark, known):
+    entire = long_texts()
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} < set(entire)
+    apache = entire["Apache-2.0"]
+    cases = [
+        *entire.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Ann Example")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("GPL-3.0-only", entire["GPL-3.0-only"].replace("https", "http").replace("\n", "\r\n")),
+        (None, apache.replace("royalty-free", "paid")),
+    ]
+    ids, values = zip(*cases)
+    assert tuple(license_id for license_id, _ in scanned(spark, known, values)) == ids
+
+
 def test_changed_terms_and_mere_mentions_match_nothing(spark, known):
     values = [
         MIT + " The Software shall be used for good.",
