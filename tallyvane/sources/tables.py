@@ -4,15 +4,13 @@ Plain Parquet has no ``MERGE INTO`` and cannot be overwritten while it is read.
 to a new folder, and only after it succeeds does a small numbered file name the folders that now
 make up the table::
 
-    <table>/data/write=<tier>w<id>/<partition>=<value>/part-*.parquet
+    <table>/data/write=w<id>/<partition>=<value>/part-*.parquet
     <table>/versions/0000000001.json
 
-Nothing is ever deleted or changed in place. A table takes one writer at a time. Appends start in
-tier 0, and whenever a partition has several folders of one tier they are rewritten as one of the
-next. The list of folders therefore grows only with the logarithm of the number of appends.
+Nothing is ever deleted or changed in place. A table takes one writer at a time. A partition that
+appends have spread over too many folders is rewritten as one, so the list of folders stays short.
 """
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
@@ -27,7 +25,7 @@ from tallyvane.sources.files import Folder
 
 # A quarter of Parquet's default: a writing task buffers less, and a filter skips more.
 _ROW_GROUP_BYTES = 32 * 1024**2
-_FOLDERS_PER_TIER = 8
+_FOLDERS_TO_COMPACT = 8
 # A load can be resumed until this many others have written to the table.
 _REMEMBERED_LOADS = 1000
 
@@ -57,10 +55,6 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _tier_of(folder: str) -> int:
-    return int(re.match(r"write=(\d*)", folder)[1] or 0)
-
-
 class Table:
     """A table that is appended to or overwritten as a whole.
 
@@ -130,7 +124,7 @@ class Table:
         """Add rows, with no check for duplicates."""
         if step is None or not self.has_taken(step):
             self._commit(self._current(), self._laid_out(rows), (), step)
-            self._join_full_tiers()
+            self._compact_crowded_partitions()
 
     def seed(self, rows: DataFrame) -> None:
         """Take in the rows that the table starts from. Only the first call does anything."""
@@ -168,13 +162,11 @@ class Table:
         rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self._data.path)
         return rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
 
-    def _join_full_tiers(self, tier: int = 0) -> None:
-        folders = [folder for folder in self._folders() if _tier_of(folder) == tier]
-        counts = Counter(map(_partition_of, folders))
-        if full := {name for name in folders if counts[_partition_of(name)] >= _FOLDERS_PER_TIER}:
-            joined = self._laid_out(self._read_folders(full))
-            self._commit(self._current(), joined, full, None, tier + 1)
-            self._join_full_tiers(tier + 1)
+    def _compact_crowded_partitions(self) -> None:
+        counts = Counter(map(_partition_of, self._folders()))
+        if crowded := {name for name, count in counts.items() if count >= _FOLDERS_TO_COMPACT}:
+            rows = self._laid_out(self.read(crowded))
+            self._commit(self._current(), rows, self._folders(crowded), None)
 
     def _leaves(self, write: str) -> str:
         return "/".join([write, *[f"{name}=*" for name in self.partition_by]])
@@ -196,15 +188,10 @@ class Table:
         return rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
 
     def _commit(
-        self,
-        base: _Version,
-        rows: DataFrame,
-        replaced: Collection[str],
-        step: Step | None,
-        tier: int = 0,
+        self, base: _Version, rows: DataFrame, replaced: Collection[str], step: Step | None
     ) -> None:
         """Write ``rows``, then publish them in place of the ``replaced`` folders of ``base``."""
-        write = f"write={tier}w{uuid.uuid4().hex}"
+        write = f"write=w{uuid.uuid4().hex}"
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         kept = [folder for folder in base.folders if folder not in replaced]

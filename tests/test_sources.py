@@ -86,7 +86,7 @@ def test_a_step_is_taken_once_even_after_compaction(spark, tmp_path, batch):
 
 
 def test_many_appends_leave_few_folders_and_load_ids(spark, tmp_path, batch, monkeypatch):
-    monkeypatch.setattr("tallyvane.sources.tables._FOLDERS_PER_TIER", 3)
+    monkeypatch.setattr("tallyvane.sources.tables._FOLDERS_TO_COMPACT", 3)
     monkeypatch.setattr("tallyvane.sources.tables._REMEMBERED_LOADS", 4)
     plain = Table(spark, tmp_path, COLUMNS)
     plain.seed(batch((0, 1.0, 0)))
@@ -98,6 +98,17 @@ def test_many_appends_leave_few_folders_and_load_ids(spark, tmp_path, batch, mon
     assert [reopened.has_taken(Step(f"load{day}")) for day in (5, 6, 9)] == [False, True, True]
 
 
+def test_a_crowded_partition_is_rewritten_whole_and_alone(spark, tmp_path, batch):
+    weeks = Table(spark, tmp_path, COLUMNS, {"week": "int(day / 7)"})
+    weeks.append(batch((8, 1.0, 0)))
+    quiet = weeks.read(["week=1"]).inputFiles()
+    for seq in range(15):
+        weeks.append(batch((1, 1.0, seq)))
+    assert len(weeks.read(["week=0"]).inputFiles()) == 1
+    assert weeks.read(["week=1"]).inputFiles() == quiet
+    assert rows(weeks.read(), "day", "seq") == [*((1, seq) for seq in range(15)), (8, 0)]
+
+
 def test_only_the_exact_partitions_of_a_batch_are_read(spark, tmp_path, batch):
     grid = Table(spark, tmp_path, COLUMNS, {"week": "int(day / 7)", "half": "seq % 2"})
     grid.append(batch(*[(day, 1.0, seq) for day in (1, 8) for seq in (0, 1)]))
