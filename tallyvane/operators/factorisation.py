@@ -6,8 +6,10 @@ as the days of a calendar are. A pass is then one scan that fits each row on the
 few sums per column. MLlib's ALS would shuffle both sides on every pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,8 @@ from tallyvane import scratch
 
 # The loss grows with the square of a residual up to this size, and in proportion beyond it.
 _HUBER_LIMIT = 3.0
+# Rows are fitted in blocks of about this many cells, whose arrays stay in the processor's cache.
+_BLOCK_CELLS = 2**17
 
 
 class Factorisation(NamedTuple):
@@ -41,10 +45,10 @@ def factorise(
     The fit ends once a pass lowers the loss per cell by at most ``tolerance``, and fails if that
     takes over ``max_passes``. Values should be of the order of 1, which the loss assumes.
     """
-    matrix = scratch.checkpoint(
-        cells.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
+    matrix = scratch.checkpoint(_in_blocks(cells))
+    column_means = (
+        matrix.select(F.inline("columns")).groupBy("column").agg(F.sum("total") / F.sum("cells"))
     )
-    column_means = matrix.select(F.inline("cells")).groupBy("column").avg("value")
     columns, means = map(np.array, column_means.toArrow().sort_by("column").columns)
     # The first factor starts as the mean of all rows, and the others as noise.
     noise = np.random.default_rng(seed).normal(scale=0.1, size=(len(columns), rank - 1))
@@ -63,13 +67,48 @@ def factorise(
         raise RuntimeError(f"the factors did not converge in {max_passes} passes")
 
     factors = pa.array(list(model.factors), pa.list_(pa.float64()))
-    observed = cells.select("row", "column", "value").schema
+    observed = cells.select("row", "column").schema
     return Factorisation(
-        matrix.mapInArrow(model.fitted, f"{observed.toDDL()}, fitted double"),
+        matrix.mapInArrow(model.fitted, f"{observed.toDDL()}, value double, fitted double"),
         cells.sparkSession.createDataFrame(pa.table({"column": columns, "factors": factors})),
     )
 
 
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """Blocks of whole rows. Their cells are packed as bytes, so a pass has none to convert."""
+    types = dict(cells.dtypes)
+    block = f"""
+        rows array<struct<row: {types["row"]}, cells: int>>,
+        columns array<struct<column: {types["column"]}, cells: bigint, total: double>>,
+        places binary, values binary"""
+    rows = cells.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
+    return rows.mapInArrow(_packed, block)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks. ``places`` has each cell's place among its block's ``columns``."""
+
+    def as_list(**fields) -> pa.ListArray:
+        entries = pa.record_batch(fields).to_struct_array()
+        return pa.ListArray.from_arrays([0, len(entries)], entries)
+
+    for batch in batches:
+        sizes = batch["cells"].value_lengths().to_numpy()
+        _, firsts = np.unique(np.cumsum(sizes) // _BLOCK_CELLS, return_index=True)
+        for first, end in pairwise([*firsts, len(batch)]):
+            rows = batch[first:end]
+            column, value = (part.to_numpy() for part in rows["cells"].flatten().flatten())
+            ids, place, counts = np.unique(column, return_inverse=True, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "rows": as_list(row=rows["row"], cells=sizes[first:end]),
+                    "columns": as_list(column=ids, cells=counts, total=np.bincount(place, value)),
+                    "places": [place.astype(np.int32).tobytes()],
+                    "values": [value.astype(np.float64).tobytes()],
+                }
+            )
+
+
 @dataclass(frozen=True)
 class _Model:
     """The sorted column ids with a row of ``factors`` for each. Its methods run inside tasks."""
@@ -83,58 +122,79 @@ class _Model:
         """This task's cell count, its loss, and its part of every column's normal equations."""
         count, rank = self.factors.shape
         totals, equations = np.zeros(2), np.zeros((count, rank, rank + 1))
-        for batch in batches:
-            row, column, value = self._cells(batch)
-            loadings, weight, loss = self._fit_rows(row, len(batch), column, value)
-            equations += _normal_equations(column, count, loadings, value, weight)
+        for _, sizes, column, value in self._blocks(batches):
+            loadings, weight, loss = self._fit_rows(sizes, column, value)
+            by_column = partial(np.bincount, column, minlength=count)
+            equations += _normal_equations(by_column, loadings, value, weight)
             totals += len(value), loss
         parts = np.concatenate([totals, equations.ravel()])
         yield pa.record_batch({"place": np.arange(len(parts)), "part": parts})
 
     def fitted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every observed cell with its fitted value."""
-        for batch in batches:
-            row, column, value = self._cells(batch)
-            loadings, _, _ = self._fit_rows(row, len(batch), column, value)
+        for rows, sizes, column, value in self._blocks(batches):
+            loadings, _, _ = self._fit_rows(sizes, column, value)
             yield pa.record_batch(
                 {
-                    "row": batch["row"].take(row),
+                    "row": rows.take(np.repeat(np.arange(len(rows)), sizes)),
                     "column": self.columns[column],
                     "value": value,
-                    "fitted": (loadings * self.factors[column]).sum(axis=1),
+                    "fitted": np.einsum("ij,ij->j", loadings, self.factors.T.take(column, axis=1)),
                 }
             )
 
-    def _cells(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per cell: the places of its row and its column, and its value."""
-        row = batch["cells"].value_parent_indices().to_numpy()
-        column_id, value = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-        return row, np.searchsorted(self.columns, column_id), value
+    def _blocks(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per block: its rows, their sizes, and for each cell its column's place and its value."""
+        for batch in batches:
+            for block in batch.to_struct_array():
+                rows, sizes = block["rows"].values.flatten()
+                ids = block["columns"].values.field("column").to_numpy()
+                place = np.frombuffer(block["places"].as_buffer(), np.int32)
+                value = np.frombuffer(block["values"].as_buffer(), np.float64)
+                yield rows, sizes.to_numpy(), np.searchsorted(self.columns, ids).take(place), value
 
     def _fit_rows(
-        self, row: np.ndarray, rows: int, column: np.ndarray, value: np.ndarray
+        self, sizes: np.ndarray, column: np.ndarray, value: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, float]:
-        """Per cell its row's loadings and its weight, and the loss. Each row settles by itself."""
-        factors, weight = self.factors[column], np.ones(len(value))
-        loss, least_gain = np.inf, self.tolerance / 100 * np.bincount(row, minlength=rows)
-        while True:
-            loadings = _solve(_normal_equations(row, rows, factors, value, weight), self.ridge)
-            miss = np.abs(value - (loadings[row] * factors).sum(axis=1))
+        """Per cell its row's loadings and its weight, and the loss.
+
+        A row leaves the work as soon as it has settled, so a slow one costs only its own cells.
+        """
+        factors, weight = self.factors.T.take(column, axis=1), np.ones(len(value))
+        all_loadings, all_weights = np.empty((len(factors), len(sizes))), weight.copy()
+        losses = np.full(len(sizes), np.inf)
+        rows, cells = np.arange(len(sizes)), np.arange(len(value))
+        while len(rows):
+            counts = sizes[rows]
+            by_row = partial(np.add.reduceat, indices=np.cumsum(counts) - counts)
+            loadings = _solve(_normal_equations(by_row, factors, value, weight), self.ridge).T
+            miss = np.abs(value - np.einsum("ij,ij->j", loadings.repeat(counts, axis=1), factors))
             held = np.minimum(miss, _HUBER_LIMIT)
-            penalty = self.ridge * (loadings**2).sum(axis=1)
-            previous_loss, loss = loss, np.bincount(row, held * (2 * miss - held), rows) + penalty
-            moving = (previous_loss - loss > least_gain)[row]
-            if not moving.any():
-                return loadings[row], weight, loss.sum()
-            weight = np.where(moving, _HUBER_LIMIT / np.maximum(miss, _HUBER_LIMIT), weight)
+            loss = by_row(held * (2 * miss - held)) + self.ridge * (loadings**2).sum(axis=0)
+            moving = losses[rows] - loss > self.tolerance / 100 * counts
+            all_loadings[:, rows], losses[rows] = loadings, loss
+            if not moving.all():
+                rows, kept = rows[moving], np.flatnonzero(moving.repeat(counts))
+                cells, factors, value, miss = (
+                    part.take(kept, axis=-1) for part in (cells, factors, value, miss)
+                )
+            all_weights[cells] = weight = _HUBER_LIMIT / np.maximum(miss, _HUBER_LIMIT)
+        return all_loadings.repeat(sizes, axis=1), all_weights, losses.sum()
 
 
 def _normal_equations(
-    owner: np.ndarray, owners: int, predictors: np.ndarray, value: np.ndarray, weight: np.ndarray
+    sum_by_owner: Callable[[np.ndarray], np.ndarray],
+    predictors: np.ndarray,
+    value: np.ndarray,
+    weight: np.ndarray,
 ) -> np.ndarray:
-    """For each owner of cells, the matrix X'WX with X'Wy as its last column."""
-    terms = [*predictors.T, value]
-    sums = [[np.bincount(owner, a * b, owners) for b in terms] for a in predictors.T * weight]
+    """For each owner of cells, the symmetric matrix X'WX with X'Wy as its last column."""
+    terms, sums = [*predictors, value], []
+    for place, weighted in enumerate(predictors * weight):
+        mirrored = [earlier[place] for earlier in sums]
+        sums.append(mirrored + [sum_by_owner(weighted * term) for term in terms[place:]])
     return np.transpose(sums, (2, 0, 1))
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tallyvane.operators import factorisation
 from tallyvane.operators.asof import asof_join
 from tallyvane.operators.bootstrap import resampled_means
 from tallyvane.operators.components import connected_components
@@ -317,6 +318,37 @@ def test_a_fit_that_has_not_converged_is_an_error(spark):
         factorise(cells, rank=2, seed=0, tolerance=1e-12, max_passes=2)
 
 
+def test_a_row_that_settles_slowly_costs_the_others_no_work(monkeypatch):
+    solved, solve = [], factorisation._solve
+
+    def counted_solve(equations, ridge):
+        solved.append(len(equations))
+        return solve(equations, ridge)
+
+    monkeypatch.setattr(factorisation, "_solve", counted_solve)
+    values = np.ones((100, 9))
+    values[0, :4] = 200
+    model = factorisation._Model(np.arange(9), np.ones((9, 1)), ridge=0.01, tolerance=1e-4)
+    loadings, _, _ = model._fit_rows(np.full(100, 9), np.tile(np.arange(9), 100), values.ravel())
+    assert solved[:2] == [100, 100] and len(solved) > 10 and set(solved[2:]) == {1}
+    np.testing.assert_allclose(loadings[0, ::9], [17 / 5.01, *[9 / 9.01] * 99], atol=0.01)
+
+
+def test_the_fit_is_the_same_however_the_rows_are_cut_into_blocks(spark):
+    cells = spark.range(300_000).selectExpr(
+        "id div 500 as row", "id % 500 as column", "sin(id % 500) * (2 + cos(id div 500)) as value"
+    )
+    whole, dealt = cells.repartition(1, "row"), cells.repartition(7, "row")
+    assert factorisation._in_blocks(whole).count() == 3
+    first, second = (
+        factorise(layout, rank=1, seed=0, tolerance=0.01).cells.toPandas()
+        for layout in (whole, dealt)
+    )
+    assert len(first) == 300_000
+    key = ["row", "column"]
+    np.testing.assert_allclose(first.sort_values(key), second.sort_values(key), atol=1e-9)
+
+
 def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['tallyvane'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(_roll_up_batch)
