@@ -23,7 +23,8 @@ def daily_panel(quotes: DataFrame, max_age_days: int = 35) -> DataFrame:
     """Each company's latest good close on every market day from its first to its last.
 
     A close older than ``max_age_days`` is null, but its row stays. Each price is expanded in place
-    into the days until the next, so companies are never joined to the whole calendar.
+    into the days until the next, so companies are never joined to the whole calendar. Each
+    company's rows come out together and in date order.
     """
     calendar = market_days(quotes).select("price_date", "day.number")
     until = F.coalesce(F.lead("since").over(price_history()) - 1, "since")

@@ -8,6 +8,7 @@ from tallyvane import scratch
 from tallyvane.prices import filings, panel, series, sketches
 from tallyvane.prices.calendar import probe_ranges
 from tallyvane.prices.quotes import DateRange, current_prices
+from tallyvane.sizing import bounded_tasks
 from tallyvane.sources.loaded import open_dataset, open_warehouse
 from tallyvane.universe.companies import only_companies
 from tallyvane.universe.tickers import watchlist_members
@@ -76,9 +77,10 @@ def daily_price_panel(
     """
     data = open_dataset(spark, data_dir)
     warehouse = open_warehouse(data, warehouse_dir)
-    prices = scratch.written(current_prices(data.prices))
-    warehouse.bad_prices.overwrite(panel.bad_prices(prices))
-    warehouse.price_panel.overwrite(panel.daily_panel(prices, max_age_days))
+    with bounded_tasks(spark, warehouse.input_bytes):
+        prices = scratch.written(current_prices(data.prices))
+        warehouse.bad_prices.overwrite(panel.bad_prices(prices))
+        warehouse.price_panel.overwrite(panel.daily_panel(prices, max_age_days), in_order=True)
     scratch.discard(prices)
     return warehouse.price_panel.read()
 

@@ -115,10 +115,11 @@ class Table:
 
         return self.read(set(filter(is_wanted, self.partitions())))
 
-    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Replace all rows."""
+    def overwrite(self, rows: DataFrame, step: Step | None = None, in_order: bool = False) -> None:
+        """Replace all rows. Those that come ``in_order`` are written with no shuffle or sort."""
         if step is None or not self.has_taken(step):
-            self._commit(self._current(), self._laid_out(rows), self._folders(), step)
+            rows = self._conformed(rows) if in_order else self._laid_out(rows)
+            self._commit(self._current(), rows, self._folders(), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, with no check for duplicates."""

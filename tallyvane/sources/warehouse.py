@@ -80,6 +80,11 @@ class Warehouse:
             folder.create_json(SETTINGS_FILE, settings)
         return cls(data.spark, folder.path)
 
+    @cached_property
+    def input_bytes(self) -> int:
+        """The size of the largest input table, by which the work on these tables is cut up."""
+        return max(map(Dataset(self.spark, self.data_dir).size, _LARGE_INPUTS))
+
     @cached_property
     def catalog(self) -> Table:
         """The company list as last downloaded."""

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyvane.prices import queries
@@ -136,3 +137,15 @@ def test_coverage_estimates_are_close(spark, market):
     for estimated, true in zip(found, exact.fetchall(), strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
+
+
+def test_the_panel_is_stored_in_order_without_sorting_its_carried_days(spark, messy, commits):
+    panel = queries.daily_price_panel(spark, messy)
+    after_expansion, expansion, _ = commits.last_plan.partition("Generate explode(sequence")
+    assert expansion and "Sort" not in after_expansion and "Exchange" not in after_expansion
+    companies = []
+    for file in panel.inputFiles():
+        keys = pq.ParquetFile(file.removeprefix("file://")).read(["company_id", "price_date"])
+        assert keys.equals(keys.sort_by([(name, "ascending") for name in keys.column_names]))
+        companies += keys["company_id"].unique().to_pylist()
+    assert companies and len(companies) == len(set(companies))
