@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyvane.operators import skew
 
+# A Bloom filter of this many 64-bit words makes a broadcast of some tens of megabytes at most.
+_FILTER_WORDS = 2**20
+
 
 def merge(
     stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None = None
@@ -17,11 +20,42 @@ def merge(
     column stays, so batches may come in any order. The added column ``replaced`` tells whether a
     staged row took the place of a stored one.
 
-    If the staged keys are few enough to broadcast, no row is shuffled. ``staged`` is read several
-    times, so it should be a written table.
+    If the staged keys are few enough to broadcast, no row is shuffled. Otherwise a stored row is
+    shuffled only if a staged one may agree with it in all but the last key column. Both sides are
+    read several times, so they should be written tables.
+    """
+    if staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys):
+        return _merge_in_place(stored, staged, keys, newest_by)
+    contested, untouched = _split_by_possible_match(stored, staged, keys[:-1] or keys)
+    merged = _merge_by_range(contested, staged, keys, newest_by)
+    return merged.unionByName(untouched.withColumn("replaced", F.lit(False)))
+
+
+def _split_by_possible_match(
+    stored: DataFrame, staged: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may equal a staged one in ``columns``, and those that surely do not.
+
+    The test is a Bloom filter of bounded size. The fuller it is, the more rows may match.
     """
-    is_small = staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys)
-    return (_merge_in_place if is_small else _merge_by_range)(stored, staged, keys, newest_by)
+    hashed = F.xxhash64(*columns)
+    one = F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, place).bitwiseAND(63).cast("int"))
+        for place in (40, 46, 52)
+    )
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = (
+        skew.with_key_types(staged, stored, columns)
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    probed = stored.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return (
+        probed.where(may_match).select(*stored.columns),
+        probed.where(~may_match).select(*stored.columns),
+    )
 
 
 def _merge_in_place(

@@ -60,7 +60,8 @@ class Table:
 
     ``partition_by`` maps the name of each partition column to its SQL expression. Files hold
     sorted ranges of ``sort_by``, which should identify a row, so that filters on it can skip them.
-    Rows that are equal in ``cluster_by`` share a file.
+    Rows that are equal in ``cluster_by`` share a file. With ``few_partitions``, each task writes a
+    sorted file to every partition, which saves a shuffle.
     """
 
     def __init__(
@@ -71,6 +72,7 @@ class Table:
         partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        few_partitions: bool = False,
     ):
         self.spark = spark
         self.path = str(path)
@@ -78,6 +80,7 @@ class Table:
         self.partition_by = dict(partition_by or {})
         self._file_order = list(dict.fromkeys([*self.partition_by, *sort_by]))
         self._sort_by, self._cluster_by = list(sort_by), list(cluster_by)
+        self._few_partitions = few_partitions
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._last_seen = _Version(0, [], {})
@@ -178,22 +181,26 @@ class Table:
         return rows.to(self.schema).withColumns(partitions)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = self._conformed(rows)
-        if self._cluster_by:
-            rows = rows.repartition(*self._cluster_by)
-        elif self._sort_by:
-            rows = rows.repartitionByRange(*self._file_order)
-        else:
-            # Rebalancing joins small partitions and splits large ones into files of even size.
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = self._dealt_to_files(self._conformed(rows))
         return rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
 
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        if self._cluster_by:
+            return rows.repartition(*self._cluster_by)
+        if self._few_partitions:
+            return rows
+        if self._sort_by:
+            return rows.repartitionByRange(*self._file_order)
+        # Rebalancing joins small partitions and splits large ones into files of even size.
+        return rows.hint("rebalance", *self.partition_by)
+
     def _commit(
         self, base: _Version, rows: DataFrame, replaced: Collection[str], step: Step | None
     ) -> None:
         """Write ``rows``, then publish them in place of the ``replaced`` folders of ``base``."""
         write = f"write=w{uuid.uuid4().hex}"
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = writer.option("compression", "zstd")
         writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         kept = [folder for folder in base.folders if folder not in replaced]
         steps = [Step(*last) for last in base.last_steps.items()]
@@ -245,17 +252,19 @@ class KeyedTable(Table):
         keys: Sequence[str],
         partition_by: Mapping[str, str] | None = None,
         newest_by: str | None = None,
+        **writing,
     ):
-        bookkeeping = "load_id string, merge_action string"
-        super().__init__(spark, path, f"{columns}, {bookkeeping}", partition_by, sort_by=keys)
-        self._columns = columns
+        all_columns = f"{columns}, load_id string, merge_action string"
+        super().__init__(spark, path, all_columns, partition_by, sort_by=keys, **writing)
+        self._columns, self._writing = columns, writing
         self.keys = list(keys)
         self.value_columns = self.schema.names[:-2]
         self._newest_by = newest_by
 
     def stage(self, name: str = "batch") -> Table:
         """The table that holds a batch while it is merged, and until the next one."""
-        return Table(self.spark, f"{self.path}/stage/{name}", self._columns, self.partition_by)
+        path = f"{self.path}/stage/{name}"
+        return Table(self.spark, path, self._columns, self.partition_by, **self._writing)
 
     def seed(self, rows: DataFrame) -> None:
         """Take in stored rows, one per key, once. Any loaded row counts as newer than these."""

@@ -108,7 +108,8 @@ class Warehouse:
         by_target = {"target": f"case statement_type {routes} else 'other' end"}
         # A table that needs few buckets would only be cut into small files by year.
         by_year = {"fiscal_year": "fiscal_year"} if self.company_buckets > _MIN_BUCKETS else {}
-        return self._loaded("statements", STORED["statement_lines"], LINE_KEY, by_target | by_year)
+        columns, partitions = STORED["statement_lines"], by_target | by_year
+        return self._loaded("statements", columns, LINE_KEY, partitions, few_partitions=not by_year)
 
     @cached_property
     def prices(self) -> KeyedTable:
@@ -260,12 +261,15 @@ class Warehouse:
         keys: list[str],
         partition_by: dict[str, str],
         newest_by: str | None = None,
+        **writing,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys, partition_by, newest_by)
+        path = f"{self.root}/{name}"
+        return KeyedTable(self.spark, path, columns, keys, partition_by, newest_by, **writing)
 
     def _loaded(
-        self, name: str, columns: str, keys: list[str], partition_by: dict[str, str]
+        self, name: str, columns: str, keys: list[str], partition_by: dict[str, str], **writing
     ) -> KeyedTable:
         """A table in which the latest delivery wins, whatever the order of the loads."""
         columns = f"{columns}, source_seq bigint"
-        return self._keyed(name, columns, keys, partition_by | self._by_company, "source_seq")
+        partitions = partition_by | self._by_company
+        return self._keyed(name, columns, keys, partitions, "source_seq", **writing)

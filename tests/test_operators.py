@@ -20,7 +20,7 @@ from tallyvane.operators.components import connected_components
 from tallyvane.operators.dedup import earliest, latest
 from tallyvane.operators.factorisation import factorise
 from tallyvane.operators.hierarchy import _roll_up_batch, roll_up
-from tallyvane.operators.merge import merge
+from tallyvane.operators.merge import _merge_by_range, merge
 from tallyvane.operators.neighbours import nearest_neighbours
 from tallyvane.operators.ranking import (
     median_by_position,
@@ -176,6 +176,27 @@ def test_merge_prefers_the_stage_unless_the_stored_row_is_newer(spark, monkeypat
     assert rows(merge(stored, staged, ["key"], newest_by="seq")) == [(1, 5, False), *rest]
 
 
+@pytest.mark.parametrize("words, shuffled", [(2**20, 1000), (1, 5000)])
+def test_a_large_merge_shuffles_only_the_stored_rows_that_it_may_replace(
+    spark, monkeypatch, words, shuffled
+):
+    contested = []
+
+    def counted_merge(stored, *arguments):
+        contested.append(stored.count())
+        return _merge_by_range(stored, *arguments)
+
+    monkeypatch.setattr("tallyvane.operators.merge._merge_by_range", counted_merge)
+    monkeypatch.setattr("tallyvane.operators.merge._FILTER_WORDS", words)
+    key = ["nullif(id div 10, 0) as company", "id % 10 as day"]
+    stored = spark.range(5000).selectExpr(*key, "1L as seq")
+    staged = spark.range(0, 6000, 50).selectExpr(*key, "id % 3 as seq")
+    expected = rows(merge(stored, staged, ["company", "day"], "seq"))
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
+    assert rows(merge(stored, staged, ["company", "day"], "seq")) == expected
+    assert len(expected) == 5020 and contested == [shuffled]
+
+
 def test_sample_is_exact_and_ignores_the_layout(spark):
     pool = spark.range(50)
     drawn = rows(exact_sample(pool, "id", 5, seed=3))

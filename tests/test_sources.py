@@ -206,6 +206,14 @@ def test_a_large_warehouse_routes_lines_by_type_year_and_bucket(spark, messy, tm
     assert len(years) > 1 and len(buckets) == 1
 
 
+def test_stored_lines_enter_a_table_of_few_partitions_unshuffled(spark, messy, tmp_path, commits):
+    data = Dataset(spark, messy)
+    table = Warehouse.for_dataset(data, str(tmp_path), company_buckets=4).statements
+    table.seed(data["statement_lines"])
+    assert "Exchange" not in commits.last_plan
+    assert_same(table.rows().drop("source_seq"), data["statement_lines"])
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in file for file in scratch.written(spark.range(3)).inputFiles())
