@@ -17,6 +17,8 @@ _FORMATS = {
 
 # With less input than this per core, a scan leaves cores without a row group to read.
 _BYTES_PER_CORE = 128 * 1024**2
+# So many stored bytes of bodies hold some hundred thousand records, which one task sorts with ease.
+_BYTES_PER_PARSING_TASK = 4 * 1024**2
 
 
 class Dataset:
@@ -101,9 +103,10 @@ class Dataset:
 
         A large table keeps the partitions of its scan, and its bodies are not shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.size(name) < cores * _BYTES_PER_CORE:
-            return responses.repartition(cores, "seq")
+        cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)
+        if size < cores * _BYTES_PER_CORE:
+            waves = 1 + size // (cores * _BYTES_PER_PARSING_TASK)
+            return responses.repartition(cores * waves, "seq")
         return responses
 
 

@@ -58,8 +58,8 @@ def _partition_of(folder: str) -> str:
 class Table:
     """A table that is appended to or overwritten as a whole.
 
-    ``partition_by`` maps the name of each partition column to its SQL expression. Files hold
-    sorted ranges of ``sort_by``, which should identify a row, so that filters on it can skip them.
+    ``partition_by`` maps the name of each partition column to its SQL expression. Files are
+    sorted by ``sort_by``, which should identify a row, so that filters on it can skip their pages.
     Rows that are equal in ``cluster_by`` share a file. With ``few_partitions``, each task writes a
     sorted file to every partition, which saves a shuffle.
     """
@@ -189,7 +189,9 @@ class Table:
             return rows.repartition(*self._cluster_by)
         if self._few_partitions:
             return rows
-        if self._sort_by:
+        # Finding the bounds of ranges computes the rows twice, which a partitioned table avoids.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        if self._sort_by and not (self.partition_by and is_adaptive):
             return rows.repartitionByRange(*self._file_order)
         # Rebalancing joins small partitions and splits large ones into files of even size.
         return rows.hint("rebalance", *self.partition_by)

@@ -143,6 +143,26 @@ def test_upsert_updates_inserts_and_keeps(table, batch):
     assert rows(table.stage().read(), "day") == [(2,)]
 
 
+def test_a_first_load_into_a_partitioned_table_computes_its_rows_once(spark, table, batch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            computed.add(len(part))
+            yield part
+
+    stored = batch(*[(day, 1.0, 0) for day in range(20)])
+    table.seed(stored.mapInArrow(counted, stored.schema))
+    assert table.rows().count() == computed.value == 20
+
+
+def test_more_bodies_are_parsed_by_more_tasks(spark, messy, monkeypatch):
+    data, cores = Dataset(spark, messy), spark.sparkContext.defaultParallelism
+    task_bytes = data.size("statement_responses") // (3 * cores) + 1
+    monkeypatch.setattr("tallyvane.sources.dataset._BYTES_PER_PARSING_TASK", task_bytes)
+    assert data.landed("statement_responses").rdd.getNumPartitions() == 3 * cores
+
+
 def test_stored_rows_seeded_late_go_beneath_the_loaded_ones(table, batch):
     table.upsert(batch((1, 2.0, 1)), Step("stream"))
     table.seed(batch((1, 1.0, 99), (2, 1.0, 99)))
