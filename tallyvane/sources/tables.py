@@ -13,13 +13,14 @@ appends have spread over too many folders is rewritten as one, so the list of fo
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.merge import merge
+from tallyvane.sizing import bounded_tasks
 from tallyvane.sources import schemas
 from tallyvane.sources.files import Folder
 
@@ -61,7 +62,8 @@ class Table:
     ``partition_by`` maps the name of each partition column to its SQL expression. Files are
     sorted by ``sort_by``, which should identify a row, so that filters on it can skip their pages.
     Rows that are equal in ``cluster_by`` share a file. With ``few_partitions``, each task writes a
-    sorted file to every partition, which saves a shuffle.
+    sorted file to every partition, which saves a shuffle. ``input_bytes`` tells how much a write
+    may have to read, and so how many tasks it needs.
     """
 
     def __init__(
@@ -73,6 +75,7 @@ class Table:
         sort_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         few_partitions: bool = False,
+        input_bytes: Callable[[], int] = lambda: 0,
     ):
         self.spark = spark
         self.path = str(path)
@@ -80,7 +83,7 @@ class Table:
         self.partition_by = dict(partition_by or {})
         self._file_order = list(dict.fromkeys([*self.partition_by, *sort_by]))
         self._sort_by, self._cluster_by = list(sort_by), list(cluster_by)
-        self._few_partitions = few_partitions
+        self._few_partitions, self._input_bytes = few_partitions, input_bytes
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._last_seen = _Version(0, [], {})
@@ -203,7 +206,10 @@ class Table:
         write = f"write=w{uuid.uuid4().hex}"
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer = writer.option("compression", "zstd")
-        writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        size = self._input_bytes()
+        # The batches of a stream belong to a session of their own.
+        with bounded_tasks(self.spark, size), bounded_tasks(rows.sparkSession, size):
+            writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         kept = [folder for folder in base.folders if folder not in replaced]
         steps = [Step(*last) for last in base.last_steps.items()]
         if step:

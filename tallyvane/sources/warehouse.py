@@ -252,7 +252,8 @@ class Warehouse:
         return {f"{name}_year": f"year({day})"} | by_month
 
     def _table(self, name: str, columns: str, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", columns, **layout)
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, columns, input_bytes=lambda: self.input_bytes, **layout)
 
     def _keyed(
         self,
@@ -263,7 +264,7 @@ class Warehouse:
         newest_by: str | None = None,
         **writing,
     ) -> KeyedTable:
-        path = f"{self.root}/{name}"
+        path, writing = f"{self.root}/{name}", writing | {"input_bytes": lambda: self.input_bytes}
         return KeyedTable(self.spark, path, columns, keys, partition_by, newest_by, **writing)
 
     def _loaded(

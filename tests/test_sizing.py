@@ -1,6 +1,12 @@
 """Tasks that stay small as the input grows."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tallyvane.plans.queries import upsert_prices
 from tallyvane.sizing import bounded_tasks
+from tallyvane.sources.dataset import Dataset
+from tests.compare import assert_same, defined_result
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -16,3 +22,25 @@ def test_a_larger_input_gets_more_tasks_and_the_session_is_left_as_it_was(spark,
         with bounded_tasks(spark, input_bytes):
             assert in_force() == [str(2**24), "8m", partitions]
         assert in_force() == ["1GB", "8m", "8"]
+
+
+@pytest.fixture
+def task_bytes(spark, messy, settings, monkeypatch):
+    """Shrinks the tasks until the few messy quotes are enough for six."""
+    size = Dataset(spark, messy).size("price_quotes") // 6
+    monkeypatch.setattr("tallyvane.sizing._TASK_BYTES", size)
+    settings({SCAN: "128m", SHUFFLE: "64m", PARTITIONS: "2"})
+    return size
+
+
+def test_every_write_of_an_upsert_is_cut_into_small_tasks(spark, messy, task_bytes, monkeypatch):
+    tasks, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        scans = Dataset(spark, messy)["price_quotes"].rdd.getNumPartitions()
+        tasks.append((scans, int(spark.conf.get(PARTITIONS))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    assert_same(upsert_prices(spark, messy), defined_result("upsert_prices", messy))
+    assert len(tasks) == 3 and all(scans >= 6 and shuffles >= 24 for scans, shuffles in tasks)
