@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyvane.research.study import study_changes
+from tallyvane.sizing import bounded_tasks
 from tallyvane.sources.warehouse import Warehouse
 from tallyvane.streaming import loads, monitors, quotes, study
 from tallyvane.streaming.runner import Streams
@@ -21,7 +22,9 @@ def _catch_up(
     warehouse_dir: str | None,
 ) -> Warehouse:
     streams = Streams.open(spark, data_dir, warehouse_dir)
-    stream(streams).awaitTermination()
+    # A batch is cut into tasks before it reaches any table, by the settings of this session.
+    with bounded_tasks(spark):
+        stream(streams).awaitTermination()
     return streams.warehouse
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyvane.plans.queries import upsert_prices
+from tallyvane.prices.quotes import current_prices
 from tallyvane.sizing import bounded_tasks
 from tallyvane.sources.dataset import Dataset
+from tallyvane.streaming.queries import stream_weekly_bars
 from tests.compare import assert_same, defined_result
 
 SCAN = "spark.sql.files.maxPartitionBytes"
@@ -44,3 +46,15 @@ def test_every_write_of_an_upsert_is_cut_into_small_tasks(spark, messy, task_byt
     monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
     assert_same(upsert_prices(spark, messy), defined_result("upsert_prices", messy))
     assert len(tasks) == 3 and all(scans >= 6 and shuffles >= 24 for scans, shuffles in tasks)
+
+
+def test_a_batch_of_streamed_quotes_is_cut_into_small_tasks(spark, messy, task_bytes, monkeypatch):
+    tasks = []
+
+    def watched_prices(quotes):
+        tasks.append(quotes.rdd.getNumPartitions())
+        return current_prices(quotes)
+
+    monkeypatch.setattr("tallyvane.streaming.quotes.current_prices", watched_prices)
+    assert_same(stream_weekly_bars(spark, messy), defined_result("stream_weekly_bars", messy))
+    assert tasks and min(tasks) >= 6
