stream_study_changes: hold fewer rows in the tasks that write tables

Symptom: Tasks that write the statement and price tables held their whole scan in memory, which spills once the scans fill up.
Evidence: On 0.14 GB, merges re-sorted the stored rows they only carry over (255 MB in a task for prices, 208 MB for statements), and first loads grouped or sorted a whole scan (185 and 168 MB).
Fix: A merge passes untouched rows from file to file without a sort, 8 files to a task, so a rewritten file is a series of sorted runs. A first load scans a quarter as much per task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4576 -> 3712 s, shuffle 8.68 -> 9.21 GB, spill 0.05 -> 0.00 GB, read 14.06 -> 13.55 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 725 -> 236 MB; at 6 GB of input CPU 18972 -> 18681 s, shuffle 57.98 -> 63.17 GB, spill 4.07 -> 0.08 GB, read 74.80 -> 70.95 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 509 -> 436 MB; with hot keys, at 1 GB of input CPU 3808 -> 3625 s, shuffle 7.47 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 13.65 -> 13.03 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 658 -> 202 MB.

@@ -23,6 +23,8 @@ def merge(
     If the staged keys are few enough to broadcast, no row is shuffled. Otherwise a stored row is
     shuffled only if a staged one may agree with it in all but the last key column. Both sides are
     read several times, so they should be written tables.
+
+    Staged and shuffled rows come out sorted within their tasks; all others keep their order.
     """
     if staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys):
         return _merge_in_place(stored, staged, keys, newest_by)
@@ -69,7 +71,7 @@ def _merge_in_place(
     rivals = F.broadcast(old.join(claims, "_key").selectExpr("_key", "_age as _rival"))
     winners = new.join(rivals, "_key", "left").where("_rival is null or _rival <= _age")
     return survivors.select(*stored.columns, F.lit(False).alias("replaced")).union(
-        winners.select(*stored.columns, F.isnotnull("_rival"))
+        winners.select(*stored.columns, F.isnotnull("_rival")).sortWithinPartitions(*keys)
     )
 
 

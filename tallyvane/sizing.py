@@ -5,7 +5,8 @@ a sort or an aggregation, so a task of the usual 128 MB would hold gigabytes.
 """
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,19 +18,27 @@ _SHUFFLE_GROWTH = 4
 # More scanning tasks than this are too many to schedule well, so from here on they grow instead.
 _MAX_SCAN_TASKS = 20_000
 _MAX_FILES_PER_TASK = 32
+# Each file that a task is writing takes some megabytes for its buffers and dictionaries.
+_MAX_OPEN_FILES = 8
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_FILE_COST = "spark.sql.files.openCostInBytes"
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-def bounded_tasks(spark: SparkSession, input_bytes: int = 0) -> AbstractContextManager[None]:
+def bounded_tasks(
+    spark: SparkSession, input_bytes: int = 0, scans_finer_by: int = 1
+) -> AbstractContextManager[None]:
     """Within the block, a job over so many stored bytes gets more tasks instead of larger ones.
 
     Session settings that give smaller tasks already stay as they are.
     """
     task_bytes = max(_TASK_BYTES, input_bytes // _MAX_SCAN_TASKS)
+    scan_bytes = max(_TASK_BYTES // scans_finer_by, input_bytes // _MAX_SCAN_TASKS)
     sizes = {
-        "spark.sql.files.maxPartitionBytes": task_bytes,
-        "spark.sql.files.openCostInBytes": task_bytes // _MAX_FILES_PER_TASK,
+        _SCAN_BYTES: scan_bytes,
+        _FILE_COST: scan_bytes // _MAX_FILES_PER_TASK,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
     }
     changes = {key: str(size) for key, size in sizes.items() if _bytes(spark.conf.get(key)) > size}
@@ -39,6 +48,29 @@ def bounded_tasks(spark: SparkSession, input_bytes: int = 0) -> AbstractContextM
     return scratch.settings(spark, changes)
 
 
+def holding_tasks(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
+    """:func:`bounded_tasks` for a job that sorts or groups rows in the tasks that scan them.
+
+    These get about as many rows as a task after a shuffle does.
+    """
+    return bounded_tasks(spark, input_bytes, scans_finer_by=_SHUFFLE_GROWTH)
+
+
+@contextmanager
+def copying_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """:func:`bounded_tasks` for a write that passes rows from a table's old files to its new ones.
+
+    Spark would hold all rows of a task, to sort them by partition. Here a task reads so few files
+    that it can keep one open for each partition. A task that meets more partitions still sorts.
+    """
+    with bounded_tasks(spark, input_bytes):
+        file_cost = _bytes(spark.conf.get(_SCAN_BYTES)) // _MAX_OPEN_FILES
+        # Spark turns to sorting as soon as it has opened the last file that it may.
+        few_files = {_FILE_COST: str(file_cost), _WRITERS: str(_MAX_OPEN_FILES + 1)}
+        with scratch.settings(spark, few_files):
+            yield
+
+
 def _bytes(size: str) -> int:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

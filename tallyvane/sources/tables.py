@@ -14,13 +14,14 @@ appends have spread over too many folders is rewritten as one, so the list of fo
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvane.operators.merge import merge
-from tallyvane.sizing import bounded_tasks
+from tallyvane.sizing import bounded_tasks, copying_tasks, holding_tasks
 from tallyvane.sources import schemas
 from tallyvane.sources.files import Folder
 
@@ -200,7 +201,12 @@ class Table:
         return rows.hint("rebalance", *self.partition_by)
 
     def _commit(
-        self, base: _Version, rows: DataFrame, replaced: Collection[str], step: Step | None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        replaced: Collection[str],
+        step: Step | None,
+        tasks: Callable[[SparkSession, int], AbstractContextManager[None]] = bounded_tasks,
     ) -> None:
         """Write ``rows``, then publish them in place of the ``replaced`` folders of ``base``."""
         write = f"write=w{uuid.uuid4().hex}"
@@ -208,7 +214,7 @@ class Table:
         writer = writer.option("compression", "zstd")
         size = self._input_bytes()
         # The batches of a stream belong to a session of their own.
-        with bounded_tasks(self.spark, size), bounded_tasks(rows.sparkSession, size):
+        with tasks(self.spark, size), tasks(rows.sparkSession, size):
             writer.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         kept = [folder for folder in base.folders if folder not in replaced]
         steps = [Step(*last) for last in base.last_steps.items()]
@@ -290,7 +296,8 @@ class KeyedTable(Table):
         """Insert or replace ``updates``, which hold each key once.
 
         Only the partitions that the updates fall in are read and rewritten. An update that fails
-        ``keep_if`` removes its key from the table.
+        ``keep_if`` removes its key from the table. Stored rows are not sorted again, so a rewritten
+        file is a series of sorted runs, until :meth:`compact` makes one of them.
         """
         if self.has_taken(step):
             return
@@ -298,7 +305,8 @@ class KeyedTable(Table):
         as_new = {"load_id": F.lit(step.load_id), "merge_action": F.lit("inserted")}
         if not base.folders:
             # An empty table has nothing to merge with, so the batch needs no stage.
-            self._commit(base, self._laid_out(updates.where(keep_if).withColumns(as_new)), (), step)
+            rows = self._laid_out(updates.where(keep_if).withColumns(as_new))
+            self._commit(base, rows, (), step, holding_tasks)
             return
         stage = self.stage(stage_name)
         stage.overwrite(updates)
@@ -309,7 +317,7 @@ class KeyedTable(Table):
             .drop("replaced")
             .where(keep_if)
         )
-        self._commit(base, merged.sortWithinPartitions(*self._file_order), touched, step)
+        self._commit(base, merged, touched, step, copying_tasks)
 
     def rows(self) -> DataFrame:
         """The current rows, without partition and bookkeeping columns."""

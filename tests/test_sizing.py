@@ -1,5 +1,6 @@
 """Tasks that stay small as the input grows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -7,12 +8,15 @@ from tallyvane.plans.queries import upsert_prices
 from tallyvane.prices.quotes import current_prices
 from tallyvane.sizing import bounded_tasks
 from tallyvane.sources.dataset import Dataset
+from tallyvane.sources.tables import KeyedTable, Step
+from tallyvane.sources.warehouse import Warehouse
 from tallyvane.streaming.queries import stream_weekly_bars
-from tests.compare import assert_same, defined_result
+from tests.compare import assert_same, defined_result, plan_of, rows
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def test_a_larger_input_gets_more_tasks_and_the_session_is_left_as_it_was(spark, settings):
@@ -58,3 +62,60 @@ def test_a_batch_of_streamed_quotes_is_cut_into_small_tasks(spark, messy, task_b
     monkeypatch.setattr("tallyvane.streaming.quotes.current_prices", watched_prices)
     assert_same(stream_weekly_bars(spark, messy), defined_result("stream_weekly_bars", messy))
     assert tasks and min(tasks) >= 6
+
+
+def test_a_first_load_sorts_what_it_scans_in_smaller_tasks(spark, tmp_path, messy, monkeypatch):
+    lines = Dataset(spark, messy)["statement_lines"].where("statement_type = 'bs'")
+    lines.repartition(16).write.parquet(f"{tmp_path}/statement_lines.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    data = Dataset(session, tmp_path)
+    monkeypatch.setattr("tallyvane.sizing._TASK_BYTES", data.size("statement_lines"))
+    table = Warehouse.for_dataset(data).statements
+    table.seed(data["statement_lines"])
+    sorted_by_one_task = [pq.read_metadata(file).num_rows for file in table.read().inputFiles()]
+    assert max(sorted_by_one_task) <= lines.count() / 4
+    assert_same(table.rows().drop("source_seq"), lines)
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_an_upsert_sorts_none_of_the_rows_that_it_leaves_alone(
+    spark, tmp_path, monkeypatch, max_keys
+):
+    writes, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        writes.append((plan_of(writer._df), int(spark.conf.get(OPEN_FILES))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", max_keys)
+    columns = "company bigint, day bigint, note string"
+    table = KeyedTable(spark, tmp_path, columns, ["company", "day"], {"half": "int(day % 2)"})
+    key = ["nullif(id div 10, 0) as company", "id % 10 as day"]
+    table.seed(spark.range(100).selectExpr(*key, "'old' as note"))
+    updates = [(None, 1, "new"), (7, 2, None), (7, 10, "")]
+    table.upsert(spark.createDataFrame(updates, columns), Step("load"))
+
+    plan, open_files = writes[-1]
+    assert "Sort" not in plan[: plan.index("Union")]
+    # Unless a task may keep several files open, the writer adds a sort of its own.
+    assert open_files > 1 and spark.conf.get(OPEN_FILES) == "0"
+    after = table.rows_after("load")
+    assert rows(after.where("merge_action = 'kept'"), "note") == [("old",)] * 98
+    assert set(rows(after.where("merge_action != 'kept'"))) == {
+        (None, 1, "new", "updated"),
+        (7, 2, None, "updated"),
+        (7, 10, "", "inserted"),
+    }
+
+
+def test_an_upsert_may_fill_more_partitions_than_a_task_keeps_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("tallyvane.sizing._MAX_OPEN_FILES", 2)
+    table = KeyedTable(spark, tmp_path, "id bigint", ["id"], {"part": "int(id % 8)"})
+    table.seed(spark.range(0, 200, 3))
+    table.upsert(spark.range(199, -1, -1), Step("load"))
+    files = [pq.ParquetFile(file).read()["id"].to_pylist() for file in table.read().inputFiles()]
+    assert all(ids == sorted(ids) for ids in files)
+    assert rows(table.read(), "id", "part") == [(n, n % 8) for n in range(200)]
