@@ -1,6 +1,6 @@
 """The upsert, for storage that has no ``MERGE INTO``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ _FILTER_WORDS = 2**20
 
 
 def merge(
-    stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None = None
+    stored: DataFrame,
+    staged: DataFrame,
+    keys: Sequence[str],
+    newest_by: str | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """One row per key: the staged row if there is one, else the stored row.
 
@@ -24,12 +28,13 @@ def merge(
     shuffled only if a staged one may agree with it in all but the last key column. Both sides are
     read several times, so they should be written tables.
 
-    Staged and shuffled rows come out sorted within their tasks; all others keep their order.
+    Staged and shuffled rows come out sorted within their tasks; all others keep their order. The
+    shuffle scatters neighbouring keys, so its rows, and only these, are passed to ``arrange``.
     """
     if staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys):
         return _merge_in_place(stored, staged, keys, newest_by)
     contested, untouched = _split_by_possible_match(stored, staged, keys[:-1] or keys)
-    merged = _merge_by_range(contested, staged, keys, newest_by)
+    merged = arrange(_merge_by_range(contested, staged, keys, newest_by))
     return merged.unionByName(untouched.withColumn("replaced", F.lit(False)))
 
 
@@ -78,15 +83,17 @@ def _merge_in_place(
 def _merge_by_range(
     stored: DataFrame, staged: DataFrame, keys: Sequence[str], newest_by: str | None
 ) -> DataFrame:
-    """One range shuffle brings the two rows of a key together, and leaves the result sorted."""
+    """One shuffle brings the two rows of a key together, and leaves each task's rows sorted.
+
+    A task takes a range of hash buckets. Ranges of keys would need a scan to find their bounds.
+    """
     both = stored.withColumn("_staged", F.lit(False)).unionByName(
         staged.withColumn("_staged", F.lit(True))
     )
     precedence = [F.desc_nulls_last(newest_by)] if newest_by else []
     rivals = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_staged"))
     return (
-        both.repartitionByRange(*keys)
-        .withColumns(
+        both.withColumns(
             {
                 "_place": F.row_number().over(rivals),
                 "replaced": F.col("_staged") & F.lead("_staged").over(rivals).isNotNull(),

@@ -185,7 +185,10 @@ class Table:
         return rows.to(self.schema).withColumns(partitions)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = self._dealt_to_files(self._conformed(rows))
+        return self._arranged(self._conformed(rows))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = self._dealt_to_files(rows)
         return rows.sortWithinPartitions(*self._file_order) if self._file_order else rows
 
     def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
@@ -311,8 +314,9 @@ class KeyedTable(Table):
         stage = self.stage(stage_name)
         stage.overwrite(updates)
         staged, touched = stage.read().withColumns(as_new), self._folders(stage.partitions())
+        stored = self._read_folders(touched)
         merged = (
-            merge(self._read_folders(touched), staged, self._file_order, self._newest_by)
+            merge(stored, staged, self._file_order, self._newest_by, self._arranged)
             .withColumn("merge_action", F.expr("if(replaced, 'updated', merge_action)"))
             .drop("replaced")
             .where(keep_if)

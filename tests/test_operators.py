@@ -197,6 +197,29 @@ def test_a_large_merge_shuffles_only_the_stored_rows_that_it_may_replace(
     assert len(expected) == 5020 and contested == [shuffled]
 
 
+def counting(frame):
+    """The frame, and an accumulator of how many of its rows have been read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    return frame.mapInArrow(counted, frame.schema), read
+
+
+def test_a_large_merge_does_not_scan_the_stored_rows_for_range_bounds(spark, monkeypatch):
+    key = ["nullif(id div 10, 0) as company", "nullif(id % 10, 0) as day"]
+    stored = spark.range(500).selectExpr(*key, "nullif(id % 4, 3) as seq")
+    staged = spark.range(0, 600, 25).selectExpr(*key, "nullif(id % 3, 2) as seq")
+    expected = rows(merge(stored, staged, ["company", "day"], "seq"))
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
+    stored, read = counting(stored)
+    assert rows(merge(stored, staged, ["company", "day"], "seq")) == expected
+    assert read.value == 2 * 500
+
+
 def test_sample_is_exact_and_ignores_the_layout(spark):
     pool = spark.range(50)
     drawn = rows(exact_sample(pool, "id", 5, seed=3))

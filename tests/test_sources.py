@@ -181,6 +181,20 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(table, batch):
     assert rows(table.read_near(batch((13, 0.0, 0))), "day") == [(8,), (9,)]
 
 
+def test_a_large_upsert_does_not_scatter_a_partition_over_files(
+    table, batch, settings, monkeypatch
+):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 0)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = [None, *range(28)]
+    table.seed(batch(*[(day, 1.0, 0) for day in days[::2]]))
+    table.upsert(batch(*[(day, 2.0, 1) for day in days]), Step("load"))
+    assert len(table.read().inputFiles()) == len(table.partitions()) == 5
+    assert set(rows(table.rows_after("load"), "day", "close", "merge_action")) == {
+        (day, 2.0, "updated" if day in days[::2] else "inserted") for day in days
+    }
+
+
 def test_removing_the_last_row_empties_its_partition(table, batch):
     table.seed(batch((1, 1.0, 0), (8, 1.0, 0)))
     table.upsert(batch((8, None, 1), (30, None, 1)), Step("load"), keep_if="close is not null")
