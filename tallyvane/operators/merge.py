@@ -31,7 +31,7 @@ def merge(
     Staged and shuffled rows come out sorted within their tasks; all others keep their order. The
     shuffle scatters neighbouring keys, so its rows, and only these, are passed to ``arrange``.
     """
-    if staged.count() <= skew.MAX_BROADCAST_KEYS // len(keys):
+    if skew.has_at_most(staged, skew.MAX_BROADCAST_KEYS // len(keys)):
         return _merge_in_place(stored, staged, keys, newest_by)
     contested, untouched = _split_by_possible_match(stored, staged, keys[:-1] or keys)
     merged = arrange(_merge_by_range(contested, staged, keys, newest_by))

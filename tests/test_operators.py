@@ -220,6 +220,24 @@ def test_a_large_merge_does_not_scan_the_stored_rows_for_range_bounds(spark, mon
     assert read.value == 2 * 500
 
 
+def test_a_large_stage_is_not_counted_to_its_end_to_choose_the_merge(spark, monkeypatch):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 10)
+    staged, read = counting(spark.range(1000, numPartitions=10))
+    merged = merge(spark.range(5), staged, ["id"])
+    assert read.value <= 100
+    assert rows(merged) == [(n, n < 5) for n in range(1000)]
+
+
+@pytest.mark.parametrize("size, is_shuffled", [(0, False), (10, False), (11, True)])
+def test_a_merge_shuffles_only_above_the_broadcast_limit(spark, monkeypatch, size, is_shuffled):
+    monkeypatch.setattr("tallyvane.operators.skew.MAX_BROADCAST_KEYS", 10)
+    stored, staged = (spark.range(n).selectExpr("nullif(id, 0) as id") for n in (3, size))
+    merged = merge(stored, staged, ["id"])
+    assert ("Window" in plan_of(merged)) == is_shuffled
+    expected = [(n or None, n < min(3, size)) for n in range(max(3, size))]
+    assert Counter(rows(merged)) == Counter(expected)
+
+
 def test_sample_is_exact_and_ignores_the_layout(spark):
     pool = spark.range(50)
     drawn = rows(exact_sample(pool, "id", 5, seed=3))
